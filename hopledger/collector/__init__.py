@@ -1,0 +1 @@
+"""The collector: schema migrations, start-up imports and the service that runs all feeds."""

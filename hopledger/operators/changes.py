@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hopledger.operators.ordered import OrderedRows
 from hopledger.operators.picks import HISTORY_ORDER, latest
+from hopledger.session import cut_lineage
 
 
 def changes(
@@ -19,7 +20,7 @@ def changes(
     A key's first update is compared with its one row in ``before``, and is kept if there is none.
     """
     start = before.select(*keys, *compared, F.lit(False).alias("_is_update"))
-    timeline = updates.withColumn("_is_update", F.lit(True)).unionByName(start, allowMissingColumns=True)
+    timeline = cut_lineage(updates.withColumn("_is_update", F.lit(True)).unionByName(start, allowMissingColumns=True))
     content = F.struct(*compared)
     paired = OrderedRows.of(timeline, keys, ["_is_update", *order]).previous(_was=content).rows
     return paired.where(F.col("_is_update") & ~content.eqNullSafe(F.col("_was"))).select(*updates.columns)

@@ -51,25 +51,27 @@ def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
     # Going through a generator keeps later filters from parsing the line a second time.
     messages = lines.where(F.trim("value") != "").select("value", F.inline(F.array(message)))
 
-    is_torn = F.col(TORN_LINE).isNotNull()
+    is_unusable = F.col(TORN_LINE).isNotNull()
     for name in _REQUIRED[feed]:
-        is_torn |= F.col(name).isNull()
+        is_unusable |= F.col(name).isNull()
     if "node_updates" in messages.columns:
         messages = messages.withColumn("node_updates", F.transform("node_updates", _with_feature_list))
         has_bad_bit = F.exists("node_updates", lambda u: F.exists(u["features"]["feature_bit"], F.isnull))
-        is_torn |= or_else(has_bad_bit, False)
+        is_unusable |= or_else(has_bad_bit, False)
     messages = with_defaults(messages, *_OMITTED_WHEN_DEFAULT[feed])
-    return messages.withColumn(TORN_LINE, F.when(is_torn, F.col("value"))).drop("value")
+    return messages.withColumn(TORN_LINE, F.when(is_unusable, F.col("value"))).drop("value")
+
+
+def is_torn(messages: DataFrame) -> Column:
+    """Whether a row of a feed in any format stands for an unusable line."""
+    return F.col(TORN_LINE).isNotNull() if TORN_LINE in messages.columns else F.lit(False)
 
 
 def intact(messages: DataFrame) -> DataFrame:
     """The usable messages of a feed in any format."""
-    if TORN_LINE not in messages.columns:
-        return messages
-    return messages.where(F.col(TORN_LINE).isNull()).drop(TORN_LINE)
+    return messages.where(~is_torn(messages)).drop(TORN_LINE)
 
 
 def torn(messages: DataFrame) -> DataFrame:
     """The unusable lines of a parsed feed, in the layout of the quarantine."""
-    lines = messages.where(F.col(TORN_LINE).isNotNull())
-    return lines.select(F.lit("torn line").alias("reason"), F.col(TORN_LINE).alias("record"))
+    return messages.where(is_torn(messages)).select(F.lit("torn line"), TORN_LINE).toDF("reason", "record")

@@ -43,9 +43,10 @@ class KeyedTable:
         return self._current(stored.join(keys.distinct(), keys.columns, "left_semi").select(*stored.columns))
 
     def initialize(self, rows: DataFrame) -> None:
-        """Fill the table with its starting rows, unless an earlier run has done so."""
+        """Fill the table with its starting rows, unless an earlier run has done so. Absent columns are null."""
         if not self.revisions.exists():
-            self.revisions.replace(rows.withColumns({"_revision": F.lit(0), "_deleted": F.lit(False)}))
+            first = rows.withColumns({"_revision": F.lit(0), "_deleted": F.lit(False)})
+            self.revisions.replace(self.revisions.padded(first))
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert ``rows`` or update the stored rows of their keys, once per label."""

@@ -15,8 +15,13 @@ from hopledger.functions.columns import as_json, or_else, with_defaults
 from hopledger.functions.times import from_nanos, from_seconds
 from hopledger.schemas import ACTIVE, CLOSED, FULLY_RESOLVED, INACTIVE, OPEN, PENDING_OPEN
 
-# The members of a lifecycle message, and their names inside a stored payload.
-_PAYLOAD_MEMBERS = {
+# The order of gossip entries: by arrival, then by message, then by position within the message.
+FEED_ORDER = ("ts", "feed_seq", "feed_pos")
+
+NO_POLICY, MALFORMED_TXID = "no policy", "malformed txid"
+
+# The members of a lifecycle message in the order of their event types, and their names inside a stored payload.
+CHANNEL_MEMBERS = {
     "open_channel": "OpenChannel",
     "closed_channel": "ClosedChannel",
     "active_channel": "ActiveChannel",
@@ -64,7 +69,7 @@ def transactions(tx_feed: DataFrame) -> DataFrame:
         "tx_label",
     )
     return with_defaults(tx_feed, *details).select(
-        from_seconds("time_stamp").alias("ts"), "tx_hash", *details, F.col("seq").alias("feed_seq")
+        from_seconds("time_stamp").alias("ts"), "tx_hash", *details, "is_live", F.col("seq").alias("feed_seq")
     )
 
 
@@ -90,7 +95,7 @@ def channel_events(channel_feed: DataFrame) -> DataFrame:
         .when(event_type == FULLY_RESOLVED, point("fully_resolved_channel"))
         .otherwise(of_channel("channel_point", ""))
     )
-    members = F.struct(*(F.col(member).alias(name) for member, name in _PAYLOAD_MEMBERS.items()))
+    members = F.struct(*(F.col(member).alias(name) for member, name in CHANNEL_MEMBERS.items()))
     envelope = F.struct(members.alias("Channel"), event_type.alias("type"), "seq", "received_at")
     return channel_feed.select(
         F.col("received_at").alias("ts"),
@@ -135,9 +140,7 @@ def _gossip_entries(graph_feed: DataFrame, entries: str) -> DataFrame:
 def node_updates(graph_feed: DataFrame) -> DataFrame:
     """One row per node announcement in the gossip, in canonical form."""
     rows = _gossip_entries(graph_feed, "node_updates").select(
-        "ts",
-        "feed_seq",
-        "feed_pos",
+        *FEED_ORDER,
         or_else("entry.identity_key", "").alias("pub_key"),
         *(f"entry.{name}" for name in ANNOUNCED),
     )
@@ -157,7 +160,8 @@ def _policy_columns(policy: str) -> list[Column]:
 def policy_updates(graph_feed: DataFrame) -> DataFrame:
     """One row per channel update in the gossip, with the untouched update in ``entry``.
 
-    ``chan_point`` is null if the txid is malformed; ``has_policy`` is false if the policy is missing.
+    ``chan_point`` is null if the txid is malformed. ``defect`` is ``NO_POLICY``, else ``MALFORMED_TXID``,
+    else null.
     """
     point = point_from_txid("entry.chan_point.funding_txid_bytes", "entry.chan_point.output_index")
     return _gossip_entries(graph_feed, "channel_updates").select(
@@ -167,7 +171,7 @@ def policy_updates(graph_feed: DataFrame) -> DataFrame:
         or_else("entry.advertising_node", "").alias("announcing_pub_key"),
         or_else("entry.connecting_node", "").alias("to_pub_key"),
         or_else("entry.capacity", 0).alias("capacity"),
-        F.col("entry.routing_policy").isNotNull().alias("has_policy"),
+        F.when(F.isnull("entry.routing_policy"), NO_POLICY).when(point.isNull(), MALFORMED_TXID).alias("defect"),
         *_policy_columns("entry.routing_policy"),
     )
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hopledger.functions.times import Instant, date_of, instant, within
+from hopledger.operators.time_spans import in_spans, time_spans
 from hopledger.sources.files import Folder
 
 _GENERATIONS = "[0-9]*-v*"
@@ -52,18 +54,22 @@ class Table:
         """The names of the declared columns."""
         return T.StructType.fromDDL(self.schema).names
 
+    def generation(self) -> str | None:
+        """The name of the folder that holds the current contents, ``None`` before the first write."""
+        return max(self._folder.names(_GENERATIONS), default=None)
+
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return self._generation() is not None
+        return self.generation() is not None
 
     def stored_version(self) -> int:
         """The schema version of the stored rows."""
-        generation = self._generation()
+        generation = self.generation()
         return int(generation.split("-v")[1]) if generation else self.version
 
     def labels(self) -> list[str]:
         """The labels of the writes that make up the current contents."""
-        generation = self._generation()
+        generation = self.generation()
         commits = self._folder.names(f"{generation}/commit=*") if generation else []
         return [name.removeprefix("commit=") for name in commits]
 
@@ -80,26 +86,22 @@ class Table:
         first, last = (None if bound is None else self._period(instant(bound)) for bound in (start, end))
         return self._read(within("period", first, last) & within(self.time_column, start, end))
 
-    def read_near(self, rows: DataFrame, margin: Column | None = None) -> DataFrame:
-        """Stored rows that include all those within the interval ``margin`` of a time in ``rows``.
+    def read_near(self, rows: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
+        """Stored rows that include all those within ``margin`` of a time in ``rows``.
 
         This keeps the work on a batch independent of the length of the history: only the periods
-        that the batch touches are opened, and within them only the row groups in its time span.
+        that the batch touches are opened, and within them only the row groups around its times.
         """
-        if not self.exists():
-            return self._nothing()
-        time = F.col(self.time_column).cast("timestamp_ntz")
-        edges = time if margin is None else F.explode(F.array(time - margin, time, time + margin))
-        periods, start, end = (
-            rows.select(edges.alias("time"))
-            .agg(F.collect_set(self._period(F.col("time"))), F.min("time"), F.max("time"))
-            .first()
+        spans = time_spans(rows, self.time_column, margin) if self.exists() else []
+        periods = (
+            f"period BETWEEN trunc(DATE '{start.date()}', '{self.grain}') AND DATE '{end.date()}'"
+            for start, end in spans
         )
-        return self._read(F.col("period").isin(periods) & within(self.time_column, start, end))
+        return self._read(F.expr(" OR ".join(periods) or "false") & in_spans(self.time_column, spans))
 
     def read_newest_period(self) -> DataFrame:
         """The rows of the last period that holds any."""
-        periods = self._folder.names(f"{self._generation()}/commit=*/period=*") if self.exists() else []
+        periods = self._folder.names(f"{self.generation()}/commit=*/period=*") if self.exists() else []
         return self._read(F.col("period").isin([name.removeprefix("period=") for name in periods[-1:]]))
 
     def added_by(self, label: str) -> DataFrame:
@@ -111,6 +113,14 @@ class Table:
         withdrawn = self._scan(f"{_GENERATIONS}/commit={label}/{_WITHDRAWN}").withColumn("sign", F.lit(-1))
         return self.added_by(label).withColumn("sign", F.lit(1)).unionByName(withdrawn)
 
+    def empty(self) -> DataFrame:
+        """No rows, with the declared columns."""
+        return self.spark.createDataFrame([], self.schema).where(F.lit(False))
+
+    def padded(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with a null for each declared column that they lack."""
+        return self.empty().unionByName(rows, allowMissingColumns=True)
+
     def append(self, rows: DataFrame, label: str, withdraw: DataFrame | None = None) -> None:
         """Add ``rows`` and, in the same step, hide the stored rows in ``withdraw``; once per label."""
         if self.has(label):
@@ -139,34 +149,28 @@ class Table:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _generation(self) -> str | None:
-        return max(self._folder.names(_GENERATIONS), default=None)
-
     def _current_generation(self) -> str | None:
-        generation = self._generation()
+        generation = self.generation()
         if generation and not generation.endswith(f"-v{self.version}"):
             raise ValueError(f"{self.path}/{generation} must first be migrated to version {self.version}")
         return generation
 
     def _next_generation(self) -> str:
-        number = int((self._generation() or "0").split("-")[0]) + 1
+        number = int((self.generation() or "0").split("-")[0]) + 1
         return f"{number:09d}-v{self.version}"
 
     def _period(self, time: Column) -> Column:
         return F.trunc(date_of(time), self.grain)
 
-    def _nothing(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).where(F.lit(False))
-
     def _scan(self, pattern: str) -> DataFrame:
         if not self._folder.names(pattern):
-            return self._nothing()
+            return self.empty()
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{pattern}").select(*self.columns)
 
     def _read(self, condition: Column) -> DataFrame:
         generation = self._current_generation()
         if not generation:
-            return self._nothing()
+            return self.empty()
         reader = self.spark.read.schema(f"{self.schema}, commit string, period date")
         rows = reader.parquet(f"{self.path}/{generation}").where(condition)
         withdrawn = f"{generation}/commit=*/{_WITHDRAWN}"

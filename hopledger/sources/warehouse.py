@@ -37,7 +37,7 @@ class Warehouse:
         self.node_event = series("node_event", f"{PROVENANCE}, feed_pos int", row_id="seq")
         self.routing_policy = series("routing_policy", f"{PROVENANCE}, feed_pos int", row_id="seq")
         self.htlc_event = series("htlc_event", "origin string", grain="week", version=EVENT_SCHEMA_VERSION)
-        self.tx = series("tx", PROVENANCE, row_id="feed_seq")
+        self.tx = series("tx", f"{PROVENANCE}, is_live boolean", row_id="feed_seq")
         self.known_peers = Table(spark, f"{path}/known_peers", "pub_key string")
         self.open_channels = Table(spark, f"{path}/open_channels", "chan_point string, chan_id bigint")
 
@@ -45,9 +45,9 @@ class Warehouse:
         """The six time-series tables by name."""
         return {name: getattr(self, name) for name in STORED}
 
-    def quarantine(self, source: str) -> Table:
-        """The records of one feed, snapshot or table that were refused, each with the reason."""
-        return Table(self.spark, f"{self.path}/quarantine/{source}", "reason string, record string")
+    def quarantine(self, name: str) -> Table:
+        """The records that one step refused, each with the reason."""
+        return Table(self.spark, f"{self.path}/quarantine/{name}", "reason string, record string")
 
 
 def forward_ledger(spark: SparkSession, path: str) -> Table:
@@ -69,21 +69,23 @@ def append_history(
     table.append(numbered, label, withdraw)
 
 
-def append_first_copies(table: Table, rows: DataFrame, key: Sequence[str], label: str) -> None:
-    """Append the copy with the lowest ``feed_seq`` of each key that the table lacks.
+def append_first_copies(
+    table: Table, rows: DataFrame, key: Sequence[str], label: str, order: Sequence[str] = ("feed_seq",)
+) -> None:
+    """Append, for each key that the table lacks, the copy that comes first in ``order``.
 
-    The key must determine the row's time. A stored row without a ``feed_seq`` always stays. One
-    with a higher ``feed_seq`` gives way, so the order in which files are picked up has no effect.
+    The key must determine the row's time. A stored row that did not come from the feed always stays.
+    One that did gives way to an earlier copy, so the order in which files are picked up has no effect.
     """
     if table.has(label):
         return
-    offered = earliest(rows, key, ["feed_seq"])
+    offered = earliest(rows, key, order)
     if not table.exists():
         table.append(offered, label)
         return
     key = list(key)
-    stored = table.read_near(rows).join(offered, key, "left_semi")
-    contested = offered.join(stored.select(*key, F.struct(*table.columns).alias("held")), key, "left")
-    wins = F.col("held").isNull() | (F.col("feed_seq") < F.col("held.feed_seq"))
-    with cached(contested.where(wins)) as winners:
-        table.append(winners, label, withdraw=winners.where(F.col("held").isNotNull()).select("held.*"))
+    stored = table.read_near(rows).join(offered, key, "left_semi").select(*key, F.struct(*table.columns).alias("held"))
+    is_new = F.col("held").isNull()
+    is_earlier = F.col("held.feed_seq").isNotNull() & (F.struct(*order) < F.struct(*(f"held.{c}" for c in order)))
+    with cached(offered.join(stored, key, "left").where(is_new | is_earlier)) as winners:
+        table.append(winners, label, withdraw=winners.where(~is_new).select("held.*"))

@@ -1,0 +1,5 @@
+"""Structured Streaming jobs: storing the feeds, and keeping sets, totals and alerts current.
+
+No message is ever too late. However a feed is split into files and in whatever order they are picked
+up, a job ends with the same tables, and it can be stopped and started again at any point.
+"""

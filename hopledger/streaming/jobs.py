@@ -1,0 +1,138 @@
+"""The streaming jobs, run until their feed is drained. Each returns the table it keeps.
+
+Tables and checkpoints go to ``output``, or else to a fresh folder under ``spark.checkpoint.dir``.
+Running a job again with the same ``output`` resumes it. To follow a feed without end, call ``start``
+on the job's class instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hopledger.collector.preparation import open_warehouse
+from hopledger.functions.announcements import announcement_summary
+from hopledger.plans.nodes import own_nodes
+from hopledger.schemas import POLICY_KEY, POLICY_SETTINGS
+from hopledger.session import scratch_folder
+from hopledger.sources.data_folder import DataFolder, load
+from hopledger.streaming import alerts, gossip, ingest, live_sets, relevance, totals
+from hopledger.streaming.runner import StreamJob
+
+
+def _drained(job: StreamJob, spark: SparkSession, data_dir: str) -> DataFrame:
+    job.drain(DataFolder(spark, data_dir))
+    return job.read()
+
+
+def _gossip_position() -> list[Column]:
+    return [F.col("feed_seq").alias("seq"), F.col("feed_pos").alias("pos"), F.col("ts")]
+
+
+def _node_entries(rows: DataFrame) -> DataFrame:
+    return rows.select(*_gossip_position(), "pub_key", *announcement_summary())
+
+
+def _policy_entries(rows: DataFrame) -> DataFrame:
+    return rows.select(*_gossip_position(), *POLICY_KEY, "chan_point", "outbound", *POLICY_SETTINGS)
+
+
+def _gossip_with_context(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    feed, snapshot, *channels = load(spark, data_dir, "graph_feed", "node_snapshot", "channel_event", "channel_feed")
+    return [feed, own_nodes(snapshot), *channels]
+
+
+def ingest_forwards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the forwarding history into the forwards table, ignoring replays and stored forwards."""
+    job = ingest.ForwardIngest(open_warehouse(spark, data_dir, output, "forwards"))
+    return _drained(job, spark, data_dir).drop("origin", "feed_seq")
+
+
+def ingest_channel_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream lifecycle messages into the channel event table. Events are shown under the feed's ``seq``."""
+    job = ingest.ChannelIngest(open_warehouse(spark, data_dir, output))
+    events = _drained(job, spark, data_dir).withColumn("seq", F.col("feed_seq"))
+    return events.select("seq", "ts", "event_type", "chan_id", "chan_point", "pub_key", "imported", "payload")
+
+
+def ingest_htlc_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream payment attempt events into their table, keeping each whole message as JSON."""
+    job = ingest.HtlcIngest(open_warehouse(spark, data_dir, output))
+    return _drained(job, spark, data_dir).drop("origin")
+
+
+def ingest_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Import the wallet's transaction listing, then stream live transactions, keeping the first copy of each."""
+    job = ingest.TransactionIngest(open_warehouse(spark, data_dir, output))
+    return _drained(job, spark, data_dir).drop("origin", "feed_seq", "is_live")
+
+
+def ingest_node_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream node gossip, keep our nodes and peers, and store only real changes."""
+    warehouse = open_warehouse(spark, data_dir, output, "channel_event", "node_event")
+    return _node_entries(_drained(ingest.NodeIngest(warehouse, DataFolder(spark, data_dir)), spark, data_dir))
+
+
+def ingest_policy_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream fee policy gossip, keep our open channels, and store only real changes."""
+    warehouse = open_warehouse(spark, data_dir, output, "channel_event", "routing_policy")
+    return _policy_entries(_drained(ingest.PolicyIngest(warehouse, DataFolder(spark, data_dir)), spark, data_dir))
+
+
+def relevant_node_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything our nodes and peers announced in the landed gossip, unchanged repeats included."""
+    return _node_entries(relevance.relevant_node_updates(*_gossip_with_context(spark, data_dir)))
+
+
+def relevant_policy_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every policy announced for our open channels in the landed gossip, unchanged repeats included."""
+    return _policy_entries(relevance.relevant_policy_updates(*_gossip_with_context(spark, data_dir)))
+
+
+def live_open_channels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the set of open channels current, both by the meaning of events and by the toggle rule."""
+    path = output or scratch_folder(spark, "open-channels")
+    return _drained(live_sets.LiveOpenChannels(path, *load(spark, data_dir, "channel_event")), spark, data_dir)
+
+
+def live_known_peers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the growing set of nodes we have had a channel with current."""
+    path = output or scratch_folder(spark, "known-peers")
+    return _drained(live_sets.LiveKnownPeers(path, *load(spark, data_dir, "channel_event")), spark, data_dir)
+
+
+def stream_peer_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep inbound and outbound totals per peer current as forwards arrive."""
+    path = output or scratch_folder(spark, "peer-totals")
+    return _drained(totals.PeerTotals(path, *load(spark, data_dir, "channel_event")), spark, data_dir)
+
+
+def stream_hourly_forwards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep each outgoing channel's hourly totals current, correcting hours when late forwards arrive."""
+    return _drained(totals.HourlyForwards(output or scratch_folder(spark, "hourly"), spark), spark, data_dir)
+
+
+def stream_stuck_htlcs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Flag forwarding attempts that got no result within ten minutes of being offered."""
+    return _drained(alerts.StuckHtlcs(output or scratch_folder(spark, "stuck"), spark), spark, data_dir)
+
+
+def stream_failure_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Detect bursts of failed attempts entering by one channel."""
+    return _drained(alerts.FailureBursts(output or scratch_folder(spark, "bursts"), spark), spark, data_dir)
+
+
+def stream_flapping_channels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Alert on channels that go inactive three or more times within a sliding hour."""
+    return _drained(alerts.FlappingChannels(output or scratch_folder(spark, "flapping"), spark), spark, data_dir)
+
+
+def stream_network_policies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the whole network's fee policies current, upserting from gossip and deleting closed channels."""
+    path = output or scratch_folder(spark, "network-policies")
+    return _drained(gossip.NetworkPolicies(path, *load(spark, data_dir, "edge_snapshot")), spark, data_dir)
+
+
+def approx_gossip_heavy_hitters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Find the nodes that flood the network with policy updates, in state of fixed size."""
+    return _drained(gossip.GossipHeavyHitters(output or scratch_folder(spark, "talkers"), spark), spark, data_dir)
