@@ -1,0 +1 @@
+"""Statistics and learned models: price response, anomalies, survival, predictions and segments."""

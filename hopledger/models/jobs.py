@@ -1,0 +1,58 @@
+"""The statistics and models as jobs: each takes a session and a data folder and returns its result.
+
+A learned model is saved to the new folder ``output``, or else to one under ``spark.checkpoint.dir``.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hopledger.models import channel_close, forecast, htlc_failure, segments, statistics
+from hopledger.session import scratch_folder
+from hopledger.sources.data_folder import load
+
+HTLC_CUTOFF = datetime(2024, 7, 25)
+CLOSE_CUTOFF = datetime(2024, 5, 1)
+
+
+def fee_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each channel's daily traffic responds to our fee rate."""
+    return statistics.fee_elasticity(*load(spark, data_dir, "routing_policy", "forwards"))
+
+
+def unusual_channel_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a channel's traffic was far from its own normal level."""
+    return statistics.unusual_days(*load(spark, data_dir, "forwards"))
+
+
+def channel_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of channels still open at each age, allowing for those that have not closed yet."""
+    return statistics.survival(*load(spark, data_dir, "channel_event"))
+
+
+def predict_htlc_failure(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = HTLC_CUTOFF
+) -> DataFrame:
+    """Learn from the attempts before a cutoff how likely each later one is to fail."""
+    path = output or scratch_folder(spark, "htlc-failure")
+    return htlc_failure.backtest(*load(spark, data_dir, "htlc_feed"), cutoff, path)
+
+
+def predict_channel_close(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CLOSE_CUTOFF
+) -> DataFrame:
+    """Learn from the history before a cutoff which open channels will close within 60 days."""
+    path = output or scratch_folder(spark, "channel-close")
+    return channel_close.backtest(*load(spark, data_dir, "channel_event", "forwards"), cutoff, path)
+
+
+def forecast_channel_forwards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Forecast each channel's daily outgoing forwards a week ahead, tested on the last week."""
+    return forecast.backtest(*load(spark, data_dir, "forwards"), output or scratch_folder(spark, "forecast"))
+
+
+def segment_channels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Group channels into four segments by activity, direction and payment size."""
+    return segments.segment_channels(*load(spark, data_dir, "forwards"), output or scratch_folder(spark, "segments"))

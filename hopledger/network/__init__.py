@@ -1,0 +1 @@
+"""Graph analysis of the whole channel network, as joins and aggregations over nodes and arcs."""
