@@ -36,12 +36,16 @@ class DataFolder:
         """Whether ``name`` was landed in this format."""
         return bool(self._folder.names(f"{name}.{extension}"))
 
+    def offers(self, name: str) -> bool:
+        """Whether ``read`` would find ``name``."""
+        return self.has(name) or self.has(name, "json") or self._is_collected(name)
+
     def read(self, name: str, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
         """A table, snapshot or feed with its declared schema. Stored tables can be limited in time."""
         if name in FEEDS:
             return json_lines.intact(self.read_feed(name))
-        if name in STORED and (table := self.warehouse.series()[name]).exists():
-            return table.read(start, end)
+        if self._is_collected(name):
+            return self.warehouse.series()[name].read(start, end)
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
         return rows.where(within("ts", start, end))
 
@@ -68,6 +72,9 @@ class DataFolder:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    def _is_collected(self, name: str) -> bool:
+        return name in STORED and self.warehouse.series()[name].exists()
+
     def _stream_path(self, entry: str) -> str:
         # A file stream takes a folder or a glob pattern, but not the plain name of one file.
         return f"{self.path}/{{{entry}}}" if self._folder.is_file(entry) else f"{self.path}/{entry}"
