@@ -35,10 +35,14 @@ def _migrate(source: DataFolder, options: argparse.Namespace) -> None:
 
 
 def _compact(source: DataFolder, options: argparse.Namespace) -> None:
-    for table in source.warehouse.series().values():
+    for table in source.warehouse.tables():
         table.compact()
+
+
+def _superseded(source: DataFolder, options: argparse.Namespace) -> None:
+    for table in source.warehouse.tables():
         for folder in table.superseded():
-            print(f"no longer needed: {folder}")
+            print(folder)
 
 
 def _forwards(source: DataFolder, options: argparse.Namespace) -> DataFrame:
@@ -83,7 +87,8 @@ def _parser() -> argparse.ArgumentParser:
     migrate = command("migrate", _migrate, "bring the event tables to the current schema version")
     migrate.add_argument("--down", choices=list(migrations.STEPS), help="instead take this table back one version")
 
-    command("compact", _compact, "merge the warehouse's small files; stop the collector first")
+    command("compact", _compact, "rewrite each of the warehouse's tables in one piece; stop the collector first")
+    command("superseded", _superseded, "list the warehouse's folders that readers no longer open")
 
     forwards = command("forwards", _forwards, "total the forwards per channel, peer or tag")
     forwards.add_argument("--by", required=True, choices=[group.name.lower() for group in GroupType])

@@ -6,15 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.functions.amounts import total
+from hopledger.functions.columns import or_else
 from hopledger.functions.times import NANOS_PER_SECOND
 from hopledger.sources import messages
 from hopledger.sources.table import Table, new_label
 from hopledger.sources.warehouse import INGESTED, append_first_copies
 
 
+def cursor_of(forwards: DataFrame) -> DataFrame:
+    """One row with ``cursor_ns``: the time of the newest forward, 0 if there is none."""
+    return forwards.agg(or_else(F.max("time_ns"), 0).alias("cursor_ns"))
+
+
 def forward_cursor(forwards: Table) -> int:
-    """The time of the newest stored forward in nanoseconds, 0 if there is none."""
-    return forwards.read_newest_period().agg(F.max("time_ns")).first()[0] or 0
+    """The cursor of a stored table, read from its newest period alone."""
+    return cursor_of(forwards.read_newest_period()).first().cursor_ns
 
 
 def catch_up_forwards(forwards: Table, forward_feed: DataFrame) -> DataFrame:

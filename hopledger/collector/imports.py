@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from hopledger.functions.announcements import ANNOUNCED, with_canonical_announcement
 from hopledger.functions.channel_keys import canonical_point, is_channel_point
 from hopledger.operators.changes import unlike_history
+from hopledger.operators.joins import splittable
 from hopledger.operators.selection import only, with_membership
 from hopledger.plans import channels
 from hopledger.plans.nodes import own_nodes
 from hopledger.schemas import POLICY_KEY, POLICY_SETTINGS, SNAPSHOTS
+from hopledger.session import counted
 from hopledger.sources import messages
 from hopledger.sources.data_folder import DataFolder
 from hopledger.sources.table import Table, new_label
@@ -24,7 +26,9 @@ from hopledger.sources.warehouse import IMPORTED, Warehouse, append_history, ref
 
 def _append(table: Table, rows: DataFrame, *order: str) -> DataFrame:
     label = new_label("import")
-    append_history(table, table.padded(rows.withColumn("origin", F.lit(IMPORTED))), order, label)
+    rows, count = counted(rows.withColumn("origin", F.lit(IMPORTED)))
+    if count:
+        append_history(table, table.padded(rows), order, label)
     return table.added_by(label)
 
 
@@ -32,7 +36,7 @@ def import_channel_lists(warehouse: Warehouse, channel_snapshot: DataFrame) -> D
     """Append, and return, the listed opens and then the listed closes that the history lacks."""
     key = ["event_type", "chan_point"]
     stored = channels.opens_and_closes(warehouse.channel_event.read()).select(*key).distinct()
-    missing = messages.listed_channel_events(channel_snapshot).join(stored, key, "left_anti")
+    missing = messages.listed_channel_events(channel_snapshot).join(splittable(stored), key, "left_anti")
     return _append(warehouse.channel_event, missing, *key)
 
 
@@ -54,8 +58,10 @@ def import_routing_policies(
     edges = only(edge_snapshot, "channel_id", channel_snapshot.where("NOT is_closed").select("chan_id"))
     is_valid = is_channel_point("chan_point")
     quarantine = warehouse.quarantine("edge_snapshot")
-    malformed = refused(edges.where(~is_valid), "malformed channel point")
-    quarantine.append(malformed.subtract(quarantine.read()), new_label("import"))
+    malformed = refused(edges.where(~is_valid), "malformed channel point").subtract(quarantine.read())
+    malformed, count = counted(malformed)
+    if count:
+        quarantine.append(malformed, new_label("import"))
 
     listed = messages.directed_policies(edges.where(is_valid).withColumn("chan_point", canonical_point("chan_point")))
     changed = unlike_history(listed, warehouse.routing_policy.read(), POLICY_KEY, POLICY_SETTINGS)

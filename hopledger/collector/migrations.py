@@ -98,7 +98,7 @@ def upgrade(warehouse: Warehouse, name: str) -> None:
         events = step.up(events)
     is_rejected = F.col("event_type").isNull()
     rejected = refused(events.where(is_rejected).select("original.*"), "event type is not a small integer")
-    _rejects(warehouse, name).append(rejected, f"from-{stored.generation()}")
+    _rejects(warehouse, name).append(rejected, f"before-{stored.next_number()}")
     current.replace(events.where(~is_rejected))
 
 

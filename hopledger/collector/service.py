@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from hopledger.collector.imports import bootstrap
 from hopledger.collector.preparation import prepare_warehouse
-from hopledger.functions.amounts import total, widened
 from hopledger.schemas import SNAPSHOTS, STORED
 from hopledger.sources.data_folder import DataFolder
+from hopledger.sources.table import content_label
 from hopledger.sources.warehouse import IMPORTED, INGESTED, Warehouse
 from hopledger.streaming import ingest
 from hopledger.streaming.runner import POLL_INTERVAL, run_together
@@ -25,7 +25,7 @@ def run_collector(source: DataFolder, warehouse: Warehouse, interval: str | None
     """
     prepare_warehouse(warehouse, source, *STORED)
     # Old snapshots are not imported again, as they would be compared with what the feeds stored since.
-    label = _snapshot_label(source)
+    label = content_label("snapshots", *map(source.read, SNAPSHOTS))
     if not warehouse.open_channels.has(label):
         bootstrap(warehouse, source, label)
     feeds = (
@@ -52,9 +52,3 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
     )
     tables = warehouse.series().items()
     return reduce(DataFrame.union, (t.read().agg(F.lit(name).alias("table_name"), *measures) for name, t in tables))
-
-
-def _snapshot_label(source: DataFolder) -> str:
-    """A label that depends on the rows of the three snapshots and on nothing else."""
-    hashes = reduce(DataFrame.union, (source.read(name).select(F.xxhash64("*").alias("hash")) for name in SNAPSHOTS))
-    return f"snapshots-{hashes.agg(total(widened('hash'))).first()[0]}"

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from hopledger.functions.amounts import total
 from hopledger.functions.columns import as_json, or_else, with_defaults
+from hopledger.operators.joins import splittable
 from hopledger.schemas import FEEDS, FULLY_RESOLVED, OPEN
 from hopledger.session import side_by_side
 from hopledger.sources import messages
@@ -49,7 +50,7 @@ def _forward_verdicts(feed: DataFrame) -> DataFrame:
     firsts = distinct.groupBy("timestamp_ns").agg(F.min(F.struct("seq", content.alias("content"))).alias("first"))
     copies = F.col("count")
     return _verdicts(
-        distinct.join(firsts, "timestamp_ns"),
+        distinct.join(splittable(firsts), "timestamp_ns"),
         F.struct(*feed.columns),
         copies,
         forward_replay=copies - (F.col("seq") == F.col("first.seq")).cast("long"),
@@ -80,7 +81,7 @@ def _graph_verdicts(feed: DataFrame) -> DataFrame:
 
 
 def _transaction_verdicts(feed: DataFrame) -> DataFrame:
-    firsts = feed.groupBy("tx_hash").agg(F.min("time_stamp").alias("first_time"))
+    firsts = splittable(feed.groupBy("tx_hash").agg(F.min("time_stamp").alias("first_time")))
     is_retimed = F.col("time_stamp") > F.col("first_time")
     return _verdicts(feed.join(firsts, "tx_hash"), F.struct(*feed.columns), F.lit(1), tx_retimed=is_retimed)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def widened(value: ColumnOrName) -> Column:
     return as_column(value).cast("decimal(19,0)")
 
 
+def _scaled_down(value: ColumnOrName, power_of_ten: int) -> Column:
+    # Multiplying by the exact reciprocal is many times faster than dividing a decimal.
+    return (as_column(value) * F.lit(1 / Decimal(power_of_ten))).cast("long")
+
+
 def total(value: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the sum of ``value`` over the rows that satisfy ``where``, 0 if there are none."""
     return or_else(F.sum(value if where is None else F.when(where, as_column(value))), 0)
@@ -37,7 +44,7 @@ def msat_total(msat: ColumnOrName) -> Column:
 
 def to_sat(msat: ColumnOrName) -> Column:
     """Whole sats in an amount. Apply it once to a total, never to the rows that make up the total."""
-    return whole_div(msat, MSAT_PER_SAT)
+    return _scaled_down(msat, MSAT_PER_SAT)
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -57,4 +64,4 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 def routing_fee(amount_msat: ColumnOrName) -> Column:
     """The fee in whole msat that the policy in the current row charges for forwarding an amount."""
-    return F.col("fee_base_msat") + whole_div(widened(amount_msat) * F.col("fee_rate_mill_msat"), MILLION)
+    return F.col("fee_base_msat") + _scaled_down(widened(amount_msat) * F.col("fee_rate_mill_msat"), MILLION)

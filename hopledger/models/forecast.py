@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopledger.functions.amounts import ratio
@@ -36,10 +36,12 @@ def _weeks(days: DataFrame, cutoff: date) -> DataFrame:
     )
     age_in_weeks = F.col("week") - F.col("first_day") / WEEK
     weeks = Window.partitionBy("chan_id").orderBy("week")
-    rates = {
-        name: F.sum("label").over(weeks.rowsBetween(-span, -1)) / F.greatest(F.least(age_in_weeks, F.lit(span)), F.lit(1))
-        for name, span in FEATURES.items()
-    }
+
+    def weekly_rate(span: int) -> Column:
+        weeks_observed = F.greatest(F.least(age_in_weeks, F.lit(span)), F.lit(1))
+        return F.sum("label").over(weeks.rowsBetween(-span, -1)) / weeks_observed
+
+    rates = {name: weekly_rate(span) for name, span in FEATURES.items()}
     filled = calendar.join(busy, ["chan_id", "week"], "left").fillna(0, ["label"])
     return filled.withColumns(rates).where(age_in_weeks > 0)
 
@@ -85,7 +87,8 @@ def backtest(forwards: DataFrame, path: str) -> DataFrame:
         .select(*key, "actual_count", "baseline_count", "predicted_count")
         .fillna(0, ["actual_count", "baseline_count"])
     )
-    model, baseline = (F.avg((F.col(f"{name}_count") - F.col("actual_count")) ** 2) for name in ("predicted", "baseline"))
+    actual = F.col("actual_count")
+    model, baseline = (F.avg((F.col(name) - actual) ** 2) for name in ("predicted_count", "baseline_count"))
     errors = (model.alias("mse"), baseline.alias("baseline_mse"), ratio(model, baseline).alias("error_ratio"))
     training.report_quality(scored.agg(*errors), path)
     return scored

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopledger.functions.times import date_of, whole_days_between
+from hopledger.operators.joins import splittable
 from hopledger.operators.picks import HISTORY_ORDER, newest_ts
 from hopledger.plans.traffic import channel_calendar
 from hopledger.schemas import CLOSED, OPEN
@@ -76,15 +77,16 @@ def survival(channel_event: DataFrame) -> DataFrame:
     """
     live = channel_event.where(~F.col("imported"))
     opens = live.where((F.col("event_type") == OPEN) & (F.col("chan_point") != ""))
-    closes = live.where(F.col("event_type") == CLOSED).select("chan_point", "ts")
-    lives = (
-        opens.groupBy("chan_point")
-        .agg(F.min("ts").alias("opened"))
-        .join(closes, "chan_point", "left")
-        .groupBy("chan_point", "opened")
-        .agg(F.min(F.when(F.col("ts") >= F.col("opened"), F.col("ts"))).alias("closed"))
-        .withColumn("age_days", whole_days_between("opened", F.coalesce("closed", newest_ts(live))))
+    starts = opens.groupBy("chan_point").agg(F.min("ts").alias("opened"))
+    ends = (
+        live.where(F.col("event_type") == CLOSED)
+        .join(splittable(starts), "chan_point")
+        .where(F.col("ts") >= F.col("opened"))
+        .groupBy("chan_point")
+        .agg(F.min("ts").alias("closed"))
     )
+    age = whole_days_between("opened", F.coalesce("closed", newest_ts(live)))
+    lives = starts.join(ends, "chan_point", "left").withColumn("age_days", age)
     ages = lives.groupBy("age_days").agg(F.count("closed").alias("closed_count"), F.count("*").alias("ended"))
     # There is one row per day of age, however many channels there are.
     so_far = Window.orderBy("age_days")

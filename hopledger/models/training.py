@@ -55,13 +55,11 @@ def with_probability(path: str, rows: DataFrame, name: str) -> DataFrame:
 def classifier_quality(scored: DataFrame, outcome: str, probability: str) -> DataFrame:
     """One row: the numbers of positive and negative cases, the exact area under the ROC curve and the Brier score."""
     happened = F.col(outcome)
-    histogram = cut_lineage(
-        scored.groupBy(F.col(probability).alias("p")).agg(
-            F.count_if(happened).alias("positives"), F.count_if(~happened).alias("negatives")
-        )
+    histogram = scored.groupBy(F.col(probability).alias("p")).agg(
+        F.count_if(happened).alias("positives"), F.count_if(~happened).alias("negatives")
     )
     positives, negatives, p = F.col("positives"), F.col("negatives"), F.col("p")
-    ranked = OrderedRows.of(histogram, [], ["p"]).running_sum(negatives_so_far="negatives").rows
+    ranked = OrderedRows.checkpointed(histogram, [], ["p"]).running_sum(negatives_so_far="negatives").rows
     pairs_in_order = F.sum(positives * (F.col("negatives_so_far") - negatives / 2))
     return ranked.agg(
         total(positives).alias("positives"),

@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopledger.functions.amounts import ratio
+from hopledger.functions.amounts import ratio, total
 from hopledger.functions.columns import or_else
 from hopledger.network.graph import Network, degrees, enabled_arcs
-from hopledger.network.iteration import broadcast_if_few, lower_until_stable, settle
+from hopledger.network.iteration import broadcast_if_few, sending_along
+from hopledger.operators.joins import splittable
+from hopledger.session import counted, cut_lineage, measured
 
 # One source's share of paths through a node varies by about 0.25 at most, which this sample brings to 0.013.
 BETWEENNESS_SOURCES = 384
@@ -24,17 +26,18 @@ def page_rank(network: Network, iterations: int = 20, damping: float = 0.85) ->
     capacities = network.numbered(enabled_arcs(network.edge_snapshot).select("src", "dst", "capacity"))
     weights = capacities.where("capacity > 0").groupBy("src", "dst").agg(F.sum("capacity").alias("weight"))
     outgoing = weights.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    shares = settle(weights.join(outgoing, "src").select("src", "dst", ratio("weight", "outgoing").alias("share")))
+    shares = weights.join(splittable(outgoing), "src").select("src", "dst", ratio("weight", "outgoing").alias("share"))
+    # An arc of no weight from each node to itself keeps the nodes that receive nothing in the result.
+    arcs = cut_lineage(shares.union(network.nodes.selectExpr("node", "node", "0D")))
 
     size = max(network.size, 1)
-    nothing = network.nodes.select("node", F.lit(0.0).alias("passed"))
+    receiver, passed = F.col("dst").alias("node"), F.sum(F.col("score") * F.col("share") * damping).alias("score")
     scores = network.nodes.select("node", F.lit(1 / size).alias("score"))
-    for _ in range(iterations):
-        passed = shares.join(network.per_node(scores.toDF("src", "score")), "src").selectExpr("dst", "score * share")
-        received = settle(nothing.union(passed).groupBy("node").agg((F.sum("passed") * damping).alias("score")))
-        # Whatever did not travel along an arc is shared by all nodes.
-        rest = 1 - (received.agg(F.sum("score")).first()[0] or 0)
-        scores = received.withColumn("score", F.col("score") + rest / size)
+    with sending_along(arcs, network.size) as send:
+        for _ in range(iterations):
+            received, travelled = measured(send(scores).groupBy(receiver).agg(passed), total("score"))
+            # Whatever did not travel along an arc is shared by all nodes.
+            scores = received.withColumn("score", F.col("score") + (1 - travelled) / size)
     return network.with_keys(scores).select("pub_key", "score")
 
 
@@ -45,19 +48,21 @@ def core_numbers(network: Network) -> DataFrame:
     its neighbours estimate at least h (Montresor et al., Distributed k-Core Decomposition). Neighbours
     are counted per estimate first; m links allow fewer than 2 * sqrt(m) different ones, even at a hub.
     """
-    links = network.links()
-    neighbours = settle(degrees(links))
-    at_least = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("label")))
-    supported = (F.col("dst").alias("node"), F.least("label", at_least).alias("label"))
-
-    def h_indexes(estimates: DataFrame, changed: DataFrame) -> DataFrame:
-        affected = links.join(changed.toDF("src", "label"), "src").select("dst").distinct()
-        heard = links.join(network.per_node(affected), "dst").join(network.per_node(estimates.toDF("src", "label")), "src")
-        return heard.groupBy("dst", "label").count().select(*supported).groupBy("node").agg(F.max("label").alias("label"))
-
-    cores = lower_until_stable(neighbours.toDF("node", "label"), h_indexes)
-    return network.with_keys(neighbours.join(cores, "node")).select(
-        "pub_key", or_else("neighbours", 0).alias("neighbours"), or_else("label", 0).cast("int").alias("core_number")
+    links = cut_lineage(network.links())
+    at_least = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("estimate")))
+    supported = (F.col("dst").alias("node"), F.least("estimate", at_least).alias("estimate"))
+
+    neighbours, current_sum = measured(degrees(links), total("neighbours"))
+    estimates, previous_sum = neighbours.toDF("node", "estimate"), None
+    with sending_along(links, network.size) as send:
+        # Estimates never rise, so they are final once their sum stays the same.
+        while current_sum != previous_sum:
+            previous_sum = current_sum
+            options = send(estimates).groupBy("dst", "estimate").count().select(*supported)
+            lowered = options.groupBy("node").agg(F.max("estimate").alias("estimate"))
+            estimates, current_sum = measured(lowered, total("estimate"))
+    return network.with_keys(neighbours.join(estimates, "node")).select(
+        "pub_key", or_else("neighbours", 0).alias("neighbours"), or_else("estimate", 0).cast("int").alias("core_number")
     )
 
 
@@ -73,9 +78,9 @@ def _levels(sources: DataFrame, links: DataFrame) -> list[DataFrame]:
         seen = reduce(DataFrame.union, levels[-2:]).selectExpr("source", "node", "paths", "true AS is_seen")
         arriving = _to_neighbours(levels[-1], links, "paths").withColumn("is_seen", F.lit(False))
         merged = seen.union(arriving).groupBy("source", "node")
-        counted = merged.agg(F.sum("paths").alias("paths"), F.bool_or("is_seen").alias("is_seen"))
-        level = settle(counted.where("NOT is_seen").drop("is_seen"))
-        if level.isEmpty():
+        summed = merged.agg(F.sum("paths").alias("paths"), F.bool_or("is_seen").alias("is_seen"))
+        level, size = counted(summed.where("NOT is_seen").drop("is_seen"))
+        if not size:
             return levels[1:]
         levels.append(level)
 
@@ -87,7 +92,7 @@ def _dependencies(sources: DataFrame, links: DataFrame) -> DataFrame:
     for level in reversed(_levels(sources, links)):
         merged = level.unionByName(_to_neighbours(credits, links, "credit"), allowMissingColumns=True)
         summed = merged.groupBy("source", "node").agg(F.max("paths").alias("paths"), F.sum("credit").alias("credit"))
-        onward = settle(summed.where("paths IS NOT NULL")).fillna(0.0, ["credit"])
+        onward = cut_lineage(summed.where("paths IS NOT NULL")).fillna(0.0, ["credit"])
         credits = onward.selectExpr("source", "node", "credit + 1 / paths AS credit")
         gathered = gathered.union(onward.selectExpr("node", "credit * paths"))
     return gathered.groupBy("node").agg(F.sum("dependency").alias("dependency"))
@@ -99,13 +104,13 @@ def betweenness(network: Network, source_count: int = BETWEENNESS_SOURCES) -> Da
     This is Brandes' algorithm over the whole graph from a sample of sources, all searched at once. The
     sample is chosen by a hash of the keys, so it repeats. With no more nodes than that, it is exact.
     """
-    links = network.links()
-    neighbours = settle(degrees(links))
+    links, link_count = counted(network.links())
+    neighbours, linked_count = counted(degrees(links))
     linked = network.with_keys(neighbours, "inner")
-    sources = settle(linked.orderBy(F.xxhash64("pub_key"), "node").limit(source_count).select("node"))
-    dependencies = _dependencies(sources, broadcast_if_few(links, links.count()))
+    sources = cut_lineage(linked.orderBy(F.xxhash64("pub_key"), "node").limit(source_count).select("node"))
+    dependencies = _dependencies(sources, broadcast_if_few(links, link_count))
     pairs = max((network.size - 1) * (network.size - 2), 1)
-    scale = max(neighbours.count() / source_count, 1) / pairs
+    scale = max(linked_count / source_count, 1) / pairs
     return network.with_keys(neighbours.join(dependencies, "node", "left")).select(
         "pub_key",
         or_else("neighbours", 0).alias("neighbours"),

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from hopledger.functions.amounts import total
 from hopledger.network.graph import Network, degrees, with_ends_renamed, with_group_summary
-from hopledger.network.iteration import settle
 from hopledger.plans.nodes import own_nodes
+from hopledger.session import counted, cut_lineage, measured, written_out
 
 SWEEPS_PER_LEVEL = 2
 MIN_MODULARITY_GAIN = 0.005
@@ -31,7 +31,7 @@ def _sweep(network: Network, links: DataFrame, members: DataFrame, ends: int, tu
     others_volume = F.col("group_volume") - F.when(stays, F.col("volume")).otherwise(0)
     gain = F.col("weight") - F.col("volume") * (others_volume / ends)
     rests = F.pmod("seed", F.lit(_RESTING_ONE_IN)) == turn % _RESTING_ONE_IN
-    return settle(
+    return (
         options.groupBy("node", "group")
         .agg(F.sum("weight").alias("weight"))
         .join(network.per_node(members.withColumnRenamed("group", "home")), "node")
@@ -42,34 +42,37 @@ def _sweep(network: Network, links: DataFrame, members: DataFrame, ends: int, tu
     )
 
 
-def _modularity(links: DataFrame, nodes: DataFrame, ends: int) -> float:
-    """The modularity of the grouping for which the nodes of a contracted graph stand."""
-    crossing = links.select((F.col("weight") / ends).alias("loss"))
-    expected = nodes.select(F.pow(F.col("volume") / ends, 2))
-    return 1 - crossing.union(expected).agg(total("loss")).first()[0]
+def _contracted(
+    network: Network, links: DataFrame, members: DataFrame, ends: int
+) -> tuple[DataFrame, DataFrame, float]:
+    """The links and nodes of the graph that has one node per group, and the modularity of the groups."""
+    between = with_ends_renamed(links, network.per_node(members.select("node", "group"))).where("src <> dst")
+    links, crossing = measured(between.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), total("weight"))
+    nodes = members.groupBy(F.col("group").alias("node")).agg(
+        F.sum("volume").alias("volume"), F.xxhash64(F.min("seed")).alias("seed")
+    )
+    nodes, inside_by_chance = measured(nodes, total(F.pow(F.col("volume") / ends, 2)))
+    return links, nodes, 1 - crossing / ends - inside_by_chance
 
 
-def louvain_groups(network: Network, links: DataFrame, linked: DataFrame) -> DataFrame:
+def louvain_groups(network: Network, links: DataFrame, linked: DataFrame, ends: int) -> DataFrame:
     """Map each ``linked`` node to its ``group``. Levels are added while they raise modularity noticeably."""
-    ends = links.count()
     links = links.withColumn("weight", F.lit(1))
     nodes = linked.selectExpr("node", "neighbours AS volume", "xxhash64(pub_key) AS seed")
     groups = linked.selectExpr("node", "node AS group")
-    modularity, gain = (_modularity(links, nodes, ends), 1.0) if ends else (0.0, 0.0)
-    while gain >= MIN_MODULARITY_GAIN:
+    modularity, gain = -1.0, 1.0
+    while ends and gain >= MIN_MODULARITY_GAIN:
         members = nodes.withColumn("group", F.col("node"))
         for turn in range(SWEEPS_PER_LEVEL):
-            members = _sweep(network, links, members, ends, turn)
-        merges = network.per_node(members.select("node", "group"))
-        between = with_ends_renamed(links, merges).where("src <> dst")
-        links = settle(between.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        by_group = members.groupBy(F.col("group").alias("node"))
-        nodes = settle(by_group.agg(F.sum("volume").alias("volume"), F.xxhash64(F.min("seed")).alias("seed")))
-        gain = _modularity(links, nodes, ends) - modularity
+            keep = written_out if turn == SWEEPS_PER_LEVEL - 1 else cut_lineage
+            members = keep(_sweep(network, links, members, ends, turn))
+        links, nodes, reached = _contracted(network, links, members, ends)
+        gain = reached - modularity
         if gain > 0:
-            modularity += gain
-            groups = groups.join(merges.toDF("group", "merged"), "group").selectExpr("node", "merged AS group")
-    return settle(groups)
+            modularity = reached
+            merges = network.per_node(members.selectExpr("node AS group", "group AS merged"))
+            groups = groups.join(merges, "group").selectExpr("node", "merged AS group")
+    return cut_lineage(groups)
 
 
 def communities(edge_snapshot: DataFrame, node_snapshot: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def communities(edge_snapshot: DataFrame, node_snapshot: DataFrame) -> DataFrame
     for end in ("node1_pub", "node2_pub"):
         edge_snapshot = edge_snapshot.join(own.toDF(end), end, "left_anti")
     network = Network.of(edge_snapshot, node_snapshot)
-    links = network.links()
-    linked = settle(network.with_keys(degrees(links), "inner"))
-    members = linked.join(louvain_groups(network, links, linked), "node")
+    links, ends = counted(network.links())
+    linked = cut_lineage(network.with_keys(degrees(links), "inner"))
+    members = linked.join(louvain_groups(network, links, linked, ends), "node")
     return with_group_summary(members, "community").select("pub_key", "neighbours", "community", "community_size")

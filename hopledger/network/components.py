@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.network.graph import Network, with_ends_renamed, with_group_summary
-from hopledger.network.iteration import best_routes, settle
+from hopledger.network.iteration import best_routes
+from hopledger.session import counted, cut_lineage, written_out
 
 
 def _contracted(network: Network, arcs: DataFrame, groups: DataFrame) -> DataFrame:
     """The distinct arcs between different groups. A node without a group stands for itself."""
-    return settle(with_ends_renamed(arcs, network.per_node(groups), "left").where("src <> dst").distinct())
+    return written_out(with_ends_renamed(arcs, network.per_node(groups), "left").where("src <> dst").distinct())
 
 
 def _regrouped(network: Network, members: DataFrame, merges: DataFrame) -> DataFrame:
@@ -23,20 +24,22 @@ def _regrouped(network: Network, members: DataFrame, merges: DataFrame) -> DataF
 def connected_groups(network: Network, links: DataFrame) -> DataFrame:
     """Map every ``node`` to a ``group`` that it shares with exactly the nodes it is connected to.
 
-    Each node joins whichever of itself and its neighbours has the least hash, and the graph is
-    contracted. That removes a constant share of the nodes per step on any shape of graph, so long
-    chains take logarithmically many steps (Boegeholz et al., In-database connected component analysis).
+    Each node joins the node with the least hash within two links of it, and the graph is contracted.
+    That removes a constant share of the nodes per step on any shape of graph, so long chains take
+    logarithmically many steps (Boegeholz et al., In-database connected component analysis).
     """
-    merges = []
+    links, merges = cut_lineage(links), []
     while not links.isEmpty():
-        candidates = links.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("group"))
-        choice = F.min_by("group", F.xxhash64(F.lit(len(merges)), "group"))
-        merges.append(settle(candidates.groupBy("node").agg(choice.alias("group"))))
+        choice = F.min_by("group", F.xxhash64(F.lit(len(merges)), "group")).alias("group")
+        nearby = links.selectExpr("src AS node", "explode(array(src, dst)) AS group").groupBy("node").agg(choice)
+        heard = links.join(network.per_node(nearby.withColumnRenamed("node", "src")), "src")
+        passed_on = heard.selectExpr("explode(array(src, dst)) AS node", "group")
+        merges.append(cut_lineage(passed_on.groupBy("node").agg(choice)))
         links = _contracted(network, links, merges[-1])
     groups, *earlier = reversed([network.nodes.select("node", F.col("node").alias("group")), *merges])
     for members in earlier:
         groups = _regrouped(network, members, groups)
-    return settle(groups)
+    return cut_lineage(groups)
 
 
 def _split_by_reach(network: Network, arcs: DataFrame, salt: int) -> tuple[DataFrame, DataFrame]:
@@ -49,9 +52,9 @@ def _split_by_reach(network: Network, arcs: DataFrame, salt: int) -> tuple[DataF
     # The backward search runs in the same steps as the forward one, on a mirror image with negative numbers.
     mirrored = arcs.union(arcs.select(F.bitwise_not("dst"), F.bitwise_not("src")))
     original = F.greatest("node", F.bitwise_not("node"))
-    ends = settle(mirrored.select(F.explode(F.array("src", "dst")).alias("node")).distinct())
+    ends = cut_lineage(mirrored.select(F.explode(F.array("src", "dst")).alias("node")).distinct())
     starts = ends.withColumn("label", F.struct(F.xxhash64(F.lit(salt), original), original.alias("node")))
-    reach = settle(
+    reach = written_out(
         best_routes(starts, mirrored, F.col("label"))
         .groupBy(original.alias("node"))
         .agg(F.max_by("label.node", "node").alias("ancestor"), F.min_by("label.node", "node").alias("descendant"))
@@ -60,12 +63,14 @@ def _split_by_reach(network: Network, arcs: DataFrame, salt: int) -> tuple[DataF
     inner = arcs.join(undecided.withColumnRenamed("node", "src"), "src").join(
         undecided.withColumnRenamed("node", "dst"), ["dst", "ancestor", "descendant"]
     )
-    return reach.where("ancestor = descendant").select("node", "ancestor"), settle(inner.select("src", "dst"))
+    return reach.where("ancestor = descendant").select("node", "ancestor"), written_out(inner.select("src", "dst"))
 
 
 def _without_dead_ends(network: Network, arcs: DataFrame) -> DataFrame:
-    passable = arcs.select("src").intersect(arcs.select("dst")).selectExpr("src", "src AS same")
-    return settle(with_ends_renamed(arcs, network.per_node(passable)))
+    """The arcs between nodes that can be both entered and left."""
+    ends = arcs.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
+    passable = ends.groupBy("node").agg((F.min("leaves") < F.max("leaves")).alias("has_both")).where("has_both")
+    return with_ends_renamed(arcs, network.per_node(passable.selectExpr("node", "node AS same")))
 
 
 def strong_groups(network: Network, arcs: DataFrame) -> DataFrame:
@@ -74,13 +79,14 @@ def strong_groups(network: Network, arcs: DataFrame) -> DataFrame:
     Most channels work both ways, and their ends are merged first. Only the few one-way arcs between
     the resulting groups need a directed search.
     """
-    groups = connected_groups(network, settle(arcs.intersect(arcs.select("dst", "src"))))
-    arcs = _without_dead_ends(network, _contracted(network, arcs, groups))
-    salt = 0
-    while not arcs.isEmpty():
-        merges, remaining = _split_by_reach(network, arcs, salt)
-        groups = settle(_regrouped(network, groups, merges))
-        arcs, salt = _without_dead_ends(network, remaining), salt + 1
+    arcs = cut_lineage(arcs)
+    two_way = arcs.join(arcs.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
+    groups = connected_groups(network, two_way)
+    arcs, arc_count = counted(_without_dead_ends(network, _contracted(network, arcs, groups)))
+    while arc_count:
+        merges, remaining = _split_by_reach(network, arcs, salt=arc_count)
+        groups = cut_lineage(_regrouped(network, groups, merges))
+        arcs, arc_count = counted(_without_dead_ends(network, remaining))
     return groups
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.functions.amounts import MSAT_PER_SAT, routing_fee
-from hopledger.network.iteration import broadcast_if_few, settle
-from hopledger.session import cut_lineage
+from hopledger.network.iteration import broadcast_if_few
+from hopledger.operators.joins import splittable
+from hopledger.session import counted
 from hopledger.sources.messages import directed_policies
 
 # The payment for which routes are priced unless another is given: 100,000 sat.
@@ -70,8 +71,7 @@ class Network:
         ends = both_ways(edge_snapshot).select("src", F.lit(False))
         keys = node_snapshot.select("pub_key", "is_own").union(ends)
         ordered = keys.groupBy("pub_key").agg(F.bool_or("is_own").alias("is_own")).orderBy("pub_key")
-        nodes = cut_lineage(ordered.withColumn("node", F.monotonically_increasing_id()))
-        return cls(edge_snapshot, nodes, nodes.count())
+        return cls(edge_snapshot, *counted(ordered.withColumn("node", F.monotonically_increasing_id())))
 
     def per_node(self, rows: DataFrame) -> DataFrame:
         """Prepare a narrow table with at most one row per node for a join."""
@@ -83,15 +83,15 @@ class Network:
 
     def links(self) -> DataFrame:
         """Each pair of neighbours once in either direction, whatever the policies of their edges."""
-        return settle(self.numbered(both_ways(self.edge_snapshot).select("src", "dst")).distinct())
+        return self.numbered(both_ways(self.edge_snapshot).select("src", "dst")).distinct()
 
     def arcs(self) -> DataFrame:
         """The distinct ordered pairs of nodes with an enabled policy from one to the other."""
-        return settle(self.numbered(enabled_arcs(self.edge_snapshot).select("src", "dst")).distinct())
+        return self.numbered(enabled_arcs(self.edge_snapshot).select("src", "dst")).distinct()
 
-    def own(self, label: Column) -> DataFrame:
-        """Our own nodes as the starts of a search."""
-        return self.nodes.where("is_own").select("node", label.alias("label"))
+    def starting_at_own(self, label: Column) -> DataFrame:
+        """All nodes as the input of a search that starts from ours with this label."""
+        return self.nodes.select("node", F.when(F.col("is_own"), label).alias("label"))
 
     def with_keys(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """All nodes with their keys and their row, if they have one."""
@@ -106,4 +106,4 @@ def degrees(links: DataFrame) -> DataFrame:
 def with_group_summary(members: DataFrame, name: str, *extra: Column) -> DataFrame:
     """Add the least key of each member's ``group`` as ``name``, its size as ``<name>_size``, and any ``extra``."""
     groups = members.groupBy("group").agg(F.min("pub_key").alias(name), F.count("*").alias(f"{name}_size"), *extra)
-    return members.join(groups, "group")
+    return members.join(splittable(groups), "group")

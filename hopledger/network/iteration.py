@@ -1,59 +1,81 @@
 """What the iterative graph algorithms share.
 
-Each step is a join followed by an aggregation. The aggregation combines a hub's messages before the
-shuffle, and adaptive execution splits a hub's side of the join. Every step is checkpointed, so a lost
-executor costs one step at most.
+A step sends each node's value along its arcs and aggregates what arrives. The arcs stay where they
+are, a hub's arcs are spread over many tasks, and the messages to a hub are combined before the
+shuffle. Results are checkpointed every few steps, which is all that a lost executor can cost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopledger.session import cut_lineage
+from hopledger.functions.columns import or_else
+from hopledger.operators.joins import splittable
+from hopledger.session import cached, cut_lineage, measured, shuffle_partitions
 
 # The tables that are broadcast here have a few numbers per row, which makes this about 20 MB.
 MAX_BROADCAST_ROWS = 500_000
 
+STEPS_PER_CHECKPOINT = 4
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint the result of one step, and forget the optimizer's estimate of its size.
-
-    A checkpoint inherits the estimate of its plan. Joins multiply estimates, so over many steps the
-    number would grow until planning takes longer than running.
-    """
-    stored, spark = cut_lineage(rows)._jdf, rows.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
+Send = Callable[[DataFrame], DataFrame]
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Broadcast ``rows`` if their counted number is small, which spares the other side its shuffle."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+    """Broadcast ``rows`` if their counted number is small, else leave them to a shuffle that can split hubs."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else splittable(rows)
 
 
-def lower_until_stable(labels: DataFrame, propose: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """Keep the least ``label`` of each ``node`` until no proposal lowers any.
+@contextmanager
+def sending_along(arcs: DataFrame, node_count: int) -> Iterator[Send]:
+    """Yield a function that joins a table with one row per ``node`` to the arcs that leave that node.
 
-    ``propose(labels, changed)`` gets all labels and those that the last step lowered, and returns
-    rows of ``node`` and ``label``. A node that is proposed for the first time joins the result.
+    Up to ``MAX_BROADCAST_ROWS`` nodes the table is broadcast. Beyond that the arcs are partitioned
+    once, with every hub cut into shards, and each call shuffles only the nodes.
     """
-    least = F.min("label")
-    outcome = (least.alias("label"), (~least.eqNullSafe(F.min("held"))).alias("is_changed"))
-    changed = labels
-    while count := changed.count():
-        proposals = propose(labels, broadcast_if_few(changed, count)).selectExpr("node", "label", "NULL AS held")
-        step = settle(labels.selectExpr("node", "label", "label AS held").union(proposals).groupBy("node").agg(*outcome))
-        labels, changed = step.drop("is_changed"), step.where("is_changed").drop("is_changed")
-    return labels
+    if node_count <= MAX_BROADCAST_ROWS:
+        yield lambda nodes: arcs.join(F.broadcast(nodes.withColumnRenamed("node", "src")), "src")
+        return
+
+    tasks = shuffle_partitions(arcs.sparkSession)
+    shard_size = arcs.count() // (2 * tasks) + 1
+    hubs = cut_lineage(arcs.groupBy("src").agg(F.ceil(F.count("*") / shard_size).alias("shards")).where("shards > 1"))
+    key, shards = ["src", "shard"], or_else("shards", 1)
+
+    def with_shard(rows: DataFrame, shard: Column) -> DataFrame:
+        # A hub has more arcs than one shard holds, so there are fewer than two hubs per task.
+        return rows.join(F.broadcast(hubs), "src", "left").withColumn("shard", shard).drop("shards")
+
+    own_shard, every_shard = F.pmod(F.xxhash64(*arcs.columns), shards), F.explode(F.sequence(F.lit(0), shards - 1))
+    with cached(with_shard(arcs, own_shard).repartition(tasks, *key).sortWithinPartitions(*key)) as placed:
+        yield lambda nodes: placed.join(with_shard(nodes.withColumnRenamed("node", "src"), every_shard), key)
 
 
-def best_routes(starts: DataFrame, arcs: DataFrame, extended: Column) -> DataFrame:
-    """The least ``label`` with which each ``node`` can be reached from ``starts``, by Bellman-Ford.
+def best_routes(nodes: DataFrame, arcs: DataFrame, extended: Column) -> DataFrame:
+    """The least ``label`` with which each ``node`` can be reached, by Bellman-Ford.
 
-    ``extended`` is the label at the end of an arc, given ``label`` at its start and the arc's columns.
+    ``nodes`` lists every node, with a ``label`` where routes start and null elsewhere. ``extended`` is
+    the label at the end of an arc, given ``label`` at its start and the arc's columns.
     """
-    proposal = (F.col("dst").alias("node"), extended.alias("label"))
-    leaving = arcs.withColumnRenamed("src", "node")
-    return lower_until_stable(starts, lambda _, changed: leaving.join(changed, "node").select(*proposal))
+    # A node keeps its label by sending it to itself. Each step then reads the one before only once.
+    loops = nodes.selectExpr("node AS src", "node AS dst")
+    is_loop = F.col("src") == F.col("dst")
+    looped = arcs.where(~is_loop).unionByName(loops, allowMissingColumns=True)
+    looped, node_count = measured(looped, F.count_if(is_loop))
+
+    held = F.when(is_loop, F.col("label"))
+    least = F.min(held.otherwise(extended))
+    outcome = (least.alias("label"), (~least.eqNullSafe(F.min(held))).alias("is_changed"))
+    is_news, receiver = is_loop | F.col("is_changed"), F.col("dst").alias("node")
+
+    labels, has_changed = nodes.where("label IS NOT NULL").withColumn("is_changed", F.lit(True)), True
+    with sending_along(looped, node_count) as send:
+        while has_changed:
+            for _ in range(STEPS_PER_CHECKPOINT):
+                labels = send(labels).where(is_news).groupBy(receiver).agg(*outcome)
+            labels, has_changed = measured(labels, F.bool_or("is_changed"))
+    return labels.drop("is_changed")

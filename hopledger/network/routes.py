@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.network.graph import STANDARD_PAYMENT_MSAT, Network, enabled_arcs, priced_arcs
-from hopledger.network.iteration import best_routes, settle
+from hopledger.network.iteration import best_routes
+from hopledger.operators.joins import splittable
+from hopledger.session import cut_lineage
 
 _UNLIMITED = 2**63 - 1
 
 
 def fewest_hops(network: Network) -> DataFrame:
     """Per node, the fewest enabled arcs from one of ours and the least key one hop nearer; null if unreachable."""
-    arcs = network.arcs()
-    reached = best_routes(network.own(F.lit(0)), arcs, F.col("label") + 1)
+    arcs = cut_lineage(network.arcs())
+    reached = best_routes(network.starting_at_own(F.lit(0)), arcs, F.col("label") + 1)
     senders = network.with_keys(reached, "inner").withColumnRenamed("node", "src")
     last_hops = (
-        arcs.join(senders, "src")
+        arcs.join(splittable(senders), "src")
         .groupBy(F.col("dst").alias("node"))
         .agg(F.min_by("pub_key", F.struct("label", "src")).alias("previous"))
     )
@@ -38,10 +40,10 @@ def cheapest_routes(network: Network, amount_msat: int = STANDARD_PAYMENT_MSAT)
     Every hop is priced for the same amount, and the first is free because it is our own.
     """
     priced = network.numbered(priced_arcs(network.edge_snapshot, amount_msat).select("src", "dst", "fee_msat"))
-    arcs = settle(priced.groupBy("src", "dst").agg(F.min("fee_msat").alias("fee_msat")))
+    arcs = priced.groupBy("src", "dst").agg(F.min("fee_msat").alias("fee_msat"))
     hops = F.col("label.hops")
     paid = F.col("label.fee_msat") + F.when(hops > 0, F.col("fee_msat")).otherwise(0)
-    starts = network.own(F.struct(F.lit(0).cast("long").alias("fee_msat"), F.lit(0).alias("hops")))
+    starts = network.starting_at_own(F.struct(F.lit(0).cast("long").alias("fee_msat"), F.lit(0).alias("hops")))
     reached = best_routes(starts, arcs, F.struct(paid.alias("fee_msat"), (hops + 1).alias("hops")))
     return network.with_keys(reached, "inner").where("NOT is_own").select("pub_key", "label.*")
 
@@ -49,8 +51,8 @@ def cheapest_routes(network: Network, amount_msat: int = STANDARD_PAYMENT_MSAT)
 def widest_routes(network: Network) -> DataFrame:
     """The largest single payment that channel limits let us send to each reachable node."""
     limits = network.numbered(enabled_arcs(network.edge_snapshot).select("src", "dst", "width_msat"))
-    arcs = settle(limits.groupBy("src", "dst").agg(F.max("width_msat").alias("width_msat")))
+    arcs = limits.groupBy("src", "dst").agg(F.max("width_msat").alias("width_msat"))
     # The search keeps the least label, so widths are negated.
-    reached = best_routes(network.own(F.lit(-_UNLIMITED)), arcs, F.greatest("label", -F.col("width_msat")))
+    reached = best_routes(network.starting_at_own(F.lit(-_UNLIMITED)), arcs, F.greatest("label", -F.col("width_msat")))
     others = network.with_keys(reached, "inner").where("NOT is_own")
     return others.select("pub_key", (-F.col("label")).alias("width_msat"))

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopledger.operators.joins import splittable
 from hopledger.operators.ordered import OrderedRows
 from hopledger.operators.picks import HISTORY_ORDER, latest
-from hopledger.session import cut_lineage
 
 
 def changes(
@@ -20,9 +20,9 @@ def changes(
     A key's first update is compared with its one row in ``before``, and is kept if there is none.
     """
     start = before.select(*keys, *compared, F.lit(False).alias("_is_update"))
-    timeline = cut_lineage(updates.withColumn("_is_update", F.lit(True)).unionByName(start, allowMissingColumns=True))
+    timeline = updates.withColumn("_is_update", F.lit(True)).unionByName(start, allowMissingColumns=True)
     content = F.struct(*compared)
-    paired = OrderedRows.of(timeline, keys, ["_is_update", *order]).previous(_was=content).rows
+    paired = OrderedRows.checkpointed(timeline, keys, ["_is_update", *order]).previous(_was=content).rows
     return paired.where(F.col("_is_update") & ~content.eqNullSafe(F.col("_was"))).select(*updates.columns)
 
 
@@ -32,7 +32,7 @@ def unlike_history(
     """The snapshot rows, one per key, that differ from the history as it stood at their ``ts``."""
     content = F.struct(*compared)
     known_by_then = (
-        history.join(snapshot.select(*keys, F.col("ts").alias("_taken_at")), list(keys))
+        history.join(splittable(snapshot.select(*keys, F.col("ts").alias("_taken_at"))), list(keys))
         .where(F.col("ts") <= F.col("_taken_at"))
         .select(*keys, *HISTORY_ORDER, content.alias("_was"))
     )

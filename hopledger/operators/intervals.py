@@ -21,7 +21,7 @@ def with_island(
     """
     starts_island = or_else(F.col(start) > F.col("_reached"), True)
     return (
-        OrderedRows.of(intervals, keys, [start, *tiebreak])
+        OrderedRows.checkpointed(intervals, keys, [start, *tiebreak])
         .greatest_before(_reached=reach)
         .running_sum(island=starts_island.cast("long"))
         .rows.drop("_reached")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hopledger.functions.columns import ColumnOrName, as_json, or_else
+from hopledger.session import counted, cut_lineage, shuffle_partitions
 
 SLICE = "_slice"
 
@@ -24,13 +25,12 @@ _SAMPLES_PER_SLICE = 20
 Aggregate = Callable[[ColumnOrName], Column]
 
 
-def _cut_points(positions: DataFrame) -> list[Row]:
+def _cut_points(positions: DataFrame, count: int) -> list[Row]:
     """Positions that divide the hot keys evenly, about two per shuffle partition at most.
 
     They are read off a sample whose size depends on the number of partitions, not on the data.
     """
-    tasks = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = positions.count()
+    tasks = shuffle_partitions(positions.sparkSession)
     if count < _SAMPLES_PER_SLICE:
         return []
     sample = positions.sample(min(1.0, tasks * _SLICES_PER_TASK * _SAMPLES_PER_SLICE / count), seed=0)
@@ -54,8 +54,8 @@ class OrderedRows:
     """Rows in ascending ``order`` within each key. Each method adds columns and can be chained.
 
     ``order`` should tell all rows of a key apart, because tied rows cannot be cut into slices.
-    Without keys the whole table is one sequence. The input is read several times, so cut its
-    lineage first if it is costly to compute.
+    Without keys the whole table is one sequence. The input is read several times, so start with
+    ``checkpointed`` instead of ``of`` if it is costly to compute.
     """
 
     sliced: DataFrame
@@ -64,12 +64,12 @@ class OrderedRows:
     has_cuts: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None) -> OrderedRows:
         """Find the hot keys and number their slices. All other keys stay whole, with a null slice."""
         key = F.xxhash64(*keys) if keys else F.lit(0)
         position = F.struct(key.alias("key"), *order)
         positions = rows.select(position.alias("position"))
-        cuts = _cut_points(positions)
+        cuts = _cut_points(positions, rows.count() if count is None else count)
         number = F.lit(None).cast("int")
         if cuts:
             listed = F.lit(f"[{','.join(cut.text for cut in cuts)}]")
@@ -77,6 +77,12 @@ class OrderedRows:
             number = F.when(key.isin({cut.key for cut in cuts}), _cuts_before(position, points, len(cuts)))
         return cls(rows.withColumn(SLICE, number), keys, order, bool(cuts))
 
+    @classmethod
+    def checkpointed(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
+        """The same as ``of``, after computing ``rows`` once."""
+        stored, count = counted(rows)
+        return cls.of(stored, keys, order, count)
+
     @property
     def rows(self) -> DataFrame:
         """The input rows with all columns added so far."""
@@ -165,7 +171,7 @@ class OrderedRows:
         slice_id = F.struct(*self.keys, SLICE)
         passed = self.earlier_slices.orderBy(F.desc(SLICE)) if backwards else self.earlier_slices
         carried = F.struct(*(across_slices(name).over(passed).alias(name) for name in values))
-        handovers = (
+        handovers = cut_lineage(
             self.sliced.where(F.col(SLICE).isNotNull())
             .groupBy(*self.keys, SLICE)
             .agg(*(per_slice(value).alias(name) for name, value in values.items()))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from hopledger.functions.amounts import widened
 from hopledger.functions.columns import ColumnOrName
+from hopledger.operators.joins import splittable
 from hopledger.operators.ordered import OrderedRows
-from hopledger.session import cut_lineage
 
 
 def exact_percentiles(
@@ -21,11 +21,12 @@ def exact_percentiles(
     ``percents`` maps the name of each result column to its percentage. Null values are ignored.
     """
     present = rows.where(F.col(value).isNotNull())
-    histogram = cut_lineage(present.groupBy(*keys, value).agg(F.sum(weight).alias("_weight")))
-    totals = histogram.groupBy(*keys).agg(F.sum("_weight").alias("_total"))
-    cumulative = OrderedRows.of(histogram, keys, [value]).running_sum(_so_far="_weight").rows
+    weights = present.groupBy(*keys, value).agg(F.sum(weight).alias("_weight"))
+    histogram = OrderedRows.checkpointed(weights, keys, [value])
+    totals = histogram.rows.groupBy(*keys).agg(F.sum("_weight").alias("_total"))
+    cumulative = histogram.running_sum(_so_far="_weight").rows
     picks = (
         F.min(F.when(widened("_so_far") * 100 >= widened("_total") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     )
-    return cumulative.join(totals, list(keys)).groupBy(*keys).agg(*picks)
+    return cumulative.join(splittable(totals), list(keys)).groupBy(*keys).agg(*picks)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.functions.columns import or_else
+from hopledger.operators.joins import splittable
 
 # A short list of ids, or a one-column table of any size.
 Ids = Collection[int] | Collection[str] | DataFrame
@@ -18,11 +19,11 @@ def only(rows: DataFrame, column: str, ids: Ids | None) -> DataFrame:
     if ids is None:
         return rows
     if isinstance(ids, DataFrame):
-        return rows.join(ids.toDF(column).distinct(), column, "left_semi").select(*rows.columns)
+        return rows.join(splittable(ids.toDF(column).distinct()), column, "left_semi").select(*rows.columns)
     return rows.where(F.col(column).isin(list(ids)))
 
 
 def with_membership(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``, which says whether ``column`` is in the one-column table ``ids``."""
-    members = ids.toDF(column).distinct().withColumn(flag, F.lit(True))
+    members = splittable(ids.toDF(column).distinct()).withColumn(flag, F.lit(True))
     return rows.join(members, column, "left").select(*rows.columns, or_else(flag, False).alias(flag))

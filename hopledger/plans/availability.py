@@ -12,7 +12,6 @@ from hopledger.operators.intervals import with_island
 from hopledger.operators.picks import newest_ts
 from hopledger.plans.channels import channel_states
 from hopledger.schemas import ACTIVE, CLOSED, INACTIVE
-from hopledger.session import cut_lineage
 
 
 def state_spells(channel_event: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def peer_outages(channel_event: DataFrame) -> DataFrame:
     """The spans in which at least one of a peer's channels was down, with the number of channels hit."""
     was_down = (F.col("event_type") == INACTIVE) & (F.col("start_ts") < F.col("end_ts"))
     peers = channel_states(channel_event).select("chan_point", "pub_key")
-    downtimes = cut_lineage(state_spells(channel_event).where(was_down).join(peers, "chan_point"))
+    downtimes = state_spells(channel_event).where(was_down).join(peers, "chan_point")
     return (
         with_island(downtimes, ["pub_key"], "start_ts", reach="end_ts", tiebreak=["chan_point"])
         .groupBy("pub_key", "island")

@@ -9,6 +9,7 @@ from hopledger.functions.amounts import msat_total, percent, ratio, to_sat, tota
 from hopledger.functions.channel_keys import funding_tx_hash
 from hopledger.functions.columns import or_else
 from hopledger.functions.times import date_of, hours, whole_days_between
+from hopledger.operators.joins import splittable
 from hopledger.operators.ordered import SLICE, OrderedRows
 from hopledger.operators.picks import newest_ts
 from hopledger.plans.channels import listed_channels, open_channels, open_list, opens_and_closes
@@ -54,7 +55,7 @@ def _chain_costs(channels: DataFrame, tx_feed: DataFrame) -> DataFrame:
         .select("tx_hash", whole_div("total_fees", F.col("channels")).alias("total_fees"))
     )
     closed = channels.select("channel_point", F.col("closing_tx_hash").alias("tx_hash"))
-    paid = funded.join(shares, "tx_hash").unionByName(closed.join(fees, "tx_hash"))
+    paid = funded.join(splittable(shares), "tx_hash").unionByName(closed.join(splittable(fees), "tx_hash"))
     return paid.groupBy("channel_point").agg(F.sum("total_fees").alias("cost_sat"))
 
 
@@ -80,7 +81,7 @@ def channel_profit(
     return (
         channels.join(_chain_costs(channels, tx_feed), "channel_point", "left")
         .join(lifetimes, "channel_point", "left")
-        .join(revenue, "chan_id", "left")
+        .join(splittable(revenue), "chan_id", "left")
         .fillna(0, ["revenue_sat", "cost_sat"])
         .withColumn("profit_sat", F.col("revenue_sat") - F.col("cost_sat"))
         .withColumn("days_open", F.when(dates < 1, 1).otherwise(dates))
@@ -100,7 +101,7 @@ def idle_channels(
     )
     return (
         open_channels(channel_event)
-        .join(last_uses, "chan_id", "left")
+        .join(splittable(last_uses), "chan_id", "left")
         .where(F.greatest("ts", "last_forward_ts") < now - hours(24 * days))
         .join(balances, "chan_point", "left")
         .withColumn("idle_days", whole_days_between(F.coalesce("last_forward_ts", "ts"), now))

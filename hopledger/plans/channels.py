@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hopledger.functions import channel_keys
 from hopledger.functions.columns import or_else
 from hopledger.functions.times import micros_between
+from hopledger.operators.joins import splittable
 from hopledger.operators.picks import HISTORY_ORDER, latest
 from hopledger.schemas import CLOSED, FULLY_RESOLVED, OPEN, PENDING_OPEN
 
@@ -42,7 +43,7 @@ def channel_peers(channel_event: DataFrame) -> DataFrame:
 def with_peer(rows: DataFrame, peers: DataFrame, channel: str = "chan_id", name: str = "pub_key") -> DataFrame:
     """Add the peer of ``channel`` as column ``name``, '' if ``peers`` does not know the channel."""
     named = peers.select(F.col("chan_id").alias(channel), F.col("pub_key").alias(name))
-    return rows.join(named, channel, "left").withColumn(name, or_else(name, ""))
+    return rows.join(splittable(named), channel, "left").withColumn(name, or_else(name, ""))
 
 
 def known_peers(channel_event: DataFrame) -> DataFrame:

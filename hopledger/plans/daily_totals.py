@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.functions.amounts import total
-from hopledger.functions.times import date_of, within
+from hopledger.functions.times import date_of
+from hopledger.operators.time_spans import in_spans, time_spans
 from hopledger.plans.forwarding import sides
 from hopledger.sources import messages
 from hopledger.sources.keyed_table import KeyedTable
@@ -47,19 +48,21 @@ class DailyTotals:
         """Add the forwards that are not counted yet. Only their channels and days are written.
 
         New forwards first go into a ledger, which keeps a repeated merge from counting them again.
-        Ledger entries that an interrupted merge left unapplied are applied now.
+        What an interrupted merge put there but did not add to the totals is added first.
         """
+        self._add_last_ledger_entry()
         offered = messages.forwards(forward_feed)
-        start, end = offered.agg(F.min("ts"), F.max("ts")).first()
-        if start is not None:
-            unknown = offered.join(self._stored.where(within("ts", start, end)), "time_ns", "left_anti")
-            append_first_copies(self._merged, unknown, ["time_ns"], new_label("merge"))
-        for label in self._merged.labels():
-            if not self._totals.has(label):
-                self._totals.add(_per_channel_day(self._merged.changes_by(label), merged=True), label)
+        nearby = self._stored.where(in_spans("ts", time_spans(offered, "ts")))
+        append_first_copies(self._merged, offered.join(nearby, "time_ns", "left_anti"), ["time_ns"], new_label("feed"))
+        self._add_last_ledger_entry()
 
     def read(self) -> DataFrame:
         """The totals, with ``merge_action`` saying what merging did to each row since the table was built."""
         merged = F.col("merged_uses")
         action = F.when(merged == 0, "unchanged").when(merged < F.col("count_in") + F.col("count_out"), "updated")
         return self._totals.read().withColumn("merge_action", action.otherwise("inserted")).drop("merged_uses")
+
+    def _add_last_ledger_entry(self) -> None:
+        for commit in self._merged.commits()[-1:]:
+            if commit.is_append and not self._totals.has(commit.label):
+                self._totals.add(_per_channel_day(self._merged.changes_by(commit.label), merged=True), commit.label)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hopledger.functions.amounts import percent
 from hopledger.functions.columns import or_else
 from hopledger.functions.times import Instant, from_seconds, hours, instant
+from hopledger.operators.joins import splittable
 from hopledger.operators.selection import Ids
 from hopledger.plans.channels import channel_peers
 from hopledger.plans.forwarding import MEASURES, tagged_channels, totals_by_tag
@@ -136,7 +137,7 @@ def _tag_members(channel_snapshot: DataFrame, channel_event: DataFrame, node_eve
         .groupBy("chan_id")
         .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
         .join(channel_peers(channel_event), "chan_id", "left")
-        .join(current_aliases(node_event), "pub_key", "left")
+        .join(splittable(current_aliases(node_event)), "pub_key", "left")
         .withColumn("alias", or_else("alias", ""))
     )
     member = _channel_info(F.col("chan_id"), F.col("tags"))

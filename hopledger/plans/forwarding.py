@@ -10,12 +10,15 @@ are those of a plain join with the event histories.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.functions.amounts import msat_total, to_sat, total
 from hopledger.functions.columns import or_else
 from hopledger.functions.times import Instant, within
+from hopledger.operators.joins import splittable
 from hopledger.operators.selection import Ids, only
 from hopledger.plans.channels import channel_peers, with_peer
 from hopledger.plans.nodes import current_aliases
@@ -40,6 +43,10 @@ def side_totals(
     forwards: DataFrame, start: Instant | None = None, end: Instant | None = None, chan_ids: Ids | None = None
 ) -> DataFrame:
     """Exact ``amount_msat``, ``fee_msat`` and ``forward_count`` per ``chan_id`` and ``is_out``."""
+    if isinstance(chan_ids, Collection):
+        # Only a filter on the stored columns reaches the scan.
+        ids = list(chan_ids)
+        forwards = forwards.where(F.col("incoming_channel_id").isin(ids) | F.col("outgoing_channel_id").isin(ids))
     totals = (
         sides(forwards.where(within("ts", start, end)))
         .groupBy("chan_id", "is_out")
@@ -86,7 +93,7 @@ def totals_by_channel(
         .groupBy("chan_id")
         .agg(*both_sides_msat())
         .join(channel_peers(channel_event), "chan_id", "left")
-        .join(current_aliases(node_event), "pub_key", "left")
+        .join(splittable(current_aliases(node_event)), "pub_key", "left")
         .select("chan_id", "pub_key", or_else("alias", "").alias("alias"), *measures_in_sat())
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hopledger.functions.amounts import ratio, total, whole_div
 from hopledger.functions.columns import or_else, with_defaults
 from hopledger.functions.times import NANOS_PER_SECOND, hour_of_nanos
+from hopledger.operators.joins import splittable
 from hopledger.operators.ordered import OrderedRows
 from hopledger.operators.percentiles import exact_percentiles
 from hopledger.operators.picks import earliest
@@ -130,7 +131,7 @@ def feed_gaps(forward_feed: DataFrame, htlc_feed: DataFrame, tolerance_ns: int =
     return (
         earliest(offered, ["time_ns"], ["feed_seq"])
         .withColumn("cell", whole_div("time_ns", tolerance_ns))
-        .join(vouched, [*route, "cell"], "left")
+        .join(splittable(vouched), [*route, "cell"], "left")
         .groupBy(hour_of_nanos("time_ns").alias("hour_start"))
         .agg(
             F.count("*").alias("forward_count"),
@@ -147,7 +148,7 @@ def peak_in_flight(htlc_feed: DataFrame) -> DataFrame:
     def edge(time: str, sign: int) -> Column:
         return F.struct(F.col(time).alias("at_ns"), F.lit(sign).alias("sign"))
 
-    steps = cut_lineage(
+    steps = (
         outcomes(htlc_feed)
         .where(F.col("hold_ns") > 0)
         .select("*", F.inline(F.array(edge("offered_ns", 1), edge("resolved_ns", -1))))
@@ -158,7 +159,8 @@ def peak_in_flight(htlc_feed: DataFrame) -> DataFrame:
             F.sum(F.col("sign") * F.col("amount_msat")).alias("msat_step"),
         )
     )
-    levels = OrderedRows.of(steps, ["chan_id"], ["at_ns"]).running_sum(in_flight="count_step", locked="msat_step")
+    timeline = OrderedRows.checkpointed(steps, ["chan_id"], ["at_ns"])
+    levels = timeline.running_sum(in_flight="count_step", locked="msat_step")
     return levels.rows.groupBy("chan_id").agg(
         F.sum("started").alias("attempts"),
         F.max("in_flight").alias("peak_count"),

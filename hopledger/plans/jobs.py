@@ -5,9 +5,10 @@ Jobs that keep a table write it to ``output``, or else to a fresh folder under `
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hopledger.operators.picks import newest_ts
 from hopledger.plans import (
     availability,
     capital,
@@ -25,7 +26,7 @@ from hopledger.plans.daily_totals import DailyTotals
 from hopledger.plans.dashboard import ForwardsRequest, GroupType
 from hopledger.plans.joined_totals import JoinedTotals
 from hopledger.session import scratch_folder
-from hopledger.sources.data_folder import load
+from hopledger.sources.data_folder import DataFolder, load
 
 FORWARDING_TABLES = ("forwards", "channel_event", "node_event")
 
@@ -88,22 +89,24 @@ def channel_forwards_request(
 
 
 def peer_forwards_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's response for all peers on the open list, up to the newest forward."""
-    forwards, *histories, snapshot = load(spark, data_dir, *FORWARDING_TABLES, "channel_snapshot")
+    """The dashboard's response for all peers on the open list, over all stored forwards."""
+    *tables, snapshot = load(spark, data_dir, *FORWARDING_TABLES, "channel_snapshot")
     request = ForwardsRequest(GroupType.PEER, ids=snapshot.where("NOT is_closed").select("remote_pubkey"))
-    return dashboard.aggregated_forwards(request, forwards, *histories, now=newest_ts(forwards))
+    return dashboard.aggregated_forwards(request, *tables, now=datetime.max)
 
 
 def tag_forwards_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's response for all tags, each listing its channels with their peers and tags."""
-    forwards, *others = load(spark, data_dir, *FORWARDING_TABLES, "channel_snapshot")
-    return dashboard.aggregated_forwards(ForwardsRequest(GroupType.TAG), forwards, *others, now=newest_ts(forwards))
+    tables = load(spark, data_dir, *FORWARDING_TABLES, "channel_snapshot")
+    return dashboard.aggregated_forwards(ForwardsRequest(GroupType.TAG), *tables, now=datetime.max)
 
 
-def forwarding_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each peer's last seven days with label, totals and inbound and outbound shares."""
-    forwards, *histories = load(spark, data_dir, *FORWARDING_TABLES)
-    return dashboard.forwarding_report(forwards, *histories, now=newest_ts(forwards))
+def forwarding_report(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Each peer's seven days up to the newest forward, with label, totals and inbound and outbound shares."""
+    source = DataFolder(spark, data_dir)
+    now = source.read_newest("forwards").selectExpr("max(ts)").first()[0] or datetime.max
+    recent = source.read("forwards", start=now - timedelta(days=days))
+    return dashboard.forwarding_report(recent, source.read("channel_event"), source.read("node_event"), now, days)
 
 
 def open_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +119,11 @@ def known_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.known_peers(*load(spark, data_dir, "channel_event"))
 
 
+def channel_pub_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node key in the channel history, which are the nodes whose announcements are imported."""
+    return channels.channel_pub_keys(*load(spark, data_dir, "channel_event"))
+
+
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels on which the stored history and the node's own lists disagree."""
     return channels.snapshot_drift(*load(spark, data_dir, "channel_event", "channel_snapshot"))
@@ -156,6 +164,11 @@ def latest_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return policies.latest_policies(*load(spark, data_dir, "routing_policy"))
 
 
+def edge_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's snapshot as one row per directed fee policy, with ours marked as outbound."""
+    return policies.edge_policies(*load(spark, data_dir, "edge_snapshot", "node_snapshot"))
+
+
 def policy_periods(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact the policy history into a table of validity periods, replacing that of an earlier run."""
     table = policies.policy_periods_table(spark, output or scratch_folder(spark, "policy-periods"))

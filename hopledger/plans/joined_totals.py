@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hopledger.functions.amounts import to_sat
 from hopledger.functions.columns import or_else
 from hopledger.functions.times import Instant
+from hopledger.operators.joins import splittable
 from hopledger.operators.picks import HISTORY_ORDER
 from hopledger.operators.selection import Ids, only
 from hopledger.plans.forwarding import both_sides_msat, channel_list, side_totals
@@ -122,7 +123,7 @@ class JoinedTotals:
         return self.channel_event.groupBy("chan_id", "pub_key").agg(F.count("*").alias("events"))
 
     def _channel_matches(self) -> DataFrame:
-        matches = self._event_counts().join(self.aliases, "pub_key", "left")
+        matches = self._event_counts().join(splittable(self.aliases), "pub_key", "left")
         return matches.withColumn("copies", F.col("events") * or_else("alias_rows", 1))
 
     def _peer_uses(self, start: Instant | None, end: Instant | None, pub_keys: Ids | None) -> DataFrame:

@@ -9,10 +9,11 @@ from hopledger.functions.amounts import ratio, routing_fee, total, widened
 from hopledger.functions.times import hours, micros_between
 from hopledger.operators.asof import as_of_join
 from hopledger.operators.changes import runs
+from hopledger.operators.joins import splittable
 from hopledger.operators.ordered import OrderedRows
 from hopledger.operators.percentiles import exact_percentiles
 from hopledger.operators.picks import HISTORY_ORDER, latest, newest_ts
-from hopledger.operators.selection import only
+from hopledger.operators.selection import with_membership
 from hopledger.plans.nodes import own_nodes
 from hopledger.schemas import POLICY_KEY, POLICY_SETTING_COLUMNS, POLICY_SETTINGS
 from hopledger.session import cut_lineage
@@ -28,6 +29,12 @@ def latest_policies(routing_policy: DataFrame) -> DataFrame:
     return latest(routing_policy.select(*columns, "seq"), POLICY_KEY).select(*columns)
 
 
+def edge_policies(edge_snapshot: DataFrame, node_snapshot: DataFrame) -> DataFrame:
+    """Each announced policy of each edge. It is ``outbound`` if one of our nodes announced it."""
+    directed = directed_policies(edge_snapshot).select(*POLICY_KEY, "to_pub_key", "capacity", *POLICY_SETTINGS)
+    return with_membership(directed, "announcing_pub_key", own_nodes(node_snapshot), "outbound")
+
+
 def policy_periods(routing_policy: DataFrame) -> DataFrame:
     """The policy history as periods of validity, with unchanged repeats merged."""
     return runs(routing_policy, POLICY_KEY, POLICY_SETTINGS).select(
@@ -133,20 +140,18 @@ def fee_benchmark(edge_snapshot: DataFrame, node_snapshot: DataFrame) -> DataFra
 
     The rivals' median is weighted by channel capacity.
     """
-    own = own_nodes(node_snapshot)
     offers = (
-        directed_policies(edge_snapshot)
+        edge_policies(edge_snapshot, node_snapshot)
         .where(~F.col("disabled"))
-        .select("announcing_pub_key", F.col("to_pub_key").alias("pub_key"), "capacity", RATE)
+        .select(F.col("to_pub_key").alias("pub_key"), "outbound", "capacity", RATE)
     )
     our_rates = (
-        only(offers, "announcing_pub_key", own)
+        offers.where("outbound")
         .groupBy("pub_key")
         .agg(F.min(RATE).alias("our_ppm"))
-        .join(own, "pub_key", "left_anti")
+        .join(own_nodes(node_snapshot), "pub_key", "left_anti")
     )
-    rivals = offers.join(own.toDF("announcing_pub_key"), "announcing_pub_key", "left_anti")
-    contested = cut_lineage(our_rates.join(rivals.drop("announcing_pub_key"), "pub_key"))
+    contested = cut_lineage(offers.where("NOT outbound").join(splittable(our_rates), "pub_key"))
     counts = contested.groupBy("pub_key").agg(
         F.count("*").alias("rival_offers"),
         F.count_if(F.col(RATE) < F.col("our_ppm")).alias("cheaper_offers"),

@@ -15,35 +15,56 @@ from hopledger.schemas import OPEN
 from hopledger.session import cut_lineage
 
 
+def _month_key(date: str) -> Column:
+    return F.substring_index(F.col(date).cast("string"), "-", 2)
+
+
 def by_day_month_and_overall(daily: DataFrame, *measures: Column) -> DataFrame:
     """Aggregate rows that have a ``utc_date`` at three grains, told apart by ``grain`` and ``period_key``."""
-    day = F.col("utc_date").cast("string")
-    month = F.substring_index(day, "-", 2)
+    day, month = F.col("utc_date").cast("string"), _month_key("utc_date")
     days = daily.groupBy(F.lit("day").alias("grain"), day.alias("period_key")).agg(*measures)
     months = daily.groupBy(F.lit("month").alias("grain"), month.alias("period_key")).agg(*measures)
     overall = daily.agg(F.lit("all").alias("grain"), F.lit("all").alias("period_key"), *measures)
     return days.unionByName(months).unionByName(overall)
 
 
+def _channels_used(forwards: DataFrame) -> DataFrame:
+    """The exact number of ``channels`` in use per ``period_key``.
+
+    A channel's days of use in a month are the bits of one number, so one row per month is shuffled.
+    """
+    day = date_of("ts")
+    months = cut_lineage(
+        sides(forwards)
+        .groupBy("chan_id", F.trunc(day, "month").alias("month"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)).alias("days"))
+    )
+    days = months.withColumn("bit", F.expr("explode(sequence(0, 30))")).where("getbit(days, bit) = 1")
+    per_day = days.groupBy(F.date_add("month", "bit").alias("utc_date")).count()
+    return (
+        per_day.select(F.col("utc_date").cast("string"), "count")
+        .union(months.groupBy("month").count().select(_month_key("month"), "count"))
+        .union(months.agg(F.lit("all"), F.count_distinct("chan_id")))
+        .toDF("period_key", "channels")
+    )
+
+
 def time_rollup(forwards: DataFrame) -> DataFrame:
     """The whole node's routing per day, per month and overall, with the exact number of channels used."""
-    is_out = F.col("is_out")
-    channel_days = (
-        sides(forwards)
-        .groupBy(date_of("ts").alias("utc_date"), "chan_id")
-        .agg(
-            F.count_if(is_out).alias("forward_count"),
-            msat_total(F.when(is_out, F.col("amount_msat"))).alias("amount_msat"),
-            msat_total(F.when(is_out, F.col("fee_msat"))).alias("fee_msat"),
-        )
+    days = forwards.groupBy(date_of("ts").alias("utc_date")).agg(
+        F.count("*").alias("forward_count"),
+        msat_total("outgoing_amount_msat").alias("amount_msat"),
+        msat_total("fee_msat").alias("fee_msat"),
     )
-    return by_day_month_and_overall(
-        channel_days,
-        total("forward_count").alias("forward_count"),
-        to_sat(total("amount_msat")).alias("amount_sat"),
-        to_sat(total("fee_msat")).alias("fee_sat"),
-        F.count_distinct("chan_id").alias("channels"),
-        ratio(F.sum("fee_msat") * MILLION, F.sum("amount_msat")).alias("fee_ppm"),
+    periods = by_day_month_and_overall(days, *(total(name).alias(name) for name in days.columns[1:]))
+    return periods.join(_channels_used(forwards), "period_key").select(
+        "grain",
+        "period_key",
+        "forward_count",
+        to_sat("amount_msat").alias("amount_sat"),
+        to_sat("fee_msat").alias("fee_sat"),
+        "channels",
+        ratio(F.col("fee_msat") * MILLION, "amount_msat").alias("fee_ppm"),
     )
 
 
@@ -107,16 +128,15 @@ def top_destinations(forwards: DataFrame, channel_event: DataFrame, top: int = 3
 
 def revenue_concentration(forwards: DataFrame, core_percent: int = 80) -> DataFrame:
     """All channels ranked by fees earned. The core is the fewest that bring ``core_percent`` of them."""
-    channels = cut_lineage(
+    fees = (
         forwards.groupBy(F.col("outgoing_channel_id").alias("chan_id"))
         .agg(F.sum("fee_msat").alias("fee_msat"))
         .withColumn("descending_fee", -F.col("fee_msat"))
     )
-    ranked = OrderedRows.of(channels, [], ["descending_fee", "chan_id"]).running_sum(
-        place=F.lit(1), cumulative_msat="fee_msat"
-    )
+    channels = OrderedRows.checkpointed(fees, [], ["descending_fee", "chan_id"])
+    ranked = channels.running_sum(place=F.lit(1), cumulative_msat="fee_msat")
     earned_before = widened(F.col("cumulative_msat") - F.col("fee_msat"))
-    return ranked.rows.withColumn("all_fees", channels.agg(F.sum("fee_msat")).scalar()).select(
+    return ranked.rows.withColumn("all_fees", channels.rows.agg(F.sum("fee_msat")).scalar()).select(
         "chan_id",
         "fee_msat",
         "place",

@@ -11,7 +11,6 @@ from hopledger.functions.times import from_seconds
 from hopledger.operators.ordered import OrderedRows
 from hopledger.operators.picks import earliest
 from hopledger.operators.selection import with_membership
-from hopledger.session import cut_lineage
 
 
 def first_copies(tx_feed: DataFrame, *columns: str) -> DataFrame:
@@ -24,7 +23,7 @@ def running_balance(tx_feed: DataFrame, channel_snapshot: DataFrame) -> DataFram
     rows = first_copies(tx_feed, "time_stamp", "amount", "total_fees")
     rows = with_membership(rows, "tx_hash", channel_snapshot.select(funding_tx_hash("channel_point")), "funds")
     rows = with_membership(rows, "tx_hash", channel_snapshot.select("closing_tx_hash"), "closes")
-    ledger = OrderedRows.of(cut_lineage(rows), [], ["time_stamp", "seq"]).running_sum(balance_sat="amount")
+    ledger = OrderedRows.checkpointed(rows, [], ["time_stamp", "seq"]).running_sum(balance_sat="amount")
     return ledger.rows.select(
         "tx_hash",
         from_seconds("time_stamp").alias("ts"),

@@ -7,10 +7,11 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -40,6 +41,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which a shuffle divides its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -68,6 +74,29 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
+    """``cut_lineage(rows)``, followed by the values of aggregates that are gathered in the same pass."""
+    observation = Observation()
+    named = (measure.alias(f"measure_{number}") for number, measure in enumerate(measures))
+    return cut_lineage(rows.observe(observation, *named)), *observation.get.values()
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``cut_lineage(rows)`` and the number of rows."""
+    return measured(rows, F.count("*"))
+
+
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, but by way of a Parquet table, whose true size the optimizer knows.
+
+    A checkpoint inherits the size estimate of its plan, and a join multiplies estimates. A loop that
+    joins its state with itself must call this now and then, or the estimate grows until planning stalls.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while a block runs several actions on them."""

@@ -13,6 +13,9 @@ from hopledger.sources import json_lines
 from hopledger.sources.files import Folder
 from hopledger.sources.warehouse import Warehouse
 
+# A backlog is worked off in micro-batches of at most this size, so that a failure loses little work.
+MAX_BATCH_BYTES = 64 * 2**30
+
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -20,7 +23,7 @@ class DataFolder:
 
     A feed may instead be landed as JSON lines in ``<name>.json``. Once the collector has written to
     the ``warehouse`` subfolder, the stored tables are read from there. ``files_per_batch`` sets how
-    many files of a feed go into one micro-batch; by default all that are waiting.
+    many files of a feed go into one micro-batch; by default up to ``MAX_BATCH_BYTES``.
     """
 
     spark: SparkSession
@@ -34,7 +37,7 @@ class DataFolder:
 
     def has(self, name: str, extension: str = "parquet") -> bool:
         """Whether ``name`` was landed in this format."""
-        return bool(self._folder.names(f"{name}.{extension}"))
+        return self._folder.has(f"{name}.{extension}")
 
     def offers(self, name: str) -> bool:
         """Whether ``read`` would find ``name``."""
@@ -46,8 +49,15 @@ class DataFolder:
             return json_lines.intact(self.read_feed(name))
         if self._is_collected(name):
             return self.warehouse.series()[name].read(start, end)
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
-        return rows.where(within("ts", start, end))
+        return self.read_as_declared(name).where(within("ts", start, end))
+
+    def read_newest(self, name: str) -> DataFrame:
+        """As little of a stored table as is sure to hold its newest row."""
+        return self.warehouse.series()[name].read_newest_period() if self._is_collected(name) else self.read(name)
+
+    def read_as_declared(self, name: str) -> DataFrame:
+        """Parquet files with their declared schema, even if the warehouse has a table of that name."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
     def read_as_written(self, name: str) -> DataFrame:
         """Parquet files with whatever schema they were written in."""
@@ -57,13 +67,14 @@ class DataFolder:
         """All messages landed so far. A JSON feed still holds its torn lines; see ``json_lines``."""
         if self.has(name, "json"):
             return json_lines.parse_feed(self.spark.read.text(f"{self.path}/{name}.json"), name)
-        return self.spark.read.schema(FEEDS[name]).parquet(f"{self.path}/{name}.parquet")
+        return self.read_as_declared(name)
 
     def stream(self, name: str) -> DataFrame:
         """The same as ``read_feed``, as a stream that follows new files."""
-        reader = self.spark.readStream
         if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+            reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         if self.has(name, "json"):
             return json_lines.parse_feed(reader.text(self._stream_path(f"{name}.json")), name)
         return reader.schema(FEEDS[name]).parquet(self._stream_path(f"{name}.parquet"))
@@ -73,7 +84,7 @@ class DataFolder:
         return Folder(self.spark, self.path)
 
     def _is_collected(self, name: str) -> bool:
-        return name in STORED and self.warehouse.series()[name].exists()
+        return name in STORED and self._folder.has("warehouse") and self.warehouse.series()[name].exists()
 
     def _stream_path(self, entry: str) -> str:
         # A file stream takes a folder or a glob pattern, but not the plain name of one file.

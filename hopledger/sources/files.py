@@ -9,14 +9,25 @@ class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._new_path(path)
-        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = path
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._fs.makeQualified(self._new_path(path))
 
     def names(self, pattern: str) -> list[str]:
         """The last parts of the paths that match a glob pattern, sorted."""
-        matches = self._fs.globStatus(self._new_path(self._root, pattern)) or []
-        return sorted(match.getPath().getName() for match in matches)
+        matches = self._fs.globStatus(self._new_path(self._root, pattern))
+        if not matches:
+            return []
+        # Each call into the JVM takes a moment, so all paths come out of it as one text: {first,second}.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(entry[:-1].rpartition("/")[2] for entry in listing.split(f"{self._root.toString()}/")[1:])
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name exists."""
+        return self._fs.exists(self._new_path(self._root, name))
 
     def is_file(self, name: str) -> bool:
         """Whether ``name`` is a single file."""
@@ -25,6 +36,5 @@ class Folder:
     def rename(self, name: str, new_name: str) -> None:
         """Give a finished folder its final name, in one step."""
         target = self._new_path(self._root, new_name)
-        self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(self._new_path(self._root, name), target):
+        if self.has(new_name) or not self._fs.rename(self._new_path(self._root, name), target):
             raise OSError(f"could not publish {target.toString()}; is another job writing to this table?")

@@ -7,40 +7,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopledger.operators.joins import splittable
 from hopledger.operators.picks import latest
 from hopledger.session import cached
 from hopledger.sources.table import Table
 
-MAX_REVISIONS = 32
-
 
 class KeyedTable:
     """A table with one current row per key.
 
     A write appends only the rows that changed, as the next revision, and reading takes each key's
-    latest revision. After ``MAX_REVISIONS`` writes the revisions are folded into one. If the table
-    has a ``time_column``, that column must be part of the key.
+    latest revision. Outdated revisions are dropped as commits are merged. If the table has a
+    ``time_column``, that column must be part of the key.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time_column: str | None = None
     ):
         self.key = list(key)
-        self.revisions = Table(spark, path, f"{schema}, _revision int, _deleted boolean", time_column)
+        schema = f"{schema}, _revision int, _deleted boolean"
+        self.revisions = Table(spark, path, schema, time_column, condense=self._latest)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
         return self.revisions.has(label)
 
     def read(self) -> DataFrame:
-        """All current rows."""
-        return self._current(self.revisions.read())
+        """All current rows. The first commit, usually by far the largest, is only filtered, not grouped."""
+        stored, commits = self.revisions.read(), self.revisions.commits()
+        if len(commits) <= 1:
+            return _present(stored)
+        is_later = F.col("_revision") > commits[0].number
+        later = stored.where(is_later)
+        untouched = stored.where(~is_later).join(later.select(*self.key).distinct(), self.key, "left_anti")
+        return _present(self._latest(later).unionByName(untouched))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that match ``keys``, a table of some or all of the key columns."""
         has_time = self.revisions.time_column in keys.columns
         stored = self.revisions.read_near(keys) if has_time else self.revisions.read()
-        return self._current(stored.join(keys.distinct(), keys.columns, "left_semi").select(*stored.columns))
+        found = stored.join(splittable(keys.distinct()), keys.columns, "left_semi").select(*stored.columns)
+        return _present(self._latest(found) if len(self.revisions.commits()) > 1 else found)
 
     def initialize(self, rows: DataFrame) -> None:
         """Fill the table with its starting rows, unless an earlier run has done so. Absent columns are null."""
@@ -75,16 +82,19 @@ class KeyedTable:
         rows = changed.select(F.coalesce(after, before).alias("row"), after.isNull().alias("_deleted"))
         self._revise(rows.select("row.*", "_deleted"), label)
 
-    def _current(self, revisions: DataFrame) -> DataFrame:
-        if len(self.revisions.labels()) > 1:
-            revisions = latest(revisions, self.key, ["_revision"])
-        return revisions.where(~F.col("_deleted")).drop("_revision", "_deleted")
+    def compact(self) -> None:
+        """Rewrite the table with its current rows alone, forgetting which keys were deleted."""
+        self.revisions.replace(self.read().withColumns({"_revision": F.lit(0), "_deleted": F.lit(False)}))
+
+    def _latest(self, revisions: DataFrame) -> DataFrame:
+        return latest(revisions, self.key, ["_revision"])
 
     def _revise(self, changed: DataFrame, label: str) -> None:
-        number = len(self.revisions.labels())
-        changed = changed.withColumn("_revision", F.lit(number))
-        if number < MAX_REVISIONS:
-            self.revisions.append(changed, label)
-            return
-        folded = latest(self.revisions.read().unionByName(changed), self.key, ["_revision"])
-        self.revisions.replace(folded.where(~F.col("_deleted")).withColumn("_revision", F.lit(0)), label)
+        if not self.has(label):
+            # Merging first lets the revision take the number of the commit that will hold it.
+            self.revisions.merge_small_commits()
+            self.revisions.append(changed.withColumn("_revision", F.lit(self.revisions.next_number())), label)
+
+
+def _present(revisions: DataFrame) -> DataFrame:
+    return revisions.where(~F.col("_deleted")).drop("_revision", "_deleted")

@@ -2,30 +2,34 @@
 
 Spark writes each change into a hidden folder, which is then renamed into place::
 
-    <table>/000000001-v3/commit=<label>/period=2024-07-01/part-....parquet
+    <table>/commit=000000007-000000007-v3-<label>/period=2024-07-01/part-....parquet
 
-Appending under a label that the table already has does nothing, which makes a retried micro-batch
-harmless. Replacing the contents starts the next numbered *generation*, whose name also records the
-schema version. Readers use the newest generation; nothing is ever deleted. A table has one writer
-at a time, and its file system must rename folders atomically.
+Writing under a label that the table already has does nothing, which makes a retried micro-batch
+harmless. Nothing is ever deleted: a commit that replaces or merges earlier ones says so in its name,
+and readers skip those. A table has one writer at a time, and its file system must rename folders
+atomically.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hopledger.functions.amounts import total, widened
 from hopledger.functions.times import Instant, date_of, instant, within
 from hopledger.operators.time_spans import in_spans, time_spans
 from hopledger.sources.files import Folder
 
-_GENERATIONS = "[0-9]*-v*"
+# This many appends are merged into one commit, as many of those into a larger one, and so on.
+MERGE_WIDTH = 16
+
 _WITHDRAWN = "_withdrawn/rows"
 
 
@@ -34,11 +38,44 @@ def new_label(purpose: str) -> str:
     return f"{purpose}-{uuid.uuid4().hex}"
 
 
+def content_label(purpose: str, *inputs: DataFrame) -> str:
+    """A label that depends on the rows of the inputs and on nothing else, so that they are loaded once."""
+    hashes = reduce(DataFrame.union, (rows.select(F.xxhash64("*").alias("hash")) for rows in inputs))
+    return f"{purpose}-{hashes.agg(total(widened('hash'))).first()[0]}"
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One finished write in a schema ``version``. It stands for all writes from ``since`` to its ``number``."""
+
+    number: int
+    since: int
+    version: int
+    label: str
+
+    @classmethod
+    def named(cls, folder: str) -> Commit:
+        """The commit that a folder holds."""
+        number, since, version, label = folder.removeprefix("commit=").split("-", 3)
+        return cls(int(number), int(since), int(version.removeprefix("v")), label)
+
+    @property
+    def is_append(self) -> bool:
+        """Whether the commit stands for itself alone, instead of merging or replacing earlier ones."""
+        return self.since == self.number
+
+    @property
+    def folder(self) -> str:
+        """The name of the commit's folder."""
+        return f"commit={self.number:09d}-{self.since:09d}-v{self.version}-{self.label}"
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``, partitioned by the week or month (``grain``) of ``time_column`` if it has one.
 
-    ``row_id`` names a column that identifies a row; it is needed only to withdraw rows.
+    ``row_id`` names a column that identifies a row; it is needed only to withdraw rows. ``condense``
+    may drop rows that no longer matter when commits are merged.
     """
 
     spark: SparkSession
@@ -48,43 +85,46 @@ class Table:
     grain: str = "month"
     row_id: str | None = None
     version: int = 1
+    condense: Callable[[DataFrame], DataFrame] | None = None
 
     @cached_property
     def columns(self) -> list[str]:
         """The names of the declared columns."""
         return T.StructType.fromDDL(self.schema).names
 
-    def generation(self) -> str | None:
-        """The name of the folder that holds the current contents, ``None`` before the first write."""
-        return max(self._folder.names(_GENERATIONS), default=None)
+    def commits(self) -> list[Commit]:
+        """The writes that make up the current contents, oldest first."""
+        current: list[Commit] = []
+        for commit in reversed(self._history()):
+            if not current or commit.number < current[0].since:
+                current.insert(0, commit)
+        return current
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return self.generation() is not None
+        return bool(self._history())
+
+    def next_number(self) -> int:
+        """A number above those of all writes so far."""
+        return max((commit.number for commit in self._history()), default=0) + 1
 
     def stored_version(self) -> int:
         """The schema version of the stored rows."""
-        generation = self.generation()
-        return int(generation.split("-v")[1]) if generation else self.version
-
-    def labels(self) -> list[str]:
-        """The labels of the writes that make up the current contents."""
-        generation = self.generation()
-        commits = self._folder.names(f"{generation}/commit=*") if generation else []
-        return [name.removeprefix("commit=") for name in commits]
+        return next((commit.version for commit in reversed(self._history())), self.version)
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has ever finished."""
-        return bool(self._folder.names(f"{_GENERATIONS}/commit={label}"))
+        """Whether a write with this label has finished."""
+        return bool(self._labelled(label))
 
     def superseded(self) -> list[str]:
-        """The folders of earlier generations, for the operator's own retention policy."""
-        return [f"{self.path}/{name}" for name in self._folder.names(_GENERATIONS)[:-1]]
+        """The folders that readers no longer open, for the operator's own retention policy."""
+        current = set(self.commits())
+        return [f"{self.path}/{commit.folder}" for commit in self._history() if commit not in current]
 
     def read(self, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
         """The rows from ``start`` through ``end``. Periods outside that range are not opened."""
         first, last = (None if bound is None else self._period(instant(bound)) for bound in (start, end))
-        return self._read(within("period", first, last) & within(self.time_column, start, end))
+        return self._read(within("period", first, last), within(self.time_column, start, end))
 
     def read_near(self, rows: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
         """Stored rows that include all those within ``margin`` of a time in ``rows``.
@@ -97,25 +137,30 @@ class Table:
             f"period BETWEEN trunc(DATE '{start.date()}', '{self.grain}') AND DATE '{end.date()}'"
             for start, end in spans
         )
-        return self._read(F.expr(" OR ".join(periods) or "false") & in_spans(self.time_column, spans))
+        return self._read(F.expr(" OR ".join(periods) or "false"), in_spans(self.time_column, spans))
 
     def read_newest_period(self) -> DataFrame:
         """The rows of the last period that holds any."""
-        periods = self._folder.names(f"{self.generation()}/commit=*/period=*") if self.exists() else []
-        return self._read(F.col("period").isin([name.removeprefix("period=") for name in periods[-1:]]))
+        periods = sorted(period for commit in self.commits() for period in self._periods(commit))
+        return self._read(F.col("period").isin(periods[-1:]), F.lit(True))
+
+    def added_last(self) -> DataFrame:
+        """The rows of the last write that added any to a period."""
+        newest = next((commit for commit in reversed(self.commits()) if self._periods(commit)), None)
+        return self._added([newest] if newest else []).drop("period")
 
     def added_by(self, label: str) -> DataFrame:
         """The rows that the write with this label added."""
-        return self._scan(f"{_GENERATIONS}/commit={label}")
+        return self._added(self._labelled(label)).drop("period")
 
     def changes_by(self, label: str) -> DataFrame:
         """The rows that the write with this label added (``sign`` 1) and withdrew (``sign`` -1)."""
-        withdrawn = self._scan(f"{_GENERATIONS}/commit={label}/{_WITHDRAWN}").withColumn("sign", F.lit(-1))
-        return self.added_by(label).withColumn("sign", F.lit(1)).unionByName(withdrawn)
+        added, withdrawn = self.added_by(label).withColumn("sign", F.lit(1)), self._withdrawn(self._labelled(label))
+        return added if withdrawn is None else added.unionByName(withdrawn.withColumn("sign", F.lit(-1)))
 
     def empty(self) -> DataFrame:
         """No rows, with the declared columns."""
-        return self.spark.createDataFrame([], self.schema).where(F.lit(False))
+        return self.spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{self.schema}>) AS blank) WHERE false")
 
     def padded(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a null for each declared column that they lack."""
@@ -123,65 +168,83 @@ class Table:
 
     def append(self, rows: DataFrame, label: str, withdraw: DataFrame | None = None) -> None:
         """Add ``rows`` and, in the same step, hide the stored rows in ``withdraw``; once per label."""
-        if self.has(label):
-            return
-        generation = self._current_generation() or self._next_generation()
-        staged = new_label("_staged")
-        self._write(rows, staged)
-        if withdraw is not None and not withdraw.isEmpty():
-            withdraw.select(*self.columns).write.parquet(f"{self.path}/{staged}/{_WITHDRAWN}")
-        self._folder.rename(staged, f"{generation}/commit={label}")
+        if not self.has(label):
+            self.merge_small_commits()
+            self._publish(rows, label, withdraw)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole contents, once per label. The old ones stay readable until then."""
-        if label and self.has(label):
-            return
-        staged = new_label("_staged")
-        self._write(rows, f"{staged}/commit={label or new_label('all')}")
-        self._folder.rename(staged, self._next_generation())
+        if not (label and self.has(label)):
+            self._publish(rows, label or new_label("all"), since=0)
+
+    def merge_small_commits(self) -> None:
+        """Keep the number of folders that a read opens logarithmic in the number of appends."""
+        while True:
+            recent = [commit for commit in self._readable_commits()[-MERGE_WIDTH:] if commit.since]
+            if len(recent) < MERGE_WIDTH or len({commit.number - commit.since for commit in recent}) > 1:
+                return
+            rows = self._added(recent)
+            rows = self.condense(rows) if self.condense else rows
+            self._publish(rows, new_label("merged"), self._withdrawn(recent), since=recent[0].since)
 
     def compact(self) -> None:
-        """Rewrite the files of many small appends as few large ones."""
-        if len(self.labels()) > 1:
+        """Rewrite the whole table as one commit, without its withdrawn rows."""
+        if len(self.commits()) > 1:
             self.replace(self.read())
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _current_generation(self) -> str | None:
-        generation = self.generation()
-        if generation and not generation.endswith(f"-v{self.version}"):
-            raise ValueError(f"{self.path}/{generation} must first be migrated to version {self.version}")
-        return generation
+    def _history(self) -> list[Commit]:
+        return [Commit.named(folder) for folder in self._folder.names("commit=*")]
+
+    def _labelled(self, label: str) -> list[Commit]:
+        return [commit for commit in self._history() if commit.label == label]
 
-    def _next_generation(self) -> str:
-        number = int((self.generation() or "0").split("-")[0]) + 1
-        return f"{number:09d}-v{self.version}"
+    def _readable_commits(self) -> list[Commit]:
+        commits = self.commits()
+        if commits and commits[-1].version != self.version:
+            raise ValueError(f"{self.path} must first be migrated from version {commits[-1].version} to {self.version}")
+        return commits
 
     def _period(self, time: Column) -> Column:
         return F.trunc(date_of(time), self.grain)
 
-    def _scan(self, pattern: str) -> DataFrame:
-        if not self._folder.names(pattern):
-            return self.empty()
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{pattern}").select(*self.columns)
-
-    def _read(self, condition: Column) -> DataFrame:
-        generation = self._current_generation()
-        if not generation:
-            return self.empty()
-        reader = self.spark.read.schema(f"{self.schema}, commit string, period date")
-        rows = reader.parquet(f"{self.path}/{generation}").where(condition)
-        withdrawn = f"{generation}/commit=*/{_WITHDRAWN}"
-        if self.row_id and self._folder.names(withdrawn):
-            rows = rows.join(self._scan(withdrawn), self.row_id, "left_anti")
+    def _periods(self, commit: Commit) -> list[str]:
+        return [folder.removeprefix("period=") for folder in self._folder.names(f"{commit.folder}/period=*")]
+
+    def _added(self, commits: list[Commit]) -> DataFrame:
+        if not commits:
+            return self.empty().withColumn("period", F.lit(None).cast("date"))
+        reader = self.spark.read.schema(f"{self.schema}, commit string, period date").option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits)).drop("commit")
+
+    def _withdrawn(self, commits: list[Commit]) -> DataFrame | None:
+        folders = [f"{commit.folder}/{_WITHDRAWN}" for commit in commits if self.row_id]
+        paths = [f"{self.path}/{folder}" for folder in folders if self._folder.has(folder)]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else None
+
+    def _read(self, in_periods: Column, in_times: Column) -> DataFrame:
+        commits = self._readable_commits()
+        rows, withdrawn = self._added(commits).where(in_periods & in_times), self._withdrawn(commits)
+        if withdrawn is not None:
+            rows = rows.join(withdrawn.where(in_times), self.row_id, "left_anti")
         return rows.select(*self.columns)
 
-    def _write(self, rows: DataFrame, name: str) -> None:
-        rows = rows.select(*self.columns)
+    def _publish(
+        self, rows: DataFrame, label: str, withdraw: DataFrame | None = None, since: int | None = None
+    ) -> None:
+        staged = new_label("_staged")
+        self._write(rows.select(*self.columns), f"{self.path}/{staged}")
+        if withdraw is not None and not withdraw.isEmpty():
+            withdraw.select(*self.columns).write.parquet(f"{self.path}/{staged}/{_WITHDRAWN}")
+        number = self.next_number()
+        self._folder.rename(staged, Commit(number, number if since is None else since, self.version, label).folder)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
         if not self.time_column:
-            rows.write.parquet(f"{self.path}/{name}")
+            rows.write.parquet(path)
             return
         # Rebalancing merges small periods and splits large ones; sorting makes time filters skip row groups.
         (
@@ -189,5 +252,5 @@ class Table:
             .hint("rebalance", "period")
             .sortWithinPartitions("period", self.time_column)
             .write.partitionBy("period")
-            .parquet(f"{self.path}/{name}")
+            .parquet(path)
         )

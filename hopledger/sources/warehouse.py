@@ -49,6 +49,15 @@ class Warehouse:
         """The records that one step refused, each with the reason."""
         return Table(self.spark, f"{self.path}/quarantine/{name}", "reason string, record string")
 
+    def heard(self, name: str) -> Table:
+        """All relevant gossip for ``node_event`` or ``routing_policy``, unchanged repeats included."""
+        return Table(self.spark, f"{self.path}/heard/{name}", self.series()[name].schema, "ts")
+
+    def tables(self) -> list[Table]:
+        """Every table that a running collector keeps writing to."""
+        beside = [table for name in STORED for table in (self.quarantine(name), self.heard(name))]
+        return [*self.series().values(), self.known_peers, self.open_channels, *filter(Table.exists, beside)]
+
 
 def forward_ledger(spark: SparkSession, path: str) -> Table:
     """A job's own record of the forwards it has counted. Fill it with ``append_first_copies``."""
@@ -64,7 +73,7 @@ def append_history(
     table: Table, rows: DataFrame, order: Sequence[str], label: str, withdraw: DataFrame | None = None
 ) -> None:
     """Append to a history table under new ``seq`` values, which follow the stored ones in ``order``."""
-    last_seq = table.read().agg(or_else(F.max("seq"), 0)).scalar()
+    last_seq = table.added_last().agg(or_else(F.max("seq"), 0)).scalar()
     numbered = rows.orderBy(*order).withColumn("seq", last_seq + 1 + F.monotonically_increasing_id())
     table.append(numbered, label, withdraw)
 

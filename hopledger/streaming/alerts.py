@@ -31,6 +31,7 @@ class StuckHtlcs(StreamJob):
     """
 
     feed, name = "htlc_feed", "stuck_htlcs"
+    is_stateful = True
 
     def __init__(self, path: str, spark: SparkSession, patience_seconds: int = 600):
         super().__init__(path)
@@ -98,7 +99,7 @@ class FailureBursts(StreamJob):
         short_runs = touched.select("chan_id", F.col("since_ns") - self._min_failures * self._gap_ns)
         starts = reopened.select("chan_id", "start_ns").union(short_runs)
         horizons = cut_lineage(starts.groupBy("chan_id").agg(F.min("start_ns").alias("from_ns")))
-        failures = cut_lineage(
+        failures = (
             self._failures.read(start=horizons.agg(from_nanos(F.min("from_ns"))).scalar())
             .select("*", chan_id)
             .join(horizons, "chan_id")

@@ -25,6 +25,7 @@ class LiveOpenChannels(StreamJob):
     """
 
     feed, name = "channel_feed", "open_channels"
+    is_stateful = True
 
     def __init__(self, path: str, channel_event: DataFrame):
         super().__init__(path)
@@ -52,6 +53,7 @@ class LiveKnownPeers(StreamJob):
     """Adds the peer of every newly opened channel to those in ``channel_event``. No peer ever leaves."""
 
     feed, name = "channel_feed", "known_peers"
+    is_stateful = True
 
     def __init__(self, path: str, channel_event: DataFrame):
         super().__init__(path)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.operators.asof import as_of_join
+from hopledger.operators.joins import splittable
 from hopledger.operators.selection import only, with_membership
 from hopledger.plans.channels import opens_and_closes
 from hopledger.schemas import OPEN, POLICY_KEY, POLICY_SETTINGS
@@ -32,7 +33,7 @@ def relevant_node_updates(
     )
     updates = messages.node_updates(graph_feed)
     is_followed = F.col("always") | (F.col("ts") >= F.col("since"))
-    return updates.join(followed, "pub_key").where(is_followed).select(*updates.columns)
+    return updates.join(splittable(followed), "pub_key").where(is_followed).select(*updates.columns)
 
 
 def relevant_policy_updates(

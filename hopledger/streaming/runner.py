@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,10 @@ class StreamJob(ABC):
 
     feed: str
     name: str
+    # Whether a micro-batch is read often enough to be worth caching.
+    rereads_batches = True
+    # Whether ``prepare`` keeps streaming state.
+    is_stateful = False
 
     def __init__(self, path: str):
         self.path = path
@@ -61,7 +66,10 @@ class StreamJob(ABC):
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Batch ids start again at 0 under a new checkpoint. The query id keeps such batches apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
+        with cached(batch) if self.rereads_batches else nullcontext():
+            if self.is_stateful:
+                # State is saved only as the batch is computed, which ``apply`` skips when it is retried.
+                batch.count()
             self.apply(batch, f"batch-{query_id}-{batch_id}")
 
 

@@ -49,7 +49,8 @@ def betweenness(graph: Graph) -> dict[str, float]:
         paths, distance = paths + frontier, np.where(frontier, steps, distance)
     scores = {}
     for number, node in enumerate(graph):
-        through = np.outer(paths[number], paths[number]) * (np.add.outer(distance[number], distance[number]) == distance)
+        is_on_the_way = np.add.outer(distance[number], distance[number]) == distance
+        through = np.outer(paths[number], paths[number]) * is_on_the_way
         through[number, :] = through[:, number] = 0
         scores[node] = (through / np.maximum(paths, 1)).sum() / ((size - 1) * (size - 2))
     return scores

@@ -9,7 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from hopledger.schemas import SCHEMAS
 from hopledger.session import build_session
+from tests.faults import crashes_enabled
 from tests.made_up import awkward_tables, write_tables
 
 
@@ -21,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -29,6 +31,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def simulated_crashes() -> Iterator[None]:
+    """Let any test stop a job between two of its writes."""
+    with crashes_enabled():
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at its three scales."""
@@ -51,3 +60,9 @@ def large_data(data_root: Path) -> str:
 def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A made-up data folder full of ties, repeats, nulls and boundary values."""
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})

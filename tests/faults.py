@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 from pyspark.errors import StreamingQueryException
@@ -13,30 +14,46 @@ from hopledger.sources.files import Folder
 
 CRASH = "simulated crash"
 
+_writes_left: dict[Path, int] = {}
+_lock = threading.Lock()
+
 
 @contextmanager
-def crashing_after(writes: int) -> Iterator[None]:
-    """Let that many table writes become visible, then fail before anything else can happen."""
-    publish, lock, left = Folder.rename, threading.Lock(), writes
+def crashes_enabled() -> Iterator[None]:
+    """Route every table write through the limits that ``crashing_after`` sets."""
+    publish = Folder.rename
 
     def rename(folder: Folder, name: str, new_name: str) -> None:
-        nonlocal left
-        with lock:
-            if left > 0:
+        with _lock:
+            root = next((parent for parent in Path(folder.path).parents if parent in _writes_left), None)
+            if root is None:
+                publish(folder, name, new_name)
+                return
+            if _writes_left[root] > 0:
                 publish(folder, name, new_name)
-                left -= 1
-            if left == 0:
+                _writes_left[root] -= 1
+            if _writes_left[root] == 0:
                 raise OSError(CRASH)
 
     with patch.object(Folder, "rename", rename):
         yield
 
 
-def run_through_crashes(work: Callable[[], object], writes_per_run: int) -> int:
+@contextmanager
+def crashing_after(writes: int, under: Path) -> Iterator[None]:
+    """Let that many writes to the tables under a folder become visible, then fail before anything else happens."""
+    _writes_left[under] = writes
+    try:
+        yield
+    finally:
+        del _writes_left[under]
+
+
+def run_through_crashes(work: Callable[[], object], writes_per_run: int, under: Path) -> int:
     """Start ``work`` again and again until a run gets through. Returns the number of crashes."""
-    for crashes in range(50):
+    for crashes in range(12):
         try:
-            with crashing_after(writes_per_run):
+            with crashing_after(writes_per_run, under):
                 work()
             return crashes
         except (OSError, StreamingQueryException) as error:

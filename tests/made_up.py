@@ -277,7 +277,8 @@ def _htlc_feed(draw: _Draws) -> list[Record]:
             "outgoing_channel_id": draw.hot([*CHANNELS[:3], 0]),
             "outgoing_htlc_id": 0,
         }
-        for kind in draw.sample(["offer"] * 4 + ["settle", "forward_fail", "link_fail"] * 2 + ["odd"], draw.of(1, 2, 4)):
+        kinds = ["offer"] * 4 + ["settle", "forward_fail", "link_fail"] * 2 + ["odd"]
+        for kind in draw.sample(kinds, draw.of(1, 2, 4)):
             delay = 0 if kind == "offer" else draw.of(0, 0, 1, -60 * SECOND_NS, 600 * SECOND_NS, 600 * SECOND_NS + 1)
             details = draw.with_nulls(
                 incoming_amt_msat=draw.amount(),

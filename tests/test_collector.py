@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from tests.faults import CRASH, crashing_after, run_through_crashes
 
 
 def test_the_collector_ends_with_the_same_tables_however_often_it_is_stopped(spark, awkward_data, tmp_path):
-    crashes = run_through_crashes(lambda: jobs.collector_start(spark, awkward_data, str(tmp_path)), writes_per_run=5)
+    start = partial(jobs.collector_start, spark, awkward_data, str(tmp_path))
+    crashes = run_through_crashes(start, writes_per_run=5, under=tmp_path)
     assert crashes >= 3
 
     warehouse = Warehouse(spark, str(tmp_path))
@@ -33,7 +35,7 @@ def test_the_collector_ends_with_the_same_tables_however_often_it_is_stopped(spa
     assert warehouse.quarantine("channel_event").read().count() == lifecycle_messages - stored > 0
     reasons = warehouse.quarantine("routing_policy").read().select("reason").distinct()
     assert_same_rows(reasons, [("malformed txid",), ("no policy",)])
-    assert all(any(tmp_path.glob(f"{name}/*/*/period=*")) for name in warehouse.series())
+    assert all(any(tmp_path.glob(f"{name}/*/period=*")) for name in warehouse.series())
 
 
 def test_a_second_bootstrap_appends_nothing(spark, awkward_data, tmp_path):
@@ -61,7 +63,7 @@ def test_a_second_catch_up_appends_nothing(spark, awkward_data, tmp_path):
 def test_down_and_up_again_loses_only_the_import_flag(spark, awkward_data, tmp_path):
     warehouse = open_warehouse(spark, awkward_data, str(tmp_path), "channel_event")
     expected = warehouse.channel_event.read().withColumn("imported", F.lit(False)).collect()
-    with crashing_after(0), pytest.raises(OSError, match=CRASH):
+    with crashing_after(0, under=tmp_path), pytest.raises(OSError, match=CRASH):
         migrations.downgrade(warehouse, "channel_event")
     assert warehouse.channel_event.read().count() == len(expected)
 
@@ -74,18 +76,20 @@ def test_down_and_up_again_loses_only_the_import_flag(spark, awkward_data, tmp_p
         warehouse.channel_event.read()
 
     migrations.upgrade(warehouse, "channel_event")
-    generation = warehouse.channel_event.generation()
+    commits = warehouse.channel_event.commits()
     migrations.upgrade(warehouse, "channel_event")
-    assert warehouse.channel_event.generation() == generation
+    assert warehouse.channel_event.commits() == commits
     assert_same_rows(warehouse.channel_event.read(), expected)
 
 
 @pytest.mark.parametrize(("name", "column"), [("channel_event", "type"), ("htlc_event", "event_type")])
 def test_an_interrupted_upgrade_rejects_each_bad_row_once(spark, tmp_path, name, column):
     legacy = spark.sql(f"VALUES ('3'), ('6'), ('OPEN'), ('1.5'), ('40000'), (NULL) AS legacy ({column})")
-    legacy.selectExpr("*", "TIMESTAMP_NTZ '2024-01-01 00:00:00.000001' AS ts").write.parquet(f"{tmp_path}/{name}.parquet")
+    dated = legacy.selectExpr("*", "TIMESTAMP_NTZ '2024-01-01 00:00:00.000001' AS ts")
+    dated.write.parquet(f"{tmp_path}/{name}.parquet")
     path = str(tmp_path / "output")
-    assert run_through_crashes(lambda: open_warehouse(spark, str(tmp_path), path, name), writes_per_run=1) == 3
+    upgrade = partial(open_warehouse, spark, str(tmp_path), path, name)
+    assert run_through_crashes(upgrade, writes_per_run=1, under=tmp_path) == 3
 
     report = migrations.upgrade_report(Warehouse(spark, path), name)
     assert_same_rows(report.select("event_type", "rejected"), [(3, False), (6, False), *[(None, True)] * 4])

@@ -46,7 +46,11 @@ def tables(spark, data_dir):
 def test_true_totals_count_each_forward_once_and_drop_fractions_once(tables):
     assert_same_rows(
         forwarding.totals_by_channel(*tables),
-        [(1, "ann", LONG_ALIAS, 4, 1, 2, 0, 0, 0), (2, "bob", "new", 5, 0, 1, 3, 1, 2), (3, None, "", 0, 0, 0, 5, 0, 1)],
+        [
+            (1, "ann", LONG_ALIAS, 4, 1, 2, 0, 0, 0),
+            (2, "bob", "new", 5, 0, 1, 3, 1, 2),
+            (3, None, "", 0, 0, 0, 5, 0, 1),
+        ],
     )
 
 

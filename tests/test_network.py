@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from hopledger.network import centrality, iteration, jobs
-from hopledger.network.flow import ORIGIN, min_cost_flow, routes_of
+from hopledger.network.flow import ORIGIN, TOLERANCE, min_cost_flow, routes_of
 from hopledger.network.graph import Network, priced_arcs
 from hopledger.network.rebalancing import PLAN_PAYMENT_MSAT
 from hopledger.sources.data_folder import load
@@ -40,6 +42,26 @@ def test_a_long_chain_is_one_component_without_any_broadcast(spark, tmp_path, mo
     assert_same_rows(parts, [("n0", 1_500, True), ("n2000", 2, False)])
 
 
+@pytest.mark.parametrize("job", [jobs.cheapest_routes, jobs.node_rank])
+def test_a_network_too_large_to_broadcast_gives_the_same_result(spark, awkward_data, monkeypatch, job):
+    monkeypatch.setattr(iteration, "MAX_BROADCAST_ROWS", 0)
+    assert_matches_definition(job, job(spark, awkward_data), awkward_data)
+
+
+def test_a_hub_is_spread_over_the_tasks_and_no_arc_moves_in_a_step(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    arcs = session.range(6_000).selectExpr("if(id % 10 = 0, id, 0) AS src", "id AS dst")
+
+    def task_of_each_arc(rows):
+        return dict(rows.select("dst", F.spark_partition_id()).collect())
+
+    with iteration.sending_along(arcs, iteration.MAX_BROADCAST_ROWS + 1) as send:
+        first, second = (task_of_each_arc(send(session.range(count).toDF("node"))) for count in (6_000, 1))
+    assert len(first) == 6_000 and second.items() <= first.items()
+    assert max(Counter(second.values()).values()) < 0.55 * len(second)
+
+
 def test_one_way_rings_joined_by_one_way_bridges_stay_apart(spark, tmp_path):
     rings = [(ring + a, ring + b) for ring in (0, 10, 20) for a, b in ((0, 1), (1, 2), (2, 0))]
     data_dir = one_way_network(tmp_path, [*rings, (2, 10), (12, 30), (30, 20), (21, 40), (40, 21)])
@@ -90,10 +112,11 @@ def test_communities_do_not_depend_on_the_order_of_rows(spark, awkward_data, tmp
     assert_same_rows(jobs.network_communities(spark, reversed_data), rows)
 
 
-def solve(spark, arcs, demands):
+def solve(spark, arcs, demands, **options):
     return min_cost_flow(
         spark.createDataFrame(arcs, "src bigint, dst bigint, capacity bigint, cost bigint"),
         spark.createDataFrame(demands, "node bigint, units bigint, penalty bigint"),
+        **options,
     )
 
 
@@ -103,12 +126,13 @@ def test_a_flow_is_rerouted_where_the_greedy_choice_blocks_a_better_one(spark):
     assert_same_rows(routes.select("hops.dst", "units"), [([1, 4], 1), ([2, 3], 1)])
 
 
-def test_a_flow_with_free_cycles_and_parallel_arcs_is_optimal(spark):
+def gains_on_a_tangled_network(spark, **options):
+    """The gain of the flow that is found, the greatest possible one, and that less the tolerance on each hop."""
     draw = random.Random(3)
     arcs = [(ORIGIN, node, 4, 0) for node in range(3)]
     arcs += [(*draw.sample(range(9), 2), draw.randint(0, 3), draw.choice([0, 0, 2, 5])) for _ in range(35)]
     demands = [(6, 3, 4), (7, 5, 9), (8, 4, 6), (99, 1, 50)]
-    flows = solve(spark, arcs, demands).collect()
+    flows = solve(spark, arcs, demands, **options).collect()
 
     received = Counter()
     for arc in flows:
@@ -118,7 +142,28 @@ def test_a_flow_with_free_cycles_and_parallel_arcs_is_optimal(spark):
     assert all(0 <= received[node] <= units for node, units, _ in demands)
     gain = sum(received[node] * penalty for node, _, penalty in demands) - sum(arc.flow * arc.cost for arc in flows)
     rewards = [(node, "sink", units, -penalty) for node, units, penalty in demands]
-    assert gain == brute_force.greatest_gain(arcs + rewards, ORIGIN, "sink") > 0
+    markup = Fraction(TOLERANCE) * sum(penalty for _, _, penalty in demands) / len(demands)
+    marked_up = [(a, b, room, cost + markup) for a, b, room, cost in arcs]
+    return gain, *(brute_force.greatest_gain(paid + rewards, ORIGIN, "sink") for paid in (arcs, marked_up))
+
+
+def test_a_flow_with_free_cycles_and_parallel_arcs_is_optimal(spark):
+    gain, greatest, _ = gains_on_a_tangled_network(spark)
+    assert gain == greatest > 0
+
+
+def test_a_relaxed_flow_is_feasible_nearly_optimal_and_announced(spark, caplog):
+    gain, greatest, greatest_after_tolerance = gains_on_a_tangled_network(spark, exact_phases=0)
+    assert greatest_after_tolerance <= gain <= greatest
+    assert "still bidding" in caplog.text
+
+
+def test_thousands_of_routes_through_one_hub_are_settled_exactly(spark, caplog):
+    suppliers = range(2, 2_502)
+    arcs = [arc for node in suppliers for arc in ((ORIGIN, node, 1, 0), (node, 0, 1, node))]
+    flows = solve(spark, [*arcs, (0, 1, 5_000, 0)], [(1, 2_200, 10_000)])
+    assert_same_rows(flows.where("dst = 0").select("src", "flow"), [(node, 1) for node in suppliers[:2_200]])
+    assert "still bidding" not in caplog.text
 
 
 def test_the_rebalance_plan_is_feasible_and_optimal(spark, sample_data):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -12,6 +13,7 @@ from hopledger.functions.times import from_micros
 from hopledger.operators.asof import as_of_join
 from hopledger.operators.changes import changes
 from hopledger.operators.intervals import with_island
+from hopledger.operators.joins import splittable
 from hopledger.operators.ordered import SLICE, OrderedRows
 from hopledger.operators.percentiles import exact_percentiles
 from hopledger.operators.time_spans import MAX_SPANS, in_spans, time_spans
@@ -60,6 +62,25 @@ def test_without_hot_keys_there_is_only_the_plain_window(spark):
     assert not OrderedRows.of(even, ["key"], ["id"]).has_cuts
 
 
+def test_a_hot_key_is_split_in_a_join_with_its_own_totals_only_if_they_are_splittable(spark):
+    # These settings make a few thousand rows look as large as a table that cannot be broadcast.
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    rows = session.range(ROWS, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    totals = rows.groupBy("key").count()
+
+    def largest_task(per_key):
+        tasks = rows.join(per_key, "key").select(F.spark_partition_id(), "*").collect()
+        return max(Counter(row[0] for row in tasks).values())
+
+    assert largest_task(totals) >= ROWS / 3
+    assert largest_task(splittable(totals)) < ROWS / 10
+
+
 def test_as_of_join_takes_the_last_state_at_or_before_each_row(spark):
     rows = spark.sql("VALUES ('a', 1), ('a', 2), ('a', 4), ('a', 5), ('b', 9) AS rows (key, ts)")
     history = spark.sql("VALUES ('a', 2, 2, 'won'), ('a', 2, 1, 'lost'), ('a', 5, 0, NULL) AS h (key, ts, seq, state)")

@@ -22,7 +22,12 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.agg_forwards_by_chan_id, jobs.agg_forwards_by_pub_key, jobs.forwards_by_peer_latest, jobs.agg_forwards_by_tag],
+    [
+        jobs.agg_forwards_by_chan_id,
+        jobs.agg_forwards_by_pub_key,
+        jobs.forwards_by_peer_latest,
+        jobs.agg_forwards_by_tag,
+    ],
 )
 def test_totals_scan_the_forwards_once_and_only_the_columns_they_need(spark, sample_data, plan_of, job):
     (scanned,) = re.findall(r"ReadSchema: (.*fee_msat.*)", plan_of(job(spark, sample_data)))
@@ -36,8 +41,18 @@ def test_a_time_range_reaches_the_parquet_scan(spark, sample_data, plan_of):
     assert "payload" not in plan
 
 
+def test_a_short_id_list_reaches_the_parquet_scan(spark, sample_data, plan_of):
+    plan = plan_of(forwarding.side_totals(*load(spark, sample_data, "forwards"), chan_ids=[7, 8]))
+    assert "Or(In(incoming_channel_id, [7,8]),In(outgoing_channel_id, [7,8]))" in plan
+
+
+def test_the_weekly_report_scans_only_its_week(spark, sample_data, plan_of):
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,", plan_of(jobs.forwarding_report(spark, sample_data)))
+
+
 @pytest.mark.parametrize(
-    "job", [jobs.forward_fee_audit, jobs.fee_change_impact, jobs.htlc_feed_gaps, jobs.idle_channels, jobs.channel_profit]
+    "job",
+    [jobs.forward_fee_audit, jobs.fee_change_impact, jobs.htlc_feed_gaps, jobs.idle_channels, jobs.channel_profit],
 )
 def test_matching_by_time_needs_no_nested_loop(spark, sample_data, plan_of, job):
     assert not re.search("CartesianProduct|NestedLoop", plan_of(job(spark, sample_data)))

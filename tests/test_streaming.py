@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,13 +19,14 @@ from hopledger.streaming.runner import run_together
 from tests.compare import assert_matches_definition, assert_same_rows, query
 from tests.faults import CRASH, crashing_after
 from tests.made_up import SECOND_NS, awkward_tables, write_file, write_tables
+from tests.together import started_cases
 
 # Each job with its feed, and the number of table writes after which its second run is stopped.
 STREAMS = {
     "ingest_forwards": ("forward_feed", 1),
     "ingest_channel_events": ("channel_feed", 2),
     "ingest_htlc_events": ("htlc_feed", 1),
-    "ingest_transactions": ("tx_feed", 2),
+    "ingest_transactions": ("tx_feed", 3),
     "ingest_node_updates": ("graph_feed", 1),
     "ingest_policy_updates": ("graph_feed", 3),
     "live_open_channels": ("channel_feed", 1),
@@ -61,21 +63,40 @@ def htlc(seconds, kind, htlc_id=0, event_type=3):
     return {"timestamp_ns": int(seconds * SECOND_NS), "event_type": event_type, "kind": kind, **ids}
 
 
+@pytest.fixture(scope="module")
+def interrupted_runs(spark, request, tmp_path_factory):
+    """Each job gets its feed shuffled into three files, and crashes while it works on the second."""
+    root = tmp_path_factory.mktemp("interrupted")
+
+    def check(name):
+        job, (feed, writes), folder = catalog.jobs("streaming")[name], STREAMS[name], root / name
+        tables = awkward_tables(seed=2)
+        rows = tables.pop(feed)
+        write_tables(folder, **tables)
+        random.Random(0).shuffle(rows)
+
+        def land_part(part):
+            write_file(folder / f"{feed}.parquet" / f"{part}.parquet", feed, rows[part::3])
+
+        def resume():
+            return job(spark, str(folder), str(folder / "output"))
+
+        land_part(0)
+        resume()
+        land_part(1)
+        with crashing_after(writes, under=folder), pytest.raises(StreamingQueryException, match=CRASH):
+            resume()
+        land_part(2)
+        assert_matches_definition(job, resume(), folder)
+
+    # Merging after every second write makes the third file meet merged tables.
+    with patch("hopledger.sources.table.MERGE_WIDTH", 2):
+        yield from started_cases(request, check)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_files_and_a_crash_change_nothing(spark, tmp_path, land, drain, name):
-    job, (feed, writes) = catalog.jobs("streaming")[name], STREAMS[name]
-    tables = awkward_tables(seed=2)
-    rows = tables.pop(feed)
-    write_tables(tmp_path, **tables)
-    random.Random(0).shuffle(rows)
-
-    land(feed, rows[0::3])
-    drain(job)
-    land(feed, rows[1::3])
-    with crashing_after(writes), pytest.raises(StreamingQueryException, match=CRASH):
-        drain(job)
-    land(feed, rows[2::3])
-    assert_matches_definition(job, drain(job), tmp_path)
+def test_shuffled_files_and_a_crash_change_nothing(interrupted_runs, name):
+    interrupted_runs[name].result()
 
 
 def test_polling_stores_replayed_forwards_once(spark, tmp_path, land):

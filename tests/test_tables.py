@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime, timedelta
 
 import pytest
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from hopledger.functions.times import from_seconds
 from hopledger.plans import jobs
 from hopledger.session import scratch_folder
-from hopledger.sources import keyed_table
 from hopledger.sources.keyed_table import KeyedTable
 from hopledger.sources.table import Table
 from tests.compare import assert_matches_definition, assert_same_rows
@@ -49,7 +49,7 @@ def test_a_write_that_fails_halfway_shows_nothing(table, days):
     table.append(days(1), "good")
     with pytest.raises(Exception, match="broken row"):
         table.append(days(100).where(F.assert_true(F.col("id") < 99, "broken row").isNull()), "bad")
-    with crashing_after(0), pytest.raises(OSError, match=CRASH):
+    with crashing_after(0, under=tmp_path), pytest.raises(OSError, match=CRASH):
         table.replace(days(5, 6))
     assert ids(table.read()) == [0]
     assert not table.has("bad")
@@ -57,9 +57,9 @@ def test_a_write_that_fails_halfway_shows_nothing(table, days):
 
 def test_reads_by_time_do_not_open_other_periods(table, days, tmp_path):
     table.append(days(90), "quarter")
-    # These files are destroyed on purpose: a read that opened February would fail.
-    for file in tmp_path.glob("table/*/*/period=1970-02-01/*.parquet"):
-        file.write_bytes(b"no longer Parquet")
+    # This file is destroyed on purpose: a read that opened February would fail.
+    (february,) = tmp_path.glob("table/*/period=1970-02-01/*.parquet")
+    february.write_bytes(b"no longer Parquet")
     assert ids(table.read(datetime(1970, 3, 1), datetime(1970, 3, 2))) == [59, 60]
     assert ids(table.read_near(days(5, 90, 70), margin=timedelta(days=1))) == [4, 5, 6, 74, 75, 76]
     assert ids(table.read_newest_period()) == list(range(59, 90))
@@ -72,11 +72,26 @@ def test_withdrawn_rows_stay_gone_after_compaction(table, days):
     table.compact()
     table.append(days(3), "first")
     assert ids(table.read()) == [0, 2, 3]
-    assert len(table.labels()) == len(table.superseded()) == 1
+    assert (len(table.commits()), len(table.superseded())) == (1, 2)
 
 
-def test_upserts_and_deletes_survive_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_REVISIONS", 2)
+def test_small_appends_are_merged_without_rewriting_the_rest(table, days, monkeypatch):
+    monkeypatch.setattr("hopledger.sources.table.MERGE_WIDTH", 2)
+    table.replace(days(2), "start")
+    for day in range(2, 7):
+        table.append(days(day, day + 1), f"day-{day}", withdraw=days(1) if day == 3 else None)
+
+    start, merged, last = table.commits()
+    assert (start.label, merged.is_append, last.label) == ("start", False, "day-6")
+    assert ids(table.added_last()) == [6]
+    table.append(days(2, 3), "day-2")
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    assert ids(table.read()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_upserts_and_deletes_survive_merging(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hopledger.sources.table.MERGE_WIDTH", 2)
     counters = KeyedTable(spark, str(tmp_path), "key string, n bigint", ["key"])
 
     def rows(values):
@@ -90,7 +105,19 @@ def test_upserts_and_deletes_survive_folding(spark, tmp_path, monkeypatch):
         counters.add(rows("('a', 10L), ('c', -3L)"), "add")
     counters.upsert(rows("('d', 5L)"), "upsert")
     assert_same_rows(counters.read(), [("a", 11), ("d", 5)])
-    assert len(counters.revisions.labels()) == 2
+
+    _, merged, _ = counters.revisions.commits()
+    assert_same_rows(counters.revisions.added_by(merged.label).select("key"), [("a",), ("b",), ("c",), ("d",)])
+    counters.compact()
+    assert_same_rows(counters.revisions.read().select("key", "n"), [("a", 11), ("d", 5)])
+
+
+def test_a_revision_that_follows_a_merged_first_commit_wins(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hopledger.sources.table.MERGE_WIDTH", 2)
+    counters = KeyedTable(spark, str(tmp_path), "key string, n bigint", ["key"])
+    for n in range(3):
+        counters.upsert(spark.sql(f"SELECT 'a' AS key, {n}L AS n"), f"write-{n}")
+    assert_same_rows(counters.read(), [("a", 2)])
 
 
 def test_a_rerun_replaces_the_policy_periods(spark, sample_data, awkward_data, tmp_path):
@@ -102,11 +129,11 @@ def test_an_interrupted_or_repeated_merge_counts_nothing_twice(spark, sample_dat
     def refresh():
         return jobs.refresh_daily_totals(spark, sample_data, str(tmp_path))
 
-    with crashing_after(2), pytest.raises(OSError, match=CRASH):
+    with crashing_after(2, under=tmp_path), pytest.raises(OSError, match=CRASH):
         refresh()
-    assert run_through_crashes(refresh, writes_per_run=3) == 1
+    assert run_through_crashes(refresh, writes_per_run=3, under=tmp_path) == 1
     assert_matches_definition(jobs.refresh_daily_totals, refresh(), sample_data)
-    assert len(list(tmp_path.glob("totals/*/*/period=2024-02-01"))) == 1
+    assert len(list(tmp_path.glob("totals/*/period=2024-02-01"))) == 1
 
 
 def test_scratch_folders_are_fresh_and_shared(spark):
