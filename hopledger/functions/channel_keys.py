@@ -21,11 +21,15 @@ def _reversed_bytes(data: Column) -> Column:
     return F.encode(F.reverse(F.decode(data, "ISO-8859-1")), "ISO-8859-1")
 
 
+def is_txid(txid_bytes: ColumnOrName) -> Column:
+    """Whether a feed's transaction id is present and is padded standard base64 of exactly 32 bytes."""
+    return or_else(as_column(txid_bytes).rlike(_BASE64_OF_32_BYTES), False)
+
+
 def point_from_txid(txid_bytes: ColumnOrName, index: ColumnOrName) -> Column:
     """The channel point for a feed's base64 transaction id and output index; a null index is 0."""
     txid = F.lower(F.hex(_reversed_bytes(F.unbase64(txid_bytes))))
-    is_valid = as_column(txid_bytes).rlike(_BASE64_OF_32_BYTES)
-    return F.when(is_valid, F.concat_ws(":", txid, or_else(index, 0)))
+    return F.when(is_txid(txid_bytes), F.concat_ws(":", txid, or_else(index, 0)))
 
 
 def funding_tx_hash(point: ColumnOrName) -> Column:

@@ -27,6 +27,7 @@ from hopledger.plans.dashboard import ForwardsRequest, GroupType
 from hopledger.plans.joined_totals import JoinedTotals
 from hopledger.session import scratch_folder
 from hopledger.sources.data_folder import DataFolder, load
+from hopledger.sources.warehouse import apart_from_feed
 
 FORWARDING_TABLES = ("forwards", "channel_event", "node_event")
 
@@ -244,7 +245,7 @@ def wallet_address_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of daily totals per channel and merge the feed's new and late forwards into it."""
     forwards, forward_feed = load(spark, data_dir, "forwards", "forward_feed")
-    totals = DailyTotals(forwards, output or scratch_folder(spark, "daily-totals"))
+    totals = DailyTotals(apart_from_feed(forwards), output or scratch_folder(spark, "daily-totals"))
     totals.merge(forward_feed)
     return totals.read()
 

@@ -17,8 +17,8 @@ class KeyedTable:
     """A table with one current row per key.
 
     A write appends only the rows that changed, as the next revision, and reading takes each key's
-    latest revision. Outdated revisions are dropped as commits are merged. If the table has a
-    ``time_column``, that column must be part of the key.
+    latest revision. Outdated revisions are dropped as commits are merged, and the whole table is
+    rewritten only once it consists mostly of changes. A ``time_column`` must be part of the key.
     """
 
     def __init__(
@@ -89,11 +89,16 @@ class KeyedTable:
     def _latest(self, revisions: DataFrame) -> DataFrame:
         return latest(revisions, self.key, ["_revision"])
 
+    def _is_mostly_changes(self) -> bool:
+        is_change = (F.col("_revision") > self.revisions.commits()[0].number) | F.col("_deleted")
+        return self.revisions.read().agg(2 * F.count_if(is_change) > F.count("*")).first()[0]
+
     def _revise(self, changed: DataFrame, label: str) -> None:
-        if not self.has(label):
-            # Merging first lets the revision take the number of the commit that will hold it.
-            self.revisions.merge_small_commits()
-            self.revisions.append(changed.withColumn("_revision", F.lit(self.revisions.next_number())), label)
+        if self.has(label):
+            return
+        if self.revisions.merge_small_commits() and self._is_mostly_changes():
+            self.compact()
+        self.revisions.append(changed.withColumn("_revision", F.lit(self.revisions.next_number())), label)
 
 
 def _present(revisions: DataFrame) -> DataFrame:

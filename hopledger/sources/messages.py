@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.functions.announcements import ANNOUNCED, with_canonical_announcement
-from hopledger.functions.channel_keys import point_from_txid
+from hopledger.functions.channel_keys import is_txid, point_from_txid
 from hopledger.functions.columns import as_json, or_else, with_defaults
 from hopledger.functions.times import from_nanos, from_seconds
 from hopledger.schemas import ACTIVE, CLOSED, FULLY_RESOLVED, INACTIVE, OPEN, PENDING_OPEN
@@ -163,15 +163,15 @@ def policy_updates(graph_feed: DataFrame) -> DataFrame:
     ``chan_point`` is null if the txid is malformed. ``defect`` is ``NO_POLICY``, else ``MALFORMED_TXID``,
     else null.
     """
-    point = point_from_txid("entry.chan_point.funding_txid_bytes", "entry.chan_point.output_index")
+    txid = "entry.chan_point.funding_txid_bytes"
     return _gossip_entries(graph_feed, "channel_updates").select(
         "*",
         or_else("entry.chan_id", 0).alias("chan_id"),
-        point.alias("chan_point"),
+        point_from_txid(txid, "entry.chan_point.output_index").alias("chan_point"),
         or_else("entry.advertising_node", "").alias("announcing_pub_key"),
         or_else("entry.connecting_node", "").alias("to_pub_key"),
         or_else("entry.capacity", 0).alias("capacity"),
-        F.when(F.isnull("entry.routing_policy"), NO_POLICY).when(point.isNull(), MALFORMED_TXID).alias("defect"),
+        F.when(F.isnull("entry.routing_policy"), NO_POLICY).when(~is_txid(txid), MALFORMED_TXID).alias("defect"),
         *_policy_columns("entry.routing_policy"),
     )
 

@@ -177,15 +177,16 @@ class Table:
         if not (label and self.has(label)):
             self._publish(rows, label or new_label("all"), since=0)
 
-    def merge_small_commits(self) -> None:
-        """Keep the number of folders that a read opens logarithmic in the number of appends."""
-        while True:
-            recent = [commit for commit in self._readable_commits()[-MERGE_WIDTH:] if commit.since]
-            if len(recent) < MERGE_WIDTH or len({commit.number - commit.since for commit in recent}) > 1:
-                return
-            rows = self._added(recent)
-            rows = self.condense(rows) if self.condense else rows
-            self._publish(rows, new_label("merged"), self._withdrawn(recent), since=recent[0].since)
+    def merge_small_commits(self) -> bool:
+        """Keep the number of folders to read logarithmic in the number of appends. Returns whether any were merged."""
+        recent = [commit for commit in self._readable_commits()[-MERGE_WIDTH:] if commit.since]
+        if len(recent) < MERGE_WIDTH or len({commit.number - commit.since for commit in recent}) > 1:
+            return False
+        rows = self._added(recent)
+        rows = self.condense(rows) if self.condense else rows
+        self._publish(rows, new_label("merged"), self._withdrawn(recent), since=recent[0].since)
+        self.merge_small_commits()
+        return True
 
     def compact(self) -> None:
         """Rewrite the whole table as one commit, without its withdrawn rows."""

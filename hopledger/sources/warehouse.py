@@ -59,6 +59,11 @@ class Warehouse:
         return [*self.series().values(), self.known_peers, self.open_channels, *filter(Table.exists, beside)]
 
 
+def apart_from_feed(stored: DataFrame) -> DataFrame:
+    """A stored table without its ingested rows, for a job that reads the feed itself."""
+    return stored.where(F.col("feed_seq").isNull()) if "feed_seq" in stored.columns else stored
+
+
 def forward_ledger(spark: SparkSession, path: str) -> Table:
     """A job's own record of the forwards it has counted. Fill it with ``append_first_copies``."""
     return Table(spark, path, f"{STORED['forwards']}, feed_seq bigint", "ts", grain="week", row_id="feed_seq")

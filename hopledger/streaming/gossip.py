@@ -68,10 +68,11 @@ class GossipHeavyHitters(StreamJob):
     """
 
     feed, name = "graph_feed", "gossip_heavy_hitters"
+    rereads_batches = False
 
     def __init__(self, path: str, spark: SparkSession, one_in: int = 500):
         super().__init__(path)
-        self.summary = KeyedTable(spark, f"{path}/{self.name}", "pub_key string, updates bigint", ["pub_key"])
+        self.summary = Table(spark, f"{path}/{self.name}", "pub_key string, updates bigint")
         self._one_in = one_in
         self._counters = 4 * one_in
 
@@ -80,14 +81,13 @@ class GossipHeavyHitters(StreamJob):
         return senders.where(F.col("pub_key") != _UNCREDITED).withColumn("updates", F.lit(1))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        summary = self.summary.read()
-        with cached(_summed(summary.unionByName(batch))) as counts:
+        with cached(_summed(self.summary.read().unionByName(batch))) as counts:
             ranked = counts.where(F.col("pub_key") != _UNCREDITED).orderBy(F.desc("updates"))
             first_left_out = ranked.offset(self._counters).first()
             taken = F.least("updates", F.lit(first_left_out.updates if first_left_out else 0))
             kept = counts.withColumn("updates", F.col("updates") - taken)
             uncredited = counts.select(F.lit(_UNCREDITED), taken)
-            self.summary.swap(summary, _summed(kept.union(uncredited).where("updates > 0")), label)
+            self.summary.replace(_summed(kept.union(uncredited).where("updates > 0")), label)
 
     def read(self) -> DataFrame:
         """Every node that may have reached the threshold, with a lower bound of its updates."""

@@ -16,6 +16,7 @@ from hopledger.plans.nodes import own_nodes
 from hopledger.schemas import POLICY_KEY, POLICY_SETTINGS
 from hopledger.session import scratch_folder
 from hopledger.sources.data_folder import DataFolder, load
+from hopledger.sources.warehouse import apart_from_feed
 from hopledger.streaming import alerts, gossip, ingest, live_sets, relevance, totals
 from hopledger.streaming.runner import StreamJob
 
@@ -37,9 +38,13 @@ def _policy_entries(rows: DataFrame) -> DataFrame:
     return rows.select(*_gossip_position(), *POLICY_KEY, "chan_point", "outbound", *POLICY_SETTINGS)
 
 
+def _channel_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return apart_from_feed(*load(spark, data_dir, "channel_event"))
+
+
 def _gossip_with_context(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    feed, snapshot, *channels = load(spark, data_dir, "graph_feed", "node_snapshot", "channel_event", "channel_feed")
-    return [feed, own_nodes(snapshot), *channels]
+    graph_feed, node_snapshot, channel_feed = load(spark, data_dir, "graph_feed", "node_snapshot", "channel_feed")
+    return [graph_feed, own_nodes(node_snapshot), _channel_history(spark, data_dir), channel_feed]
 
 
 def ingest_forwards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -92,13 +97,13 @@ def relevant_policy_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_open_channels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the set of open channels current, both by the meaning of events and by the toggle rule."""
     path = output or scratch_folder(spark, "open-channels")
-    return _drained(live_sets.LiveOpenChannels(path, *load(spark, data_dir, "channel_event")), spark, data_dir)
+    return _drained(live_sets.LiveOpenChannels(path, _channel_history(spark, data_dir)), spark, data_dir)
 
 
 def live_known_peers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the growing set of nodes we have had a channel with current."""
     path = output or scratch_folder(spark, "known-peers")
-    return _drained(live_sets.LiveKnownPeers(path, *load(spark, data_dir, "channel_event")), spark, data_dir)
+    return _drained(live_sets.LiveKnownPeers(path, _channel_history(spark, data_dir)), spark, data_dir)
 
 
 def stream_peer_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

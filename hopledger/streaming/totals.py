@@ -24,7 +24,10 @@ from hopledger.streaming.runner import StreamJob
 
 
 class PeerTotals(StreamJob):
-    """Inbound and outbound totals per peer. Channels that ``channel_event`` lacks belong to peer ''."""
+    """Inbound and outbound totals per peer.
+
+    Channels get their peers from ``channel_event`` as it is when the job starts. Others belong to peer ''.
+    """
 
     feed, name = "forward_feed", "peer_totals"
 

@@ -105,11 +105,21 @@ def test_upserts_and_deletes_survive_merging(spark, tmp_path, monkeypatch):
         counters.add(rows("('a', 10L), ('c', -3L)"), "add")
     counters.upsert(rows("('d', 5L)"), "upsert")
     assert_same_rows(counters.read(), [("a", 11), ("d", 5)])
+    assert len(counters.revisions.commits()) == 2
+    assert counters.revisions.read().where("_deleted").isEmpty()
 
-    _, merged, _ = counters.revisions.commits()
-    assert_same_rows(counters.revisions.added_by(merged.label).select("key"), [("a",), ("b",), ("c",), ("d",)])
-    counters.compact()
-    assert_same_rows(counters.revisions.read().select("key", "n"), [("a", 11), ("d", 5)])
+
+def test_a_few_changes_do_not_rewrite_a_large_keyed_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hopledger.sources.table.MERGE_WIDTH", 2)
+    counters = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+    counters.initialize(spark.range(100).selectExpr("id", "1L AS n"))
+    for write in range(3):
+        counters.add(spark.range(2).selectExpr("id", "1L AS n"), f"write-{write}")
+
+    first, merged, _ = counters.revisions.commits()
+    assert first.number == 1
+    assert_same_rows(counters.revisions.added_by(merged.label).select("id", "n"), [(0, 3), (1, 3)])
+    assert_same_rows(counters.read().groupBy("n").count(), [(1, 98), (4, 2)])
 
 
 def test_a_revision_that_follows_a_merged_first_commit_wins(spark, tmp_path, monkeypatch):
