@@ -20,6 +20,14 @@ from hopledger.sources.data_folder import DataFolder
 from hopledger.streaming.runner import POLL_INTERVAL
 
 
+def _describe(wanted: str | None) -> None:
+    if wanted:
+        print(inspect.getdoc(catalog.jobs()[wanted]))
+        return
+    for name, job in catalog.jobs().items():
+        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+
+
 def _collect(source: DataFolder, options: argparse.Namespace) -> DataFrame:
     run_collector(source, source.warehouse, None if options.drain else options.interval)
     return table_summary(source.warehouse)
@@ -71,7 +79,8 @@ def _sql(source: DataFolder, options: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hopledger", description="Collect and analyse a routing node's data.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the jobs")
+    jobs = commands.add_parser("jobs", help="list the jobs, or describe one")
+    jobs.add_argument("job", nargs="?", choices=list(catalog.jobs()), metavar="job")
 
     def command(name: str, handler: object, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
@@ -112,8 +121,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        for name, job in catalog.jobs().items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        _describe(options.job)
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hopledger").setLevel(logging.INFO)

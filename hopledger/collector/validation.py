@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hopledger.functions.amounts import total
-from hopledger.functions.columns import as_json, or_else, with_defaults
+from hopledger.functions.columns import as_json, with_defaults
 from hopledger.operators.joins import splittable
 from hopledger.schemas import FEEDS, FULLY_RESOLVED, OPEN
 from hopledger.session import side_by_side
@@ -38,13 +38,19 @@ def check_schema(source: DataFolder, feed: str) -> None:
         raise SchemaMismatch(f"{feed}: {'; '.join(problems)}")
 
 
-def _verdicts(rows: DataFrame, record: Column, copies: Column, **offences: Column) -> DataFrame:
-    """Per distinct record: itself, its number of ``copies``, and for each rule how many of them break it."""
-    counts = (or_else(count.cast("long"), 0).alias(rule) for rule, count in offences.items())
-    return rows.select(record.alias("record"), copies.alias("copies"), *counts)
+def _records(source: DataFolder, feed: str) -> DataFrame:
+    """What the rules of a feed examine: its messages or, for the gossip, each channel update."""
+    return messages.policy_updates(source.read(feed)) if feed == "graph_feed" else source.read(feed)
+
+
+def _verdicts(rows: DataFrame, record: Column, **offences: Column) -> DataFrame:
+    """Each ``record``, and under the name of each rule the number of its copies that break it."""
+    counts = (count.cast("long").alias(rule) for rule, count in offences.items())
+    return rows.select(record.alias("record"), *counts)
 
 
 def _forward_verdicts(feed: DataFrame) -> DataFrame:
+    """Later copies of a nanosecond, copies that differ from its first, and fees that the amounts contradict."""
     content = F.struct("chan_id_in", "chan_id_out", "amt_in_msat", "amt_out_msat", "fee_msat")
     distinct = with_defaults(feed, "fee_msat").groupBy(*feed.columns).count()
     firsts = distinct.groupBy("timestamp_ns").agg(F.min(F.struct("seq", content.alias("content"))).alias("first"))
@@ -52,7 +58,6 @@ def _forward_verdicts(feed: DataFrame) -> DataFrame:
     return _verdicts(
         distinct.join(splittable(firsts), "timestamp_ns"),
         F.struct(*feed.columns),
-        copies,
         forward_replay=copies - (F.col("seq") == F.col("first.seq")).cast("long"),
         forward_conflict=F.when(content != F.col("first.content"), copies),
         forward_fee=F.when(F.col("fee_msat") != F.col("amt_in_msat") - F.col("amt_out_msat"), copies),
@@ -60,30 +65,31 @@ def _forward_verdicts(feed: DataFrame) -> DataFrame:
 
 
 def _channel_verdicts(feed: DataFrame) -> DataFrame:
+    """Messages of an unknown type, and messages that lack the member that their type calls for."""
     is_missing = F.array(*(F.isnull(member) for member in CHANNEL_MEMBERS))
     return _verdicts(
         feed,
         F.struct(*feed.columns),
-        F.lit(1),
         channel_type=~F.col("event_type").between(OPEN, FULLY_RESOLVED),
         channel_member=F.get(is_missing, F.col("event_type").cast("int")),
     )
 
 
-def _graph_verdicts(feed: DataFrame) -> DataFrame:
+def _graph_verdicts(updates: DataFrame) -> DataFrame:
+    """Channel updates without a well-formed transaction id, and those without a policy."""
     return _verdicts(
-        messages.policy_updates(feed),
+        updates,
         F.struct(*FEED_ORDER, "entry"),
-        F.lit(1),
         graph_txid=F.isnull("chan_point"),
         graph_policy=F.isnull("entry.routing_policy"),
     )
 
 
 def _transaction_verdicts(feed: DataFrame) -> DataFrame:
+    """Copies of a transaction under a later time than its first, which would be stored as rows of their own."""
     firsts = splittable(feed.groupBy("tx_hash").agg(F.min("time_stamp").alias("first_time")))
     is_retimed = F.col("time_stamp") > F.col("first_time")
-    return _verdicts(feed.join(firsts, "tx_hash"), F.struct(*feed.columns), F.lit(1), tx_retimed=is_retimed)
+    return _verdicts(feed.join(firsts, "tx_hash"), F.struct(*feed.columns), tx_retimed=is_retimed)
 
 
 RULES: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -104,13 +110,14 @@ def validate_feeds(source: DataFolder, path: str) -> DataFrame:
 
     def validate(feed: str) -> DataFrame:
         check_schema(source, feed)
-        verdicts = RULES[feed](source.read(feed))
-        rules = verdicts.columns[2:]
+        records = _records(source, feed)
+        verdicts = RULES[feed](records)
+        rules = verdicts.drop("record").columns
         offenders = verdicts.unpivot("record", rules, "rule_name", "violations").where("violations > 0")
         table = violations_table(source.spark, path, feed)
         table.replace(offenders.withColumns({"feed": F.lit(feed), "record": as_json("record")}))
         counts = table.read().agg(*(total("violations", F.col("rule_name") == rule).alias(rule) for rule in rules))
-        checked = counts.withColumn("checked", verdicts.agg(total("copies")).scalar())
+        checked = counts.withColumn("checked", records.agg(F.count("*")).scalar())
         return checked.unpivot("checked", rules, "rule_name", "violations").select("rule_name", "checked", "violations")
 
     return reduce(DataFrame.union, side_by_side(source.spark, validate, RULES))

@@ -18,24 +18,37 @@ CLOSE_CUTOFF = datetime(2024, 5, 1)
 
 
 def fee_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each channel's daily traffic responds to our fee rate."""
+    """Per channel, by how many percent its daily forwards change when our rate rises by one percent.
+
+    Where the value is above -1, a higher rate has brought in more fees.
+    """
     return statistics.fee_elasticity(*load(spark, data_dir, "routing_policy", "forwards"))
 
 
 def unusual_channel_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a channel's traffic was far from its own normal level."""
+    """The days on which a channel carried far more or far fewer forwards than it usually does.
+
+    Medians define what is usual, so that one spike cannot hide another.
+    """
     return statistics.unusual_days(*load(spark, data_dir, "forwards"))
 
 
 def channel_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of channels still open at each age, allowing for those that have not closed yet."""
+    """The share of channels that are still open after each number of days.
+
+    Channels that have not closed yet count for as long as they were watched. The curve says how long a
+    channel has to earn back its cost.
+    """
     return statistics.survival(*load(spark, data_dir, "channel_event"))
 
 
 def predict_htlc_failure(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = HTLC_CUTOFF
 ) -> DataFrame:
-    """Learn from the attempts before a cutoff how likely each later one is to fail."""
+    """Train on the attempts before ``cutoff``, and give each later one its chance of failing.
+
+    The true outcome stands next to it, and the quality report is saved with the model.
+    """
     path = output or scratch_folder(spark, "htlc-failure")
     return htlc_failure.backtest(*load(spark, data_dir, "htlc_feed"), cutoff, path)
 
@@ -43,16 +56,26 @@ def predict_htlc_failure(
 def predict_channel_close(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CLOSE_CUTOFF
 ) -> DataFrame:
-    """Learn from the history before a cutoff which open channels will close within 60 days."""
+    """Train on the history before ``cutoff``, and give each channel open then its chance of closing in 60 days.
+
+    Liquidity bought for a channel that is about to close is wasted. The true outcome stands next to the
+    chance.
+    """
     path = output or scratch_folder(spark, "channel-close")
     return channel_close.backtest(*load(spark, data_dir, "channel_event", "forwards"), cutoff, path)
 
 
 def forecast_channel_forwards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Forecast each channel's daily outgoing forwards a week ahead, tested on the last week."""
+    """Train on all but the last seven days, and forecast each channel's outgoing forwards on them.
+
+    The actual count and that of a week earlier stand next to the forecast, to judge it by.
+    """
     return forecast.backtest(*load(spark, data_dir, "forwards"), output or scratch_folder(spark, "forecast"))
 
 
 def segment_channels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Group channels into four segments by activity, direction and payment size."""
+    """Sort the channels into four segments by how busy they are, in which direction and with what amounts.
+
+    Segments are a starting point for tags. The saved model can place new channels too.
+    """
     return segments.segment_channels(*load(spark, data_dir, "forwards"), output or scratch_folder(spark, "segments"))

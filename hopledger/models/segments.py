@@ -15,7 +15,7 @@ from hopledger.session import cut_lineage
 
 SEGMENTS = 4
 
-_CHANNELS_PER_TASK = 100_000
+_MIN_TASKS, _CHANNELS_PER_TASK = 8, 100_000
 
 
 def channel_profiles(forwards: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def train(profiles: DataFrame, path: str) -> None:
     Segments are numbered by the activity of their centre, from 0 for the quietest.
     """
     # The starting centres are drawn per partition, so the layout must follow from the rows alone.
-    tasks = profiles.count() // _CHANNELS_PER_TASK + 1
+    tasks = max(_MIN_TASKS, profiles.count() // _CHANNELS_PER_TASK)
     examples = cut_lineage(_with_logs(profiles).repartition(tasks, "chan_id").sortWithinPartitions("chan_id"))
     stages = [
         VectorAssembler(inputCols=["log_uses", "out_share", "log_mean_sat"], outputCol="raw"),

@@ -29,7 +29,11 @@ def state_spells(channel_event: DataFrame) -> DataFrame:
 
 
 def channel_uptime(channel_event: DataFrame) -> DataFrame:
-    """How long each channel was active and inactive, and how often and for how long it went down."""
+    """How long each channel was active and inactive, and how often and for how long it went down.
+
+    Time before a channel's first such event and time after its close count for neither. Repeated inactive
+    events belong to one outage.
+    """
     is_down = F.col("event_type") == INACTIVE
     return (
         state_spells(channel_event)

@@ -21,7 +21,11 @@ DAYS_PER_YEAR = 365
 
 
 def peer_capacity(channel_snapshot: DataFrame, node_snapshot: DataFrame) -> DataFrame:
-    """Each peer's open capacity, split into what we can send (local) and receive (remote)."""
+    """Each peer's open capacity, split into what we can send (local) and receive (remote).
+
+    A channel that is also on the closed list does not count. The percentages are of the two balances
+    together, which reserves and pending payments make smaller than the capacity.
+    """
     columns = ("channel_point", "is_closed", "remote_pubkey", "capacity", "local_balance", "remote_balance")
     peers = (
         listed_channels(channel_snapshot.select(*columns))
@@ -62,7 +66,12 @@ def _chain_costs(channels: DataFrame, tx_feed: DataFrame) -> DataFrame:
 def channel_profit(
     channel_snapshot: DataFrame, forwards: DataFrame, tx_feed: DataFrame, channel_event: DataFrame
 ) -> DataFrame:
-    """Each listed channel's routing revenue, on-chain cost, profit and yearly return on its capacity."""
+    """Each listed channel's routing revenue, on-chain cost, profit and yearly return on its capacity.
+
+    A fee is credited to the channel by which the forward left. ``days_open`` counts the dates from the
+    first open through the last close, or through the newest forward. ``apr`` is a fraction, not a
+    percentage.
+    """
     channels = listed_channels(
         channel_snapshot.select("channel_point", "is_closed", "chan_id", "capacity", "closing_tx_hash")
     )
@@ -93,7 +102,11 @@ def channel_profit(
 def idle_channels(
     channel_event: DataFrame, forwards: DataFrame, channel_snapshot: DataFrame, days: int = 30
 ) -> DataFrame:
-    """Open channels older than ``days`` days that carried nothing in that time, with our balance in them."""
+    """Open channels older than ``days`` days that carried nothing in that time, with our balance in them.
+
+    The newest forward stands for the present. ``idle_days`` counts from the channel's last forward, or from
+    its opening if it has had none. ``local_sat`` is null for a channel that the open list lacks.
+    """
     now = newest_ts(forwards)
     last_uses = sides(forwards).groupBy("chan_id").agg(F.max("ts").alias("last_forward_ts"))
     balances = open_list(channel_snapshot).select(

@@ -36,7 +36,11 @@ def first_time_of(*kinds: str) -> Column:
 
 
 def outcomes(htlc_feed: DataFrame) -> DataFrame:
-    """One row per forwarding attempt with its earliest result, its amount and how long it was held."""
+    """One row per forwarding attempt with its earliest result, its amount and how long it was held.
+
+    An attempt without a result is ``unresolved``. ``hold_ns`` is null unless there is an offer and a result
+    that does not precede it.
+    """
     attempts = (
         forwarding_events(htlc_feed)
         .groupBy(*ATTEMPT_KEY)
@@ -143,7 +147,12 @@ def feed_gaps(forward_feed: DataFrame, htlc_feed: DataFrame, tolerance_ns: int =
 
 
 def peak_in_flight(htlc_feed: DataFrame) -> DataFrame:
-    """The most attempts and the most money that were ever locked at once in each outgoing channel."""
+    """The most attempts and the most money that were ever locked at once in each outgoing channel.
+
+    Each attempt steps its channel's level up when offered and down when resolved, and the peaks are read
+    off the running sums. Attempts that lack either end are left out. ``peak_at_ns`` is when the count first
+    peaked.
+    """
 
     def edge(time: str, sign: int) -> Column:
         return F.struct(F.col(time).alias("at_ns"), F.lit(sign).alias("sign"))

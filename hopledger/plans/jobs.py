@@ -36,74 +36,116 @@ CHANNEL_REQUEST_PERIOD = (1_706_745_600, 1_717_200_000)
 
 
 def agg_forwards_by_chan_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forwarding totals per channel, multiplied by its events and repeated for each alias of its peer."""
+    """Amounts, fees and counts per channel in both directions, as a plain join with the histories gives them.
+
+    Totals are multiplied by the channel's events, and rows repeat for each pair of the peer's aliases. Use
+    ``forwards_by_channel_latest`` for the true numbers.
+    """
     return JoinedTotals.per_alias(*load(spark, data_dir, *FORWARDING_TABLES)).by_channel()
 
 
 def agg_forwards_by_pub_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forwarding totals per peer, multiplied by channel events and repeated for each alias."""
+    """Amounts, fees and counts per peer in both directions, as a plain join with the histories gives them.
+
+    Totals are multiplied by channel events, and rows repeat for each pair of aliases. Use
+    ``forwards_by_peer_latest`` for the true numbers.
+    """
     return JoinedTotals.per_alias(*load(spark, data_dir, *FORWARDING_TABLES)).by_peer()
 
 
 def agg_forwards_by_chan_id_v1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forwarding totals per channel under the newest alias, multiplied by the peer's whole history."""
+    """The first version of the joined totals per channel, for comparing with old reports.
+
+    It shows only the newest alias, but multiplies by every announcement of the peer.
+    """
     return JoinedTotals.per_announcement(*load(spark, data_dir, *FORWARDING_TABLES)).by_channel()
 
 
 def agg_forwards_by_pub_key_v1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forwarding totals per peer under the newest alias, multiplied by the peer's whole history."""
+    """The first version of the joined totals per peer, for comparing with old reports.
+
+    It shows only the newest alias, but multiplies by every announcement of the peer.
+    """
     return JoinedTotals.per_announcement(*load(spark, data_dir, *FORWARDING_TABLES)).by_peer()
 
 
 def forward_sides_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inbound and outbound groups behind the per-channel totals, one row each."""
+    """The inbound and outbound groups behind the joined totals per channel, one row each.
+
+    They show where a repeated or multiplied row comes from.
+    """
     return JoinedTotals.per_alias(*load(spark, data_dir, *FORWARDING_TABLES)).sides_by_channel()
 
 
 def forward_sides_by_peer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inbound and outbound groups behind the per-peer totals, each with its own channels."""
+    """The inbound and outbound groups behind the joined totals per peer, one row each.
+
+    Unlike the combined rows, each side lists its own channels.
+    """
     return JoinedTotals.per_alias(*load(spark, data_dir, *FORWARDING_TABLES)).sides_by_peer()
 
 
 def forwards_by_channel_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forwarding totals per channel, each forward counted once per side, with the current peer and alias."""
+    """What entered and left by each channel and the fees it brought, with the current peer and alias.
+
+    Every forward counts once per side, so these are the numbers to base decisions on.
+    """
     return forwarding.totals_by_channel(*load(spark, data_dir, *FORWARDING_TABLES))
 
 
 def forwards_by_peer_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forwarding totals per peer, each forward counted once per side, with its alias and used channels."""
+    """What came from and went to each peer and the fees it brought, with the channels used.
+
+    Every forward counts once per side. Channels without events are gathered under the empty key.
+    """
     return forwarding.totals_by_peer(*load(spark, data_dir, *FORWARDING_TABLES))
 
 
 def agg_forwards_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forwarding totals per tag, the operator's own groups of channels."""
+    """What entered and left by the channels of each tag, and the fees it brought.
+
+    Tags let the operator compare groups of their own, such as exchanges against wallets.
+    """
     return forwarding.totals_by_tag(*load(spark, data_dir, "forwards", "channel_snapshot"))
 
 
 def channel_forwards_request(
     spark: SparkSession, data_dir: str, period: tuple[int, int] = CHANNEL_REQUEST_PERIOD
 ) -> DataFrame:
-    """The dashboard's response for all channels on the open list over one period."""
+    """The dashboard's response for all channels on the open list over one period.
+
+    ``period`` is in epoch seconds and includes both ends. See ``dashboard.ForwardsRequest`` for other
+    requests.
+    """
     *tables, snapshot = load(spark, data_dir, *FORWARDING_TABLES, "channel_snapshot")
     request = ForwardsRequest(GroupType.CHANNEL, *period, ids=snapshot.where("NOT is_closed").select("chan_id"))
     return dashboard.aggregated_forwards(request, *tables)
 
 
 def peer_forwards_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's response for all peers on the open list, over all stored forwards."""
+    """The dashboard's response for all peers on the open list, over all stored forwards.
+
+    Each row nests its channels, so that a page needs no second request.
+    """
     *tables, snapshot = load(spark, data_dir, *FORWARDING_TABLES, "channel_snapshot")
     request = ForwardsRequest(GroupType.PEER, ids=snapshot.where("NOT is_closed").select("remote_pubkey"))
     return dashboard.aggregated_forwards(request, *tables, now=datetime.max)
 
 
 def tag_forwards_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's response for all tags, each listing its channels with their peers and tags."""
+    """The dashboard's response for all tags, over all stored forwards.
+
+    Each row nests its channels with their peer, alias and other tags.
+    """
     tables = load(spark, data_dir, *FORWARDING_TABLES, "channel_snapshot")
     return dashboard.aggregated_forwards(ForwardsRequest(GroupType.TAG), *tables, now=datetime.max)
 
 
 def forwarding_report(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """Each peer's seven days up to the newest forward, with label, totals and inbound and outbound shares."""
+    """The dashboard's overview: each peer's week up to the newest forward, ready to be drawn as bars.
+
+    Next to the joined totals it has a short label and the percentages that came in and went out.
+    """
     source = DataFolder(spark, data_dir)
     now = source.read_newest("forwards").selectExpr("max(ts)").first()[0] or datetime.max
     recent = source.read("forwards", start=now - timedelta(days=days))
@@ -111,139 +153,220 @@ def forwarding_report(spark: SparkSession, data_dir: str, days: int = 7) -> Data
 
 
 def open_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channels whose newest open or close event is an open."""
+    """The channels that are open according to the history, each with its latest open event.
+
+    Policy gossip is stored only for these.
+    """
     return channels.open_channels(*load(spark, data_dir, "channel_event"))
 
 
 def known_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every node we have or have had a channel with."""
+    """Our past and present peers, with their number of channels and their first and last event.
+
+    Node gossip is stored only for these and for our own nodes.
+    """
     return channels.known_peers(*load(spark, data_dir, "channel_event"))
 
 
 def channel_pub_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every node key in the channel history, which are the nodes whose announcements are imported."""
+    """Every node key in the channel history.
+
+    Start-up imports the announcements of these nodes.
+    """
     return channels.channel_pub_keys(*load(spark, data_dir, "channel_event"))
 
 
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channels on which the stored history and the node's own lists disagree."""
+    """The channels that the history and the node's own lists give different states.
+
+    Each row stands for an event that the collector missed or got out of order.
+    """
     return channels.snapshot_drift(*load(spark, data_dir, "channel_event", "channel_snapshot"))
 
 
 def channel_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's way from pending through open and closed to resolved."""
+    """When each channel became pending, open, closed and resolved, and how long each stage took.
+
+    Capital earns nothing while a channel waits to be confirmed or resolved.
+    """
     return channels.lifecycles(*load(spark, data_dir, "channel_event"))
 
 
 def channel_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Capacity, balances and close details out of the stored JSON, live or imported."""
+    """The capacity, balances and close details inside the JSON of each open or close event, as columns.
+
+    Live and imported events nest them differently, which this hides from later queries.
+    """
     return channels.payload_fields(*load(spark, data_dir, "channel_event"))
 
 
 def decode_channel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every channel's id and point as a chain position and in the byte form of the feeds."""
+    """Each network channel's block, transaction and output, and its channel point in both spellings.
+
+    This links a channel to the chain, and to feed messages that name it only by raw bytes.
+    """
     return channels.decoded_keys(*load(spark, data_dir, "edge_snapshot"))
 
 
 def latest_node_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest alias, color, addresses and features of each node."""
+    """What each stored node announced last: alias, color, addresses and feature bits.
+
+    This is the address book for naming and reaching peers.
+    """
     return nodes.latest_node_info(*load(spark, data_dir, "node_event"))
 
 
 def missing_node_pub_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The peers without a stored announcement, and whether the node snapshot has one."""
+    """The peers that have no stored announcement and so appear unnamed in reports.
+
+    ``in_snapshot`` says whether an import would fill the gap.
+    """
     return nodes.missing_nodes(*load(spark, data_dir, "channel_event", "node_event", "node_snapshot"))
 
 
 def node_list_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses and features that each node announcement added or removed."""
+    """What each announcement added to and removed from a node's addresses and feature bits.
+
+    It shows when a peer moved or upgraded its software.
+    """
     return nodes.list_differences(*load(spark, data_dir, "node_event"))
 
 
 def latest_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest fee policy of each channel and announcing node."""
+    """The fee policy that each side of each of our channels announced last.
+
+    Closed channels and disabled policies are included.
+    """
     return policies.latest_policies(*load(spark, data_dir, "routing_policy"))
 
 
 def edge_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network's snapshot as one row per directed fee policy, with ours marked as outbound."""
+    """The network's snapshot as one row per directed fee policy, with ours marked as outbound.
+
+    Routes are priced per direction, so this is the form in which to query fees.
+    """
     return policies.edge_policies(*load(spark, data_dir, "edge_snapshot", "node_snapshot"))
 
 
 def policy_periods(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Compact the policy history into a table of validity periods, replacing that of an earlier run."""
+    """Write the policy history as periods from ``valid_from`` to ``valid_to``, replacing an earlier table.
+
+    Rows that change no setting are merged, so each period stands for one real decision.
+    """
     table = policies.policy_periods_table(spark, output or scratch_folder(spark, "policy-periods"))
     table.replace(policies.policy_periods(*load(spark, data_dir, "routing_policy")))
     return table.read()
 
 
 def channel_fee_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Our and the peer's current fee rate per channel, with the range and time-weighted mean of ours."""
+    """The rate that we and the peer charge on each channel now, and the lowest, highest and mean of ours.
+
+    The mean is weighted by time, so a short experiment hardly moves it.
+    """
     return policies.fee_ranges(*load(spark, data_dir, "routing_policy"))
 
 
 def forward_fee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fee of every forward against our policy at that moment."""
+    """For every forward, the fee that our policy asked at that moment and whether it was paid.
+
+    Many ``under`` verdicts point to policy changes that were stored late or not at all.
+    """
     return policies.fee_audit(*load(spark, data_dir, "forwards", "routing_policy"))
 
 
 def fee_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic and revenue in the week before and after each change of our fee rate."""
+    """For each change of our fee rate, the channel's outgoing traffic and fees a week before and after.
+
+    It tells whether the change paid off.
+    """
     return policies.fee_change_impact(*load(spark, data_dir, "routing_policy", "forwards"))
 
 
 def peer_fee_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Our fee rate towards each peer against what other nodes charge to reach it."""
+    """Where our rate towards each peer stands among the rates of other nodes that reach it.
+
+    Senders pick the cheapest way in, so this shows where we are priced out or could charge more.
+    """
     return policies.fee_benchmark(*load(spark, data_dir, "edge_snapshot", "node_snapshot"))
 
 
 def peer_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each peer's open capacity and its split into outbound and inbound liquidity."""
+    """How much capital sits in each peer's open channels, and on whose side.
+
+    We can send only the local balance and receive only the remote one.
+    """
     return capital.peer_capacity(*load(spark, data_dir, "channel_snapshot", "node_snapshot"))
 
 
 def channel_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's revenue, on-chain cost, profit and yearly return."""
+    """What each channel earned, what opening and closing it cost on the chain, and its yearly return.
+
+    The return lets channels of any size and age be compared.
+    """
     return capital.channel_profit(*load(spark, data_dir, "channel_snapshot", "forwards", "tx_feed", "channel_event"))
 
 
 def idle_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open channels that carried nothing for 30 days, with the capital they tie up."""
+    """The open channels without a forward in the last 30 days, and our balance in them.
+
+    That balance could earn elsewhere.
+    """
     return capital.idle_channels(*load(spark, data_dir, "channel_event", "forwards", "channel_snapshot"))
 
 
 def channel_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The liquidity that payments to ourselves moved, and its cost, per channel."""
+    """How much each channel sent and received in payments to ourselves, and what sending cost.
+
+    This cost has to be set against the fees that the moved liquidity earns.
+    """
     return capital.rebalancing(*load(spark, data_dir, "htlc_feed"))
 
 
 def channel_running_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much capacity each channel's traffic really needed, forward by forward."""
+    """The range through which forwards moved each channel's balance, and its deepest fall.
+
+    A channel much larger than that range holds capital that its traffic never used.
+    """
     return capital.running_flow(*load(spark, data_dir, "forwards"))
 
 
 def channel_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each channel was active and inactive, and how often it went down."""
+    """Each channel's time up and down, its number of outages and the longest one.
+
+    A channel earns only while it is active.
+    """
     return availability.channel_uptime(*load(spark, data_dir, "channel_event"))
 
 
 def peer_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overlapping down times of each peer's channels, merged into outages."""
+    """The spans in which any channel of a peer was down, and how many were hit.
+
+    Several channels failing together point to the peer itself.
+    """
     return availability.peer_outages(*load(spark, data_dir, "channel_event"))
 
 
 def wallet_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The on-chain ledger with the balance after each transaction."""
+    """The wallet's transactions in order, each marked as funding, closing or other, with the balance after it.
+
+    A transaction that was reported several times counts once.
+    """
     return wallet.running_balance(*load(spark, data_dir, "tx_feed", "channel_snapshot"))
 
 
 def wallet_address_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The on-chain addresses that several wallet transactions paid."""
+    """The addresses that more than one of the wallet's transactions paid.
+
+    Anyone who reads the chain can link those transactions.
+    """
     return wallet.address_reuse(*load(spark, data_dir, "tx_feed"))
 
 
 def refresh_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a table of daily totals per channel and merge the feed's new and late forwards into it."""
+    """Keep a table of totals per channel and day, and add the feed's uncounted forwards to it.
+
+    Charts over months can read it instead of the forwards. Only the days that change are written.
+    """
     forwards, forward_feed = load(spark, data_dir, "forwards", "forward_feed")
     totals = DailyTotals(apart_from_feed(forwards), output or scratch_folder(spark, "daily-totals"))
     totals.merge(forward_feed)
@@ -251,62 +374,98 @@ def refresh_daily_totals(spark: SparkSession, data_dir: str, output: str | None
 
 
 def node_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole node's routing by day, by month and overall."""
+    """The node's forwards, volume, fees and channels in use per day, per month and overall.
+
+    ``fee_ppm`` is the rate that the node earned on average.
+    """
     return traffic.time_rollup(*load(spark, data_dir, "forwards"))
 
 
 def channel_trailing_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's seven-day outbound totals for every day, against the seven days before."""
+    """For each channel and day, what left by it in the last seven days and how its fees grew on the week before.
+
+    Whole weeks even out the difference between weekdays and weekends.
+    """
     return traffic.trailing_week(*load(spark, data_dir, "forwards"))
 
 
 def peer_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three outgoing peers on which each peer's traffic earns most."""
+    """Where each peer's traffic goes: the three outgoing peers on which it earns most.
+
+    Closing a channel also loses the fees that it feeds to others.
+    """
     return traffic.top_destinations(*load(spark, data_dir, "forwards", "channel_event"))
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All channels ranked by fees earned, with their cumulative share of the revenue."""
+    """All channels in order of fees earned, with their running share of the total.
+
+    ``is_core`` marks the few that bring 80 percent, and on which the node therefore depends.
+    """
     return traffic.revenue_concentration(*load(spark, data_dir, "forwards"))
 
 
 def channel_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity and earnings of channels by the month they opened and by their age."""
+    """How the channels opened in each month did in each month of their life.
+
+    It shows whether newer channels are better chosen, and how soon they fade.
+    """
     return traffic.cohorts(*load(spark, data_dir, "channel_event", "forwards"))
 
 
 def approx_forward_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's estimated median and tail forward sizes."""
+    """Estimates of the 50th, 90th and 99th percentile of the amounts leaving by each channel.
+
+    They are a guide for setting the channel's smallest and largest allowed payment.
+    """
     return sketches.forward_sizes(*load(spark, data_dir, "forwards"))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a sketch of each day's channel pairs, and estimate their number per day, month and overall."""
+    """Estimate how many pairs of incoming and outgoing channel were in use per day, per month and overall.
+
+    A small sketch per day is stored, from which any longer period is derived without the forwards.
+    """
     table = sketches.route_sketches_table(spark, output or scratch_folder(spark, "route-sketches"))
     table.replace(sketches.daily_route_sketches(*load(spark, data_dir, "forwards")))
     return sketches.distinct_routes(table.read())
 
 
 def htlc_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome, amount and hold time of each forwarding attempt."""
+    """One row per forwarding attempt: how it ended, its amount and how long it was held.
+
+    The feed reports offer and result apart, and either may be missing.
+    """
     return htlcs.outcomes(*load(spark, data_dir, "htlc_feed"))
 
 
 def htlc_channel_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often attempts through each outgoing channel succeed, and how long they hang."""
+    """Per outgoing channel, how its attempts ended and their median and 95th percentile hold time.
+
+    Channels that fail or hang often make senders avoid our node.
+    """
     return htlcs.channel_quality(*load(spark, data_dir, "htlc_feed"))
 
 
 def htlc_missed_fees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fees lost on each channel by reason of refusal, with retries counted once."""
+    """The fees that we lost by refusing attempts, per outgoing channel and reason.
+
+    Retries of one payment count once. A large sum for lack of balance argues for rebalancing.
+    """
     return htlcs.missed_fees(*load(spark, data_dir, "htlc_feed"))
 
 
 def htlc_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many completed forwards the HTLC feed missed, hour by hour."""
+    """Per hour, the share of completed forwards whose settle the HTLC feed reported.
+
+    That feed may lose events, so this says how far the reports built on it can be trusted.
+    """
     return htlcs.feed_gaps(*load(spark, data_dir, "forward_feed", "htlc_feed"))
 
 
 def htlc_peak_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most attempts and the most money ever locked at once in each outgoing channel."""
+    """The greatest number of attempts, and of msat, that each outgoing channel had pending at once.
+
+    A channel has a limited number of slots for pending attempts.
+    """
     return htlcs.peak_in_flight(*load(spark, data_dir, "htlc_feed"))

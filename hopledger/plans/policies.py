@@ -56,7 +56,11 @@ def policy_periods_table(spark: SparkSession, path: str) -> Table:
 
 
 def fee_ranges(routing_policy: DataFrame) -> DataFrame:
-    """Our and the peer's current rate per channel, with the range and time-weighted mean of ours."""
+    """Our and the peer's current rate per channel, with the range and time-weighted mean of ours.
+
+    Rates are in millionths (ppm). Each of ours weighs as long as it was in force, the last one until the
+    newest policy in the table.
+    """
     rates = routing_policy.select("chan_id", "outbound", *HISTORY_ORDER, RATE)
     spans = OrderedRows.of(rates, ["chan_id", "outbound"], HISTORY_ORDER).following(until="ts").rows
     ours = F.col("outbound")
@@ -83,7 +87,11 @@ def _outgoing(forwards: DataFrame) -> DataFrame:
 
 
 def fee_audit(forwards: DataFrame, routing_policy: DataFrame) -> DataFrame:
-    """Each forward's fee against our policy in force on its outgoing channel at that moment."""
+    """Each forward's fee against our policy in force on its outgoing channel at that moment.
+
+    ``verdict`` says whether the fee was ``exact``, ``over`` or ``under`` the expected one, or that there
+    was ``no_policy`` yet. A disabled policy still sets the price.
+    """
     policy = F.struct(F.col("ts").alias("policy_ts"), "disabled", "fee_base_msat", RATE)
     ours = routing_policy.where("outbound").select("chan_id", *HISTORY_ORDER, policy.alias("policy"))
     fee, expected = F.col("fee_msat"), F.col("expected_fee_msat")

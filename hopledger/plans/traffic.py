@@ -90,7 +90,11 @@ def channel_calendar(forwards: DataFrame) -> DataFrame:
 
 
 def trailing_week(forwards: DataFrame) -> DataFrame:
-    """Each channel's outbound totals for the seven days up to every date, against the seven before."""
+    """Each channel's outbound totals for the seven days up to every date, against the seven before.
+
+    Quiet dates between a channel's first and last forward have rows too. ``fee_growth`` is null after a
+    week without fees.
+    """
     dates = Window.partitionBy("chan_id").orderBy("utc_date")
     weeks = channel_calendar(forwards).select(
         "chan_id",
@@ -104,7 +108,10 @@ def trailing_week(forwards: DataFrame) -> DataFrame:
 
 
 def top_destinations(forwards: DataFrame, channel_event: DataFrame, top: int = 3) -> DataFrame:
-    """For each peer that sends us traffic, the outgoing peers on which that traffic earns most."""
+    """For each peer that sends us traffic, the outgoing peers on which that traffic earns most.
+
+    ``fee_share`` is of all fees on the sending peer's traffic. Unknown channels belong to peer ''.
+    """
     peers = channel_peers(channel_event)
     routes = forwards.groupBy("incoming_channel_id", "outgoing_channel_id").agg(
         F.count("*").alias("forward_count"),
@@ -147,7 +154,11 @@ def revenue_concentration(forwards: DataFrame, core_percent: int = 80) -> DataFr
 
 
 def cohorts(channel_event: DataFrame, forwards: DataFrame) -> DataFrame:
-    """Channels grouped by the month we saw them open: how many route, and what they earn, at each age."""
+    """Channels grouped by the month we saw them open: how many route, and what they earn, at each age.
+
+    Imported opens are left out, as they carry only the time of the import. Age is in calendar months, and a
+    forward belongs to the channel by which it left.
+    """
     members = (
         channel_event.where((F.col("event_type") == OPEN) & ~F.col("imported") & (F.col("chan_id") != 0))
         .groupBy("chan_id")

@@ -19,7 +19,10 @@ def first_copies(tx_feed: DataFrame, *columns: str) -> DataFrame:
 
 
 def running_balance(tx_feed: DataFrame, channel_snapshot: DataFrame) -> DataFrame:
-    """The ledger: each transaction once, as funding, closing or other, with the balance after it."""
+    """The ledger: each transaction once, as funding, closing or other, with the balance after it.
+
+    The balance starts at 0. Amounts already include the fee, which is shown but not subtracted again.
+    """
     rows = first_copies(tx_feed, "time_stamp", "amount", "total_fees")
     rows = with_membership(rows, "tx_hash", channel_snapshot.select(funding_tx_hash("channel_point")), "funds")
     rows = with_membership(rows, "tx_hash", channel_snapshot.select("closing_tx_hash"), "closes")

@@ -48,96 +48,151 @@ def _gossip_with_context(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def ingest_forwards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the forwarding history into the forwards table, ignoring replays and stored forwards."""
+    """Follow the forwarding history and store each forward once, however often it is polled.
+
+    A forward is identified by its nanosecond, and the first copy to land wins. Returns the added rows.
+    """
     job = ingest.ForwardIngest(open_warehouse(spark, data_dir, output, "forwards"))
     return _drained(job, spark, data_dir).drop("origin", "feed_seq")
 
 
 def ingest_channel_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream lifecycle messages into the channel event table. Events are shown under the feed's ``seq``."""
+    """Follow the lifecycle messages and store each as an event with a readable channel point.
+
+    Returns the added events under the ``seq`` of their message. Malformed transaction ids are quarantined.
+    """
     job = ingest.ChannelIngest(open_warehouse(spark, data_dir, output))
     events = _drained(job, spark, data_dir).withColumn("seq", F.col("feed_seq"))
     return events.select("seq", "ts", "event_type", "chan_id", "chan_point", "pub_key", "imported", "payload")
 
 
 def ingest_htlc_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream payment attempt events into their table, keeping each whole message as JSON."""
+    """Follow the payment attempt events and store every one, with the whole message as JSON.
+
+    The node never repeats this feed on request, so nothing is merged or dropped.
+    """
     job = ingest.HtlcIngest(open_warehouse(spark, data_dir, output))
     return _drained(job, spark, data_dir).drop("origin")
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Import the wallet's transaction listing, then stream live transactions, keeping the first copy of each."""
+    """Load the wallet's full listing, then follow its live transactions.
+
+    The two overlap. Of the copies with one time and hash, the first is stored and never updated.
+    """
     job = ingest.TransactionIngest(open_warehouse(spark, data_dir, output))
     return _drained(job, spark, data_dir).drop("origin", "feed_seq", "is_live")
 
 
 def ingest_node_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream node gossip, keep our nodes and peers, and store only real changes."""
+    """Follow the gossip and store the announcements by which we or a peer changed something.
+
+    Nearly all gossip concerns strangers or repeats itself. Returns the stored entries with their place in
+    the feed.
+    """
     warehouse = open_warehouse(spark, data_dir, output, "channel_event", "node_event")
     return _node_entries(_drained(ingest.NodeIngest(warehouse, DataFolder(spark, data_dir)), spark, data_dir))
 
 
 def ingest_policy_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream fee policy gossip, keep our open channels, and store only real changes."""
+    """Follow the gossip and store the fee policy changes on channels that were open with us at the time.
+
+    This is the history against which fees are later audited. Returns the stored entries with their place in
+    the feed.
+    """
     warehouse = open_warehouse(spark, data_dir, output, "channel_event", "routing_policy")
     return _policy_entries(_drained(ingest.PolicyIngest(warehouse, DataFolder(spark, data_dir)), spark, data_dir))
 
 
 def relevant_node_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything our nodes and peers announced in the landed gossip, unchanged repeats included."""
+    """Everything that we and our peers announced in the landed gossip, repeats included.
+
+    Use it to see why an announcement was or was not stored.
+    """
     return _node_entries(relevance.relevant_node_updates(*_gossip_with_context(spark, data_dir)))
 
 
 def relevant_policy_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every policy announced for our open channels in the landed gossip, unchanged repeats included."""
+    """Every policy announced for our open channels in the landed gossip, repeats included.
+
+    Use it to see why a policy was or was not stored.
+    """
     return _policy_entries(relevance.relevant_policy_updates(*_gossip_with_context(spark, data_dir)))
 
 
 def live_open_channels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the set of open channels current, both by the meaning of events and by the toggle rule."""
+    """Keep a table of which channels are open, starting from the history and following the feed.
+
+    ``is_open`` believes the last message, while ``is_listed`` flips with every message. Where they differ,
+    a message was repeated or lost.
+    """
     path = output or scratch_folder(spark, "open-channels")
     return _drained(live_sets.LiveOpenChannels(path, _channel_history(spark, data_dir)), spark, data_dir)
 
 
 def live_known_peers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the growing set of nodes we have had a channel with current."""
+    """Keep a table of everyone we have opened a channel with, and when we first saw them.
+
+    These are the nodes whose announcements are worth storing, so closing a channel removes no one.
+    """
     path = output or scratch_folder(spark, "known-peers")
     return _drained(live_sets.LiveKnownPeers(path, _channel_history(spark, data_dir)), spark, data_dir)
 
 
 def stream_peer_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep inbound and outbound totals per peer current as forwards arrive."""
+    """Keep a table of each peer's amounts, fees and counts in both directions as forwards come in.
+
+    A dashboard can read it at any time without scanning the forwards.
+    """
     path = output or scratch_folder(spark, "peer-totals")
     return _drained(totals.PeerTotals(path, *load(spark, data_dir, "channel_event")), spark, data_dir)
 
 
 def stream_hourly_forwards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each outgoing channel's hourly totals current, correcting hours when late forwards arrive."""
+    """Keep a table of what left by each channel in each clock hour.
+
+    An hour is never final: a forward that lands days late still corrects it.
+    """
     return _drained(totals.HourlyForwards(output or scratch_folder(spark, "hourly"), spark), spark, data_dir)
 
 
 def stream_stuck_htlcs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Flag forwarding attempts that got no result within ten minutes of being offered."""
+    """Keep a table of the forwarding attempts that hung for more than ten minutes.
+
+    A hanging attempt locks up money. The alert is withdrawn if a late event shows that the result came in
+    time.
+    """
     return _drained(alerts.StuckHtlcs(output or scratch_folder(spark, "stuck"), spark), spark, data_dir)
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Detect bursts of failed attempts entering by one channel."""
+    """Keep a table of runs of ten or more failures that came in by one channel at most a minute apart.
+
+    Such a run suggests that someone is probing our balances or jamming our channels.
+    """
     return _drained(alerts.FailureBursts(output or scratch_folder(spark, "bursts"), spark), spark, data_dir)
 
 
 def stream_flapping_channels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Alert on channels that go inactive three or more times within a sliding hour."""
+    """Keep a table of the hours in which a channel went inactive at least three times.
+
+    Senders avoid unreliable channels, so these are candidates for closing.
+    """
     return _drained(alerts.FlappingChannels(output or scratch_folder(spark, "flapping"), spark), spark, data_dir)
 
 
 def stream_network_policies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the whole network's fee policies current, upserting from gossip and deleting closed channels."""
+    """Keep a table of the fee policy in force on every channel direction in the network.
+
+    It starts from the graph snapshot and follows the gossip. A closed channel leaves it for good.
+    """
     path = output or scratch_folder(spark, "network-policies")
     return _drained(gossip.NetworkPolicies(path, *load(spark, data_dir, "edge_snapshot")), spark, data_dir)
 
 
 def approx_gossip_heavy_hitters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Find the nodes that flood the network with policy updates, in state of fixed size."""
+    """Estimate which nodes send at least one in 500 of all policy updates.
+
+    Such nodes are worth rate-limiting. The state has a fixed size however many nodes there are.
+    """
     return _drained(gossip.GossipHeavyHitters(output or scratch_folder(spark, "talkers"), spark), spark, data_dir)
