@@ -40,9 +40,9 @@ def import_channel_lists(warehouse: Warehouse, channel_snapshot: DataFrame) -> D
     return _append(warehouse.channel_event, missing, *key)
 
 
-def import_node_info(warehouse: Warehouse, node_snapshot: DataFrame) -> DataFrame:
+def import_node_info(warehouse: Warehouse, node_snapshot: DataFrame, channel_event: DataFrame) -> DataFrame:
     """Append, and return, the new or changed announcements of the nodes in the channel history."""
-    peers = channels.channel_pub_keys(warehouse.channel_event.read())
+    peers = channels.channel_pub_keys(channel_event)
     listed = messages.listed_announcements(only(node_snapshot, "pub_key", peers))
     history = with_canonical_announcement(warehouse.node_event.read())
     return _append(warehouse.node_event, unlike_history(listed, history, ["pub_key"], ANNOUNCED), "pub_key")
@@ -76,10 +76,10 @@ def bootstrap(warehouse: Warehouse, source: DataFolder, label: str | None = None
     """
     channel_snapshot, node_snapshot, edge_snapshot = (source.read(name) for name in SNAPSHOTS)
     events = import_channel_lists(warehouse, channel_snapshot)
-    nodes = import_node_info(warehouse, node_snapshot)
+    history = warehouse.channel_event.read()
+    nodes = import_node_info(warehouse, node_snapshot, history)
     policies = import_routing_policies(warehouse, channel_snapshot, node_snapshot, edge_snapshot)
 
-    history = warehouse.channel_event.read()
     warehouse.known_peers.replace(channels.channel_pub_keys(channels.opens_and_closes(history)))
     warehouse.open_channels.replace(channels.open_channels(history), label)
 

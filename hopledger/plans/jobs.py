@@ -1,5 +1,6 @@
 """The batch reports as jobs: each takes a session and a data folder and returns its result.
 
+The forwarding totals can be limited to a time range, which includes both ends, and to some ``ids``.
 Jobs that keep a table write it to ``output``, or else to a fresh folder under ``spark.checkpoint.dir``.
 """
 
@@ -9,6 +10,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopledger.functions.times import Instant
+from hopledger.operators.selection import Ids
 from hopledger.plans import (
     availability,
     capital,
@@ -29,44 +32,65 @@ from hopledger.session import scratch_folder
 from hopledger.sources.data_folder import DataFolder, load
 from hopledger.sources.warehouse import apart_from_feed
 
-FORWARDING_TABLES = ("forwards", "channel_event", "node_event")
+HISTORIES = ("channel_event", "node_event")
+FORWARDING_TABLES = ("forwards", *HISTORIES)
 
 # The default period of the channel request: from 1 February to 1 June 2024, in epoch seconds.
 CHANNEL_REQUEST_PERIOD = (1_706_745_600, 1_717_200_000)
 
 
-def agg_forwards_by_chan_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def _forwards_and(
+    spark: SparkSession, data_dir: str, start: Instant | None, end: Instant | None, *others: str
+) -> list[DataFrame]:
+    """The forwards of a time range, read from its partitions alone, followed by other whole tables."""
+    source = DataFolder(spark, data_dir)
+    return [source.read("forwards", start, end), *map(source.read, others)]
+
+
+def agg_forwards_by_chan_id(
+    spark: SparkSession, data_dir: str, start: Instant | None = None, end: Instant | None = None, ids: Ids | None = None
+) -> DataFrame:
     """Amounts, fees and counts per channel in both directions, as a plain join with the histories gives them.
 
     Totals are multiplied by the channel's events, and rows repeat for each pair of the peer's aliases. Use
     ``forwards_by_channel_latest`` for the true numbers.
     """
-    return JoinedTotals.per_alias(*load(spark, data_dir, *FORWARDING_TABLES)).by_channel()
+    tables = _forwards_and(spark, data_dir, start, end, *HISTORIES)
+    return JoinedTotals.per_alias(*tables).by_channel(start, end, ids)
 
 
-def agg_forwards_by_pub_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_forwards_by_pub_key(
+    spark: SparkSession, data_dir: str, start: Instant | None = None, end: Instant | None = None, ids: Ids | None = None
+) -> DataFrame:
     """Amounts, fees and counts per peer in both directions, as a plain join with the histories gives them.
 
     Totals are multiplied by channel events, and rows repeat for each pair of aliases. Use
     ``forwards_by_peer_latest`` for the true numbers.
     """
-    return JoinedTotals.per_alias(*load(spark, data_dir, *FORWARDING_TABLES)).by_peer()
+    tables = _forwards_and(spark, data_dir, start, end, *HISTORIES)
+    return JoinedTotals.per_alias(*tables).by_peer(start, end, ids)
 
 
-def agg_forwards_by_chan_id_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_forwards_by_chan_id_v1(
+    spark: SparkSession, data_dir: str, start: Instant | None = None, end: Instant | None = None, ids: Ids | None = None
+) -> DataFrame:
     """The first version of the joined totals per channel, for comparing with old reports.
 
     It shows only the newest alias, but multiplies by every announcement of the peer.
     """
-    return JoinedTotals.per_announcement(*load(spark, data_dir, *FORWARDING_TABLES)).by_channel()
+    tables = _forwards_and(spark, data_dir, start, end, *HISTORIES)
+    return JoinedTotals.per_announcement(*tables).by_channel(start, end, ids)
 
 
-def agg_forwards_by_pub_key_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_forwards_by_pub_key_v1(
+    spark: SparkSession, data_dir: str, start: Instant | None = None, end: Instant | None = None, ids: Ids | None = None
+) -> DataFrame:
     """The first version of the joined totals per peer, for comparing with old reports.
 
     It shows only the newest alias, but multiplies by every announcement of the peer.
     """
-    return JoinedTotals.per_announcement(*load(spark, data_dir, *FORWARDING_TABLES)).by_peer()
+    tables = _forwards_and(spark, data_dir, start, end, *HISTORIES)
+    return JoinedTotals.per_announcement(*tables).by_peer(start, end, ids)
 
 
 def forward_sides_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,28 +109,37 @@ def forward_sides_by_peer(spark: SparkSession, data_dir: str) -> DataFrame:
     return JoinedTotals.per_alias(*load(spark, data_dir, *FORWARDING_TABLES)).sides_by_peer()
 
 
-def forwards_by_channel_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forwards_by_channel_latest(
+    spark: SparkSession, data_dir: str, start: Instant | None = None, end: Instant | None = None, ids: Ids | None = None
+) -> DataFrame:
     """What entered and left by each channel and the fees it brought, with the current peer and alias.
 
     Every forward counts once per side, so these are the numbers to base decisions on.
     """
-    return forwarding.totals_by_channel(*load(spark, data_dir, *FORWARDING_TABLES))
+    tables = _forwards_and(spark, data_dir, start, end, *HISTORIES)
+    return forwarding.totals_by_channel(*tables, start, end, ids)
 
 
-def forwards_by_peer_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forwards_by_peer_latest(
+    spark: SparkSession, data_dir: str, start: Instant | None = None, end: Instant | None = None, ids: Ids | None = None
+) -> DataFrame:
     """What came from and went to each peer and the fees it brought, with the channels used.
 
     Every forward counts once per side. Channels without events are gathered under the empty key.
     """
-    return forwarding.totals_by_peer(*load(spark, data_dir, *FORWARDING_TABLES))
+    tables = _forwards_and(spark, data_dir, start, end, *HISTORIES)
+    return forwarding.totals_by_peer(*tables, start, end, ids)
 
 
-def agg_forwards_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_forwards_by_tag(
+    spark: SparkSession, data_dir: str, start: Instant | None = None, end: Instant | None = None, ids: Ids | None = None
+) -> DataFrame:
     """What entered and left by the channels of each tag, and the fees it brought.
 
     Tags let the operator compare groups of their own, such as exchanges against wallets.
     """
-    return forwarding.totals_by_tag(*load(spark, data_dir, "forwards", "channel_snapshot"))
+    tables = _forwards_and(spark, data_dir, start, end, "channel_snapshot")
+    return forwarding.totals_by_tag(*tables, start, end, ids)
 
 
 def channel_forwards_request(
@@ -146,10 +179,9 @@ def forwarding_report(spark: SparkSession, data_dir: str, days: int = 7) -> Data
 
     Next to the joined totals it has a short label and the percentages that came in and went out.
     """
-    source = DataFolder(spark, data_dir)
-    now = source.read_newest("forwards").selectExpr("max(ts)").first()[0] or datetime.max
-    recent = source.read("forwards", start=now - timedelta(days=days))
-    return dashboard.forwarding_report(recent, source.read("channel_event"), source.read("node_event"), now, days)
+    now = DataFolder(spark, data_dir).read_newest("forwards").selectExpr("max(ts)").first()[0] or datetime.max
+    tables = _forwards_and(spark, data_dir, now - timedelta(days=days), now, *HISTORIES)
+    return dashboard.forwarding_report(*tables, now, days)
 
 
 def open_channels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from hopledger.functions.times import Instant, within
-from hopledger.schemas import FEEDS, SCHEMAS, STORED
+from hopledger.schemas import FEEDS, SCHEMAS, SNAPSHOTS, STORED
 from hopledger.sources import json_lines
 from hopledger.sources.files import Folder
 from hopledger.sources.warehouse import Warehouse
@@ -21,9 +21,9 @@ MAX_BATCH_BYTES = 64 * 2**30
 class DataFolder:
     """Stored tables, snapshots and feeds, each a file or folder named ``<name>.parquet``.
 
-    A feed may instead be landed as JSON lines in ``<name>.json``. Once the collector has written to
-    the ``warehouse`` subfolder, the stored tables are read from there. ``files_per_batch`` sets how
-    many files of a feed go into one micro-batch; by default up to ``MAX_BATCH_BYTES``.
+    A feed or snapshot may instead be landed as JSON lines in ``<name>.json``. Once the collector has
+    written to the ``warehouse`` subfolder, the stored tables are read from there. ``files_per_batch``
+    sets how many files of a feed go into one micro-batch; by default up to ``MAX_BATCH_BYTES``.
     """
 
     spark: SparkSession
@@ -41,12 +41,15 @@ class DataFolder:
 
     def offers(self, name: str) -> bool:
         """Whether ``read`` would find ``name``."""
-        return self.has(name) or self.has(name, "json") or self._is_collected(name)
+        return self.has(name) or (self._is_collected(name) if name in STORED else self.has(name, "json"))
 
     def read(self, name: str, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
         """A table, snapshot or feed with its declared schema. Stored tables can be limited in time."""
         if name in FEEDS:
             return json_lines.intact(self.read_feed(name))
+        if name in SNAPSHOTS and self.has(name, "json"):
+            # A snapshot with a line missing would be wrong as a whole, so a torn one is an error.
+            return self.spark.read.json(f"{self.path}/{name}.json", SNAPSHOTS[name], mode="FAILFAST")
         if self._is_collected(name):
             return self.warehouse.series()[name].read(start, end)
         return self.read_as_declared(name).where(within("ts", start, end))

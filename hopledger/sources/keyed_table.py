@@ -34,12 +34,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All current rows. The first commit, usually by far the largest, is only filtered, not grouped."""
-        stored, commits = self.revisions.read(), self.revisions.commits()
-        if len(commits) <= 1:
-            return _present(stored)
-        is_later = F.col("_revision") > commits[0].number
-        later = stored.where(is_later)
-        untouched = stored.where(~is_later).join(later.select(*self.key).distinct(), self.key, "left_anti")
+        commits = self.revisions.commits()
+        first, later = self.revisions.added_in(commits[:1]), self.revisions.added_in(commits[1:])
+        untouched = first.join(later.select(*self.key).distinct(), self.key, "left_anti")
         return _present(self._latest(later).unionByName(untouched))
 
     def lookup(self, keys: DataFrame) -> DataFrame:

@@ -144,14 +144,18 @@ class Table:
         periods = sorted(period for commit in self.commits() for period in self._periods(commit))
         return self._read(F.col("period").isin(periods[-1:]), F.lit(True))
 
+    def added_in(self, commits: list[Commit]) -> DataFrame:
+        """The rows that these writes added, whether or not they were withdrawn later."""
+        return self._scan(commits).drop("period")
+
     def added_last(self) -> DataFrame:
         """The rows of the last write that added any to a period."""
         newest = next((commit for commit in reversed(self.commits()) if self._periods(commit)), None)
-        return self._added([newest] if newest else []).drop("period")
+        return self.added_in([newest] if newest else [])
 
     def added_by(self, label: str) -> DataFrame:
         """The rows that the write with this label added."""
-        return self._added(self._labelled(label)).drop("period")
+        return self.added_in(self._labelled(label))
 
     def changes_by(self, label: str) -> DataFrame:
         """The rows that the write with this label added (``sign`` 1) and withdrew (``sign`` -1)."""
@@ -182,7 +186,7 @@ class Table:
         recent = [commit for commit in self._readable_commits()[-MERGE_WIDTH:] if commit.since]
         if len(recent) < MERGE_WIDTH or len({commit.number - commit.since for commit in recent}) > 1:
             return False
-        rows = self._added(recent)
+        rows = self.added_in(recent)
         rows = self.condense(rows) if self.condense else rows
         self._publish(rows, new_label("merged"), self._withdrawn(recent), since=recent[0].since)
         self.merge_small_commits()
@@ -215,7 +219,7 @@ class Table:
     def _periods(self, commit: Commit) -> list[str]:
         return [folder.removeprefix("period=") for folder in self._folder.names(f"{commit.folder}/period=*")]
 
-    def _added(self, commits: list[Commit]) -> DataFrame:
+    def _scan(self, commits: list[Commit]) -> DataFrame:
         if not commits:
             return self.empty().withColumn("period", F.lit(None).cast("date"))
         reader = self.spark.read.schema(f"{self.schema}, commit string, period date").option("basePath", self.path)
@@ -228,7 +232,7 @@ class Table:
 
     def _read(self, in_periods: Column, in_times: Column) -> DataFrame:
         commits = self._readable_commits()
-        rows, withdrawn = self._added(commits).where(in_periods & in_times), self._withdrawn(commits)
+        rows, withdrawn = self._scan(commits).where(in_periods & in_times), self._withdrawn(commits)
         if withdrawn is not None:
             rows = rows.join(withdrawn.where(in_times), self.row_id, "left_anti")
         return rows.select(*self.columns)

@@ -90,8 +90,9 @@ def ingest_node_updates(spark: SparkSession, data_dir: str, output: str | None =
     Nearly all gossip concerns strangers or repeats itself. Returns the stored entries with their place in
     the feed.
     """
-    warehouse = open_warehouse(spark, data_dir, output, "channel_event", "node_event")
-    return _node_entries(_drained(ingest.NodeIngest(warehouse, DataFolder(spark, data_dir)), spark, data_dir))
+    warehouse = open_warehouse(spark, data_dir, output, "node_event")
+    job = ingest.NodeIngest(warehouse, DataFolder(spark, data_dir), _channel_history(spark, data_dir))
+    return _node_entries(_drained(job, spark, data_dir))
 
 
 def ingest_policy_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -100,8 +101,9 @@ def ingest_policy_updates(spark: SparkSession, data_dir: str, output: str | None
     This is the history against which fees are later audited. Returns the stored entries with their place in
     the feed.
     """
-    warehouse = open_warehouse(spark, data_dir, output, "channel_event", "routing_policy")
-    return _policy_entries(_drained(ingest.PolicyIngest(warehouse, DataFolder(spark, data_dir)), spark, data_dir))
+    warehouse = open_warehouse(spark, data_dir, output, "routing_policy")
+    job = ingest.PolicyIngest(warehouse, DataFolder(spark, data_dir), _channel_history(spark, data_dir))
+    return _policy_entries(_drained(job, spark, data_dir))
 
 
 def relevant_node_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from hopledger.collector import jobs, landed_gossip, migrations, validation
 from hopledger.collector.catch_up import forward_cursor
+from hopledger.collector.imports import import_node_info
 from hopledger.collector.preparation import open_warehouse
 from hopledger.collector.service import table_summary
 from hopledger.plans.channels import open_channels
 from hopledger.sources.data_folder import DataFolder
 from hopledger.sources.warehouse import Warehouse
-from hopledger.streaming.ingest import ForwardIngest
+from hopledger.streaming.ingest import ForwardIngest, NodeIngest
 from tests.compare import assert_matches_definition, assert_same_rows
 from tests.faults import CRASH, crashing_after, run_through_crashes
+from tests.made_up import write_file, write_tables
 
 
 def test_the_collector_ends_with_the_same_tables_however_often_it_is_stopped(spark, awkward_data, tmp_path):
@@ -143,6 +145,39 @@ def test_a_json_feed_is_streamed_with_defaults_filled_in(spark, tmp_path):
     assert_same_rows(source.warehouse.quarantine("forwards").read(), [("torn line", lines[1])])
 
 
+def test_a_json_snapshot_is_read_whole_or_not_at_all(spark, awkward_data, tmp_path):
+    listed = DataFolder(spark, awkward_data).read("channel_snapshot")
+    listed.write.json(f"{tmp_path}/channel_snapshot.json")
+    assert_same_rows(DataFolder(spark, str(tmp_path)).read("channel_snapshot"), listed)
+
+    # This line is cut off on purpose.
+    (tmp_path / "channel_snapshot.json" / "torn.json").write_text('{"chan_id": 1, "capac')
+    with pytest.raises(Exception, match="torn.json"):
+        DataFolder(spark, str(tmp_path)).read("channel_snapshot").collect()
+
+
+def test_gossip_is_compared_with_a_snapshot_that_a_later_restart_imported(spark, tmp_path):
+    def announce(day, alias):
+        message = {"seq": day, "received_at": datetime(2024, 7, day)}
+        updates = [{"identity_key": "peer", "alias": alias}]
+        write_file(tmp_path / "graph_feed.parquet" / str(day), "graph_feed", [{**message, "node_updates": updates}])
+        NodeIngest(warehouse, source).drain(source)
+
+    data_dir = write_tables(
+        tmp_path,
+        channel_event=[{"seq": 1, "ts": datetime(2024, 1, 1), "event_type": 0, "pub_key": "peer"}],
+        node_snapshot=[{"pub_key": "peer", "is_own": False, "taken_at": datetime(2024, 7, 2), "alias": "meanwhile"}],
+        channel_feed=[],
+    )
+    source, warehouse = DataFolder(spark, data_dir), open_warehouse(spark, data_dir, None, "channel_event")
+    announce(1, "before")
+    import_node_info(warehouse, source.read("node_snapshot"), warehouse.channel_event.read())
+    announce(3, "meanwhile")
+    announce(4, "before")
+    stored = warehouse.node_event.read().orderBy("seq").collect()
+    assert [(row.ts.day, row.alias) for row in stored] == [(1, "before"), (2, "meanwhile"), (4, "before")]
+
+
 def test_validation_writes_the_offending_records(spark, awkward_data, tmp_path):
     jobs.validate_feeds(spark, awkward_data, str(tmp_path))
     written = validation.violations_table(spark, str(tmp_path), "channel_feed").read()

@@ -69,6 +69,23 @@ def test_both_ends_of_a_range_are_inclusive(tables):
     assert_same_rows(rows, [("ann", 1, 0), ("bob", 0, 1)])
 
 
+@pytest.mark.parametrize(
+    ("job", "wanted", "count_out"),
+    [
+        (jobs.agg_forwards_by_chan_id, 2, 1),
+        (jobs.agg_forwards_by_pub_key, "bob", 1),
+        (jobs.agg_forwards_by_chan_id_v1, 2, 3),
+        (jobs.agg_forwards_by_pub_key_v1, "bob", 3),
+        (jobs.forwards_by_channel_latest, 2, 1),
+        (jobs.forwards_by_peer_latest, "bob", 1),
+        (jobs.agg_forwards_by_tag, "both", 1),
+    ],
+)
+def test_every_totals_job_takes_a_range_and_ids(spark, data_dir, job, wanted, count_out):
+    rows = job(spark, data_dir, start=TUESDAY, end=TUESDAY, ids=[wanted]).collect()
+    assert {(row[0], row.count_out) for row in rows} == {(wanted, count_out)}
+
+
 def test_ids_may_be_a_list_or_a_table(spark, tables):
     totals = JoinedTotals.per_announcement(*tables)
     assert [row.chan_id for row in totals.by_channel(chan_ids=[3, 3, 99]).collect()] == [3]

@@ -45,7 +45,7 @@ def test_a_label_is_written_once(table, days):
     assert ids(table.added_by("second")) == [0, 1]
 
 
-def test_a_write_that_fails_halfway_shows_nothing(table, days):
+def test_a_write_that_fails_halfway_shows_nothing(table, days, tmp_path):
     table.append(days(1), "good")
     with pytest.raises(Exception, match="broken row"):
         table.append(days(100).where(F.assert_true(F.col("id") < 99, "broken row").isNull()), "bad")
