@@ -26,9 +26,10 @@ from hopledger.sources.warehouse import IMPORTED, Warehouse, append_history, ref
 
 def _append(table: Table, rows: DataFrame, *order: str) -> DataFrame:
     label = new_label("import")
-    rows, count = counted(rows.withColumn("origin", F.lit(IMPORTED)))
+    # Numbering the rows lets the sort spread any number of copies of one row over several tasks.
+    rows, count = counted(rows.withColumns({"origin": F.lit(IMPORTED), "copy": F.monotonically_increasing_id()}))
     if count:
-        append_history(table, table.padded(rows), order, label)
+        append_history(table, table.padded(rows), [*order, "copy"], label)
     return table.added_by(label)
 
 

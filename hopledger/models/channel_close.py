@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hopledger.functions.columns import or_else
 from hopledger.functions.times import hours, instant, whole_days_between
 from hopledger.models import training
+from hopledger.operators.joins import splittable
 from hopledger.operators.picks import HISTORY_ORDER
 from hopledger.plans.forwarding import sides
 from hopledger.schemas import ACTIVE, CLOSED, INACTIVE, OPEN
@@ -57,7 +58,7 @@ def open_channels_at(channel_event: DataFrame, forwards: DataFrame, moments: lis
         .agg(F.count("*").alias("uses"), F.max("ts").alias("last_use"))
     )
     idle_days = F.least(whole_days_between(F.greatest("last_use", "state.ts"), moment), F.lit(LOOKBACK_DAYS))
-    return channels.join(traffic, ["moment", "chan_id"], "left").select(
+    return channels.join(splittable(traffic), ["moment", "chan_id"], "left").select(
         "chan_point",
         "chan_id",
         "did_close",

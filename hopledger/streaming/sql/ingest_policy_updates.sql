@@ -32,7 +32,8 @@ WITH own AS (
            WHERE s.chan_point = e.chan_point AND s.ts <= e.ts) = 0
 ), changed_policies AS (
     FROM heard_policies
-    LEFT JOIN (SELECT chan_id, announcing_pub_key, last(six ORDER BY ts, seq) AS known FROM stored_policies GROUP BY ALL)
+    LEFT JOIN (SELECT chan_id, announcing_pub_key, last(six ORDER BY ts, seq) AS known
+               FROM stored_policies GROUP BY ALL)
         USING (chan_id, announcing_pub_key)
     QUALIFY six IS DISTINCT FROM
         coalesce(lag(six) OVER (PARTITION BY chan_id, announcing_pub_key ORDER BY ts, seq, pos), known)

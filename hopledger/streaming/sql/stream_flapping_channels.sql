@@ -6,7 +6,8 @@ WITH dropped AS (
                || ':' || coalesce(output_index, 0) END AS chan_point
     FROM (SELECT received_at, unnest(inactive_channel) FROM channel_feed WHERE event_type = 3)
 ), windowed AS (
-    SELECT *, time_bucket(INTERVAL 15 MINUTES, received_at) - unnest([0, 15, 30, 45]) * INTERVAL 1 MINUTE AS window_start
+    SELECT *,
+           time_bucket(INTERVAL 15 MINUTES, received_at) - unnest([0, 15, 30, 45]) * INTERVAL 1 MINUTE AS window_start
     FROM dropped WHERE chan_point IS NOT NULL
 )
 SELECT chan_point, window_start, count(*) AS drops, min(received_at) AS first_ts, max(received_at) AS last_ts
