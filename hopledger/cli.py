@@ -17,6 +17,7 @@ from hopledger.plans import sql_functions
 from hopledger.plans.dashboard import ForwardsRequest, GroupType, aggregated_forwards
 from hopledger.session import build_session
 from hopledger.sources.data_folder import DataFolder
+from hopledger.sources.table import superseded_under
 from hopledger.streaming.runner import POLL_INTERVAL
 
 
@@ -48,9 +49,8 @@ def _compact(source: DataFolder, options: argparse.Namespace) -> None:
 
 
 def _superseded(source: DataFolder, options: argparse.Namespace) -> None:
-    for table in source.warehouse.tables():
-        for folder in table.superseded():
-            print(folder)
+    for folder in superseded_under(source.spark, options.output or source.warehouse.path):
+        print(folder)
 
 
 def _forwards(source: DataFolder, options: argparse.Namespace) -> DataFrame:
@@ -97,7 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     migrate.add_argument("--down", choices=list(migrations.STEPS), help="instead take this table back one version")
 
     command("compact", _compact, "rewrite each of the warehouse's tables in one piece; stop the collector first")
-    command("superseded", _superseded, "list the warehouse's folders that readers no longer open")
+
+    superseded = command("superseded", _superseded, "list the warehouse's folders that readers no longer open")
+    superseded.add_argument("--output", help="instead list those of a job that keeps its tables here")
 
     forwards = command("forwards", _forwards, "total the forwards per channel, peer or tag")
     forwards.add_argument("--by", required=True, choices=[group.name.lower() for group in GroupType])

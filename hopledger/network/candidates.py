@@ -37,5 +37,6 @@ def peer_candidates(edge_snapshot: DataFrame, node_snapshot: DataFrame, top: int
         .orderBy(*ranking)
         .limit(top)
     )
+    # Only the ``top`` rows reach this window.
     place = F.row_number().over(Window.orderBy(*ranking))
     return best.select("pub_key", place.alias("place"), "new_nodes", "neighbours", "capacity_sat")

@@ -14,7 +14,6 @@ from hopledger.network.graph import Network, degrees, with_ends_renamed, with_gr
 from hopledger.plans.nodes import own_nodes
 from hopledger.session import counted, cut_lineage, measured, written_out
 
-SWEEPS_PER_LEVEL = 2
 MIN_MODULARITY_GAIN = 0.005
 
 # One node in this many sits out each sweep, so that neighbours do not just keep trading places.
@@ -63,9 +62,8 @@ def louvain_groups(network: Network, links: DataFrame, linked: DataFrame, ends:
     modularity, gain = -1.0, 1.0
     while ends and gain >= MIN_MODULARITY_GAIN:
         members = nodes.withColumn("group", F.col("node"))
-        for turn in range(SWEEPS_PER_LEVEL):
-            keep = written_out if turn == SWEEPS_PER_LEVEL - 1 else cut_lineage
-            members = keep(_sweep(network, links, members, ends, turn))
+        members = cut_lineage(_sweep(network, links, members, ends, turn=0))
+        members = written_out(_sweep(network, links, members, ends, turn=1))
         links, nodes, reached = _contracted(network, links, members, ends)
         gain = reached - modularity
         if gain > 0:

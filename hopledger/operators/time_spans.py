@@ -21,6 +21,7 @@ def time_spans(rows: DataFrame, column: str, margin: timedelta = timedelta()) ->
     The widest gaps are left out, so one row that is weeks late does not pull those weeks into a scan.
     """
     time = F.col(column).cast("timestamp_ntz")
+    # One row comes back per calendar day, however many rows there are.
     days = sorted(rows.groupBy(date_of(time).alias("day")).agg(F.min(time), F.max(time)).drop("day").collect())
     if not days:
         return []

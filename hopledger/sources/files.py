@@ -12,18 +12,18 @@ class Folder:
         self.path = path
         self._jvm = spark._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._root = self._fs.makeQualified(self._new_path(path))
+        self._root = self._new_path(path)
+        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, pattern: str) -> list[str]:
-        """The last parts of the paths that match a glob pattern, sorted."""
+        """The sorted names that match a glob pattern, whose wildcards must all be in its last part."""
         matches = self._fs.globStatus(self._new_path(self._root, pattern))
         if not matches:
             return []
         # Each call into the JVM takes a moment, so all paths come out of it as one text: {first,second}.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(entry[:-1].rpartition("/")[2] for entry in listing.split(f"{self._root.toString()}/")[1:])
+        return sorted(entry[:-1] for entry in listing.split(f"{paths[0].getParent().toString()}/")[1:])
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""

@@ -259,3 +259,12 @@ class Table:
             .write.partitionBy("period")
             .parquet(path)
         )
+
+
+def superseded_under(spark: SparkSession, path: str) -> list[str]:
+    """The superseded folders of all tables at or below ``path``. Streaming checkpoints are not searched."""
+    table, folder = Table(spark, path, schema=""), Folder(spark, path)
+    if table.exists():
+        return table.superseded()
+    subfolders = (name for name in folder.names("*") if name != "checkpoints" and not folder.is_file(name))
+    return [found for name in subfolders for found in superseded_under(spark, f"{path}/{name}")]

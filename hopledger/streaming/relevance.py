@@ -1,7 +1,8 @@
 """The part of the network's gossip that concerns us.
 
 Whether an entry matters is judged as of its arrival, from the stored channel history and the channel
-feed. The outcome therefore does not depend on how far any other job has got.
+feed. The outcome therefore does not depend on how far any other job has got. An open or close counts
+from the moment it has landed; gossip that was judged before then is not judged again.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from hopledger.functions.times import from_seconds
 from hopledger.plans import jobs
 from hopledger.session import scratch_folder
 from hopledger.sources.keyed_table import KeyedTable
-from hopledger.sources.table import Table
+from hopledger.sources.table import Table, superseded_under
 from tests.compare import assert_matches_definition, assert_same_rows
 from tests.faults import CRASH, crashing_after, run_through_crashes
 
@@ -133,6 +133,7 @@ def test_a_revision_that_follows_a_merged_first_commit_wins(spark, tmp_path, mon
 def test_a_rerun_replaces_the_policy_periods(spark, sample_data, awkward_data, tmp_path):
     jobs.policy_periods(spark, awkward_data, str(tmp_path))
     assert_matches_definition(jobs.policy_periods, jobs.policy_periods(spark, sample_data, str(tmp_path)), sample_data)
+    assert superseded_under(spark, str(tmp_path)) == [str(min(tmp_path.glob("commit=*")))]
 
 
 def test_an_interrupted_or_repeated_merge_counts_nothing_twice(spark, sample_data, tmp_path):
