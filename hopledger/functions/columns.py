@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +25,16 @@ def or_else(value: ColumnOrName, default: bool | int | float | str) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A nested value as one literal. ``lit`` would make a call into the JVM for each of its entries."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without computing ``value`` again for each entry of an array that ``use`` goes through."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _or_default(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.ArrayType):
         entries = F.transform(value, lambda entry: _or_default(entry, data_type.elementType))

@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopledger.network.graph import Network, with_ends_renamed, with_group_summary
+from hopledger.network.graph import Graph, Network, with_ends_renamed, with_group_summary
 from hopledger.network.iteration import best_routes
 from hopledger.session import counted, cut_lineage, written_out
 
 
-def _contracted(network: Network, arcs: DataFrame, groups: DataFrame) -> DataFrame:
+def _contracted(network: Graph, arcs: DataFrame, groups: DataFrame) -> DataFrame:
     """The distinct arcs between different groups. A node without a group stands for itself."""
     return written_out(with_ends_renamed(arcs, network.per_node(groups), "left").where("src <> dst").distinct())
 
 
-def _regrouped(network: Network, members: DataFrame, merges: DataFrame) -> DataFrame:
+def _regrouped(network: Graph, members: DataFrame, merges: DataFrame) -> DataFrame:
     """``members`` after their groups were merged further. Both tables map ``node`` to ``group``."""
     merged = members.join(network.per_node(merges.toDF("group", "merged")), "group", "left")
     return merged.select("node", F.coalesce("merged", "group").alias("group"))
 
 
-def connected_groups(network: Network, links: DataFrame) -> DataFrame:
+def connected_groups(network: Graph, links: DataFrame) -> DataFrame:
     """Map every ``node`` to a ``group`` that it shares with exactly the nodes it is connected to.
 
     Each node joins the node with the least hash within two links of it, and the graph is contracted.

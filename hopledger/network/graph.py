@@ -54,7 +54,19 @@ def with_ends_renamed(arcs: DataFrame, names: DataFrame, how: str = "inner") ->
 
 
 @dataclass(frozen=True)
-class Network:
+class Graph:
+    """The counted nodes of any graph, each with a ``node`` number."""
+
+    nodes: DataFrame
+    size: int
+
+    def per_node(self, rows: DataFrame) -> DataFrame:
+        """Prepare a narrow table with at most one row per node for a join."""
+        return broadcast_if_few(rows, self.size)
+
+
+@dataclass(frozen=True)
+class Network(Graph):
     """Every key in the node snapshot or at the end of an edge, as ``node``, ``pub_key`` and ``is_own``.
 
     Algorithms shuffle the 8-byte ``node`` number instead of the 66-character key. Numbers ascend
@@ -62,8 +74,6 @@ class Network:
     """
 
     edge_snapshot: DataFrame
-    nodes: DataFrame
-    size: int
 
     @classmethod
     def of(cls, edge_snapshot: DataFrame, node_snapshot: DataFrame) -> Network:
@@ -71,11 +81,7 @@ class Network:
         ends = both_ways(edge_snapshot).select("src", F.lit(False))
         keys = node_snapshot.select("pub_key", "is_own").union(ends)
         ordered = keys.groupBy("pub_key").agg(F.bool_or("is_own").alias("is_own")).orderBy("pub_key")
-        return cls(edge_snapshot, *counted(ordered.withColumn("node", F.monotonically_increasing_id())))
-
-    def per_node(self, rows: DataFrame) -> DataFrame:
-        """Prepare a narrow table with at most one row per node for a join."""
-        return broadcast_if_few(rows, self.size)
+        return cls(*counted(ordered.withColumn("node", F.monotonically_increasing_id())), edge_snapshot)
 
     def numbered(self, arcs: DataFrame) -> DataFrame:
         """Arcs between keys as arcs between node numbers."""

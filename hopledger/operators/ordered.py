@@ -39,7 +39,7 @@ def _cut_points(positions: DataFrame, count: int) -> list[Row]:
     return cuts.select("position.key", as_json("position").alias("text")).collect()
 
 
-def _cuts_before(position: Column, cuts: Column, count: int) -> Column:
+def cuts_before(position: Column, cuts: Column, count: int) -> Column:
     """How many entries of the sorted array ``cuts`` lie at or before ``position``, by binary search."""
     strides = F.lit([2**power for power in reversed(range(count.bit_length()))])
 
@@ -74,7 +74,7 @@ class OrderedRows:
         if cuts:
             listed = F.lit(f"[{','.join(cut.text for cut in cuts)}]")
             points = F.sort_array(F.from_json(listed, T.ArrayType(positions.schema["position"].dataType)))
-            number = F.when(key.isin({cut.key for cut in cuts}), _cuts_before(position, points, len(cuts)))
+            number = F.when(key.isin({cut.key for cut in cuts}), cuts_before(position, points, len(cuts)))
         return cls(rows.withColumn(SLICE, number), keys, order, bool(cuts))
 
     @classmethod

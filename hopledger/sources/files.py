@@ -15,6 +15,11 @@ class Folder:
         self._root = self._new_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the scheme of the file system even if the path left it out."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern, whose wildcards must all be in its last part."""
         matches = self._fs.globStatus(self._new_path(self._root, pattern))

@@ -10,17 +10,14 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from hopledger.catalog import Job, definition
-from hopledger.schemas import SCHEMAS
 
 
 def query(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over the Parquet tables of a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
