@@ -37,13 +37,14 @@ class CoTraining:
 
     ``wanted`` maps each label column to the value that good documents have. The classifiers are fitted on at most
     ``max_labels`` labelled documents, plus ``pseudo_labels`` others from each of the ``exchanges``, all chosen by
-    hash. A view is confident of a verdict at a calibrated probability of ``confidence``.
+    hash. A view is confident of a verdict whose calibrated probability reaches ``confidence``, and would also if both
+    verdicts were equally common.
     """
 
     wanted: Mapping[str, int] = field(default_factory=lambda: {"quality": 1, "toxic": 0})
     metadata: Sequence[str] = ("source", "lang", "n_chars")
     max_labels: int = 10_000
-    terms_per_label: int = 128
+    terms_per_label: int = 256
     exchanges: int = 3
     pseudo_labels: int = 2_000
     confidence: float = 0.95
@@ -167,18 +168,21 @@ def _sample(rows: DataFrame, verdicts: DataFrame, size: int) -> DataFrame:
     return earliest(chosen, ["content"], ["doc_id"])
 
 
-def _lessons(pool: DataFrame, classifiers: list[dict[str, ViewClassifier]], confidence: float) -> DataFrame:
-    """The documents for which a view has a confident verdict to teach, unless the other is sure of the opposite."""
+def _lessons(
+    pool: DataFrame, classifiers: list[dict[str, ViewClassifier]], base_logits: list[float], confidence: float
+) -> DataFrame:
+    """The documents for which one view has a confident verdict to teach the other."""
     margin = math.log(confidence / (1 - confidence))
 
-    def taught(teacher: Column, pupil: Column) -> Column:
-        return F.when((F.abs(teacher) >= margin) & (pupil * F.signum(teacher) > -margin), teacher > 0)
+    def taught(logit: Column, base: Column) -> Column:
+        passes, fails = F.least(logit, logit - base) >= margin, F.greatest(logit, logit - base) <= -margin
+        return F.when(passes | fails, passes)
 
-    logits = {f"by_{view}": F.array(*(pair[view].logit(F.col(view)) for pair in classifiers)) for view in _VIEWS}
-    exchanged = {
-        f"for_{pupil}": F.zip_with(f"by_{teacher}", f"by_{pupil}", taught) for teacher, pupil in (_VIEWS, _VIEWS[::-1])
-    }
-    lessons = pool.withColumns(logits).withColumns(exchanged).drop(*logits)
+    def verdicts(view: str) -> Column:
+        return F.zip_with(F.array(*(pair[view].logit(F.col(view)) for pair in classifiers)), F.lit(base_logits), taught)
+
+    exchanged = {f"for_{pupil}": verdicts(teacher) for teacher, pupil in (_VIEWS, _VIEWS[::-1])}
+    lessons = pool.withColumns(exchanged)
     return lessons.where(F.exists(F.concat(*exchanged), lambda verdict: verdict.isNotNull()))
 
 
@@ -210,17 +214,17 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, settings: CoTra
 
     labelled = viewed(sample, "passes").withColumns({f"for_{view}": F.col("passes") for view in _VIEWS})
     examples = labelled = labelled.drop("passes").toArrow().sort_by("draw")
-    classifiers = fitted(examples)
+    known = (pc.list_element(labelled["for_text"], target).drop_null().to_numpy() for target in targets)
+    classifiers, base_logits = fitted(examples), [_log_odds(passes) for passes in known]
     pool = cut_lineage(viewed(rows, "doc_id").join(verdicts, "doc_id", "left_anti").drop("doc_id"))
     for _ in range(settings.exchanges):
-        lessons = _lessons(pool, classifiers, settings.confidence).orderBy("draw").limit(settings.pseudo_labels)
-        lessons = lessons.toArrow()
+        confident = _lessons(pool, classifiers, base_logits, settings.confidence)
+        lessons = confident.orderBy("draw").limit(settings.pseudo_labels).toArrow()
         if not len(lessons):
             break
         pool = pool.where(F.col("draw") > pc.max(lessons["draw"]).as_py())
         examples = pa.concat_tables([examples, lessons], promote_options="permissive")
         classifiers = fitted(examples)
 
-    known = (pc.list_element(labelled["for_text"], target).drop_null().to_numpy() for target in targets)
     received = {view: pc.count(pc.list_flatten(examples[f"for_{view}"][len(labelled) :])).as_py() for view in _VIEWS}
-    return QualityModel(settings, terms, classifiers, [_log_odds(passes) for passes in known], received)
+    return QualityModel(settings, terms, classifiers, base_logits, received)

@@ -23,18 +23,19 @@ METADATA_FLAGS = 512
 # Kinds of characters whose shares are measured: capitals, digits, sentence marks, shouts, line ends, other symbols.
 _KINDS = (bytes(range(65, 91)), b"0123456789", b".,;:", b"!?", b"\n", b"#$%&*+<=>[\\]^`{|}~")
 _KIND_OF_BYTE = bytes(next((1 + kind for kind, some in enumerate(_KINDS) if byte in some), 0) for byte in range(256))
-TEXT_MEASURES = len(_KINDS) + 3
+TEXT_MEASURES = len(_KINDS) + 4
 
 # Shares are taken as if each text had this much plain prose more, so a very short one has no extreme values.
 _PADDING_BYTES, _PADDING_WORDS = 120, 20
-_STEM_BYTES = 4
-# The G statistic that chance exceeds once in about 100,000 times.
-_SIGNIFICANT = 19.5
+_LONG_TEXT_WORDS = 2000
+_STEM_BYTES = (4, 6)
+# The G statistic that chance exceeds once in a thousand times.
+_SIGNIFICANT = 10.8
 
 
 def _terms(words: Words, hashes: np.ndarray) -> np.ndarray:
-    """Two terms per word, in a row each: the word, and its stem, which also stands for its other forms."""
-    return np.stack([hashes, mixed(words.leading(_STEM_BYTES))]).view(np.int64)
+    """The terms of each word, in a row each: the word, and its stems, which also stand for its other forms."""
+    return np.stack([hashes, *(mixed(words.leading(size)) for size in _STEM_BYTES)]).view(np.int64)
 
 
 def _distinct_terms(texts: pa.Array) -> dict:
@@ -66,7 +67,10 @@ def telling_terms(examples: DataFrame, targets: int, terms_per_target: int) -> l
 
 
 def _measures(words: Words, hashes: np.ndarray) -> np.ndarray:
-    """For each text, the roots of its shares of each kind of character, of stutters, repeated pairs and long words."""
+    """For each text, the roots of its shares of each kind of character, of stutters, repeated pairs and long words.
+
+    The last measure is its length, which says how many terms it holds by chance.
+    """
     texts = len(words.counts())
     kinds = np.frombuffer(words.data.translate(_KIND_OF_BYTE), np.uint8)
     places = np.flatnonzero(kinds)
@@ -81,7 +85,8 @@ def _measures(words: Words, hashes: np.ndarray) -> np.ndarray:
     repeats = [end - start - len(sorted_distinct(pairs[start:end])) for start, end in pairwise(words.bounds.tolist())]
     oddities = np.column_stack([stutters, repeats, count(words.ends - words.starts > 30)])
     by_byte = characters.reshape(texts, -1) / (np.diff(words.offsets) + _PADDING_BYTES)[:, None]
-    return np.sqrt(np.hstack([by_byte, oddities / (words.counts() + _PADDING_WORDS)[:, None]]))
+    sizes = words.counts()[:, None]
+    return np.sqrt(np.hstack([by_byte, oddities / (sizes + _PADDING_WORDS), sizes / (sizes + _LONG_TEXT_WORDS)]))
 
 
 def text_view(text: str, terms: Sequence[int]) -> Column:
