@@ -83,7 +83,8 @@ def _quoted_parents(parsed: DataFrame) -> DataFrame:
     originals = passages.where("level = 0").groupBy("conversation", "hash").agg(F.min("order").alias("source"))
     links = passages.where("level > 0").join(splittable(originals), ["conversation", "hash"]).where("source < order")
     votes = links.groupBy("node", "source", "level").agg(F.sum("size").alias("size"))
-    return votes.groupBy("node").agg(F.max(F.struct(-F.col("level"), "size", "source"))["source"]["node"].alias("quoted"))
+    best = F.max(F.struct(-F.col("level"), "size", "source"))
+    return votes.groupBy("node").agg(best["source"]["node"].alias("quoted"))
 
 
 def _reply_tree(parsed: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def write_archive(
     ordered = stream.repartitionById(shards, "shard").sortWithinPartitions("key", F.isnull("original"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
+        parts = (batch.slice(row, _ROWS_AT_ONCE) for batch in batches for row in range(0, len(batch), _ROWS_AT_ONCE))
         for shard, rows in groupby((row for part in parts for row in part.to_pylist()), itemgetter("shard")):
             yield pa.RecordBatch.from_pylist(list(_write_shard(uri, shard, _members(rows, date), file_bytes, date)))
 

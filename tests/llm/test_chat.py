@@ -47,7 +47,8 @@ def test_random_reply_trees_come_out_depth_first(spark):
             is_quoting = generator.random() < 0.6
             parents.append(generator.choice([0, generator.randrange(turn)]) if is_quoting else turn - 1)
             children[parents[-1]].append(turn)
-            quotes.append([f"> {line}" for line in quotes[parents[-1]] + textwrap.wrap(own[parents[-1]], 30)] * is_quoting)
+            quoted = quotes[parents[-1]] + textwrap.wrap(own[parents[-1]], 30) if is_quoting else []
+            quotes.append([f"> {line}" for line in quoted])
         rows += [(conversation, turn, "user", "\n".join([*quotes[turn], own[turn]])) for turn in range(size)]
         waiting = [(0, 0)]
         for position in range(size):

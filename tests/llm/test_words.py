@@ -25,7 +25,7 @@ def test_words_are_those_of_the_pattern(word_bytes, pattern):
 
 def test_words_have_the_same_hash_only_if_they_are_equal():
     generator = random.Random(1)
-    listed = ["a" * generator.randrange(90) + generator.choice("ab\0") + "a" * generator.randrange(9) for _ in range(9000)]
+    listed = [generator.choice("ab\0").join("a" * generator.randrange(most) for most in (90, 9)) for _ in range(9000)]
     hashes = Words.of(pa.array([" ".join(listed)])).hashes().tolist()
     assert len(set(hashes)) == len(set(listed)) == len(set(zip(listed, hashes)))
 
