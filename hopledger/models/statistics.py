@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopledger.functions.times import date_of, whole_days_between
-from hopledger.operators.joins import splittable
+from hopledger.operators.joins import regroupable, splittable
 from hopledger.operators.picks import HISTORY_ORDER, newest_ts
 from hopledger.plans.traffic import channel_calendar
 from hopledger.schemas import CLOSED, OPEN
@@ -79,8 +79,7 @@ def survival(channel_event: DataFrame) -> DataFrame:
     opens = live.where((F.col("event_type") == OPEN) & (F.col("chan_point") != ""))
     starts = opens.groupBy("chan_point").agg(F.min("ts").alias("opened"))
     ends = (
-        live.where(F.col("event_type") == CLOSED)
-        .join(splittable(starts), "chan_point")
+        regroupable(live.where(F.col("event_type") == CLOSED).join(splittable(starts), "chan_point"))
         .where(F.col("ts") >= F.col("opened"))
         .groupBy("chan_point")
         .agg(F.min("ts").alias("closed"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopledger.operators.joins import splittable
+from hopledger.operators.joins import regroupable, splittable
 from hopledger.operators.ordered import OrderedRows
 from hopledger.operators.picks import HISTORY_ORDER, latest
 
@@ -36,7 +36,7 @@ def unlike_history(
         .where(F.col("ts") <= F.col("_taken_at"))
         .select(*keys, *HISTORY_ORDER, content.alias("_was"))
     )
-    paired = snapshot.join(latest(known_by_then, keys).select(*keys, "_was"), list(keys), "left")
+    paired = snapshot.join(latest(regroupable(known_by_then), keys).select(*keys, "_was"), list(keys), "left")
     return paired.where(~content.eqNullSafe(F.col("_was"))).select(*snapshot.columns)
 
 

@@ -1,4 +1,4 @@
-"""Preparing the smaller side of a join whose other side may have a hot key."""
+"""Keeping a join in the shape in which adaptive execution can split a hot key, in any session."""
 
 from __future__ import annotations
 
@@ -15,3 +15,12 @@ def splittable(per_key: DataFrame) -> DataFrame:
     same number of partitions moves no row, but makes the planner forget that partitioning.
     """
     return per_key.coalesce(shuffle_partitions(per_key.sparkSession))
+
+
+def regroupable(joined: DataFrame) -> DataFrame:
+    """Let adaptive execution split the hot keys of a join whose result is then grouped by the join key.
+
+    By default Spark does not split a key if that costs the aggregation a shuffle of its own. Coalescing to
+    more partitions than there can be moves no row, but makes the planner give it that shuffle anyway.
+    """
+    return joined.coalesce(2**31 - 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hopledger.functions.amounts import widened
 from hopledger.functions.columns import ColumnOrName
-from hopledger.operators.joins import splittable
+from hopledger.operators.joins import regroupable, splittable
 from hopledger.operators.ordered import OrderedRows
 
 
@@ -29,4 +29,4 @@ def exact_percentiles(
         F.min(F.when(widened("_so_far") * 100 >= widened("_total") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     )
-    return cumulative.join(splittable(totals), list(keys)).groupBy(*keys).agg(*picks)
+    return regroupable(cumulative.join(splittable(totals), list(keys))).groupBy(*keys).agg(*picks)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hopledger.functions.columns import or_else
@@ -13,6 +13,23 @@ from hopledger.operators.joins import splittable
 # A short list of ids, or a one-column table of any size.
 Ids = Collection[int] | Collection[str] | DataFrame
 
+# More keys than this would touch most pages of a table anyway.
+MAX_PUSHED_KEYS = 500
+
+
+def if_few(keys: DataFrame) -> list[Row] | None:
+    """The distinct keys if they are few enough to hand to a scan, else ``None``."""
+    few = keys.distinct().limit(MAX_PUSHED_KEYS + 1).collect()
+    return few if len(few) <= MAX_PUSHED_KEYS else None
+
+
+def among_few(keys: DataFrame) -> Column:
+    """A condition that a scan can skip pages by, and that holds for at least the rows that match ``keys``."""
+    few, condition = if_few(keys), F.lit(True)
+    for name in () if few is None else keys.columns:
+        condition &= F.col(name).isin({row[name] for row in few})
+    return condition
+
 
 def only(rows: DataFrame, column: str, ids: Ids | None) -> DataFrame:
     """The rows whose ``column`` is among ``ids``. ``None`` keeps all rows; repeated ids count once."""

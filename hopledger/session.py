@@ -23,11 +23,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # No message is ever too late, so streaming state is kept on disk instead of on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One poll of the collector uses more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
@@ -76,11 +71,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
-    """``cut_lineage(rows)``, followed by the values of aggregates that are gathered in the same pass."""
+def measured(
+    rows: DataFrame, *measures: Column, store: Callable[[DataFrame], DataFrame] = cut_lineage
+) -> tuple[Any, ...]:
+    """``store(rows)``, followed by the values of aggregates that are gathered in the same pass."""
     observation = Observation()
     named = (measure.alias(f"measure_{number}") for number, measure in enumerate(measures))
-    return cut_lineage(rows.observe(observation, *named)), *observation.get.values()
+    return store(rows.observe(observation, *named)), *observation.get.values()
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -114,3 +111,8 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]
+
+
+def at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run different independent steps ``side_by_side``, and return their results in order."""
+    return side_by_side(spark, lambda step: step(), steps)

@@ -13,7 +13,7 @@ from hopledger.functions.times import from_micros
 from hopledger.operators.asof import as_of_join
 from hopledger.operators.changes import changes
 from hopledger.operators.intervals import with_island
-from hopledger.operators.joins import splittable
+from hopledger.operators.joins import regroupable, splittable
 from hopledger.operators.ordered import SLICE, OrderedRows
 from hopledger.operators.percentiles import exact_percentiles
 from hopledger.operators.time_spans import MAX_SPANS, in_spans, time_spans
@@ -114,3 +114,20 @@ def test_time_spans_cover_every_row_and_skip_the_widest_gaps(spark):
     assert all(end - start == timedelta(hours=2) for start, end in spans[1:])
     assert rows.where(in_spans("ts", spans)).count() == 40
     assert rows.where(in_spans("ts", time_spans(rows.limit(0), "ts"))).isEmpty()
+
+
+def test_a_hot_key_is_split_before_an_aggregation_in_a_session_with_default_settings(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "10k")
+    rows = session.range(0, 100_000, 1, 8).selectExpr("if(id % 50 = 0, id, 0) AS key", "id")
+    joined = rows.join(splittable(rows.groupBy("key").count()), "key")
+
+    def is_split(prepared):
+        totals = prepared.groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
+        assert len(totals.collect()) == 2_000
+        return "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+
+    assert is_split(regroupable(joined)) and not is_split(joined)
