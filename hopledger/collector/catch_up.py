@@ -9,7 +9,7 @@ from hopledger.functions.amounts import total
 from hopledger.functions.columns import or_else
 from hopledger.functions.times import NANOS_PER_SECOND
 from hopledger.sources import messages
-from hopledger.sources.table import Table, new_label
+from hopledger.sources.table import Table
 from hopledger.sources.warehouse import INGESTED, append_first_copies
 
 
@@ -32,7 +32,7 @@ def catch_up_forwards(forwards: Table, forward_feed: DataFrame) -> DataFrame:
     offered = messages.forwards(forward_feed).withColumn("origin", F.lit(INGESTED))
     is_fetched = F.col("time_ns") >= cursor - cursor % NANOS_PER_SECOND
     fetched, older = offered.where(is_fetched), offered.where(~is_fetched)
-    label = new_label("catch-up")
+    label = forwards.new_label("catch-up")
     append_first_copies(forwards, fetched, ["time_ns"], label)
 
     left_behind = older.select("time_ns").distinct().join(forwards.read_near(older), "time_ns", "left_anti")

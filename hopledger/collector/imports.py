@@ -13,19 +13,20 @@ from hopledger.functions.announcements import ANNOUNCED, with_canonical_announce
 from hopledger.functions.channel_keys import canonical_point, is_channel_point
 from hopledger.operators.changes import unlike_history
 from hopledger.operators.joins import splittable
+from hopledger.operators.picks import latest
 from hopledger.operators.selection import only, with_membership
 from hopledger.plans import channels
 from hopledger.plans.nodes import own_nodes
 from hopledger.schemas import POLICY_KEY, POLICY_SETTINGS, SNAPSHOTS
-from hopledger.session import counted
+from hopledger.session import at_once, counted, cut_lineage
 from hopledger.sources import messages
 from hopledger.sources.data_folder import DataFolder
-from hopledger.sources.table import Table, new_label
+from hopledger.sources.table import Table
 from hopledger.sources.warehouse import IMPORTED, Warehouse, append_history, refused
 
 
 def _append(table: Table, rows: DataFrame, *order: str) -> DataFrame:
-    label = new_label("import")
+    label = table.new_label("import")
     # Numbering the rows lets the sort spread any number of copies of one row over several tasks.
     rows, count = counted(rows.withColumns({"origin": F.lit(IMPORTED), "copy": F.monotonically_increasing_id()}))
     if count:
@@ -62,7 +63,7 @@ def import_routing_policies(
     malformed = refused(edges.where(~is_valid), "malformed channel point").subtract(quarantine.read())
     malformed, count = counted(malformed)
     if count:
-        quarantine.append(malformed, new_label("import"))
+        quarantine.append(malformed, quarantine.new_label("import"))
 
     listed = messages.directed_policies(edges.where(is_valid).withColumn("chan_point", canonical_point("chan_point")))
     changed = unlike_history(listed, warehouse.routing_policy.read(), POLICY_KEY, POLICY_SETTINGS)
@@ -71,17 +72,29 @@ def import_routing_policies(
 
 
 def bootstrap(warehouse: Warehouse, source: DataFolder, label: str | None = None) -> DataFrame:
-    """Run the three imports in order and write the starting sets. Returns one row per appended row.
+    """Run the three imports and write the starting sets. Returns one row per appended row.
 
     The set of open channels is written last, under ``label``, and so marks a finished run.
     """
     channel_snapshot, node_snapshot, edge_snapshot = (source.read(name) for name in SNAPSHOTS)
-    events = import_channel_lists(warehouse, channel_snapshot)
-    history = warehouse.channel_event.read()
-    nodes = import_node_info(warehouse, node_snapshot, history)
-    policies = import_routing_policies(warehouse, channel_snapshot, node_snapshot, edge_snapshot)
 
-    warehouse.known_peers.replace(channels.channel_pub_keys(channels.opens_and_closes(history)))
+    def channels_then_nodes() -> tuple[DataFrame, DataFrame, DataFrame]:
+        events = import_channel_lists(warehouse, channel_snapshot)
+        # All later steps need only the last event of each type, channel and peer.
+        history = warehouse.channel_event.read().drop("payload")
+        history = cut_lineage(latest(history, ["event_type", "chan_point", "pub_key"]))
+        nodes, _ = at_once(
+            warehouse.spark,
+            lambda: import_node_info(warehouse, node_snapshot, history),
+            lambda: warehouse.known_peers.replace(channels.channel_pub_keys(channels.opens_and_closes(history))),
+        )
+        return events, nodes, history
+
+    (events, nodes, history), policies = at_once(
+        warehouse.spark,
+        channels_then_nodes,
+        lambda: import_routing_policies(warehouse, channel_snapshot, node_snapshot, edge_snapshot),
+    )
     warehouse.open_channels.replace(channels.open_channels(history), label)
 
     def of_table(name: str, rows: DataFrame, *columns: str) -> DataFrame:

@@ -14,6 +14,7 @@ from hopledger.sources.data_folder import DataFolder
 from hopledger.sources.table import content_label
 from hopledger.sources.warehouse import IMPORTED, INGESTED, Warehouse
 from hopledger.streaming import ingest
+from hopledger.streaming.gossip_ingest import NodeIngest, PolicyIngest
 from hopledger.streaming.runner import POLL_INTERVAL, run_together
 
 
@@ -22,6 +23,7 @@ def run_collector(source: DataFolder, warehouse: Warehouse, interval: str | None
 
     With ``interval=None`` the call returns once the feeds are drained. A feed that fails stops the
     others, and its error is raised. Starting again after any stop continues where the work left off.
+    The warehouse's sets of known peers and open channels follow the channel feed.
     """
     prepare_warehouse(warehouse, source, *STORED)
     # Old snapshots are not imported again, as they would be compared with what the feeds stored since.
@@ -29,8 +31,8 @@ def run_collector(source: DataFolder, warehouse: Warehouse, interval: str | None
     if not warehouse.open_channels.has(label):
         bootstrap(warehouse, source, label)
     feeds = (
-        ingest.PolicyIngest(warehouse, source),
-        ingest.NodeIngest(warehouse, source),
+        PolicyIngest(warehouse, source),
+        NodeIngest(warehouse, source),
         ingest.ForwardIngest(warehouse),
         ingest.ChannelIngest(warehouse),
         ingest.HtlcIngest(warehouse),

@@ -14,7 +14,7 @@ from hopledger.functions.columns import as_json, with_defaults
 from hopledger.operators.joins import splittable
 from hopledger.schemas import FEEDS, FULLY_RESOLVED, OPEN
 from hopledger.session import side_by_side
-from hopledger.sources import messages
+from hopledger.sources import json_lines, messages
 from hopledger.sources.data_folder import DataFolder
 from hopledger.sources.messages import CHANNEL_MEMBERS, FEED_ORDER
 from hopledger.sources.table import Table
@@ -38,9 +38,10 @@ def check_schema(source: DataFolder, feed: str) -> None:
         raise SchemaMismatch(f"{feed}: {'; '.join(problems)}")
 
 
-def _records(source: DataFolder, feed: str) -> DataFrame:
-    """What the rules of a feed examine: its messages or, for the gossip, each channel update."""
-    return messages.policy_updates(source.read(feed)) if feed == "graph_feed" else source.read(feed)
+def _records(landed: DataFrame, feed: str) -> DataFrame:
+    """What the rules of a feed examine: its intact messages or, for the gossip, each channel update."""
+    intact = json_lines.intact(landed)
+    return messages.policy_updates(intact) if feed == "graph_feed" else intact
 
 
 def _verdicts(rows: DataFrame, record: Column, **offences: Column) -> DataFrame:
@@ -106,16 +107,26 @@ def violations_table(spark: SparkSession, path: str, feed: str) -> Table:
 
 
 def validate_feeds(source: DataFolder, path: str) -> DataFrame:
-    """Write the offending records under ``path``, and return per rule the records checked and violations."""
+    """Write the offending records under ``path``, and return per rule the records checked and violations.
+
+    JSON lines that do not fit their feed's schema are written too, under the rule ``torn_line``. The counts
+    would then pass for those of a whole feed, so ``SchemaMismatch`` is raised once all tables are written.
+    """
 
     def validate(feed: str) -> DataFrame:
         check_schema(source, feed)
-        records = _records(source, feed)
+        landed = source.read_feed(feed)
+        records = _records(landed, feed)
         verdicts = RULES[feed](records)
         rules = verdicts.drop("record").columns
         offenders = verdicts.unpivot("record", rules, "rule_name", "violations").where("violations > 0")
         table = violations_table(source.spark, path, feed)
-        table.replace(offenders.withColumns({"feed": F.lit(feed), "record": as_json("record")}))
+        offenders, is_json = offenders.withColumn("record", as_json("record")), json_lines.TORN_LINE in landed.columns
+        if is_json:
+            offenders = offenders.union(json_lines.torn(landed).select("record", F.lit(json_lines.TORN_LINE), F.lit(1)))
+        table.replace(offenders.withColumn("feed", F.lit(feed)))
+        if is_json and (torn := table.read().where(F.col("rule_name") == json_lines.TORN_LINE).count()):
+            raise SchemaMismatch(f"{feed}: {torn} lines are cut off, mistyped or incomplete; see {table.path}")
         counts = table.read().agg(*(total("violations", F.col("rule_name") == rule).alias(rule) for rule in rules))
         checked = counts.withColumn("checked", records.agg(F.count("*")).scalar())
         return checked.unpivot("checked", rules, "rule_name", "violations").select("rule_name", "checked", "violations")

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from hopledger.functions.amounts import total
 from hopledger.functions.times import date_of
-from hopledger.operators.time_spans import in_spans, time_spans
 from hopledger.plans.forwarding import sides
 from hopledger.sources import messages
+from hopledger.sources.data_folder import DataFolder
 from hopledger.sources.keyed_table import KeyedTable
-from hopledger.sources.table import new_label
-from hopledger.sources.warehouse import append_first_copies, forward_ledger
+from hopledger.sources.warehouse import apart_from_feed, append_first_copies, forward_ledger
 
 _SCHEMA = """
     utc_date date, chan_id bigint, count_in bigint, amount_in_msat bigint, fee_in_msat bigint,
@@ -35,11 +34,11 @@ def _per_channel_day(forwards: DataFrame, merged: bool) -> DataFrame:
 
 
 class DailyTotals:
-    """Daily totals under ``path``, built once from the ``stored`` forwards and then kept up by ``merge``."""
+    """Daily totals under ``path``, built once from the forwards of ``source`` and then kept up by ``merge``."""
 
-    def __init__(self, stored: DataFrame, path: str):
-        spark = stored.sparkSession
-        self._stored = stored
+    def __init__(self, source: DataFolder, path: str):
+        spark, stored = source.spark, apart_from_feed(source.read("forwards"))
+        self._source = source
         self._totals = KeyedTable(spark, f"{path}/totals", _SCHEMA, _KEY, time_column="utc_date")
         self._merged = forward_ledger(spark, f"{path}/merged_forwards")
         self._totals.initialize(_per_channel_day(stored.withColumn("sign", F.lit(1)), merged=False))
@@ -52,8 +51,8 @@ class DailyTotals:
         """
         self._add_last_ledger_entry()
         offered = messages.forwards(forward_feed)
-        nearby = self._stored.where(in_spans("ts", time_spans(offered, "ts")))
-        append_first_copies(self._merged, offered.join(nearby, "time_ns", "left_anti"), ["time_ns"], new_label("feed"))
+        uncounted = offered.join(apart_from_feed(self._source.read_near("forwards", offered)), "time_ns", "left_anti")
+        append_first_copies(self._merged, uncounted, ["time_ns"], self._merged.new_label("feed"))
         self._add_last_ledger_entry()
 
     def read(self) -> DataFrame:

@@ -30,7 +30,6 @@ from hopledger.plans.dashboard import ForwardsRequest, GroupType
 from hopledger.plans.joined_totals import JoinedTotals
 from hopledger.session import scratch_folder
 from hopledger.sources.data_folder import DataFolder, load
-from hopledger.sources.warehouse import apart_from_feed
 
 HISTORIES = ("channel_event", "node_event")
 FORWARDING_TABLES = ("forwards", *HISTORIES)
@@ -150,9 +149,9 @@ def channel_forwards_request(
     ``period`` is in epoch seconds and includes both ends. See ``dashboard.ForwardsRequest`` for other
     requests.
     """
-    *tables, snapshot = load(spark, data_dir, *FORWARDING_TABLES, "channel_snapshot")
+    (snapshot,) = load(spark, data_dir, "channel_snapshot")
     request = ForwardsRequest(GroupType.CHANNEL, *period, ids=snapshot.where("NOT is_closed").select("chan_id"))
-    return dashboard.aggregated_forwards(request, *tables)
+    return dashboard.aggregated_forwards(request, *_forwards_and(spark, data_dir, *request.time_range(), *HISTORIES))
 
 
 def peer_forwards_request(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +167,7 @@ def peer_forwards_request(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_forwards_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's response for all tags, over all stored forwards.
 
-    Each row nests its channels with their peer, alias and other tags.
+    Each row nests one numbered page of the tag's channels, with their peer, alias and other tags.
     """
     tables = load(spark, data_dir, *FORWARDING_TABLES, "channel_snapshot")
     return dashboard.aggregated_forwards(ForwardsRequest(GroupType.TAG), *tables, now=datetime.max)
@@ -399,9 +398,9 @@ def refresh_daily_totals(spark: SparkSession, data_dir: str, output: str | None
 
     Charts over months can read it instead of the forwards. Only the days that change are written.
     """
-    forwards, forward_feed = load(spark, data_dir, "forwards", "forward_feed")
-    totals = DailyTotals(apart_from_feed(forwards), output or scratch_folder(spark, "daily-totals"))
-    totals.merge(forward_feed)
+    source = DataFolder(spark, data_dir)
+    totals = DailyTotals(source, output or scratch_folder(spark, "daily-totals"))
+    totals.merge(source.read("forward_feed"))
     return totals.read()
 
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hopledger.functions.times import Instant, within
+from hopledger.operators.time_spans import in_spans, time_spans
 from hopledger.schemas import FEEDS, SCHEMAS, SNAPSHOTS, STORED
 from hopledger.sources import json_lines
 from hopledger.sources.files import Folder
 from hopledger.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # A backlog is worked off in micro-batches of at most this size, so that a failure loses little work.
 MAX_BATCH_BYTES = 64 * 2**30
 
@@ -44,16 +48,34 @@ class DataFolder:
         return self.has(name) or (self._is_collected(name) if name in STORED else self.has(name, "json"))
 
     def read(self, name: str, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
-        """A table, snapshot or feed with its declared schema. Stored tables can be limited in time."""
+        """A table, snapshot or feed with its declared schema. Stored tables can be limited in time.
+
+        The torn lines of a JSON feed are counted in a warning and left out.
+        """
         if name in FEEDS:
-            return json_lines.intact(self.read_feed(name))
+            landed = self.read_feed(name)
+            if json_lines.TORN_LINE in landed.columns and (torn := json_lines.torn(landed).count()):
+                logger.warning("%d torn lines of %s are left out; the job validate_feeds lists them", torn, name)
+            return json_lines.intact(landed)
         if name in SNAPSHOTS and self.has(name, "json"):
-            # A snapshot with a line missing would be wrong as a whole, so a torn one is an error.
-            return self.spark.read.json(f"{self.path}/{name}.json", SNAPSHOTS[name], mode="FAILFAST")
+            return json_lines.read_snapshot(self.spark, f"{self.path}/{name}.json", name)
         if self._is_collected(name):
             return self.warehouse.series()[name].read(start, end)
         return self.read_as_declared(name).where(within("ts", start, end))
 
+    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
+        """As little of a stored table as is sure to hold all its rows at the times of ``rows``."""
+        if self._is_collected(name):
+            return self.warehouse.series()[name].read_near(rows)
+        return self.read(name).where(in_spans("ts", time_spans(rows, "ts")))
+
+    def read_with_periods(self, name: str) -> DataFrame:
+        """A stored table with the first day of each row's ``period``, by which the warehouse's tables are pruned."""
+        table = self.warehouse.series()[name]
+        if self._is_collected(name):
+            return table.read_with_periods()
+        return self.read(name).withColumn("period", table.period_of("ts"))
+
     def read_newest(self, name: str) -> DataFrame:
         """As little of a stored table as is sure to hold its newest row."""
         return self.warehouse.series()[name].read_newest_period() if self._is_collected(name) else self.read(name)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -38,8 +41,25 @@ class Folder:
         """Whether ``name`` is a single file."""
         return self._fs.isFile(self._new_path(self._root, name))
 
+    def read_text(self, name: str) -> str | None:
+        """The contents of a small file, or ``None`` if there is none."""
+        path = self._new_path(self._root, name)
+        if not self._fs.exists(path):
+            return None
+        with closing(self._unchecked().open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file. A reader may meanwhile find it empty or incomplete."""
+        with closing(self._unchecked().create(self._new_path(self._root, name))) as stream:
+            stream.write(text.encode())
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a finished folder its final name, in one step."""
         target = self._new_path(self._root, new_name)
         if self.has(new_name) or not self._fs.rename(self._new_path(self._root, name), target):
             raise OSError(f"could not publish {target.toString()}; is another job writing to this table?")
+
+    def _unchecked(self) -> JavaObject:
+        # A local file system keeps checksums in a second file, which would not change in step with the first.
+        return self._fs.getRawFileSystem() if self._fs.getScheme() == "file" else self._fs

@@ -1,12 +1,14 @@
-"""Feeds that were landed as JSON, one message per line."""
+"""Feeds and snapshots that were landed as JSON, one record per line."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.functions.columns import or_else, with_defaults
-from hopledger.schemas import ATTEMPT_KEY, FEATURES, FEEDS
+from hopledger.schemas import ATTEMPT_KEY, FEATURES, FEEDS, SNAPSHOTS
 
 TORN_LINE = "torn_line"
 
@@ -32,12 +34,31 @@ _OMITTED_WHEN_DEFAULT = {
 }
 
 
-def _with_feature_list(update: Column) -> Column:
+def _feature_list(by_bit: Column, as_bit: Callable[[Column], Column]) -> Column:
     def feature(entry: Column) -> Column:
         details = (entry["value"][name].alias(name) for name in ("feature_name", "is_required", "is_known"))
-        return F.struct(entry["key"].try_cast("int").alias("feature_bit"), *details)
+        return F.struct(as_bit(entry["key"]).alias("feature_bit"), *details)
+
+    return F.transform(F.map_entries(by_bit), feature)
 
-    return update.withField("features", F.transform(F.map_entries(update["features"]), feature))
+
+def _with_feature_list(update: Column) -> Column:
+    return update.withField("features", _feature_list(update["features"], lambda key: key.try_cast("int")))
+
+
+def read_snapshot(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A snapshot with its declared columns. A node's features may be a list or an object keyed by feature bit.
+
+    A snapshot with a line missing would be wrong as a whole, so a torn one is an error.
+    """
+    strict = {"mode": "FAILFAST"}
+    rows = spark.read.json(path, SNAPSHOTS[name].replace(FEATURES, "string"), **strict)
+    if "features" not in rows.columns:
+        return rows
+    is_keyed = F.col("features").startswith("{")
+    by_bit = F.from_json(F.when(is_keyed, F.col("features")), _FEATURES_BY_BIT, strict)
+    listed = F.from_json(F.when(~is_keyed, F.col("features")), FEATURES, strict)
+    return rows.withColumn("features", F.coalesce(listed, _feature_list(by_bit, lambda key: key.cast("int"))))
 
 
 def parse_feed(lines: DataFrame, feed: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopledger.operators.joins import splittable
+from hopledger.functions.times import Instant
 from hopledger.operators.picks import latest
 from hopledger.session import cached
 from hopledger.sources.table import Table
@@ -26,7 +26,11 @@ class KeyedTable:
     ):
         self.key = list(key)
         schema = f"{schema}, _revision int, _deleted boolean"
-        self.revisions = Table(spark, path, schema, time_column, condense=self._latest)
+        self.revisions = Table(spark, path, schema, time_column, condense=self._latest, sort_key=self.key)
+
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+        return self.revisions.exists()
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -39,18 +43,24 @@ class KeyedTable:
         untouched = first.join(later.select(*self.key).distinct(), self.key, "left_anti")
         return _present(self._latest(later).unionByName(untouched))
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match ``keys``, a table of some or all of the key columns."""
-        has_time = self.revisions.time_column in keys.columns
-        stored = self.revisions.read_near(keys) if has_time else self.revisions.read()
-        found = stored.join(splittable(keys.distinct()), keys.columns, "left_semi").select(*stored.columns)
+    def lookup(self, keys: DataFrame, start: Instant | None = None) -> DataFrame:
+        """The current rows from ``start`` on that match ``keys``, a table of some or all of the key columns."""
+        found = self.revisions.read_matching(keys, start)
         return _present(self._latest(found) if len(self.revisions.commits()) > 1 else found)
 
+    def upserted_by(self, label: str) -> DataFrame:
+        """The rows that the write with this label inserted or updated."""
+        return _present(self.revisions.added_by(label))
+
     def initialize(self, rows: DataFrame) -> None:
-        """Fill the table with its starting rows, unless an earlier run has done so. Absent columns are null."""
-        if not self.revisions.exists():
-            first = rows.withColumns({"_revision": F.lit(0), "_deleted": F.lit(False)})
-            self.revisions.replace(self.revisions.padded(first))
+        """Fill the table with its starting rows, unless an earlier run has done so."""
+        if not self.exists():
+            self.replace(rows)
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make ``rows`` the whole contents, once per label. Absent columns are null."""
+        first = rows.withColumns({"_revision": F.lit(0), "_deleted": F.lit(False)})
+        self.revisions.replace(self.revisions.padded(first), label)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert ``rows`` or update the stored rows of their keys, once per label."""
@@ -81,7 +91,8 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table with its current rows alone, forgetting which keys were deleted."""
-        self.revisions.replace(self.read().withColumns({"_revision": F.lit(0), "_deleted": F.lit(False)}))
+        if self.exists():
+            self.replace(self.read())
 
     def _latest(self, revisions: DataFrame) -> DataFrame:
         return latest(revisions, self.key, ["_revision"])

@@ -13,7 +13,7 @@ atomically.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property, reduce
@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hopledger.functions.amounts import total, widened
+from hopledger.functions.columns import ColumnOrName
 from hopledger.functions.times import Instant, date_of, instant, within
+from hopledger.operators.joins import splittable
+from hopledger.operators.selection import among_few
 from hopledger.operators.time_spans import in_spans, time_spans
+from hopledger.sources.commits import Commit, CommitRecord, numbered
 from hopledger.sources.files import Folder
 
 # This many appends are merged into one commit, as many of those into a larger one, and so on.
@@ -33,49 +37,19 @@ MERGE_WIDTH = 16
 _WITHDRAWN = "_withdrawn/rows"
 
 
-def new_label(purpose: str) -> str:
-    """A label that no earlier write has used."""
-    return f"{purpose}-{uuid.uuid4().hex}"
-
-
 def content_label(purpose: str, *inputs: DataFrame) -> str:
     """A label that depends on the rows of the inputs and on nothing else, so that they are loaded once."""
     hashes = reduce(DataFrame.union, (rows.select(F.xxhash64("*").alias("hash")) for rows in inputs))
     return f"{purpose}-{hashes.agg(total(widened('hash'))).first()[0]}"
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One finished write in a schema ``version``. It stands for all writes from ``since`` to its ``number``."""
-
-    number: int
-    since: int
-    version: int
-    label: str
-
-    @classmethod
-    def named(cls, folder: str) -> Commit:
-        """The commit that a folder holds."""
-        number, since, version, label = folder.removeprefix("commit=").split("-", 3)
-        return cls(int(number), int(since), int(version.removeprefix("v")), label)
-
-    @property
-    def is_append(self) -> bool:
-        """Whether the commit stands for itself alone, instead of merging or replacing earlier ones."""
-        return self.since == self.number
-
-    @property
-    def folder(self) -> str:
-        """The name of the commit's folder."""
-        return f"commit={self.number:09d}-{self.since:09d}-v{self.version}-{self.label}"
-
-
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``, partitioned by the week or month (``grain``) of ``time_column`` if it has one.
 
     ``row_id`` names a column that identifies a row; it is needed only to withdraw rows. ``condense``
-    may drop rows that no longer matter when commits are merged.
+    may drop rows that no longer matter when commits are merged. A table without a time column is
+    sorted by ``sort_key``, so that a search for a few keys skips most of its Parquet pages.
     """
 
     spark: SparkSession
@@ -86,6 +60,7 @@ class Table:
     row_id: str | None = None
     version: int = 1
     condense: Callable[[DataFrame], DataFrame] | None = None
+    sort_key: Sequence[str] = ()
 
     @cached_property
     def columns(self) -> list[str]:
@@ -94,38 +69,47 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """The writes that make up the current contents, oldest first."""
-        current: list[Commit] = []
-        for commit in reversed(self._history()):
-            if not current or commit.number < current[0].since:
-                current.insert(0, commit)
-        return current
+        return list(self._record().current)
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return bool(self._history())
+        return bool(self.commits())
 
     def next_number(self) -> int:
         """A number above those of all writes so far."""
-        return max((commit.number for commit in self._history()), default=0) + 1
+        return max((commit.number for commit in self.commits()), default=0) + 1
+
+    def new_label(self, purpose: str) -> str:
+        """A label that no earlier write to this table has used."""
+        return numbered(purpose, self.next_number())
 
     def stored_version(self) -> int:
         """The schema version of the stored rows."""
-        return next((commit.version for commit in reversed(self._history())), self.version)
+        return next((commit.version for commit in reversed(self.commits())), self.version)
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return bool(self._labelled(label))
+        """Whether a write with this label has finished, even if its folder is gone by now."""
+        return self._record().has(label)
 
     def superseded(self) -> list[str]:
-        """The folders that readers no longer open, for the operator's own retention policy."""
-        current = set(self.commits())
-        return [f"{self.path}/{commit.folder}" for commit in self._history() if commit not in current]
+        """The folders that neither readers nor retries open any more, for the operator's own retention policy."""
+        folders = self._folder.names("commit=*")
+        needed = self._record().still_needed()
+        return [f"{self.path}/{folder}" for folder in folders if Commit.named(folder) not in needed]
+
+    def period_of(self, time: ColumnOrName) -> Column:
+        """The first day of the partition into which a time falls."""
+        return F.trunc(date_of(time), self.grain)
 
     def read(self, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
         """The rows from ``start`` through ``end``. Periods outside that range are not opened."""
-        first, last = (None if bound is None else self._period(instant(bound)) for bound in (start, end))
+        first, last = (None if bound is None else self.period_of(instant(bound)) for bound in (start, end))
         return self._read(within("period", first, last), within(self.time_column, start, end))
 
+    def read_with_periods(self) -> DataFrame:
+        """All rows with the first day of their ``period``. A filter on that column leaves other periods unopened."""
+        return self._read(F.lit(True), F.lit(True), "period")
+
     def read_near(self, rows: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
         """Stored rows that include all those within ``margin`` of a time in ``rows``.
 
@@ -139,6 +123,19 @@ class Table:
         )
         return self._read(F.expr(" OR ".join(periods) or "false"), in_spans(self.time_column, spans))
 
+    def read_matching(self, keys: DataFrame, start: Instant | None = None) -> DataFrame:
+        """The rows from ``start`` on that agree with a row of ``keys`` in all its columns.
+
+        Times among the keys choose the periods to open, and other keys reach the scan if they are few.
+        """
+        if not self.exists():
+            return self.empty()
+        if self.time_column in keys.columns:
+            rows = self.read_near(keys).where(within(self.time_column, start, None))
+        else:
+            rows = self.read(start).where(among_few(keys))
+        return rows.join(splittable(keys.distinct()), keys.columns, "left_semi").select(*self.columns)
+
     def read_newest_period(self) -> DataFrame:
         """The rows of the last period that holds any."""
         periods = sorted(period for commit in self.commits() for period in self._periods(commit))
@@ -148,6 +145,12 @@ class Table:
         """The rows that these writes added, whether or not they were withdrawn later."""
         return self._scan(commits).drop("period")
 
+    def withdrawn_in(self, commits: list[Commit]) -> DataFrame | None:
+        """The rows that these writes withdrew, or ``None`` if there are none."""
+        folders = [f"{commit.folder}/{_WITHDRAWN}" for commit in commits if self.row_id]
+        paths = [f"{self.path}/{folder}" for folder in folders if self._folder.has(folder)]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else None
+
     def added_last(self) -> DataFrame:
         """The rows of the last write that added any to a period."""
         newest = next((commit for commit in reversed(self.commits()) if self._periods(commit)), None)
@@ -159,7 +162,7 @@ class Table:
 
     def changes_by(self, label: str) -> DataFrame:
         """The rows that the write with this label added (``sign`` 1) and withdrew (``sign`` -1)."""
-        added, withdrawn = self.added_by(label).withColumn("sign", F.lit(1)), self._withdrawn(self._labelled(label))
+        added, withdrawn = self.added_by(label).withColumn("sign", F.lit(1)), self.withdrawn_in(self._labelled(label))
         return added if withdrawn is None else added.unionByName(withdrawn.withColumn("sign", F.lit(-1)))
 
     def empty(self) -> DataFrame:
@@ -179,7 +182,7 @@ class Table:
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole contents, once per label. The old ones stay readable until then."""
         if not (label and self.has(label)):
-            self._publish(rows, label or new_label("all"), since=0)
+            self._publish(rows, label or self.new_label("all"), since=0)
 
     def merge_small_commits(self) -> bool:
         """Keep the number of folders to read logarithmic in the number of appends. Returns whether any were merged."""
@@ -188,7 +191,7 @@ class Table:
             return False
         rows = self.added_in(recent)
         rows = self.condense(rows) if self.condense else rows
-        self._publish(rows, new_label("merged"), self._withdrawn(recent), since=recent[0].since)
+        self._publish(rows, self.new_label("merged"), self.withdrawn_in(recent), since=recent[0].since)
         self.merge_small_commits()
         return True
 
@@ -201,11 +204,12 @@ class Table:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _history(self) -> list[Commit]:
-        return [Commit.named(folder) for folder in self._folder.names("commit=*")]
+    def _record(self) -> CommitRecord:
+        return CommitRecord.of(self._folder)
 
     def _labelled(self, label: str) -> list[Commit]:
-        return [commit for commit in self._history() if commit.label == label]
+        record = self._record()
+        return [commit for commit in {*record.current, *record.last} if commit.label == label]
 
     def _readable_commits(self) -> list[Commit]:
         commits = self.commits()
@@ -213,9 +217,6 @@ class Table:
             raise ValueError(f"{self.path} must first be migrated from version {commits[-1].version} to {self.version}")
         return commits
 
-    def _period(self, time: Column) -> Column:
-        return F.trunc(date_of(time), self.grain)
-
     def _periods(self, commit: Commit) -> list[str]:
         return [folder.removeprefix("period=") for folder in self._folder.names(f"{commit.folder}/period=*")]
 
@@ -225,27 +226,29 @@ class Table:
         reader = self.spark.read.schema(f"{self.schema}, commit string, period date").option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits)).drop("commit")
 
-    def _withdrawn(self, commits: list[Commit]) -> DataFrame | None:
-        folders = [f"{commit.folder}/{_WITHDRAWN}" for commit in commits if self.row_id]
-        paths = [f"{self.path}/{folder}" for folder in folders if self._folder.has(folder)]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else None
-
-    def _read(self, in_periods: Column, in_times: Column) -> DataFrame:
+    def _read(self, in_periods: Column, in_times: Column, *extra: str) -> DataFrame:
         commits = self._readable_commits()
-        rows, withdrawn = self._scan(commits).where(in_periods & in_times), self._withdrawn(commits)
+        rows, withdrawn = self._scan(commits).where(in_periods & in_times), self.withdrawn_in(commits)
         if withdrawn is not None:
-            rows = rows.join(withdrawn.where(in_times), self.row_id, "left_anti")
-        return rows.select(*self.columns)
+            # Rows without an id cannot be withdrawn, and would all meet in one task of the join.
+            has_id = F.col(self.row_id).isNotNull()
+            standing = rows.where(has_id).join(withdrawn.where(in_times), self.row_id, "left_anti")
+            rows = rows.where(~has_id).unionByName(standing)
+        return rows.select(*self.columns, *extra)
 
     def _publish(
         self, rows: DataFrame, label: str, withdraw: DataFrame | None = None, since: int | None = None
     ) -> None:
-        staged = new_label("_staged")
-        self._write(rows.select(*self.columns), f"{self.path}/{staged}")
+        staged, rows = f"_staged-{uuid.uuid4().hex}", rows.select(*self.columns)
+        if self.sort_key and not self.time_column:
+            # An append is small and soon merged, so only the other writes are worth a sort across files.
+            rows = rows.sortWithinPartitions(*self.sort_key) if since is None else rows.orderBy(*self.sort_key)
+        self._write(rows, f"{self.path}/{staged}")
         if withdraw is not None and not withdraw.isEmpty():
             withdraw.select(*self.columns).write.parquet(f"{self.path}/{staged}/{_WITHDRAWN}")
         number = self.next_number()
-        self._folder.rename(staged, Commit(number, number if since is None else since, self.version, label).folder)
+        commit = Commit(number, number if since is None else since, self.version, label)
+        self._record().publish(self._folder, staged, commit)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         if not self.time_column:
@@ -253,7 +256,7 @@ class Table:
             return
         # Rebalancing merges small periods and splits large ones; sorting makes time filters skip row groups.
         (
-            rows.withColumn("period", self._period(F.col(self.time_column)))
+            rows.withColumn("period", self.period_of(self.time_column))
             .hint("rebalance", "period")
             .sortWithinPartitions("period", self.time_column)
             .write.partitionBy("period")

@@ -11,6 +11,7 @@ from hopledger.functions.columns import as_json, or_else
 from hopledger.operators.picks import earliest
 from hopledger.schemas import STORED
 from hopledger.session import cached
+from hopledger.sources.keyed_table import KeyedTable
 from hopledger.sources.table import Table
 
 # How a row got into its table. Rows taken over from an earlier store have a null origin.
@@ -23,7 +24,7 @@ PROVENANCE = "origin string, feed_seq bigint"
 
 
 class Warehouse:
-    """Six time-series tables under one folder, with the start-up sets and the quarantine."""
+    """Six time-series tables under one folder, with the sets of peers and open channels and the quarantine."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -38,8 +39,10 @@ class Warehouse:
         self.routing_policy = series("routing_policy", f"{PROVENANCE}, feed_pos int", row_id="seq")
         self.htlc_event = series("htlc_event", "origin string", grain="week", version=EVENT_SCHEMA_VERSION)
         self.tx = series("tx", f"{PROVENANCE}, is_live boolean", row_id="feed_seq")
-        self.known_peers = Table(spark, f"{path}/known_peers", "pub_key string")
-        self.open_channels = Table(spark, f"{path}/open_channels", "chan_point string, chan_id bigint")
+        self.known_peers = KeyedTable(spark, f"{path}/known_peers", "pub_key string", ["pub_key"])
+        self.open_channels = KeyedTable(
+            spark, f"{path}/open_channels", "chan_point string, chan_id bigint", ["chan_point"]
+        )
 
     def series(self) -> dict[str, Table]:
         """The six time-series tables by name."""
@@ -47,18 +50,23 @@ class Warehouse:
 
     def quarantine(self, name: str) -> Table:
         """The records that one step refused, each with the reason."""
-        return Table(self.spark, f"{self.path}/quarantine/{name}", "reason string, record string")
+        return quarantine_table(self.spark, self.path, name)
 
     def heard(self, name: str) -> Table:
-        """All relevant gossip for ``node_event`` or ``routing_policy``, unchanged repeats included."""
+        """All well-formed gossip for ``node_event`` or ``routing_policy``, since any may turn out to concern us."""
         return Table(self.spark, f"{self.path}/heard/{name}", self.series()[name].schema, "ts")
 
-    def tables(self) -> list[Table]:
+    def tables(self) -> list[Table | KeyedTable]:
         """Every table that a running collector keeps writing to."""
         beside = [table for name in STORED for table in (self.quarantine(name), self.heard(name))]
         return [*self.series().values(), self.known_peers, self.open_channels, *filter(Table.exists, beside)]
 
 
+def quarantine_table(spark: SparkSession, path: str, name: str) -> Table:
+    """The records that the step ``name`` of a job with its output under ``path`` refused, each with the reason."""
+    return Table(spark, f"{path}/quarantine/{name}", "reason string, record string")
+
+
 def apart_from_feed(stored: DataFrame) -> DataFrame:
     """A stored table without its ingested rows, for a job that reads the feed itself."""
     return stored.where(F.col("feed_seq").isNull()) if "feed_seq" in stored.columns else stored

@@ -4,127 +4,134 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.functions.columns import or_else
 from hopledger.functions.times import NANOS_PER_SECOND, from_nanos
 from hopledger.operators.intervals import with_island
+from hopledger.operators.joins import splittable
 from hopledger.operators.selection import only
 from hopledger.plans.htlcs import FAILURES, RESULTS, first_time_of, forwarding_events
-from hopledger.schemas import ATTEMPT_KEY, FORWARD, INACTIVE
-from hopledger.session import cut_lineage
+from hopledger.schemas import ATTEMPT_KEY, INACTIVE
+from hopledger.session import cut_lineage, measured
 from hopledger.sources import messages
 from hopledger.sources.keyed_table import KeyedTable
 from hopledger.sources.table import Table
 from hopledger.streaming.runner import StreamJob
 
 _ATTEMPT_COLUMNS = ", ".join(f"{name} bigint" for name in ATTEMPT_KEY)
+_RUN_KEY = ("chan_id", "ended", "end_ns", "target")
 
 
 class StuckHtlcs(StreamJob):
     """Flags forwarding attempts that got no result within ``patience_seconds`` of their offer.
 
-    The stream keeps each attempt's first offer and result, and the newest time in the whole feed as
-    its clock. The table holds the attempts that are still waiting or were answered too late. One
-    that a late event shows to have been in time is deleted, which withdraws its alert.
+    One table keeps each attempt's first offer and result, and a batch looks up only its own attempts there.
+    Those still waiting or answered too late are also in the table of alerts. One that a late event shows to
+    have been in time is deleted from it. Waiting is measured against the newest time in the whole feed, which
+    is stored once, so the passing of time rewrites no attempt.
     """
 
     feed, name = "htlc_feed", "stuck_htlcs"
-    is_stateful = True
 
     def __init__(self, path: str, spark: SparkSession, patience_seconds: int = 600):
         super().__init__(path)
-        schema = f"{_ATTEMPT_COLUMNS}, offered_ns bigint, resolved_ns bigint, amount_msat bigint, is_stuck boolean"
+        schema = f"{_ATTEMPT_COLUMNS}, offered_ns bigint, resolved_ns bigint, amount_msat bigint"
+        self._attempts = KeyedTable(spark, f"{path}/attempts", schema, ATTEMPT_KEY)
         self._watched = KeyedTable(spark, f"{path}/{self.name}", schema, ATTEMPT_KEY)
+        self._clock = Table(spark, f"{path}/clock", "timestamp_ns bigint")
         self._patience_ns = patience_seconds * NANOS_PER_SECOND
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        events = stream.withColumn("attempt", F.when(F.col("event_type") == FORWARD, F.struct(*ATTEMPT_KEY)))
-        offered_amount = F.when(F.col("kind") == "offer", F.col("outgoing_amt_msat"))
-        # The rollup's grand total is part of every batch and carries the clock.
-        return events.rollup("attempt").agg(
-            first_time_of("offer").alias("offered_ns"),
-            first_time_of(*RESULTS).alias("resolved_ns"),
-            or_else(F.max(offered_amount), 0).alias("amount_msat"),
-            F.max("timestamp_ns").alias("newest_ns"),
-        )
+    def prepare(self, landed: DataFrame) -> DataFrame:
+        return landed.select("timestamp_ns", "event_type", "kind", *ATTEMPT_KEY, "outgoing_amt_msat")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        clock = F.lit(batch.agg(F.max("newest_ns")).first()[0]).cast("long")
-        offered = batch.where(F.col("attempt").isNotNull() & F.col("offered_ns").isNotNull())
-        updated = offered.select("attempt.*", "offered_ns", "resolved_ns", "amount_msat")
-        watched = self._watched.read()
-        untouched = watched.drop("is_stuck").join(updated, list(ATTEMPT_KEY), "left_anti")
-        waited_ns = F.coalesce("resolved_ns", clock) - F.col("offered_ns")
-        judged = untouched.unionByName(updated).withColumn("is_stuck", waited_ns > self._patience_ns)
-        self._watched.swap(watched, judged.where(F.col("is_stuck") | F.col("resolved_ns").isNull()), label)
+        amount = or_else(F.max(F.when(F.col("kind") == "offer", F.col("outgoing_amt_msat"))), 0)
+        news = forwarding_events(batch).groupBy(*ATTEMPT_KEY)
+        news = news.agg(first_time_of("offer"), first_time_of(*RESULTS), amount)
+        known = self._attempts.lookup(news.select(*ATTEMPT_KEY))
+        merged = known.union(news).groupBy(*ATTEMPT_KEY)
+        merged = merged.agg(F.min("offered_ns"), F.min("resolved_ns"), F.max("amount_msat"))
+        self._attempts.upsert(merged.toDF(*known.columns), label)
+
+        offered = self._attempts.upserted_by(label).where("offered_ns IS NOT NULL")
+        watched = offered.where(F.col("resolved_ns").isNull() | self._is_overdue_at(F.col("resolved_ns")))
+        self._watched.swap(self._watched.lookup(offered.select(*ATTEMPT_KEY)), watched, label)
+        times = self._clock.read().union(batch.select("timestamp_ns"))
+        self._clock.replace(times.agg(F.max("timestamp_ns").alias("timestamp_ns")), label)
 
     def read(self) -> DataFrame:
         """The standing alerts."""
-        return self._watched.read().where("is_stuck").drop("is_stuck")
+        return self._watched.read().where(self._is_overdue_at(F.coalesce("resolved_ns", self._clock.read().scalar())))
+
+    def _is_overdue_at(self, time_ns: Column) -> Column:
+        return time_ns - F.col("offered_ns") > self._patience_ns
 
 
 class FailureBursts(StreamJob):
     """Finds runs of at least ``min_failures`` failed attempts entering by one channel, a sign of probing.
 
-    Failures at most ``gap_seconds`` apart belong to one run. A batch recomputes each channel that it
-    touches from the first run that its failures can reach, so a late failure may unite two bursts.
+    Failures at most ``gap_seconds`` apart belong to one run. Every run, however short, is kept as one summary
+    per target. A batch merges its new failures with the summaries that they can reach, so a late failure may
+    unite two bursts, and a long burst costs no more than a short one.
     """
 
     feed, name = "htlc_feed", "failure_bursts"
 
     def __init__(self, path: str, spark: SparkSession, gap_seconds: int = 60, min_failures: int = 10):
         super().__init__(path)
-        schema = "chan_id bigint, start_ns bigint, end_ns bigint, failures bigint, targets bigint"
-        self._bursts = KeyedTable(spark, f"{path}/{self.name}", schema, ["chan_id", "start_ns"])
+        run = "chan_id bigint, start_ns bigint, end_ns bigint, failures bigint"
+        self._bursts = KeyedTable(spark, f"{path}/{self.name}", f"{run}, targets bigint", ["chan_id", "start_ns"])
+        self._runs = KeyedTable(
+            spark, f"{path}/runs", f"{run}, target bigint, ended timestamp_ntz", _RUN_KEY, time_column="ended"
+        )
         failure_schema = f"ts timestamp_ntz, timestamp_ns bigint, {_ATTEMPT_COLUMNS}"
         self._failures = Table(spark, f"{path}/failures", failure_schema, "ts", grain="week")
         self._gap_ns = gap_seconds * NANOS_PER_SECOND
         self._min_failures = min_failures
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        failures = forwarding_events(stream).where(F.col("kind").isin(*FAILURES))
-        return failures.select(from_nanos("timestamp_ns").alias("ts"), "timestamp_ns", *ATTEMPT_KEY)
+    def prepare(self, landed: DataFrame) -> DataFrame:
+        failures = forwarding_events(landed).where(F.col("kind").isin(*FAILURES))
+        return failures.select(from_nanos("timestamp_ns").alias("ts"), "timestamp_ns", *ATTEMPT_KEY).distinct()
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self._failures.append(batch.distinct(), label)
-        chan_id = F.col("incoming_channel_id").alias("chan_id")
-        touched = batch.groupBy(chan_id).agg((F.min("timestamp_ns") - self._gap_ns).alias("since_ns"))
-        is_reachable = F.col("end_ns") >= F.col("since_ns")
-        stored = self._bursts.lookup(touched.select("chan_id"))
-        reopened = stored.join(touched, "chan_id").where(is_reachable).drop("since_ns")
-
-        # A reachable run that was too short to be stored spans fewer than min_failures gaps.
-        short_runs = touched.select("chan_id", F.col("since_ns") - self._min_failures * self._gap_ns)
-        starts = reopened.select("chan_id", "start_ns").union(short_runs)
-        horizons = cut_lineage(starts.groupBy("chan_id").agg(F.min("start_ns").alias("from_ns")))
-        failures = (
-            self._failures.read(start=horizons.agg(from_nanos(F.min("from_ns"))).scalar())
-            .select("*", chan_id)
-            .join(horizons, "chan_id")
-            .where(F.col("timestamp_ns") >= F.col("from_ns"))
-            .distinct()
+        if self._runs.has(label):
+            return
+        self._failures.append(batch.join(self._failures.read_near(batch), batch.columns, "left_anti"), label)
+        new = self._failures.added_by(label).selectExpr(
+            "incoming_channel_id AS chan_id",
+            "timestamp_ns AS start_ns",
+            "timestamp_ns AS end_ns",
+            "1L AS failures",
+            "outgoing_channel_id AS target",
+            "incoming_htlc_id",
         )
-        self._bursts.swap(reopened, self._bursts_in(failures).join(touched, "chan_id").where(is_reachable), label)
+        touched = new.groupBy("chan_id").agg((F.min("start_ns") - self._gap_ns).alias("since_ns"))
+        touched, since_ns = measured(touched, or_else(F.min("since_ns"), 0))
+        stored = self._runs.lookup(touched.select("chan_id"), start=from_nanos(F.lit(max(since_ns, 0))))
+        reopened = cut_lineage(stored.join(touched, "chan_id").where("end_ns >= since_ns").drop("since_ns"))
+        runs = cut_lineage(self._merged(reopened.drop("ended").unionByName(new, allowMissingColumns=True)))
+        # The summaries go last: a retry has to find them as they were.
+        self._bursts.swap(self._bursts_among(reopened), self._bursts_among(runs), label)
+        self._runs.swap(reopened, runs, label)
 
     def read(self) -> DataFrame:
         """All bursts so far, those still running included."""
         return self._bursts.read()
 
-    def _bursts_in(self, failures: DataFrame) -> DataFrame:
-        reach = F.col("timestamp_ns") + self._gap_ns
-        return (
-            with_island(failures, ["chan_id"], "timestamp_ns", reach, tiebreak=ATTEMPT_KEY[1:])
-            .groupBy("chan_id", "island")
-            .agg(
-                F.min("timestamp_ns").alias("start_ns"),
-                F.max("timestamp_ns").alias("end_ns"),
-                F.count("*").alias("failures"),
-                F.count_distinct("outgoing_channel_id").alias("targets"),
-            )
-            .where(F.col("failures") >= self._min_failures)
-        )
+    def _merged(self, summaries: DataFrame) -> DataFrame:
+        reach, run = F.col("end_ns") + self._gap_ns, ["chan_id", "island"]
+        extent = F.min("start_ns").alias("start_ns"), F.max("end_ns").alias("end_ns")
+        islands = with_island(summaries, ["chan_id"], "start_ns", reach, tiebreak=["target", "incoming_htlc_id"])
+        per_target = cut_lineage(islands.groupBy(*run, "target").agg(*extent, F.sum("failures").alias("failures")))
+        runs = splittable(per_target.groupBy(*run).agg(*extent))
+        return per_target.drop("start_ns", "end_ns").join(runs, run).withColumn("ended", from_nanos("end_ns"))
+
+    def _bursts_among(self, summaries: DataFrame) -> DataFrame:
+        runs = summaries.groupBy("chan_id", "start_ns", "end_ns")
+        sized = runs.agg(F.sum("failures").alias("failures"), F.count("*").alias("targets"))
+        return sized.where(F.col("failures") >= self._min_failures)
 
 
 class FlappingChannels(StreamJob):
@@ -145,8 +152,8 @@ class FlappingChannels(StreamJob):
         self._drops = Table(spark, f"{path}/drops", "chan_point string, ts timestamp_ntz", "ts")
         self._min_drops = min_drops
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        drops = messages.channel_events(stream).where(F.col("event_type") == INACTIVE)
+    def prepare(self, landed: DataFrame) -> DataFrame:
+        drops = messages.channel_events(landed).where(F.col("event_type") == INACTIVE)
         return drops.select("chan_point", "ts").dropna()
 
     def apply(self, batch: DataFrame, label: str) -> None:

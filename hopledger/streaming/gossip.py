@@ -11,6 +11,7 @@ from hopledger.operators.picks import latest
 from hopledger.schemas import POLICY_KEY, POLICY_SETTING_COLUMNS, POLICY_SETTINGS
 from hopledger.session import cached
 from hopledger.sources import messages
+from hopledger.sources.data_folder import DataFolder
 from hopledger.sources.keyed_table import KeyedTable
 from hopledger.sources.messages import FEED_ORDER, NO_POLICY
 from hopledger.sources.table import Table
@@ -38,20 +39,21 @@ class NetworkPolicies(StreamJob):
             chan_id bigint, announcing_pub_key string, to_pub_key string, capacity bigint, last_update bigint,
             {POLICY_SETTING_COLUMNS}, ts timestamp_ntz, feed_seq bigint, feed_pos int"""
         self._policies = KeyedTable(spark, f"{path}/{self.name}", schema, POLICY_KEY)
-        self._closed = Table(spark, f"{path}/closed_channels", "chan_id bigint")
+        self._closed = Table(spark, f"{path}/closed_channels", "chan_id bigint", sort_key=["chan_id"])
         self._policies.initialize(messages.directed_policies(edge_snapshot).select(*_POLICY_COLUMNS))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.drop("node_updates")
+    def read_stream(self, source: DataFolder) -> DataFrame:
+        return source.stream(self.feed).drop("node_updates")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         closed = batch.select(F.inline("closed_chans")).select(or_else("chan_id", 0).alias("chan_id")).distinct()
         self._closed.append(closed, label)
         updates = messages.policy_updates(batch).where(~F.col("defect").eqNullSafe(NO_POLICY))
-        stored = self._policies.lookup(updates.select("chan_id").union(closed))
+        touched = updates.select("chan_id").union(closed)
+        stored = self._policies.lookup(touched)
         contenders = stored.unionByName(updates.select(*stored.columns))
         winners = latest(contenders, POLICY_KEY, ["last_update", *FEED_ORDER])
-        self._policies.swap(stored, winners.join(self._closed.read(), "chan_id", "left_anti"), label)
+        self._policies.swap(stored, winners.join(self._closed.read_matching(touched), "chan_id", "left_anti"), label)
 
     def read(self) -> DataFrame:
         """The policies in force."""
@@ -76,8 +78,8 @@ class GossipHeavyHitters(StreamJob):
         self._one_in = one_in
         self._counters = 4 * one_in
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        senders = stream.select(F.explode("channel_updates.advertising_node").alias("pub_key"))
+    def prepare(self, landed: DataFrame) -> DataFrame:
+        senders = landed.select(F.explode("channel_updates.advertising_node").alias("pub_key"))
         return senders.where(F.col("pub_key") != _UNCREDITED).withColumn("updates", F.lit(1))
 
     def apply(self, batch: DataFrame, label: str) -> None:

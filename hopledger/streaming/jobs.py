@@ -18,6 +18,7 @@ from hopledger.session import scratch_folder
 from hopledger.sources.data_folder import DataFolder, load
 from hopledger.sources.warehouse import apart_from_feed
 from hopledger.streaming import alerts, gossip, ingest, live_sets, relevance, totals
+from hopledger.streaming.gossip_ingest import NodeIngest, PolicyIngest
 from hopledger.streaming.runner import StreamJob
 
 
@@ -91,7 +92,7 @@ def ingest_node_updates(spark: SparkSession, data_dir: str, output: str | None =
     the feed.
     """
     warehouse = open_warehouse(spark, data_dir, output, "node_event")
-    job = ingest.NodeIngest(warehouse, DataFolder(spark, data_dir), _channel_history(spark, data_dir))
+    job = NodeIngest(warehouse, DataFolder(spark, data_dir), _channel_history(spark, data_dir))
     return _node_entries(_drained(job, spark, data_dir))
 
 
@@ -102,7 +103,7 @@ def ingest_policy_updates(spark: SparkSession, data_dir: str, output: str | None
     the feed.
     """
     warehouse = open_warehouse(spark, data_dir, output, "routing_policy")
-    job = ingest.PolicyIngest(warehouse, DataFolder(spark, data_dir), _channel_history(spark, data_dir))
+    job = PolicyIngest(warehouse, DataFolder(spark, data_dir), _channel_history(spark, data_dir))
     return _policy_entries(_drained(job, spark, data_dir))
 
 
@@ -142,12 +143,12 @@ def live_known_peers(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def stream_peer_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a table of each peer's amounts, fees and counts in both directions as forwards come in.
+    """Keep each peer's amounts, fees and counts in both directions current as forwards come in.
 
-    A dashboard can read it at any time without scanning the forwards.
+    A dashboard can read them at any time without scanning the forwards.
     """
     path = output or scratch_folder(spark, "peer-totals")
-    return _drained(totals.PeerTotals(path, *load(spark, data_dir, "channel_event")), spark, data_dir)
+    return _drained(totals.PeerTotals(path, DataFolder(spark, data_dir)), spark, data_dir)
 
 
 def stream_hourly_forwards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """The sets of open channels and known peers, kept current from the channel feed.
 
-Each is a streaming aggregation whose state has one entry per member, like the set itself. Every
-micro-batch upserts the members that it touched.
+Every micro-batch looks up the members that it touches, and upserts them.
 """
 
 from __future__ import annotations
@@ -9,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopledger.functions.columns import or_else
+from hopledger.operators.picks import earliest
 from hopledger.plans.channels import open_channels, opens_and_closes
 from hopledger.schemas import OPEN
 from hopledger.sources import messages
@@ -25,35 +24,36 @@ class LiveOpenChannels(StreamJob):
     """
 
     feed, name = "channel_feed", "open_channels"
-    is_stateful = True
 
     def __init__(self, path: str, channel_event: DataFrame):
         super().__init__(path)
-        schema = "chan_point string, was_open boolean, messages bigint, is_open boolean"
+        schema = """
+            chan_point string, was_open boolean, messages bigint,
+            last struct<ts: timestamp_ntz, feed_seq: bigint, is_open: boolean>"""
         self._table = KeyedTable(channel_event.sparkSession, f"{path}/{self.name}", schema, ["chan_point"])
-        start = {"was_open": F.lit(True), "messages": F.lit(0).cast("long"), "is_open": F.lit(True)}
+        start = {"was_open": F.lit(True), "messages": F.lit(0).cast("long")}
         self._table.initialize(open_channels(channel_event).withColumns(start))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        events = opens_and_closes(messages.channel_events(stream)).where(F.col("chan_point") != "")
-        last_type = F.max_by("event_type", F.struct("ts", "feed_seq"))
-        return events.groupBy("chan_point").agg(F.count("*").alias("messages"), (last_type == OPEN).alias("is_open"))
+    def prepare(self, landed: DataFrame) -> DataFrame:
+        events = opens_and_closes(messages.channel_events(landed)).where(F.col("chan_point") != "")
+        message = F.struct("ts", "feed_seq", (F.col("event_type") == OPEN).alias("is_open"))
+        return events.groupBy("chan_point").agg(F.count("*").alias("messages"), F.max(message).alias("last"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        known = self._table.lookup(batch.select("chan_point")).select("chan_point", "was_open")
-        rows = batch.join(known, "chan_point", "left").withColumn("was_open", or_else("was_open", False))
-        self._table.upsert(rows, label)
+        both = self._table.lookup(batch.select("chan_point")).unionByName(batch.withColumn("was_open", F.lit(False)))
+        merged = both.groupBy("chan_point").agg(F.bool_or("was_open"), F.sum("messages"), F.max("last"))
+        self._table.upsert(merged.toDF(*both.columns), label)
 
     def read(self) -> DataFrame:
         """Every channel that was open at the start or has had a message since."""
-        return self._table.read().withColumn("is_listed", F.col("was_open") != (F.col("messages") % 2 == 1))
+        is_open, is_listed = F.coalesce("last.is_open", "was_open"), F.col("was_open") != (F.col("messages") % 2 == 1)
+        return self._table.read().withColumns({"is_open": is_open, "is_listed": is_listed}).drop("last")
 
 
 class LiveKnownPeers(StreamJob):
     """Adds the peer of every newly opened channel to those in ``channel_event``. No peer ever leaves."""
 
     feed, name = "channel_feed", "known_peers"
-    is_stateful = True
 
     def __init__(self, path: str, channel_event: DataFrame):
         super().__init__(path)
@@ -61,12 +61,12 @@ class LiveKnownPeers(StreamJob):
         self._table = KeyedTable(channel_event.sparkSession, f"{path}/{self.name}", schema, ["pub_key"])
         self._table.initialize(_first_seen(opens_and_closes(channel_event), from_feed=False))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _first_seen(messages.channel_events(stream).where(F.col("event_type") == OPEN), from_feed=True)
+    def prepare(self, landed: DataFrame) -> DataFrame:
+        return _first_seen(messages.channel_events(landed).where(F.col("event_type") == OPEN), from_feed=True)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        from_history = self._table.lookup(batch.select("pub_key")).where("NOT from_feed")
-        self._table.upsert(batch.join(from_history, "pub_key", "left_anti"), label)
+        known = self._table.lookup(batch.select("pub_key"))
+        self._table.swap(known, earliest(known.unionByName(batch), ["pub_key"], ["from_feed", "first_seen"]), label)
 
     def read(self) -> DataFrame:
         """Every peer, with where and when it first appeared."""

@@ -1,8 +1,7 @@
 """The part of the network's gossip that concerns us.
 
-Whether an entry matters is judged as of its arrival, from the stored channel history and the channel
-feed. The outcome therefore does not depend on how far any other job has got. An open or close counts
-from the moment it has landed; gossip that was judged before then is not judged again.
+Whether an entry matters is judged as of its arrival, from the *signals*: the opens and closes in the stored
+channel history and in the channel feed. The outcome does not depend on how far any other job has got.
 """
 
 from __future__ import annotations
@@ -19,41 +18,69 @@ from hopledger.session import cut_lineage
 from hopledger.sources import messages
 from hopledger.sources.messages import FEED_ORDER
 
+SIGNALS = """
+    ts timestamp_ntz, event_type smallint, chan_id bigint, chan_point string, pub_key string,
+    seq bigint, feed_seq bigint"""
+# Stored events have no feed_seq, so at equal times a live event comes later and wins.
+SIGNAL_ORDER = ("ts", "feed_seq", "seq")
 
-def relevant_node_updates(
-    graph_feed: DataFrame, own: DataFrame, channel_event: DataFrame, channel_feed: DataFrame
-) -> DataFrame:
+_SIGNALLED = ("ts", "event_type", "chan_id", "chan_point", "pub_key")
+
+
+def stored_signals(channel_event: DataFrame) -> DataFrame:
+    """The opens and closes of a channel history."""
+    return opens_and_closes(channel_event).selectExpr(*_SIGNALLED, "seq", "bigint(NULL) AS feed_seq")
+
+
+def live_signals(channel_feed: DataFrame) -> DataFrame:
+    """The opens and closes among lifecycle messages."""
+    events = opens_and_closes(messages.channel_events(channel_feed))
+    return events.selectExpr(*_SIGNALLED, "bigint(NULL) AS seq", "feed_seq")
+
+
+def well_formed_policy_updates(graph_feed: DataFrame) -> DataFrame:
+    """The channel updates of the gossip that have a policy and a channel point."""
+    updates = messages.policy_updates(graph_feed).where(F.col("defect").isNull())
+    return updates.select(*FEED_ORDER, *POLICY_KEY, "chan_point", *POLICY_SETTINGS)
+
+
+def of_followed_nodes(updates: DataFrame, own: DataFrame, signals: DataFrame) -> DataFrame:
     """The announcements of our ``own`` nodes and stored peers, and of new peers once their channel opened."""
-    always = own.unionByName(opens_and_closes(channel_event).select("pub_key"))
-    opened = messages.channel_events(channel_feed).where(F.col("event_type") == OPEN).select("pub_key", "ts")
+    is_live = F.col("feed_seq").isNotNull()
+    counted = signals.where(~is_live | (F.col("event_type") == OPEN))
     followed = (
-        always.unionByName(opened, allowMissingColumns=True)
+        own.unionByName(counted.select("pub_key", F.when(is_live, F.col("ts")).alias("ts")), allowMissingColumns=True)
         .where(F.col("pub_key") != "")
         .groupBy("pub_key")
         .agg(F.bool_or(F.col("ts").isNull()).alias("always"), F.min("ts").alias("since"))
     )
-    updates = messages.node_updates(graph_feed)
     is_followed = F.col("always") | (F.col("ts") >= F.col("since"))
     return updates.join(splittable(followed), "pub_key").where(is_followed).select(*updates.columns)
 
 
-def relevant_policy_updates(
-    graph_feed: DataFrame, own: DataFrame, channel_event: DataFrame, channel_feed: DataFrame
-) -> DataFrame:
-    """The well-formed policy updates of channels that were open with us when the update arrived.
+def of_open_channels(updates: DataFrame, own: DataFrame, signals: DataFrame) -> DataFrame:
+    """The policy updates of channels that were open with us on arrival. Both inputs are read several times.
 
     ``outbound`` says whether one of our ``own`` nodes announced the policy.
     """
-    stored = opens_and_closes(channel_event).select("chan_point", "ts", "event_type", "seq")
-    live = opens_and_closes(messages.channel_events(channel_feed)).select("chan_point", "ts", "event_type", "feed_seq")
-    history = stored.unionByName(live, allowMissingColumns=True)
-    updates = cut_lineage(
-        messages.policy_updates(graph_feed)
-        .where(F.col("defect").isNull())
-        .select(*FEED_ORDER, *POLICY_KEY, "chan_point", *POLICY_SETTINGS)
-    )
-    concerned = cut_lineage(only(history, "chan_point", updates.select("chan_point")))
-    # Stored events have no feed_seq, so at equal times a live event comes later and wins.
-    judged = as_of_join(updates, concerned, ["chan_point"], "event_type", tiebreak=["feed_seq", "seq", "feed_pos"])
+    history = signals.select("chan_point", "event_type", *SIGNAL_ORDER)
+    judged = as_of_join(updates, history, ["chan_point"], "event_type", tiebreak=[*SIGNAL_ORDER[1:], "feed_pos"])
     relevant = judged.where(F.col("event_type") == OPEN).drop("event_type")
     return with_membership(relevant, "announcing_pub_key", own, "outbound")
+
+
+def relevant_node_updates(
+    graph_feed: DataFrame, own: DataFrame, channel_event: DataFrame, channel_feed: DataFrame
+) -> DataFrame:
+    """``of_followed_nodes`` for whole feeds."""
+    signals = stored_signals(channel_event).union(live_signals(channel_feed))
+    return of_followed_nodes(messages.node_updates(graph_feed), own, signals)
+
+
+def relevant_policy_updates(
+    graph_feed: DataFrame, own: DataFrame, channel_event: DataFrame, channel_feed: DataFrame
+) -> DataFrame:
+    """``of_open_channels`` for whole feeds."""
+    updates = cut_lineage(well_formed_policy_updates(graph_feed))
+    signals = stored_signals(channel_event).union(live_signals(channel_feed))
+    return of_open_channels(updates, own, cut_lineage(only(signals, "chan_point", updates.select("chan_point"))))

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hopledger.session import cached
+from hopledger.sources import json_lines
+from hopledger.sources.commits import numbered
 from hopledger.sources.data_folder import DataFolder
-from hopledger.sources.json_lines import intact
+from hopledger.sources.warehouse import quarantine_table
 
 POLL_INTERVAL = "10 seconds"
 
@@ -19,21 +21,23 @@ _SUPERVISION_SECONDS = 0.1
 
 
 class StreamJob(ABC):
-    """A job that follows one ``feed`` and keeps tables under ``path``, where its checkpoint also lives."""
+    """A job that follows one ``feed`` and keeps tables under ``path``, where its checkpoint also lives.
+
+    What a job has to remember lies in those tables, not in streaming state, since no message is ever too late.
+    Torn lines of a JSON feed go to its quarantine there.
+    """
 
     feed: str
     name: str
     # Whether a micro-batch is read often enough to be worth caching.
     rereads_batches = True
-    # Whether ``prepare`` keeps streaming state.
-    is_stateful = False
 
     def __init__(self, path: str):
         self.path = path
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose output goes to ``apply``."""
-        return stream
+    def prepare(self, landed: DataFrame) -> DataFrame:
+        """Narrow the intact messages of a micro-batch to what ``apply`` needs, before they are cached."""
+        return landed
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -47,9 +51,8 @@ class StreamJob(ABC):
         """Poll the feed every ``interval``; with ``None``, work off what has landed and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(self.read_stream(source))
-            .writeStream.outputMode("update")
-            .foreachBatch(self._apply_batch)
+            self.read_stream(source)
+            .writeStream.foreachBatch(self._apply_batch)
             .option("checkpointLocation", f"{self.path}/checkpoints/{self.name}")
             .trigger(**trigger)
             .start()
@@ -60,17 +63,18 @@ class StreamJob(ABC):
         run_together([self], source, interval=None)
 
     def read_stream(self, source: DataFolder) -> DataFrame:
-        """The feed's usable messages."""
-        return intact(source.stream(self.feed))
+        """The messages that the job follows."""
+        return source.stream(self.feed)
 
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Batch ids start again at 0 under a new checkpoint. The query id keeps such batches apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch) if self.rereads_batches else nullcontext():
-            if self.is_stateful:
-                # State is saved only as the batch is computed, which ``apply`` skips when it is retried.
-                batch.count()
-            self.apply(batch, f"batch-{query_id}-{batch_id}")
+        label = numbered(f"batch-{query_id}", batch_id)
+        if json_lines.TORN_LINE in batch.columns:
+            quarantine_table(batch.sparkSession, self.path, self.name).append(json_lines.torn(batch), f"torn-{label}")
+        prepared = self.prepare(json_lines.intact(batch))
+        with cached(prepared) if self.rereads_batches else nullcontext():
+            self.apply(prepared, label)
 
 
 def run_together(jobs: Iterable[StreamJob], source: DataFolder, interval: str | None = POLL_INTERVAL) -> None:

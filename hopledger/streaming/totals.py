@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from hopledger.functions.amounts import msat_total
 from hopledger.functions.times import hour_of
+from hopledger.operators.joins import regroupable, splittable
 from hopledger.plans.channels import channel_peers, with_peer
 from hopledger.plans.forwarding import both_sides_msat, measures_in_sat, sides
-from hopledger.session import cut_lineage
 from hopledger.sources import messages
+from hopledger.sources.data_folder import DataFolder
 from hopledger.sources.keyed_table import KeyedTable
 from hopledger.sources.warehouse import append_first_copies, forward_ledger
 from hopledger.streaming.runner import StreamJob
@@ -26,20 +27,19 @@ from hopledger.streaming.runner import StreamJob
 class PeerTotals(StreamJob):
     """Inbound and outbound totals per peer.
 
-    Channels get their peers from ``channel_event`` as it is when the job starts. Others belong to peer ''.
+    Totals are stored per channel and get their peers when they are read, from the channel history of ``source``
+    as it is then. So a channel whose open is stored after its first forwards leaves peer '' with all of them.
     """
 
     feed, name = "forward_feed", "peer_totals"
 
-    def __init__(self, path: str, channel_event: DataFrame):
+    def __init__(self, path: str, source: DataFolder):
         super().__init__(path)
-        spark = channel_event.sparkSession
         schema = """
-            pub_key string, amount_in decimal(38,0), fee_in decimal(38,0), count_in bigint,
-            amount_out decimal(38,0), fee_out decimal(38,0), count_out bigint"""
-        self._msat_totals = KeyedTable(spark, f"{path}/{self.name}", schema, ["pub_key"])
-        self._counted = forward_ledger(spark, f"{path}/{self.name}_forwards")
-        self._peers = cut_lineage(channel_peers(channel_event))
+            chan_id bigint, is_out boolean, amount_msat decimal(38,0), fee_msat decimal(38,0), forward_count bigint"""
+        self._side_totals = KeyedTable(source.spark, f"{path}/{self.name}_sides", schema, ["chan_id", "is_out"])
+        self._counted = forward_ledger(source.spark, f"{path}/{self.name}_forwards")
+        self._source = source
 
     def apply(self, batch: DataFrame, label: str) -> None:
         append_first_copies(self._counted, messages.forwards(batch), ["time_ns"], label)
@@ -53,11 +53,12 @@ class PeerTotals(StreamJob):
                 F.sum(sign).alias("forward_count"),
             )
         )
-        self._msat_totals.add(with_peer(per_side, self._peers).groupBy("pub_key").agg(*both_sides_msat()), label)
+        self._side_totals.add(per_side, label)
 
     def read(self) -> DataFrame:
         """The current totals in sat."""
-        return self._msat_totals.read().select("pub_key", *measures_in_sat())
+        by_peer = with_peer(self._side_totals.read(), channel_peers(self._source.read("channel_event")))
+        return by_peer.groupBy("pub_key").agg(*both_sides_msat()).select("pub_key", *measures_in_sat())
 
 
 class HourlyForwards(StreamJob):
@@ -79,16 +80,16 @@ class HourlyForwards(StreamJob):
         changed = self._counted.changes_by(label)
         key_columns = (hour_of("ts").alias("hour_start"), F.col("outgoing_channel_id").alias("chan_id"))
         touched = changed.select(*key_columns).distinct()
+        nearby = self._counted.read_near(changed, margin=timedelta(hours=1)).select("*", *key_columns)
         rebuilt = (
-            self._counted.read_near(changed, margin=timedelta(hours=1))
-            .groupBy(*key_columns)
+            regroupable(nearby.join(splittable(touched), list(self.key), "left_semi"))
+            .groupBy(*self.key)
             .agg(
                 F.count("*").alias("forward_count"),
                 F.sum("outgoing_amount_msat").alias("amount_msat"),
                 F.max("outgoing_amount_msat").alias("max_amount_msat"),
                 F.sum("fee_msat").alias("fee_msat"),
             )
-            .join(touched, list(self.key), "left_semi")
         )
         self._hours.swap(self._hours.lookup(touched), rebuilt, label)
 

@@ -15,9 +15,12 @@ from hopledger.collector.imports import import_node_info
 from hopledger.collector.preparation import open_warehouse
 from hopledger.collector.service import table_summary
 from hopledger.plans.channels import open_channels
+from hopledger.sources import messages
 from hopledger.sources.data_folder import DataFolder
 from hopledger.sources.warehouse import Warehouse
-from hopledger.streaming.ingest import ForwardIngest, NodeIngest
+from hopledger.streaming.gossip_ingest import NodeIngest
+from hopledger.streaming.ingest import ForwardIngest
+from hopledger.streaming.totals import HourlyForwards
 from tests.compare import assert_matches_definition, assert_same_rows
 from tests.faults import CRASH, crashing_after, run_through_crashes
 from tests.made_up import write_file, write_tables
@@ -84,6 +87,14 @@ def test_down_and_up_again_loses_only_the_import_flag(spark, awkward_data, tmp_p
     assert_same_rows(warehouse.channel_event.read(), expected)
 
 
+def test_htlc_events_survive_the_way_down_to_the_first_version_and_up_again(spark, awkward_data, tmp_path):
+    assert "event_type" not in jobs.migrate_htlc_events_down(spark, awkward_data, str(tmp_path)).columns
+    assert Warehouse(spark, str(tmp_path)).htlc_event.stored_version() == 1
+    upgraded = open_warehouse(spark, awkward_data, str(tmp_path)).htlc_event.read()
+    expected = messages.htlc_events(DataFolder(spark, awkward_data).read("htlc_feed"))
+    assert_same_rows(upgraded.select(*expected.columns), expected)
+
+
 @pytest.mark.parametrize(("name", "column"), [("channel_event", "type"), ("htlc_event", "event_type")])
 def test_an_interrupted_upgrade_rejects_each_bad_row_once(spark, tmp_path, name, column):
     legacy = spark.sql(f"VALUES ('3'), ('6'), ('OPEN'), ('1.5'), ('40000'), (NULL) AS legacy ({column})")
@@ -145,6 +156,30 @@ def test_a_json_feed_is_streamed_with_defaults_filled_in(spark, tmp_path):
     assert_same_rows(source.warehouse.quarantine("forwards").read(), [("torn line", lines[1])])
 
 
+def test_no_reader_drops_a_torn_line_without_a_trace(spark, tmp_path, caplog):
+    # The first two lines are damaged on purpose.
+    torn = ['{"seq": "one", "timestamp_ns": 1500}', '{"seq": 2, "timest']
+    (tmp_path / "forward_feed.json").write_text("\n".join([*torn, '{"seq": 3, "timestamp_ns": 3500}']))
+    source = DataFolder(spark, write_tables(tmp_path, channel_feed=[], graph_feed=[], tx_feed=[]))
+    output = str(tmp_path / "output")
+
+    assert source.read("forward_feed").count() == 1
+    assert "2 torn lines of forward_feed" in caplog.text
+    HourlyForwards(output, spark).drain(source)
+    assert_same_rows(Warehouse(spark, output).quarantine("hourly_forwards").read(), [("torn line", t) for t in torn])
+    with pytest.raises(validation.SchemaMismatch, match="forward_feed: 2 lines"):
+        validation.validate_feeds(source, output)
+    violations = validation.violations_table(spark, output, "forward_feed").read()
+    assert_same_rows(violations, [("forward_feed", "torn_line", line, 1) for line in torn])
+
+
+def test_json_node_features_may_be_a_list_or_keyed_by_bit(spark, tmp_path):
+    shapes = [{"17": {"is_known": True}}, [{"feature_bit": 17, "is_known": True}], {}, None]
+    (tmp_path / "node_snapshot.json").write_text("\n".join(json.dumps({"features": shape}) for shape in shapes))
+    features, known = DataFolder(spark, str(tmp_path)).read("node_snapshot").select("features"), (17, None, None, True)
+    assert_same_rows(features, [([known],), ([known],), ([],), (None,)])
+
+
 def test_a_json_snapshot_is_read_whole_or_not_at_all(spark, awkward_data, tmp_path):
     listed = DataFolder(spark, awkward_data).read("channel_snapshot")
     listed.write.json(f"{tmp_path}/channel_snapshot.json")

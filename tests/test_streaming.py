@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections import Counter
+from datetime import datetime
 from unittest.mock import patch
 
 import pytest
@@ -11,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from hopledger import catalog
 from hopledger.sources.data_folder import DataFolder
+from hopledger.sources.table import superseded_under
 from hopledger.sources.warehouse import Warehouse
 from hopledger.streaming import jobs
 from hopledger.streaming.gossip import GossipHeavyHitters
@@ -27,7 +30,7 @@ STREAMS = {
     "ingest_channel_events": ("channel_feed", 2),
     "ingest_htlc_events": ("htlc_feed", 1),
     "ingest_transactions": ("tx_feed", 3),
-    "ingest_node_updates": ("graph_feed", 1),
+    "ingest_node_updates": ("graph_feed", 2),
     "ingest_policy_updates": ("graph_feed", 3),
     "live_open_channels": ("channel_feed", 1),
     "live_known_peers": ("channel_feed", 1),
@@ -124,6 +127,41 @@ def test_a_new_checkpoint_replays_the_feed_without_losing_or_doubling(spark, tmp
     assert_same_rows(warehouse.forwards.read().select("time_ns"), [(0,), (1,)])
 
 
+@pytest.mark.parametrize(
+    ("job", "feed", "writes"),
+    [(jobs.ingest_htlc_events, "htlc_feed", 1), (jobs.ingest_channel_events, "channel_feed", 2)],
+)
+def test_a_retry_after_compaction_and_clean_up_doubles_nothing(spark, tmp_path, land, drain, job, feed, writes):
+    rows = awkward_tables()[feed]
+    land(feed, rows[0::2])
+    drain(job)
+    land(feed, rows[1::2])
+    with crashing_after(writes, under=tmp_path), pytest.raises(StreamingQueryException, match=CRASH):
+        drain(job)
+    for table in Warehouse(spark, str(tmp_path / "output")).tables():
+        table.compact()
+    superseded = superseded_under(spark, str(tmp_path / "output"))
+    assert superseded
+    for folder in superseded:
+        shutil.rmtree(folder)
+    assert_matches_definition(job, drain(job), tmp_path)
+
+
+def test_peer_totals_follow_a_channel_whose_open_is_stored_later(tmp_path, land, drain):
+    def copy(seq, chan_id):
+        amounts = {"amt_in_msat": 5_000, "amt_out_msat": 4_000, "fee_msat": 1_000}
+        return {"seq": seq, "timestamp_ns": 1, "chan_id_in": chan_id, "chan_id_out": 2, **amounts}
+
+    write_tables(tmp_path, channel_event=[])
+    land("forward_feed", [copy(seq=9, chan_id=1)])
+    assert_same_rows(drain(jobs.stream_peer_totals), [("", 5, 1, 1, 4, 1, 1)])
+    opened = {"ts": datetime(2024, 1, 1), "event_type": 0}
+    events = [{"seq": n, "chan_id": n, "pub_key": key, **opened} for n, key in ((1, "ann"), (2, "bob"))]
+    write_tables(tmp_path, channel_event=events)
+    land("forward_feed", [copy(seq=1, chan_id=3)])
+    assert_same_rows(drain(jobs.stream_peer_totals), [("", 5, 1, 1, 0, 0, 0), ("bob", 0, 0, 0, 4, 1, 1)])
+
+
 def test_a_failing_feed_stops_the_others_and_is_reported(spark, tmp_path, land):
     land("htlc_feed", [htlc(0, "offer")])
     land("forward_feed", [])
@@ -154,6 +192,17 @@ def test_a_late_failure_unites_two_bursts(land, drain):
     assert_same_rows(drain(jobs.stream_failure_bursts).select("failures"), [(26,), (10,)])
 
 
+def test_a_running_burst_is_extended_without_reading_its_earlier_failures(tmp_path, land, drain):
+    monday = 4 * 86_400
+    land("htlc_feed", [htlc(monday + 50 * step, "link_fail") for step in range(-20, 2)])
+    drain(jobs.stream_failure_bursts)
+    # This file, with the failures of the week before, is destroyed on purpose.
+    (earlier,) = tmp_path.glob("output/failures/*/period=1969-12-29/*.parquet")
+    earlier.write_bytes(b"no longer Parquet")
+    land("htlc_feed", [htlc(monday + 50 * step, "link_fail") for step in (1, 2)])
+    assert_same_rows(drain(jobs.stream_failure_bursts).select("failures", "targets"), [(23, 1)])
+
+
 def assert_heavy_hitters(reported, counts, one_in):
     total = sum(counts.values())
     estimates = {row.pub_key: row.updates for row in reported}

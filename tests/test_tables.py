@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from hopledger.functions.times import from_seconds
 from hopledger.plans import jobs
 from hopledger.session import scratch_folder
+from hopledger.sources.commits import numbered
+from hopledger.sources.files import Folder
 from hopledger.sources.keyed_table import KeyedTable
 from hopledger.sources.table import Table, superseded_under
 from tests.compare import assert_matches_definition, assert_same_rows
 from tests.faults import CRASH, crashing_after, run_through_crashes
+from tests.work_done import rows_scanned
 
 
 @pytest.fixture
@@ -90,6 +93,37 @@ def test_small_appends_are_merged_without_rewriting_the_rest(table, days, monkey
     assert ids(table.read()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_finished_batches_are_remembered_in_a_record_that_does_not_grow(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), "id bigint")
+    with monkeypatch.context() as patched:
+        patched.setattr("hopledger.sources.table.MERGE_WIDTH", 2)
+        for batch in range(9):
+            table.append(spark.range(batch, batch + 1), numbered("batch", batch))
+            patched.setattr(Folder, "names", lambda *_: pytest.fail("a write listed the table's folders"))
+        table.compact()
+    (newest,) = table.commits()
+    for folder in set(tmp_path.glob("commit=*")) - {tmp_path / newest.folder}:
+        shutil.rmtree(folder)
+    assert (tmp_path / newest.folder / "_record.json").read_text().count("batch") == 1
+
+    # The note of the newest commit is torn on purpose.
+    (tmp_path / "_newest.json").write_text('["commit=0')
+    for batch in (3, 8, 9):
+        table.append(spark.range(batch, batch + 1), numbered("batch", batch))
+    assert ids(table.read()) == list(range(10))
+
+
+def test_a_lookup_of_a_few_keys_reads_no_more_from_a_tenfold_table(spark, tmp_path):
+    def scanned(size):
+        counters = KeyedTable(spark, str(tmp_path / str(size)), "id bigint, n bigint", ["id"])
+        counters.initialize(spark.range(size).selectExpr(f"id * 7919 % {size} AS id", "1L AS n"))
+        found = counters.lookup(spark.range(5, size, size // 2))
+        assert found.count() == 2
+        return rows_scanned(found)
+
+    assert scanned(3_000_000) <= 1.5 * scanned(300_000) < 100_000
+
+
 def test_upserts_and_deletes_survive_merging(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("hopledger.sources.table.MERGE_WIDTH", 2)
     counters = KeyedTable(spark, str(tmp_path), "key string, n bigint", ["key"])
