@@ -1,21 +1,17 @@
-"""How central each node is: PageRank, core number and betweenness."""
+"""How central each node is: PageRank and core number."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopledger.functions.amounts import ratio, total
 from hopledger.functions.columns import or_else
-from hopledger.network.graph import Network, degrees, enabled_arcs
-from hopledger.network.iteration import broadcast_if_few, sending_along
+from hopledger.network.components import connected_groups
+from hopledger.network.graph import Graph, Network, degrees, enabled_arcs, with_ends_renamed
+from hopledger.network.iteration import sending_along
 from hopledger.operators.joins import splittable
-from hopledger.session import counted, cut_lineage, measured
-
-# One source's share of paths through a node varies by about 0.25 at most, which this sample brings to 0.013.
-BETWEENNESS_SOURCES = 384
+from hopledger.session import cut_lineage, measured, written_out
 
 
 def page_rank(network: Network, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -41,78 +37,48 @@ def page_rank(network: Network, iterations: int = 20, damping: float = 0.85) ->
     return network.with_keys(scores).select("pub_key", "score")
 
 
-def core_numbers(network: Network) -> DataFrame:
-    """Per node, the greatest k for which it lies in a set of nodes that each have k neighbours in the set.
-
-    Starting from its degree, each node repeatedly lowers its estimate to the greatest h for which h of
-    its neighbours estimate at least h (Montresor et al., Distributed k-Core Decomposition). Neighbours
-    are counted per estimate first; m links allow fewer than 2 * sqrt(m) different ones, even at a hub.
-    """
-    links = cut_lineage(network.links())
-    at_least = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("estimate")))
-    supported = (F.col("dst").alias("node"), F.least("estimate", at_least).alias("estimate"))
-
-    neighbours, current_sum = measured(degrees(links), total("neighbours"))
-    estimates, previous_sum = neighbours.toDF("node", "estimate"), None
-    with sending_along(links, network.size) as send:
-        # Estimates never rise, so they are final once their sum stays the same.
-        while current_sum != previous_sum:
-            previous_sum = current_sum
-            options = send(estimates).groupBy("dst", "estimate").count().select(*supported)
-            lowered = options.groupBy("node").agg(F.max("estimate").alias("estimate"))
-            estimates, current_sum = measured(lowered, total("estimate"))
-    return network.with_keys(neighbours.join(estimates, "node")).select(
-        "pub_key", or_else("neighbours", 0).alias("neighbours"), or_else("estimate", 0).cast("int").alias("core_number")
-    )
-
+def _links_among(network: Network, links: DataFrame, nodes: DataFrame) -> DataFrame:
+    return with_ends_renamed(links, network.per_node(nodes.selectExpr("node", "node AS same")))
 
-def _to_neighbours(values: DataFrame, links: DataFrame, name: str) -> DataFrame:
-    return values.withColumnRenamed("node", "src").join(links, "src").selectExpr("source", "dst AS node", name)
 
-
-def _levels(sources: DataFrame, links: DataFrame) -> list[DataFrame]:
-    """For each distance from 1 up: the number of shortest ``paths`` from each ``source`` to each ``node``."""
-    levels = [sources.select(F.col("node").alias("source"), "node", F.lit(1.0).alias("paths"))]
+def _without_trees(network: Network, links: DataFrame) -> DataFrame:
+    """The links of the 2-core. A chain that ends in a leaf goes in one step, however long it is."""
     while True:
-        # In an undirected graph, a neighbour that is not new lies in one of the last two levels.
-        seen = reduce(DataFrame.union, levels[-2:]).selectExpr("source", "node", "paths", "true AS is_seen")
-        arriving = _to_neighbours(levels[-1], links, "paths").withColumn("is_seen", F.lit(False))
-        merged = seen.union(arriving).groupBy("source", "node")
-        summed = merged.agg(F.sum("paths").alias("paths"), F.bool_or("is_seen").alias("is_seen"))
-        level, size = counted(summed.where("NOT is_seen").drop("is_seen"))
-        if not size:
-            return levels[1:]
-        levels.append(level)
-
+        nodes, has_leaves = measured(degrees(links), F.bool_or(F.col("neighbours") == 1))
+        if not has_leaves:
+            return links
+        thin = Graph(nodes.where("neighbours <= 2"), network.size)
+        chains = connected_groups(thin, _links_among(network, links, thin.nodes))
+        loose = chains.join(network.per_node(nodes.where("neighbours = 1")), "node").select("group")
+        gone = chains.join(network.per_node(loose), "group", "left_semi")
+        links = written_out(_links_among(network, links, nodes.join(network.per_node(gone), "node", "left_anti")))
 
-def _dependencies(sources: DataFrame, links: DataFrame) -> DataFrame:
-    """Per ``node``: its share of the shortest paths from each source to each other node, summed."""
-    gathered = sources.select("node", F.lit(0.0).alias("dependency"))
-    credits = sources.selectExpr("node AS source", "node", "0D AS credit").where(F.lit(False))
-    for level in reversed(_levels(sources, links)):
-        merged = level.unionByName(_to_neighbours(credits, links, "credit"), allowMissingColumns=True)
-        summed = merged.groupBy("source", "node").agg(F.max("paths").alias("paths"), F.sum("credit").alias("credit"))
-        onward = cut_lineage(summed.where("paths IS NOT NULL")).fillna(0.0, ["credit"])
-        credits = onward.selectExpr("source", "node", "credit + 1 / paths AS credit")
-        gathered = gathered.union(onward.selectExpr("node", "credit * paths"))
-    return gathered.groupBy("node").agg(F.sum("dependency").alias("dependency"))
 
+def core_numbers(network: Network) -> DataFrame:
+    """Per node, the greatest k for which it lies in a set of nodes that each have k neighbours in the set.
 
-def betweenness(network: Network, source_count: int = BETWEENNESS_SOURCES) -> DataFrame:
-    """The estimated share of the shortest paths between all other nodes that pass through each node.
-
-    This is Brandes' algorithm over the whole graph from a sample of sources, all searched at once. The
-    sample is chosen by a hash of the keys, so it repeats. With no more nodes than that, it is exact.
+    The trees that hang off the network have 1. Every other node starts from its degree and lowers its estimate
+    to the greatest h for which h of its neighbours estimate at least h (Montresor et al., Distributed k-Core
+    Decomposition), whenever a neighbour has lowered theirs. Neighbours are counted per estimate first; m links
+    allow fewer than 2 * sqrt(m) different ones, even at a hub.
     """
-    links, link_count = counted(network.links())
-    neighbours, linked_count = counted(degrees(links))
-    linked = network.with_keys(neighbours, "inner")
-    sources = cut_lineage(linked.orderBy(F.xxhash64("pub_key"), "node").limit(source_count).select("node"))
-    dependencies = _dependencies(sources, broadcast_if_few(links, link_count))
-    pairs = max((network.size - 1) * (network.size - 2), 1)
-    scale = max(linked_count / source_count, 1) / pairs
-    return network.with_keys(neighbours.join(dependencies, "node", "left")).select(
-        "pub_key",
-        or_else("neighbours", 0).alias("neighbours"),
-        F.least(or_else("dependency", 0.0) * scale, F.lit(1.0)).alias("betweenness"),
+    all_links = cut_lineage(network.links())
+    links = _without_trees(network, all_links)
+    at_least = F.sum("count").over(Window.partitionBy("src").orderBy(F.desc("estimate")))
+    supported = (F.col("src").alias("node"), F.least("estimate", at_least).alias("option"))
+    lowered = F.least(F.max("option"), F.max("estimate"))
+    outcome = (lowered.alias("estimate"), (lowered < F.max("estimate")).alias("is_changed"))
+
+    estimates, has_changed = degrees(links).selectExpr("node", "neighbours AS estimate", "true AS is_changed"), True
+    with sending_along(links, network.size) as send:
+        while has_changed:
+            affected = send(estimates.where("is_changed").select("node")).selectExpr("dst AS node").distinct()
+            around = send(affected).join(network.per_node(estimates.selectExpr("node AS dst", "estimate")), "dst")
+            options = around.groupBy("src", "estimate").count().select(*supported)
+            merged = estimates.unionByName(options, allowMissingColumns=True).groupBy("node").agg(*outcome)
+            estimates, has_changed = measured(merged, F.bool_or("is_changed"), store=written_out)
+    neighbours = or_else("neighbours", 0)
+    core_number = F.coalesce("estimate", F.least(neighbours, F.lit(1))).cast("int")
+    return network.with_keys(degrees(all_links).join(estimates, "node", "left")).select(
+        "pub_key", neighbours.alias("neighbours"), core_number.alias("core_number")
     )

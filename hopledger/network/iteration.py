@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hopledger.functions.columns import or_else
 from hopledger.operators.joins import splittable
-from hopledger.session import cached, cut_lineage, measured, shuffle_partitions
+from hopledger.session import cached, cut_lineage, measured, shuffle_partitions, written_out
 
 # The tables that are broadcast here have a few numbers per row, which makes this about 20 MB.
 MAX_BROADCAST_ROWS = 500_000
@@ -59,23 +59,31 @@ def best_routes(nodes: DataFrame, arcs: DataFrame, extended: Column) -> DataFram
     """The least ``label`` with which each ``node`` can be reached, by Bellman-Ford.
 
     ``nodes`` lists every node, with a ``label`` where routes start and null elsewhere. ``extended`` is
-    the label at the end of an arc, given ``label`` at its start and the arc's columns.
+    the label at the end of an arc, given ``label`` at its start and the arc's columns. Only nodes whose
+    label has improved send it on, and the others are touched once per checkpoint.
     """
-    # A node keeps its label by sending it to itself. Each step then reads the one before only once.
+    # An improved node keeps its label by sending it to itself. Each step then reads the one before only once.
     loops = nodes.selectExpr("node AS src", "node AS dst")
     is_loop = F.col("src") == F.col("dst")
     looped = arcs.where(~is_loop).unionByName(loops, allowMissingColumns=True)
     looped, node_count = measured(looped, F.count_if(is_loop))
 
     held = F.when(is_loop, F.col("label"))
-    least = F.min(held.otherwise(extended))
-    outcome = (least.alias("label"), (~least.eqNullSafe(F.min(held))).alias("is_changed"))
-    is_news, receiver = is_loop | F.col("is_changed"), F.col("dst").alias("node")
+    message = (F.col("dst").alias("node"), held.otherwise(extended).alias("label"), held.alias("held"))
+    outcome = (F.min("label").alias("label"), (~F.min("label").eqNullSafe(F.min("held"))).alias("is_changed"))
 
     labels, has_changed = nodes.where("label IS NOT NULL").withColumn("is_changed", F.lit(True)), True
     with sending_along(looped, node_count) as send:
+
+        def messages(news: DataFrame) -> DataFrame:
+            return send(news).where(is_loop | F.col("is_changed")).select(*message)
+
         while has_changed:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                labels = send(labels).where(is_news).groupBy(receiver).agg(*outcome)
-            labels, has_changed = measured(labels, F.bool_or("is_changed"))
+            news, settled = labels.where("is_changed"), labels.selectExpr("node", "label AS best")
+            for _ in range(STEPS_PER_CHECKPOINT - 1):
+                offers = messages(news).groupBy("node").agg(*outcome)
+                offers = offers.join(broadcast_if_few(settled, node_count), "node", "left")
+                news = offers.where("best IS NULL OR label < best").drop("best")
+            merged = messages(news).union(settled.select("node", "best", "best")).groupBy("node").agg(*outcome)
+            labels, has_changed = measured(merged, F.bool_or("is_changed"), store=written_out)
     return labels.drop("is_changed")

@@ -39,7 +39,17 @@ def core_numbers(graph: Graph) -> dict[str, int]:
 
 
 def betweenness(graph: Graph) -> dict[str, float]:
-    """Betweenness straight from its definition, with path counts from powers of the adjacency matrix."""
+    """Betweenness straight from its definition. No path leaves its connected part, so each is taken alone."""
+    pairs, scores = (len(graph) - 1) * (len(graph) - 2), {}
+    for start in graph:
+        if start not in scores:
+            part = {node: graph[node] for node in reachable(graph, start)}
+            scores |= {node: shares / pairs for node, shares in _shares_of_paths(part).items()}
+    return scores
+
+
+def _shares_of_paths(graph: Graph) -> dict[str, float]:
+    """Each node's shares of the shortest paths of all pairs, with path counts from powers of the adjacency matrix."""
     size = len(graph)
     adjacent = np.array([[b in graph[a] for b in graph] for a in graph], dtype=float)
     paths, distance, frontier = np.eye(size), np.where(np.eye(size), 0, np.inf), np.eye(size)
@@ -52,7 +62,7 @@ def betweenness(graph: Graph) -> dict[str, float]:
         is_on_the_way = np.add.outer(distance[number], distance[number]) == distance
         through = np.outer(paths[number], paths[number]) * is_on_the_way
         through[number, :] = through[:, number] = 0
-        scores[node] = (through / np.maximum(paths, 1)).sum() / ((size - 1) * (size - 2))
+        scores[node] = (through / np.maximum(paths, 1)).sum()
     return scores
 
 

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from fractions import Fraction
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from hopledger.network import centrality, iteration, jobs
-from hopledger.network.flow import ORIGIN, TOLERANCE, min_cost_flow, routes_of
+from hopledger.network import iteration, jobs
+from hopledger.network.betweenness import betweenness
+from hopledger.network.flow import ORIGIN, min_cost_flow, routes_of
 from hopledger.network.graph import Network, priced_arcs
 from hopledger.network.rebalancing import PLAN_PAYMENT_MSAT
+from hopledger.session import side_by_side
 from hopledger.sources.data_folder import load
 from tests import brute_force
 from tests.compare import assert_matches_definition, assert_same_rows, query
 from tests.made_up import awkward_tables, write_tables
+from tests.work_done import with_job_count
 
 OWN_KEYS = "SELECT pub_key FROM node_snapshot WHERE is_own"
 
@@ -76,20 +78,39 @@ def test_core_numbers_equal_those_from_peeling(spark, request, data):
     assert_same_rows(jobs.node_core_numbers(spark, data_dir), expected)
 
 
+def test_long_tails_and_long_bridges_cost_the_core_numbers_few_steps(spark, tmp_path):
+    cliques = [(base + a, base + b) for base in (0, 300) for a in range(4) for b in range(a)]
+    data_dir = one_way_network(tmp_path, [*cliques, *pairwise(range(3, 301)), *pairwise(range(303, 1_300))])
+    rows, job_count = with_job_count(spark, lambda: jobs.node_core_numbers(spark, data_dir).collect())
+    assert {row.pub_key: row.core_number for row in rows} == brute_force.core_numbers(whole_graph(data_dir))
+    assert job_count < 160
+
+
 def test_betweenness_is_exact_on_a_small_network(spark, awkward_data):
     graph = whole_graph(awkward_data)
     expected = [(key, len(graph[key]), float(score)) for key, score in brute_force.betweenness(graph).items()]
     assert_same_rows(jobs.node_betweenness(spark, awkward_data), expected)
 
 
-def test_betweenness_from_a_sample_of_sources_is_close(spark, sample_data):
-    exact = brute_force.betweenness(whole_graph(sample_data))
-    rows = centrality.betweenness(Network.of(*load(spark, sample_data, *jobs.GRAPH)), source_count=128).collect()
+def assert_betweenness_within_bounds(rows, data_dir):
+    exact = brute_force.betweenness(whole_graph(data_dir))
     assert max(abs(row.betweenness - exact[row.pub_key]) for row in rows) <= 0.05
     assert sum(row.betweenness for row in rows) == pytest.approx(sum(exact.values()), rel=0.1)
     assert all(row.betweenness == 0 for row in rows if row.neighbours < 2)
 
 
+def test_betweenness_from_a_sample_of_sources_is_close_and_repeats(spark, sample_data):
+    network = Network.of(*load(spark, sample_data, *jobs.GRAPH))
+    first, second = side_by_side(spark, lambda _: sorted(betweenness(network, batch=128).collect()), range(2))
+    assert_betweenness_within_bounds(first, sample_data)
+    assert first == second
+
+
+def test_islands_take_no_sources_from_the_part_that_has_paths(spark, tmp_path):
+    data_dir = one_way_network(tmp_path, [*pairwise(range(12)), *((a, a + 1) for a in range(100, 6_100, 2))])
+    assert_betweenness_within_bounds(jobs.node_betweenness(spark, data_dir).collect(), data_dir)
+
+
 def assert_valid_communities(rows, data_dir):
     sql = f"SELECT node1_pub, node2_pub FROM edge_snapshot WHERE node1_pub NOT IN ({OWN_KEYS})"
     graph = brute_force.undirected(query(data_dir, f"{sql} AND node2_pub NOT IN ({OWN_KEYS})")[1])
@@ -112,11 +133,10 @@ def test_communities_do_not_depend_on_the_order_of_rows(spark, awkward_data, tmp
     assert_same_rows(jobs.network_communities(spark, reversed_data), rows)
 
 
-def solve(spark, arcs, demands, **options):
+def solve(spark, arcs, demands):
     return min_cost_flow(
         spark.createDataFrame(arcs, "src bigint, dst bigint, capacity bigint, cost bigint"),
         spark.createDataFrame(demands, "node bigint, units bigint, penalty bigint"),
-        **options,
     )
 
 
@@ -126,13 +146,13 @@ def test_a_flow_is_rerouted_where_the_greedy_choice_blocks_a_better_one(spark):
     assert_same_rows(routes.select("hops.dst", "units"), [([1, 4], 1), ([2, 3], 1)])
 
 
-def gains_on_a_tangled_network(spark, **options):
-    """The gain of the flow that is found, the greatest possible one, and that less the tolerance on each hop."""
+def test_a_flow_with_free_cycles_and_parallel_arcs_is_optimal_and_splits_into_routes(spark):
     draw = random.Random(3)
     arcs = [(ORIGIN, node, 4, 0) for node in range(3)]
     arcs += [(*draw.sample(range(9), 2), draw.randint(0, 3), draw.choice([0, 0, 2, 5])) for _ in range(35)]
     demands = [(6, 3, 4), (7, 5, 9), (8, 4, 6), (99, 1, 50)]
-    flows = solve(spark, arcs, demands, **options).collect()
+    solution = solve(spark, arcs, demands)
+    flows = solution.collect()
 
     received = Counter()
     for arc in flows:
@@ -142,28 +162,21 @@ def gains_on_a_tangled_network(spark, **options):
     assert all(0 <= received[node] <= units for node, units, _ in demands)
     gain = sum(received[node] * penalty for node, _, penalty in demands) - sum(arc.flow * arc.cost for arc in flows)
     rewards = [(node, "sink", units, -penalty) for node, units, penalty in demands]
-    markup = Fraction(TOLERANCE) * sum(penalty for _, _, penalty in demands) / len(demands)
-    marked_up = [(a, b, room, cost + markup) for a, b, room, cost in arcs]
-    return gain, *(brute_force.greatest_gain(paid + rewards, ORIGIN, "sink") for paid in (arcs, marked_up))
-
-
-def test_a_flow_with_free_cycles_and_parallel_arcs_is_optimal(spark):
-    gain, greatest, _ = gains_on_a_tangled_network(spark)
-    assert gain == greatest > 0
+    assert gain == brute_force.greatest_gain(arcs + rewards, ORIGIN, "sink") > 0
 
+    routed = Counter()
+    for route in routes_of(solution.withColumn("flow", F.col("flow") * 1_000)).collect():
+        assert [hop.src for hop in route.hops] == [ORIGIN, *(hop.dst for hop in route.hops[:-1])]
+        routed.update({hop.arc: route.units for hop in route.hops})
+    assert routed == {arc.arc: arc.flow * 1_000 for arc in flows}
 
-def test_a_relaxed_flow_is_feasible_nearly_optimal_and_announced(spark, caplog):
-    gain, greatest, greatest_after_tolerance = gains_on_a_tangled_network(spark, exact_phases=0)
-    assert greatest_after_tolerance <= gain <= greatest
-    assert "still bidding" in caplog.text
 
-
-def test_thousands_of_routes_through_one_hub_are_settled_exactly(spark, caplog):
-    suppliers = range(2, 2_502)
+@pytest.mark.parametrize("wanted", [999, 55_000])
+def test_any_number_of_routes_through_one_hub_is_settled_exactly(spark, wanted):
+    suppliers = range(2, wanted + 302)
     arcs = [arc for node in suppliers for arc in ((ORIGIN, node, 1, 0), (node, 0, 1, node))]
-    flows = solve(spark, [*arcs, (0, 1, 5_000, 0)], [(1, 2_200, 10_000)])
-    assert_same_rows(flows.where("dst = 0").select("src", "flow"), [(node, 1) for node in suppliers[:2_200]])
-    assert "still bidding" not in caplog.text
+    flows = solve(spark, [*arcs, (0, 1, 2 * wanted, 0)], [(1, wanted, 1_000_000)])
+    assert_same_rows(flows.where("dst = 0").select("src", "flow"), [(node, 1) for node in suppliers[:wanted]])
 
 
 def test_the_rebalance_plan_is_feasible_and_optimal(spark, sample_data):
@@ -175,6 +188,11 @@ def test_the_rebalance_plan_is_feasible_and_optimal(spark, sample_data):
     arcs = {(arc.chan_id, arc.src): arc for arc in usable if arc.src not in own}
     room = {key: arc.capacity * 500 // PLAN_PAYMENT_MSAT for key, arc in arcs.items()}
 
+    listed = "FROM channel_snapshot QUALIFY NOT bool_or(is_closed) OVER (PARTITION BY channel_point)"
+    balances = dict(query(sample_data, f"SELECT (chan_id, remote_pubkey), coalesce(local_balance, 0) {listed}")[1])
+    ours = ((arc.chan_id, arc.dst) for arc in usable if arc.src in own)
+    first_hops = {hop: balances.get(hop, 0) * 1_000 // PLAN_PAYMENT_MSAT for hop in ours}
+
     plan, used = jobs.rebalance_plan(spark, sample_data).collect(), Counter()
     for route in plan:
         hops = list(zip(route.chan_ids, route.pub_keys, strict=True))
@@ -183,12 +201,15 @@ def test_the_rebalance_plan_is_feasible_and_optimal(spark, sample_data):
         assert route.fee_msat == route.payments * sum(arcs[hop].fee_msat for hop in hops)
         assert route.expected_revenue_msat == route.payments * worth[route.target_pub_key]
         used.update(dict.fromkeys([*hops, route.source_pub_key, route.target_pub_key], route.payments))
+        used["first", route.first_chan_id] += route.payments
+        assert used["first", route.first_chan_id] <= first_hops[route.first_chan_id, route.source_pub_key]
     assert all(used[hop] <= room[hop] for hop in room)
     assert all(used[route.source_pub_key] <= spare[route.source_pub_key] for route in plan)
     assert all(used[route.target_pub_key] <= -spare[route.target_pub_key] for route in plan)
 
     network = [(a.src, ("back", a.src) if a.dst in own else a.dst, room[key], a.fee_msat) for key, a in arcs.items()]
-    network += [("us", key, count, 0) for key, count in spare.items() if count > 0]
+    network += [("us", ("out", key), count, 0) for key, count in spare.items() if count > 0]
+    network += [(("out", key), key, count, 0) for (_, key), count in first_hops.items()]
     network += [(("back", key), "home", -count, -worth[key]) for key, count in spare.items() if count < 0]
     gain = sum(route.expected_revenue_msat - route.fee_msat for route in plan)
     assert gain == brute_force.greatest_gain(network, "us", "home") > 0
