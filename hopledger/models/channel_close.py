@@ -25,6 +25,11 @@ FEATURES = ("log_uses", "log_idle_days", "log_outages", "is_down", "is_imported"
 _TRAINING_OFFSETS = (0, 15, 30)
 
 
+def first_forward_needed(cutoff: datetime) -> datetime:
+    """How far back a backtest at ``cutoff`` looks at the forwards."""
+    return cutoff - timedelta(days=HORIZON_DAYS + max(_TRAINING_OFFSETS) + LOOKBACK_DAYS)
+
+
 def open_channels_at(channel_event: DataFrame, forwards: DataFrame, moments: list[datetime]) -> DataFrame:
     """The channels open just before each ``moment``, their features from before it, and if they ``did_close``."""
     moment, event_type = F.col("moment"), F.col("event_type")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopledger.models import channel_close, forecast, htlc_failure, segments, statistics
 from hopledger.session import scratch_folder
-from hopledger.sources.data_folder import load
+from hopledger.sources.data_folder import DataFolder, load
 
 HTLC_CUTOFF = datetime(2024, 7, 25)
 CLOSE_CUTOFF = datetime(2024, 5, 1)
@@ -61,8 +61,9 @@ def predict_channel_close(
     Liquidity bought for a channel that is about to close is wasted. The true outcome stands next to the
     chance.
     """
-    path = output or scratch_folder(spark, "channel-close")
-    return channel_close.backtest(*load(spark, data_dir, "channel_event", "forwards"), cutoff, path)
+    source, path = DataFolder(spark, data_dir), output or scratch_folder(spark, "channel-close")
+    forwards = source.read("forwards", channel_close.first_forward_needed(cutoff), cutoff)
+    return channel_close.backtest(source.read("channel_event"), forwards, cutoff, path)
 
 
 def forecast_channel_forwards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,10 +9,11 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopledger.functions.amounts import percent
+from hopledger.functions.amounts import percent, whole_div
 from hopledger.functions.columns import or_else
 from hopledger.functions.times import Instant, from_seconds, hours, instant
 from hopledger.operators.joins import splittable
+from hopledger.operators.ordered import OrderedRows
 from hopledger.operators.selection import Ids
 from hopledger.plans.channels import channel_peers
 from hopledger.plans.forwarding import MEASURES, tagged_channels, totals_by_tag
@@ -34,13 +35,15 @@ class GroupType(IntEnum):
 class ForwardsRequest:
     """A request for totals. Times are inclusive epoch seconds.
 
-    ``from_ts`` 0 means no start and ``to_ts`` 0 means now. Empty ``ids`` ask for all groups.
+    ``from_ts`` 0 means no start and ``to_ts`` 0 means now. Empty ``ids`` ask for all groups. A tag may
+    hold any number of channels, so it is answered in pages of ``page_channels``.
     """
 
     group_type: GroupType | None = None
     from_ts: int = 0
     to_ts: int = 0
     ids: Ids = ()
+    page_channels: int = 100
 
     def __post_init__(self) -> None:
         if self.group_type not in list(GroupType):
@@ -68,7 +71,8 @@ def aggregated_forwards(
     """Answer a request with one row per group, each listing its channels.
 
     Channel and peer groups carry the numbers of ``JoinedTotals.per_alias``. Tag groups count each
-    forward once and need ``channel_snapshot``, where the tags are kept.
+    forward once and need ``channel_snapshot``, where the tags are kept. They take one row per ``page``,
+    numbered from 0, each with the totals of the whole tag.
     """
     start, end = request.time_range(now)
     ids = request.wanted_ids()
@@ -83,8 +87,8 @@ def aggregated_forwards(
     elif channel_snapshot is None:
         raise ValueError("a tag request needs the channel snapshot")
     else:
-        members = _tag_members(channel_snapshot, channel_event, node_event)
-        groups = totals_by_tag(forwards, channel_snapshot, start, end, ids).join(members, "tag")
+        members = _tag_members(channel_snapshot, channel_event, node_event, request.page_channels)
+        groups = members.join(splittable(totals_by_tag(forwards, channel_snapshot, start, end, ids)), "tag")
         group_id, name, channels = "tag", "tag", F.col("members")
     return groups.select(
         F.lit(request.from_ts).cast("long").alias("from_ts"),
@@ -94,6 +98,7 @@ def aggregated_forwards(
         F.col(name).alias("group_name"),
         channels.alias("channels"),
         *MEASURES,
+        *(["page"] if request.group_type == GroupType.TAG else []),
     )
 
 
@@ -131,7 +136,9 @@ def _channel_info(chan_id: Column, tags: Column) -> Column:
     return F.struct(chan_id.alias("chan_id"), "alias", "pub_key", tags.alias("tags"))
 
 
-def _tag_members(channel_snapshot: DataFrame, channel_event: DataFrame, node_event: DataFrame) -> DataFrame:
+def _tag_members(
+    channel_snapshot: DataFrame, channel_event: DataFrame, node_event: DataFrame, page_channels: int
+) -> DataFrame:
     described = (
         tagged_channels(channel_snapshot)
         .groupBy("chan_id")
@@ -141,5 +148,6 @@ def _tag_members(channel_snapshot: DataFrame, channel_event: DataFrame, node_eve
         .withColumn("alias", or_else("alias", ""))
     )
     member = _channel_info(F.col("chan_id"), F.col("tags"))
-    by_tag = described.withColumn("tag", F.explode("tags")).groupBy("tag")
-    return by_tag.agg(F.sort_array(F.collect_list(member)).alias("members"))
+    in_order = OrderedRows.checkpointed(described.withColumn("tag", F.explode("tags")), ["tag"], ["chan_id"])
+    paged = in_order.running_sum(place=F.lit(1)).rows.withColumn("page", whole_div(F.col("place") - 1, page_channels))
+    return paged.groupBy("tag", "page").agg(F.sort_array(F.collect_list(member)).alias("members"))

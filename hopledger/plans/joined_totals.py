@@ -10,6 +10,7 @@ the number of rows that each channel would have matched.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from hopledger.functions.columns import or_else
 from hopledger.functions.times import Instant
 from hopledger.operators.joins import splittable
 from hopledger.operators.picks import HISTORY_ORDER
-from hopledger.operators.selection import Ids, only
+from hopledger.operators.selection import Ids, if_few, only
 from hopledger.plans.forwarding import both_sides_msat, channel_list, side_totals
 
 _SIDE_MEASURES = ("amount_msat", "fee_msat", "forward_count")
@@ -127,7 +128,12 @@ class JoinedTotals:
         return matches.withColumn("copies", F.col("events") * or_else("alias_rows", 1))
 
     def _peer_uses(self, start: Instant | None, end: Instant | None, pub_keys: Ids | None) -> DataFrame:
-        uses = side_totals(self.forwards, start, end).join(self._event_counts(), "chan_id", "left")
+        chan_ids = None
+        if isinstance(pub_keys, Collection):
+            # The forwards know channels, not peers, so only a list of those can reach their scan.
+            few = if_few(only(self.channel_event, "pub_key", pub_keys).select("chan_id"))
+            chan_ids = None if few is None else [row.chan_id for row in few]
+        uses = side_totals(self.forwards, start, end, chan_ids).join(self._event_counts(), "chan_id", "left")
         multiplied = {name: F.col(name) * or_else("events", 1) for name in _SIDE_MEASURES}
         return only(uses, "pub_key", pub_keys).withColumns(multiplied)
 

@@ -13,7 +13,7 @@ from hopledger.operators.joins import splittable
 from hopledger.operators.ordered import OrderedRows
 from hopledger.operators.percentiles import exact_percentiles
 from hopledger.operators.picks import HISTORY_ORDER, latest, newest_ts
-from hopledger.operators.selection import with_membership
+from hopledger.operators.selection import only, with_membership
 from hopledger.plans.nodes import own_nodes
 from hopledger.schemas import POLICY_KEY, POLICY_SETTING_COLUMNS, POLICY_SETTINGS
 from hopledger.session import cut_lineage
@@ -123,7 +123,8 @@ def fee_change_impact(routing_policy: DataFrame, forwards: DataFrame, span_hours
     readings = changes.select(
         "chan_id", "seq", F.struct(*changes.columns).alias("change"), F.explode(F.lit([-1, 0, 1])).alias("offset")
     ).withColumn("ts", F.col("change.ts") + hours(span_hours) * offset)
-    timeline = readings.unionByName(_outgoing(forwards), allowMissingColumns=True)
+    traffic = only(_outgoing(forwards), "chan_id", changes.select("chan_id"))
+    timeline = readings.unionByName(traffic, allowMissingColumns=True)
     # A reading has no time_ns and so sorts before the forwards of its own instant.
     running = OrderedRows.of(timeline, ["chan_id"], ["ts", "time_ns", "seq"]).running_sum(
         count=F.col("time_ns").isNotNull().cast("long"), amount=widened("outgoing_amount_msat"), fee="fee_msat"

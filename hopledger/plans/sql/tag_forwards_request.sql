@@ -1,4 +1,4 @@
--- The totals of every tag in the response layout.
+-- The totals of every tag in the response layout, with its channels in pages of 100.
 WITH uses AS (
     SELECT 'in' AS side, incoming_channel_id AS chan_id, incoming_amount_msat AS amount, fee_msat, ts FROM forwards
     UNION ALL
@@ -12,12 +12,13 @@ WITH uses AS (
 ), aliases AS (
     SELECT pub_key, last(alias ORDER BY ts, seq) AS alias FROM node_event GROUP BY pub_key
 ), members AS (
-    SELECT tag, list({'chan_id': chan_id, 'alias': coalesce(alias, ''), 'pub_key': pub_key, 'tags': tags}
-                     ORDER BY chan_id) AS channels
-    FROM tagged
+    SELECT tag, page,
+           list({'chan_id': chan_id, 'alias': coalesce(alias, ''), 'pub_key': pub_key, 'tags': tags}
+                ORDER BY chan_id) AS channels
+    FROM (SELECT *, (row_number() OVER (PARTITION BY tag ORDER BY chan_id) - 1) // 100 AS page FROM tagged)
     JOIN (SELECT chan_id, list(tag ORDER BY tag) AS tags FROM tagged GROUP BY chan_id) USING (chan_id)
     LEFT JOIN peers USING (chan_id) LEFT JOIN aliases USING (pub_key)
-    GROUP BY tag
+    GROUP BY tag, page
 ), totals AS (
     SELECT tag,
        (coalesce(sum(amount) FILTER (side = 'in'), 0) // 1000)::BIGINT AS amount_in,
@@ -29,5 +30,5 @@ WITH uses AS (
     FROM tagged LEFT JOIN uses USING (chan_id) GROUP BY tag
 )
 SELECT 0::BIGINT AS from_ts, 0::BIGINT AS to_ts, 2 AS group_type, tag AS group_id, tag AS group_name, channels,
-       amount_in, fee_in, count_in, amount_out, fee_out, count_out
+       amount_in, fee_in, count_in, amount_out, fee_out, count_out, page
 FROM members JOIN totals USING (tag)

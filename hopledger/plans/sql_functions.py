@@ -25,10 +25,11 @@ CREATE OR REPLACE TEMPORARY FUNCTION agg_forwards_by_{key}(
 WITH side_totals AS (
     SELECT chan_id, is_out, sum(CAST(amount AS decimal(19, 0))) AS amount,
            sum(CAST(fee_msat AS decimal(19, 0))) AS fee, count(*) AS forward_count
-    FROM forwards LATERAL VIEW stack(
+    FROM forwards_by_period LATERAL VIEW stack(
         2, incoming_channel_id, false, incoming_amount_msat, outgoing_channel_id, true, outgoing_amount_msat
     ) AS chan_id, is_out, amount
     WHERE ts >= ifnull(start_ts, ts) AND ts <= ifnull(end_ts, ts)
+      AND period >= ifnull(trunc(date(start_ts), 'week'), period) AND period <= ifnull(date(end_ts), period)
     GROUP BY chan_id, is_out
 ), multiplied AS (
     SELECT {group}, is_out, sort_array(collect_set(chan_id)) AS chan_ids,
@@ -39,13 +40,18 @@ WITH side_totals AS (
     WHERE ids IS NULL OR array_contains(ids, {key})
     GROUP BY {group}, is_out
 ), named AS (
-    SELECT * FROM multiplied LEFT JOIN (SELECT pub_key, alias FROM node_event GROUP BY pub_key, alias) USING (pub_key)
+    SELECT {key}, is_out, struct(pub_key, alias, chan_ids, amount, fee, forward_count) AS side
+    FROM multiplied LEFT JOIN (SELECT pub_key, alias FROM node_event GROUP BY pub_key, alias) USING (pub_key)
+), paired AS (
+    -- A full join of the two sides would scan the forwards twice. As in a join, a null key pairs with nothing.
+    SELECT {key}, collect_list(side) FILTER (WHERE NOT is_out) AS ins, collect_list(side) FILTER (WHERE is_out) AS outs
+    FROM named GROUP BY {key}, {key} IS NULL AND is_out
 )
 SELECT {leading}, coalesce(i.alias, o.alias, '') AS alias,
        ifnull(i.amount, 0) AS amount_in, ifnull(i.fee, 0) AS fee_in, ifnull(i.forward_count, 0) AS count_in,
        ifnull(o.amount, 0) AS amount_out, ifnull(o.fee, 0) AS fee_out, ifnull(o.forward_count, 0) AS count_out
        {trailing}
-FROM (SELECT * FROM named WHERE NOT is_out) i FULL JOIN (SELECT * FROM named WHERE is_out) o USING ({key})
+FROM paired LATERAL VIEW OUTER explode(ins) AS i LATERAL VIEW OUTER explode(outs) AS o
 """
 
 FUNCTIONS = (
@@ -73,5 +79,6 @@ def register(source: DataFolder) -> None:
     for name in SCHEMAS:
         if source.offers(name):
             source.read(name).createOrReplaceTempView(name)
+    source.read_with_periods("forwards").createOrReplaceTempView("forwards_by_period")
     for statement in FUNCTIONS:
         source.spark.sql(statement)

@@ -135,3 +135,10 @@ def test_sql_functions_take_arguments(spark, data_dir, tables):
         JoinedTotals.per_alias(*tables).by_peer(TUESDAY, TUESDAY, ["bob"]),
     )
     assert spark.sql("SELECT array_subtract(array('b', 'a', 'b', 'c'), array('c'))").first()[0] == ["a", "b"]
+
+
+def test_a_tag_with_more_channels_than_a_page_holds_takes_several_rows(spark, data_dir, tables):
+    request = ForwardsRequest(GroupType.TAG, page_channels=1)
+    pages = aggregated_forwards(request, *tables, *load(spark, data_dir, "channel_snapshot"))
+    expected = [("both", 0, [1], 3), ("both", 1, [2], 3), ("one", 0, [1], 2)]
+    assert_same_rows(pages.select("group_id", "page", "channels.chan_id", "count_in"), expected)

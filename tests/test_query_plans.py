@@ -4,11 +4,25 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from hopledger.plans import forwarding, jobs
-from hopledger.sources.data_folder import load
+from hopledger.collector.preparation import open_warehouse
+from hopledger.models import channel_close
+from hopledger.models import jobs as model_jobs
+from hopledger.plans import forwarding, jobs, sql_functions
+from hopledger.sources.data_folder import DataFolder, load
+
+
+@pytest.fixture(scope="module")
+def collected_data(spark, sample_data, tmp_path_factory):
+    """The sample data with its forwards taken over into the warehouse."""
+    folder = tmp_path_factory.mktemp("collected")
+    for file in Path(sample_data).glob("*.parquet"):
+        (folder / file.name).symlink_to(file)
+    open_warehouse(spark, str(folder), f"{folder}/warehouse", "forwards")
+    return str(folder)
 
 
 @pytest.fixture
@@ -65,3 +79,31 @@ def test_top_destinations_are_limited_before_the_shuffle(spark, sample_data, pla
 def test_the_wallet_ledger_does_not_pass_through_one_task(spark, sample_data, plan_of):
     plan = plan_of(jobs.wallet_running_balance(spark, sample_data))
     assert re.search(r"Input \[\d+\]: \[tx_hash.*\nArguments: hashpartitioning\(_slice", plan)
+
+
+def test_reads_of_a_time_range_leave_the_other_periods_of_the_warehouse_unopened(
+    spark, collected_data, plan_of, monkeypatch
+):
+    monkeypatch.setattr(channel_close, "backtest", lambda channel_event, forwards, *_: forwards)
+    moment = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-05' AS ts")
+    for rows in (
+        jobs.channel_forwards_request(spark, collected_data),
+        model_jobs.predict_channel_close(spark, collected_data),
+        DataFolder(spark, collected_data).read_near("forwards", moment),
+    ):
+        assert re.search(r"PartitionFilters: .*period#\d+ >= 202.*period#\d+ <= 202", plan_of(rows))
+
+
+@pytest.mark.parametrize("key", ["chan_id", "pub_key"])
+def test_the_sql_functions_scan_only_their_periods_and_those_once(spark, collected_data, plan_of, key):
+    sql_functions.register(DataFolder(spark, collected_data))
+    arguments = "TIMESTAMP_NTZ '2024-03-05', TIMESTAMP_NTZ '2024-03-20', NULL"
+    plan = plan_of(spark.sql(f"SELECT * FROM agg_forwards_by_{key}({arguments})"))
+    assert len(re.findall("ReadSchema: .*fee_msat", plan)) == 1
+    assert re.search(r"PartitionFilters: .*2024-03-04.*2024-03-20", plan)
+
+
+def test_a_request_for_one_peer_reaches_the_scan_as_its_channels(spark, sample_data, plan_of):
+    peer = jobs.known_peers(spark, sample_data).where("channels = 2").first().pub_key
+    plan = plan_of(jobs.agg_forwards_by_pub_key(spark, sample_data, ids=[peer]))
+    assert re.search(r"PushedFilters: .*In\(incoming_channel_id", plan)
