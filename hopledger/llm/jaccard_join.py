@@ -103,7 +103,7 @@ def _shared_entries(sets: DataFrame) -> DataFrame:
     """The prefix entries of the matrix whose ``column`` has several ``holders``."""
     entries = sets.select("node", "size", F.explode("prefix").alias("column"))
     shared = entries.groupBy("column").agg(F.count("*").alias("holders")).where("holders > 1")
-    return cut_lineage(entries.join(lookup_table(shared), "column"))
+    return cut_lineage(entries.join(splittable(shared), "column"))
 
 
 def _blocks(entries: DataFrame, similarity: Similarity) -> DataFrame:
