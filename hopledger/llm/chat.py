@@ -134,6 +134,7 @@ def link_quotations(messages: DataFrame, min_quote_chars: int = 8) -> DataFrame:
 
     A null text is empty, and repeated rows count once. Null turns come last, and a hash orders different
     messages with one turn. The rows without a conversation id form one conversation. Other columns are ignored.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     parsed = written_out(_parsed(messages, max(1, min_quote_chars)))
     tree, count, longest = measured(_reply_tree(parsed), F.count("*"), or_else(F.max("messages"), 1))

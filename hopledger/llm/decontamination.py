@@ -124,6 +124,7 @@ def remove_benchmark_passages(
 
     Each row is judged on its own, whatever its id. A null text has no words and stays null. An item without
     words matches nothing, items with the same ``item_id`` are reported as one, and a null one as ''.
+    Texts of any length are read whole. No documents give no rows, and an empty benchmark changes no text.
     ``part_bytes`` of items make one automaton, about a hundred times their size, and do not change the result.
     """
     if match_words < 1 or not 0 < item_share <= 1:

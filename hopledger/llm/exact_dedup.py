@@ -160,6 +160,7 @@ def find_exact_duplicates(documents: DataFrame, index_path: str | None = None) -
 
     Texts are equal if their bytes are, and a null text counts as empty. Of equal texts exactly one row is kept,
     even if it is repeated: that with the largest id. A null id loses to any other. Other columns are ignored.
+    Texts of any length are read whole, and an empty table gives an empty result.
     The index stays under ``index_path``, by default in the session's shared folder.
     """
     return TextIndex.build(documents, index_path or scratch_folder(documents.sparkSession, "text-index")).verdicts()

@@ -222,6 +222,7 @@ def link_similar_documents(documents: DataFrame, similarity: Similarity = Simila
     A text with fewer words than a shingle is one shingle, and a null or blank one links with nothing.
     ``component_id`` is the least id that links lead to, and ``n_links`` counts the other rows that a row
     links with directly. Null ids sort last, repeated rows link with each other, and other columns are ignored.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     return _grouped(documents, similarity).select(
         "doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id"), "n_links"

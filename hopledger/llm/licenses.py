@@ -152,7 +152,7 @@ def scan_licenses(
     of its distinct word pairs stand close together. A match gives the ``license``, the ``containment``, the
     ``first_word`` of the notice's best and earliest place, and the notice's length ``n_words``.
     A null or empty text has no matches. Rows with the same id, or with none, are reported together as one.
-    Other columns are ignored.
+    Other columns are ignored. Texts of any length are read whole, and an empty table gives an empty result.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("the containment must lie in (0, 1]")

@@ -71,6 +71,7 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame
     with all its columns, the shortened ``text`` and ``n_lines_removed``, which replaces a column of that name.
     A text may end up empty, and a null one stays null. Null ids come last, and a hash orders different texts
     with one id. Rows equal in id and text are one document and get one answer.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     if min_lines < 1:
         raise ValueError("a chunk needs at least one line")

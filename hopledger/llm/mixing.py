@@ -68,7 +68,8 @@ def mix_sources(
     Each row comes back once per copy, with all its columns, its ``copy`` number from 0 and a ``shuffle_key``;
     these two replace columns of the same names. The whole result ascends by that key, within and across
     partitions. Counts and order depend only on ``seed``, ``doc_id`` and ``text``, so repeated rows get equal
-    counts, and a rerun or a retried task gives the same mix.
+    counts, and a rerun or a retried task gives the same mix. Texts of any length are copied whole, and an empty
+    table gives an empty mix.
     """
     if not all(0 <= number < math.inf for number in (epochs, *(weights or {}).values())):
         raise ValueError("weights and epochs must be finite and not negative")

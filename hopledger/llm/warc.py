@@ -113,8 +113,8 @@ def write_archive(
     are dated ``captured_at`` in UTC. The path must be on a file system that both Spark and PyArrow can reach.
 
     Null HTML is an empty payload, a null id loses to any other, and a null or empty URL becomes ``about:blank``.
-    Spaces, control and non-ASCII characters in URLs are percent-encoded. Other columns are ignored, and no
-    pages make an archive without files.
+    Spaces, control and non-ASCII characters in URLs are percent-encoded. Other columns are ignored, no
+    payload is truncated, and an empty table makes an archive without files.
     """
     spark = pages.sparkSession
     shards, uri = shards or shuffle_partitions(spark), Folder(spark, path).uri
