@@ -26,7 +26,8 @@ from hopledger.session import cut_lineage
 
 _VIEWS = ("text", "metadata")
 _CALIBRATION_SHARE = 5
-_NEWTON_STEPS = 50
+_NEWTON_STEPS, _SETTLED = 50, 0.01
+_ROWS_AT_ONCE = 2048
 # Ridge penalties. A measure varies by a few tenths, so it needs far larger weights than a flag.
 _MEASURE_PENALTY, _FLAG_PENALTY, _BIAS_PENALTY = 0.003, 0.3, 0.003
 
@@ -53,16 +54,22 @@ class CoTraining:
 def _logistic_weights(inputs: np.ndarray, outcomes: np.ndarray, penalty: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Logistic regression by damped Newton steps, with each weight drawn towards its ``prior``."""
 
+    def logits(weights: np.ndarray) -> np.ndarray:
+        return (inputs @ weights.astype(inputs.dtype)).astype(float)
+
     def loss(weights: np.ndarray) -> float:
-        logits = inputs @ weights
-        return (np.logaddexp(0, logits) - outcomes * logits).sum() + penalty @ (weights - prior) ** 2 / 2
+        return np.logaddexp(0, (1 - 2 * outcomes) * logits(weights)).sum() + penalty @ (weights - prior) ** 2 / 2
 
     weights = prior
     for _ in range(_NEWTON_STEPS):
-        chances = (1 + np.tanh(inputs @ weights / 2)) / 2
-        slope = inputs.T @ (chances - outcomes) + penalty * (weights - prior)
-        step = np.linalg.solve((inputs.T * chances * (1 - chances)) @ inputs + np.diag(penalty), slope)
-        if slope @ step < 1e-3:
+        chances = (1 + np.tanh(logits(weights) / 2)) / 2
+        slope = (chances - outcomes).astype(inputs.dtype) @ inputs + penalty * (weights - prior)
+        curvature, doubts = np.diag(penalty), np.sqrt(chances * (1 - chances)).astype(inputs.dtype)
+        for start in range(0, len(inputs), _ROWS_AT_ONCE):
+            scaled = inputs[start : start + _ROWS_AT_ONCE] * doubts[start : start + _ROWS_AT_ONCE, None]
+            curvature += scaled.T @ scaled
+        step = np.linalg.solve(curvature, slope)
+        if slope @ step < _SETTLED:
             break
         while loss(weights - step) > loss(weights):
             step /= 2
@@ -85,7 +92,7 @@ class ViewClassifier:
         views, held = views.filter(is_known), is_held_out[is_known]
         outcomes = passes.drop_null().cast(pa.float64()).to_numpy()
         seen, columns = np.unique(pc.list_flatten(views.field("flags")).to_numpy(), return_inverse=True)
-        inputs = np.zeros((len(views), 1 + measures + len(seen)))
+        inputs = np.zeros((len(views), 1 + measures + len(seen)), np.float32)
         inputs[:, 0] = 1
         inputs[:, 1 : 1 + measures] = pc.list_flatten(views.field("measures")).to_numpy().reshape(len(views), measures)
         inputs[pc.list_parent_indices(views.field("flags")).to_numpy(), 1 + measures + columns] = 1
@@ -135,7 +142,8 @@ class QualityModel:
 
         It is kept if its text is neither null nor blank, and each label has its wanted value with a probability
         of ``threshold`` or more. Each row is judged on its own and comes back with all its columns, except those
-        that the results replace. Null metadata counts as a value of its own.
+        that the results replace. Null metadata counts as a value of its own. Texts of any length are read whole,
+        and an empty table gives an empty result.
         """
         rows = _with_views(wrapped(documents), self.terms, self.settings.metadata)
         # If the views are independent given the label, their evidence beyond the base rate adds up.
