@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from hopledger.functions.announcements import ANNOUNCED, with_canonical_announcement
 from hopledger.functions.channel_keys import canonical_point, is_channel_point
 from hopledger.operators.changes import unlike_history
-from hopledger.operators.joins import splittable
 from hopledger.operators.picks import latest
-from hopledger.operators.selection import only, with_membership
+from hopledger.operators.selection import key_set, only, with_membership
+from hopledger.operators.small import gathered_if_small
 from hopledger.plans import channels
 from hopledger.plans.nodes import own_nodes
 from hopledger.schemas import POLICY_KEY, POLICY_SETTINGS, SNAPSHOTS
-from hopledger.session import at_once, counted, cut_lineage
+from hopledger.session import at_once, counted
 from hopledger.sources import messages
 from hopledger.sources.data_folder import DataFolder
 from hopledger.sources.table import Table
@@ -30,15 +30,15 @@ def _append(table: Table, rows: DataFrame, *order: str) -> DataFrame:
     # Numbering the rows lets the sort spread any number of copies of one row over several tasks.
     rows, count = counted(rows.withColumns({"origin": F.lit(IMPORTED), "copy": F.monotonically_increasing_id()}))
     if count:
-        append_history(table, table.padded(rows), [*order, "copy"], label)
+        append_history(table, gathered_if_small(table.padded(rows), count), [*order, "copy"], label)
     return table.added_by(label)
 
 
 def import_channel_lists(warehouse: Warehouse, channel_snapshot: DataFrame) -> DataFrame:
     """Append, and return, the listed opens and then the listed closes that the history lacks."""
     key = ["event_type", "chan_point"]
-    stored = channels.opens_and_closes(warehouse.channel_event.read()).select(*key).distinct()
-    missing = messages.listed_channel_events(channel_snapshot).join(splittable(stored), key, "left_anti")
+    stored = channels.opens_and_closes(warehouse.channel_event.read()).select(*key)
+    missing = messages.listed_channel_events(channel_snapshot).join(key_set(stored), key, "left_anti")
     return _append(warehouse.channel_event, missing, *key)
 
 
@@ -81,8 +81,8 @@ def bootstrap(warehouse: Warehouse, source: DataFolder, label: str | None = None
     def channels_then_nodes() -> tuple[DataFrame, DataFrame, DataFrame]:
         events = import_channel_lists(warehouse, channel_snapshot)
         # All later steps need only the last event of each type, channel and peer.
-        history = warehouse.channel_event.read().drop("payload")
-        history = cut_lineage(latest(history, ["event_type", "chan_point", "pub_key"]))
+        history = gathered_if_small(warehouse.channel_event.read().drop("payload"))
+        history = gathered_if_small(*counted(latest(history, ["event_type", "chan_point", "pub_key"])))
         nodes, _ = at_once(
             warehouse.spark,
             lambda: import_node_info(warehouse, node_snapshot, history),

@@ -11,15 +11,21 @@ from hopledger.operators.ordered import OrderedRows
 
 
 def as_of_join(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], value: str, tiebreak: Sequence[str]
+    rows: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    tiebreak: Sequence[str],
+    count: int | None = None,
 ) -> DataFrame:
     """Give each row the ``value`` of its key's latest history row at or before its ``ts``, else null.
 
     Both inputs are merged into one timeline per key, so the cost is one sort and no row is ever
     paired with more than one history row. ``tiebreak`` names columns of either input that tell its
-    rows of equal time apart; among history rows the greatest wins.
+    rows of equal time apart; among history rows the greatest wins. Pass the ``count`` of both inputs
+    together if it is known.
     """
     states = history.withColumns({"_is_row": F.lit(False), "_state": F.struct(value)}).drop(value)
     timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(states, allowMissingColumns=True)
-    filled = OrderedRows.of(timeline, keys, ["ts", "_is_row", *tiebreak]).last_known(_in_force="_state")
+    filled = OrderedRows.of(timeline, keys, ["ts", "_is_row", *tiebreak], count).last_known(_in_force="_state")
     return filled.rows.where("_is_row").select(*rows.columns, f"_in_force.{value}")

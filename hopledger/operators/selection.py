@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hopledger.functions.columns import or_else
 from hopledger.operators.joins import splittable
+from hopledger.operators.small import gathered_if_small
 
 # A short list of ids, or a one-column table of any size.
 Ids = Collection[int] | Collection[str] | DataFrame
@@ -31,16 +32,21 @@ def among_few(keys: DataFrame) -> Column:
     return condition
 
 
+def key_set(keys: DataFrame) -> DataFrame:
+    """The distinct keys, ready for a join with rows among which one of them may be hot."""
+    return splittable(gathered_if_small(keys).distinct())
+
+
 def only(rows: DataFrame, column: str, ids: Ids | None) -> DataFrame:
     """The rows whose ``column`` is among ``ids``. ``None`` keeps all rows; repeated ids count once."""
     if ids is None:
         return rows
     if isinstance(ids, DataFrame):
-        return rows.join(splittable(ids.toDF(column).distinct()), column, "left_semi").select(*rows.columns)
+        return rows.join(key_set(ids.toDF(column)), column, "left_semi").select(*rows.columns)
     return rows.where(F.col(column).isin(list(ids)))
 
 
 def with_membership(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``, which says whether ``column`` is in the one-column table ``ids``."""
-    members = splittable(ids.toDF(column).distinct()).withColumn(flag, F.lit(True))
+    members = key_set(ids.toDF(column)).withColumn(flag, F.lit(True))
     return rows.join(members, column, "left").select(*rows.columns, or_else(flag, False).alias(flag))

@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 from hopledger.functions.amounts import total, widened
 from hopledger.functions.columns import ColumnOrName
 from hopledger.functions.times import Instant, date_of, instant, within
-from hopledger.operators.joins import splittable
-from hopledger.operators.selection import among_few
+from hopledger.operators.selection import among_few, key_set
+from hopledger.operators.small import gathered_if_small, is_small
 from hopledger.operators.time_spans import in_spans, time_spans
 from hopledger.sources.commits import Commit, CommitRecord, numbered
 from hopledger.sources.files import Folder
@@ -133,8 +133,9 @@ class Table:
         if self.time_column in keys.columns:
             rows = self.read_near(keys).where(within(self.time_column, start, None))
         else:
-            rows = self.read(start).where(among_few(keys))
-        return rows.join(splittable(keys.distinct()), keys.columns, "left_semi").select(*self.columns)
+            rows = self.read(start)
+            rows = rows if is_small(rows) else rows.where(among_few(keys))
+        return rows.join(key_set(keys), keys.columns, "left_semi").select(*self.columns)
 
     def read_newest_period(self) -> DataFrame:
         """The rows of the last period that holds any."""
@@ -173,11 +174,14 @@ class Table:
         """``rows`` with a null for each declared column that they lack."""
         return self.empty().unionByName(rows, allowMissingColumns=True)
 
-    def append(self, rows: DataFrame, label: str, withdraw: DataFrame | None = None) -> None:
-        """Add ``rows`` and, in the same step, hide the stored rows in ``withdraw``; once per label."""
+    def append(self, rows: DataFrame, label: str, withdraw: DataFrame | None = None, is_sorted: bool = False) -> None:
+        """Add ``rows`` and, in the same step, hide the stored rows in ``withdraw``; once per label.
+
+        Rows that were just sorted, roughly by time, are spread well enough and are not shuffled again.
+        """
         if not self.has(label):
             self.merge_small_commits()
-            self._publish(rows, label, withdraw)
+            self._publish(rows, label, withdraw, is_sorted=is_sorted)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole contents, once per label. The old ones stay readable until then."""
@@ -237,32 +241,31 @@ class Table:
         return rows.select(*self.columns, *extra)
 
     def _publish(
-        self, rows: DataFrame, label: str, withdraw: DataFrame | None = None, since: int | None = None
+        self,
+        rows: DataFrame,
+        label: str,
+        withdraw: DataFrame | None = None,
+        since: int | None = None,
+        is_sorted: bool = False,
     ) -> None:
         staged, rows = f"_staged-{uuid.uuid4().hex}", rows.select(*self.columns)
-        if self.sort_key and not self.time_column:
-            # An append is small and soon merged, so only the other writes are worth a sort across files.
-            rows = rows.sortWithinPartitions(*self.sort_key) if since is None else rows.orderBy(*self.sort_key)
-        self._write(rows, f"{self.path}/{staged}")
+        if self.time_column:
+            # Rebalancing merges small periods and splits large ones; sorting makes time filters skip row groups.
+            rows = rows.withColumn("period", self.period_of(self.time_column))
+            rows = rows if is_sorted else rows.hint("rebalance", "period")
+            rows = rows.sortWithinPartitions("period", self.time_column)
+        elif self.sort_key and since is None:
+            # An append is soon merged, so only the other writes are worth a sort across files.
+            rows = rows.sortWithinPartitions(*self.sort_key)
+        elif self.sort_key:
+            rows = gathered_if_small(rows).orderBy(*self.sort_key)
+        rows.write.parquet(f"{self.path}/{staged}", partitionBy="period" if self.time_column else None)
         if withdraw is not None and not withdraw.isEmpty():
             withdraw.select(*self.columns).write.parquet(f"{self.path}/{staged}/{_WITHDRAWN}")
         number = self.next_number()
         commit = Commit(number, number if since is None else since, self.version, label)
         self._record().publish(self._folder, staged, commit)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        if not self.time_column:
-            rows.write.parquet(path)
-            return
-        # Rebalancing merges small periods and splits large ones; sorting makes time filters skip row groups.
-        (
-            rows.withColumn("period", self.period_of(self.time_column))
-            .hint("rebalance", "period")
-            .sortWithinPartitions("period", self.time_column)
-            .write.partitionBy("period")
-            .parquet(path)
-        )
-
 
 def superseded_under(spark: SparkSession, path: str) -> list[str]:
     """The superseded folders of all tables at or below ``path``. Streaming checkpoints are not searched."""

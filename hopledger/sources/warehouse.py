@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hopledger.functions.columns import as_json, or_else
 from hopledger.operators.picks import earliest
+from hopledger.operators.small import gathered_if_small
 from hopledger.schemas import STORED
 from hopledger.session import cached
 from hopledger.sources.keyed_table import KeyedTable
@@ -86,9 +87,9 @@ def append_history(
     table: Table, rows: DataFrame, order: Sequence[str], label: str, withdraw: DataFrame | None = None
 ) -> None:
     """Append to a history table under new ``seq`` values, which follow the stored ones in ``order``."""
-    last_seq = table.added_last().agg(or_else(F.max("seq"), 0)).scalar()
-    numbered = rows.orderBy(*order).withColumn("seq", last_seq + 1 + F.monotonically_increasing_id())
-    table.append(numbered, label, withdraw)
+    last_seq = gathered_if_small(table.added_last()).agg(or_else(F.max("seq"), 0)).scalar()
+    numbered = gathered_if_small(rows).orderBy(*order).withColumn("seq", last_seq + 1 + F.monotonically_increasing_id())
+    table.append(numbered, label, withdraw, is_sorted=True)
 
 
 def append_first_copies(

@@ -14,6 +14,7 @@ from hopledger.operators.changes import changes
 from hopledger.operators.joins import regroupable, splittable
 from hopledger.operators.picks import HISTORY_ORDER, latest
 from hopledger.operators.selection import only
+from hopledger.operators.small import gathered_if_small
 from hopledger.plans.nodes import own_nodes
 from hopledger.schemas import OPEN, POLICY_KEY, POLICY_SETTINGS
 from hopledger.session import at_once, counted, cut_lineage, measured
@@ -58,8 +59,8 @@ class GossipIngest(Ingest):
         """The well-formed entries of a batch."""
 
     @abstractmethod
-    def relevant(self, entries: DataFrame, signals: DataFrame) -> DataFrame:
-        """The entries that concern us, given all opens and closes of their subjects."""
+    def relevant(self, entries: DataFrame, count: int) -> DataFrame:
+        """Those of the counted entries that concern us, by all opens and closes of their subjects."""
 
     @abstractmethod
     def keep_set_current(self, news: DataFrame, label: str) -> None:
@@ -108,9 +109,10 @@ class GossipIngest(Ingest):
             affected = affected.unionByName(overtaken.drop("since"))
         followed = self.followed(self._signals.read_matching(affected.select(self.subject)))
         by_key = regroupable(only(affected, self.subject, followed)).groupBy(*self.key)
-        starts, earliest = measured(by_key.agg(F.min(_position()).alias("start")), F.min("start.ts").cast("string"))
-        if earliest:
-            self._judge_from(starts, _time(earliest), label)
+        starts = by_key.agg(F.min(_position()).alias("start"))
+        starts, count, earliest = measured(starts, F.count("*"), F.min("start.ts").cast("string"))
+        if count:
+            self._judge_from(gathered_if_small(starts, count), _time(earliest), label)
 
     def _judge_from(self, starts: DataFrame, earliest: Column, label: str) -> None:
         """Replace the stored rows of each key from its ``start`` on by the changes among its entries."""
@@ -119,11 +121,11 @@ class GossipIngest(Ingest):
         def reopened(table: Table) -> DataFrame:
             return table.read(start=earliest).join(starts, key).where(is_reopened).drop("start")
 
-        def relevant_entries() -> DataFrame:
-            entries = cut_lineage(reopened(self._heard))
-            return self.relevant(entries, cut_lineage(self._signals.read_matching(entries.select(self.subject))))
+        def relevant_entries() -> tuple[DataFrame, int]:
+            heard, count = counted(reopened(self._heard))
+            return self.relevant(gathered_if_small(heard, count), count), count
 
-        entries, (outdated, is_late), known = at_once(
+        (entries, heard_count), (outdated, is_late), known = at_once(
             starts.sparkSession,
             relevant_entries,
             lambda: counted(reopened(self.table)),
@@ -133,7 +135,8 @@ class GossipIngest(Ingest):
             known = known.unionByName(self.table.read_matching(outdated.select(*key)))
         before = _in_force(regroupable(known.join(starts, key)).where(~is_reopened), key, self.compared)
         changed = changes(entries, self.comparable(before), key, FEED_ORDER, self.compared)
-        append_history(self.table, changed, FEED_ORDER, label, withdraw=outdated if is_late else None)
+        withdrawn = outdated if is_late else None
+        append_history(self.table, gathered_if_small(changed, heard_count), FEED_ORDER, label, withdrawn)
 
 
 def _time(text: str) -> Column:
@@ -168,8 +171,8 @@ class NodeIngest(GossipIngest):
     def entries(self, batch: DataFrame) -> DataFrame:
         return messages.node_updates(batch)
 
-    def relevant(self, entries: DataFrame, signals: DataFrame) -> DataFrame:
-        return relevance.of_followed_nodes(entries, self._own, signals)
+    def relevant(self, entries: DataFrame, count: int) -> DataFrame:
+        return relevance.of_followed_nodes(entries, self._own, self._signals.read_matching(entries.select("pub_key")))
 
     def keep_set_current(self, news: DataFrame, label: str) -> None:
         if self.warehouse.known_peers.exists():
@@ -193,8 +196,9 @@ class PolicyIngest(GossipIngest):
     def entries(self, batch: DataFrame) -> DataFrame:
         return relevance.well_formed_policy_updates(batch)
 
-    def relevant(self, entries: DataFrame, signals: DataFrame) -> DataFrame:
-        return relevance.of_open_channels(entries.drop("outbound"), self._own, signals)
+    def relevant(self, entries: DataFrame, count: int) -> DataFrame:
+        signals, signal_count = counted(self._signals.read_matching(entries.select("chan_point")))
+        return relevance.of_open_channels(entries.drop("outbound"), self._own, signals, count + signal_count)
 
     def keep_set_current(self, news: DataFrame, label: str) -> None:
         channels, points = self.warehouse.open_channels, news.select("chan_point").where("chan_point <> ''")

@@ -14,7 +14,7 @@ from hopledger.operators.joins import splittable
 from hopledger.operators.selection import only, with_membership
 from hopledger.plans.channels import opens_and_closes
 from hopledger.schemas import OPEN, POLICY_KEY, POLICY_SETTINGS
-from hopledger.session import cut_lineage
+from hopledger.session import counted
 from hopledger.sources import messages
 from hopledger.sources.messages import FEED_ORDER
 
@@ -58,13 +58,14 @@ def of_followed_nodes(updates: DataFrame, own: DataFrame, signals: DataFrame) ->
     return updates.join(splittable(followed), "pub_key").where(is_followed).select(*updates.columns)
 
 
-def of_open_channels(updates: DataFrame, own: DataFrame, signals: DataFrame) -> DataFrame:
-    """The policy updates of channels that were open with us on arrival. Both inputs are read several times.
+def of_open_channels(updates: DataFrame, own: DataFrame, signals: DataFrame, count: int) -> DataFrame:
+    """The policy updates of channels that were open with us on arrival.
 
-    ``outbound`` says whether one of our ``own`` nodes announced the policy.
+    ``outbound`` says whether one of our ``own`` nodes announced the policy. The updates and signals, of which
+    there are ``count`` together, are read several times.
     """
     history = signals.select("chan_point", "event_type", *SIGNAL_ORDER)
-    judged = as_of_join(updates, history, ["chan_point"], "event_type", tiebreak=[*SIGNAL_ORDER[1:], "feed_pos"])
+    judged = as_of_join(updates, history, ["chan_point"], "event_type", [*SIGNAL_ORDER[1:], "feed_pos"], count)
     relevant = judged.where(F.col("event_type") == OPEN).drop("event_type")
     return with_membership(relevant, "announcing_pub_key", own, "outbound")
 
@@ -81,6 +82,7 @@ def relevant_policy_updates(
     graph_feed: DataFrame, own: DataFrame, channel_event: DataFrame, channel_feed: DataFrame
 ) -> DataFrame:
     """``of_open_channels`` for whole feeds."""
-    updates = cut_lineage(well_formed_policy_updates(graph_feed))
+    updates, update_count = counted(well_formed_policy_updates(graph_feed))
     signals = stored_signals(channel_event).union(live_signals(channel_feed))
-    return of_open_channels(updates, own, cut_lineage(only(signals, "chan_point", updates.select("chan_point"))))
+    signals, signal_count = counted(only(signals, "chan_point", updates.select("chan_point")))
+    return of_open_channels(updates, own, signals, update_count + signal_count)

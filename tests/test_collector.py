@@ -14,6 +14,7 @@ from hopledger.collector.catch_up import forward_cursor
 from hopledger.collector.imports import import_node_info
 from hopledger.collector.preparation import open_warehouse
 from hopledger.collector.service import table_summary
+from hopledger.operators import small
 from hopledger.plans.channels import open_channels
 from hopledger.sources import messages
 from hopledger.sources.data_folder import DataFolder
@@ -43,6 +44,12 @@ def test_the_collector_ends_with_the_same_tables_however_often_it_is_stopped(spa
     assert all(any(tmp_path.glob(f"{name}/*/period=*")) for name in warehouse.series())
 
 
+def test_the_plans_for_large_inputs_give_the_same_tables(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(small, "SMALL_BYTES", -1)
+    monkeypatch.setattr(small, "SMALL_ROWS", -1)
+    assert_matches_definition(jobs.collector_start, jobs.collector_start(spark, awkward_data), awkward_data)
+
+
 def test_a_second_bootstrap_appends_nothing(spark, awkward_data, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     assert jobs.bootstrap_import(spark, awkward_data, str(tmp_path)).count() > 0
