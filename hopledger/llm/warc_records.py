@@ -66,13 +66,13 @@ def page_member(
     }
     if not original:
         return _member(headers, http + _BLANK_LINE + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": record_id(original[0]),
         "WARC-Refers-To-Target-URI": _target(original[1]),
         "WARC-Refers-To-Date": date,
     }
-    return _member(headers | reference, http + _BLANK_LINE)
+    return _member(headers | pointer, http + _BLANK_LINE)
 
 
 def read_pages(stream: BinaryIO) -> Iterator[dict]:
