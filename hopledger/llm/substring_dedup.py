@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from hopledger.functions.columns import or_else
@@ -244,6 +244,7 @@ def remove_repeated_substrings(documents: DataFrame, window_words: int = 50, sha
     columns, the shortened ``text``, ``n_words``, ``n_removed`` and the ``removed_spans`` as ranges of word
     numbers; these replace columns of the same names. A null text stays null. Null ids come last, and a
     hash orders different texts with one id. Rows equal in id and text are one document and get one answer.
+    Texts of any length are read whole, and an empty table gives an empty result.
     ``shard_bytes`` is how much text a task holds at a time, and does not change the result.
     """
     if window_words < 1:
@@ -258,20 +259,24 @@ def remove_repeated_substrings(documents: DataFrame, window_words: int = 50, sha
         F.col("row.text").alias("text"),
         F.col("row").withField("text", F.lit("")).alias("row"),
     )
+
+    def one_per_task(some: DataFrame, name: str) -> GroupedData:
+        return some.withColumn("task", F.col(name).cast("int")).repartitionById(count, "task").groupBy("task")
+
     # All four uses below read the same shuffle of the corpus.
-    shards = rows.withColumn("shard", F.expr(f"mark div {2**62 // count + 1}")).groupBy("shard")
+    shards = one_per_task(rows.withColumn("shard", F.expr(f"mark div {2**62 // count + 1}")), "shard")
     messages = shards.applyInArrow(
         lambda rows: search.announce(rows),
         "owner long, shard long, probe_keys binary, block_keys binary, blocks binary",
     )
-    requests = messages.groupBy("owner").applyInArrow(
+    requests = one_per_task(messages, "owner").applyInArrow(
         lambda messages: search.look_up(messages), "shard long, place long, asker long, has_twin boolean"
     )
-    passages = shards.cogroup(requests.groupBy("shard")).applyInArrow(
+    passages = shards.cogroup(one_per_task(requests, "shard")).applyInArrow(
         lambda rows, requests: search.send(rows, requests),
         "shard long, id long, sender long, start long, text binary, blocks array<int>, has_twin array<boolean>",
     )
-    findings = shards.cogroup(passages.groupBy("shard")).applyInArrow(
+    findings = shards.cogroup(one_per_task(passages, "shard")).applyInArrow(
         lambda rows, passages: search.extend(rows, passages),
         "shard long, id long, start long, words long, is_sure boolean, digest_high long, digest_low long",
     )
@@ -279,7 +284,7 @@ def remove_repeated_substrings(documents: DataFrame, window_words: int = 50, sha
     same_words = Window.partitionBy("digest_high", "digest_low", "is_sure").orderBy("id", "shard", "start")
     repeats = findings.withColumn("copy", F.row_number().over(same_words)).where("is_sure OR copy > 1")
     fields = f"kept binary, n_words long, n_removed long, removed_spans {SPANS}, has_text boolean"
-    results = shards.cogroup(repeats.select("shard", "start", "words").groupBy("shard")).applyInArrow(
+    results = shards.cogroup(one_per_task(repeats.select("shard", "start", "words"), "shard")).applyInArrow(
         _cut, rows.schema.fromDDL(fields).add(rows.schema["row"])
     )
     text = F.when(F.col("has_text"), F.col("kept").cast("string"))

@@ -70,3 +70,4 @@ def test_the_corpus_is_shuffled_once(spark, sample_data):
     result.collect()
     final_plan = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert final_plan.count("FileScan") == 1
+    assert "hashpartitioning(task" not in final_plan
