@@ -12,13 +12,16 @@ every overlap. The rows are cut into blocks, and so the product into tiles, in t
 
 Sets with a common column tend to share a block, and no block outgrows its limits. A large group of near
 copies thus becomes many equal tiles, which are spread over the cluster.
+
+Counting links takes all those tiles, but finding components does not. There, one tile per block first
+connects the large groups, and the product then leaves out the tiles inside each of them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import groupby, pairwise
 
@@ -42,6 +45,9 @@ from hopledger.session import counted, cut_lineage, measured, shuffle_partitions
 _SHARED_IN_PREFIX = 3
 _PANEL_COLUMNS = 4096
 _TILES_PER_BATCH = 256
+# Kin in fewer blocks than this have too few tiles to be worth a pass that spares some of them.
+_CROWDED_PARTS = 4
+_NO_GROUP = -1
 
 
 @dataclass(frozen=True)
@@ -106,34 +112,71 @@ def _shared_entries(sets: DataFrame) -> DataFrame:
     return cut_lineage(entries.join(splittable(shared), "column"))
 
 
-def _blocks(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each ``node`` that may link a ``block``, with sets of like size and the same fullest column."""
+def _kin(trait: str) -> Column:
+    return F.xxhash64(trait, F.floor(4 * F.log2("size")))
+
+
+def _linkable(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` that may link. Its ``kin`` are the sets of like size with the same fullest column."""
     fullest = F.max(F.struct("holders", "column")).alias("fullest")
     nodes = entries.groupBy("node", "size").agg(fullest, F.count("*").alias("shared"))
     nodes = nodes.where(similarity.may_link(F.col("shared"), F.col("size")))
-    nodes = cut_lineage(nodes.select("node", "size", F.xxhash64("fullest", F.floor(4 * F.log2("size"))).alias("kin")))
-    load = F.greatest(F.count("*") / similarity.block_rows, F.sum("size") / similarity.block_shingles)
-    crowded = nodes.groupBy("kin").agg(F.ceil(load).alias("parts")).where("parts > 1")
-    block = F.xxhash64("kin", F.pmod(F.xxhash64("node"), or_else("parts", 1)))
-    return nodes.join(lookup_table(crowded), "kin", "left").select("node", block.alias("block"))
+    return cut_lineage(nodes.select("node", "size", _kin("fullest").alias("kin"), F.lit(_NO_GROUP).alias("group")))
+
+
+def _load(similarity: Similarity) -> Column:
+    """How many blocks the aggregated sets fill."""
+    return F.greatest(F.count("*") / similarity.block_rows, F.sum("size") / similarity.block_shingles)
 
 
-def _tiles(placed_entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of blocks, ``left`` and ``right``, that the size-derived bounds cannot rule out."""
+def _blocks(nodes: DataFrame, similarity: Similarity) -> Graph:
+    """Give each ``node`` a ``block``: one of the ``parts`` into which its kin have to be cut."""
+    crowded = nodes.groupBy("kin").agg(F.ceil(_load(similarity)).alias("parts")).where("parts > 1")
+    nodes = nodes.join(lookup_table(crowded), "kin", "left").withColumn("parts", or_else("parts", 1))
+    block = F.xxhash64("kin", F.pmod(F.xxhash64("node"), "parts"))
+    return Graph(*counted(nodes.select("node", "group", "parts", block.alias("block"))))
+
+
+def _cells(entries: DataFrame, blocks: Graph) -> DataFrame:
+    """How many ``sets`` of a ``block`` hold a ``column``, and the range of their sizes."""
     extent = F.count("*").alias("sets"), F.min("size").alias("least"), F.max("size").alias("most")
-    cells = splittable(placed_entries.groupBy("column", "block").agg(*extent))
+    placed = entries.join(blocks.per_node(blocks.nodes), "node")
+    return splittable(placed.groupBy("column", "group", "block").agg(*extent)).withColumn("is_guest", F.lit(False))
+
+
+def _tiles(callers: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of blocks, ``left`` and ``right``, that meet and that the size-derived bounds cannot rule out."""
     meetings = (
-        cells.alias("a")
-        .join(cells.alias("b"), "column")
-        .where("a.block < b.block OR (a.block = b.block AND a.sets > 1 AND b.sets > 1)")
+        callers.alias("a")
+        .join(cells.alias("b"), ["column", "group"])
+        .where("a.is_guest OR a.block < b.block OR (a.block = b.block AND a.sets > 1 AND b.sets > 1)")
         .where(similarity.is_reached(F.least("a.most", "b.most"), F.greatest("a.least", "b.least")))
     )
-    tiles = meetings.groupBy(F.col("a.block").alias("left"), F.col("b.block").alias("right")).agg(
-        F.count("*").alias("shared"), F.min(F.greatest("a.least", "b.least")).alias("size")
-    )
+    sides = F.least("a.block", "b.block").alias("left"), F.greatest("a.block", "b.block").alias("right")
+    least_size = F.min(F.greatest("a.least", "b.least"))
+    tiles = meetings.groupBy(*sides).agg(F.count("*").alias("shared"), least_size.alias("size"))
     return tiles.where(similarity.may_link(F.col("shared"), F.col("size"))).select("left", "right")
 
 
+def _spanning_tiles(entries: DataFrame, blocks: Graph) -> DataFrame:
+    """At most one tile per block: with the block that leads most of its columns, among those of crowded kin."""
+    placed = entries.join(blocks.per_node(blocks.nodes), "node")
+    crowded = placed.where(F.col("parts") >= _CROWDED_PARTS)
+    leaders = crowded.groupBy("column").agg(F.max(F.struct("parts", "block")).alias("leader"))
+    votes = placed.join(lookup_table(leaders), "column").groupBy(F.col("block").alias("left"), "leader").count()
+    return votes.groupBy("left").agg(F.max(F.struct("count", "leader"))["leader"]["block"].alias("right"))
+
+
+def _tiles_between_groups(entries: DataFrame, blocks: Graph, similarity: Similarity) -> DataFrame:
+    """All tiles but those inside one ``group``, whose blocks never meet. A cell visits its column's later groups."""
+    cells = cut_lineage(_cells(entries, blocks))
+    is_loose = F.col("group") == _NO_GROUP
+    hosts = cells.where(~is_loose).select("column", F.col("group").alias("host")).distinct()
+    guests = cells.join(lookup_table(hosts), "column").where("group < host")
+    guests = guests.withColumns({"group": F.col("host"), "is_guest": F.lit(True)}).drop("host")
+    return _tiles(cells.where(is_loose).unionByName(guests), cells, similarity)
+
+
 def _overlaps(sets: list[np.ndarray], in_left: np.ndarray, in_right: np.ndarray) -> np.ndarray:
     """The left sets' incidence matrix times the transposed right one, summed over panels of shared columns."""
     rows = np.repeat(np.arange(len(sets)), [len(keys) for keys in sets])
@@ -188,26 +231,62 @@ def _multiplied(tile_rows: DataFrame, similarity: Similarity) -> DataFrame:
     return ordered.mapInArrow(multiply, "node long, root long, links long")
 
 
-def _links(documents: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Both phases of the product. Only the texts of blocks that lie in a tile are read into it."""
-    entries = _shared_entries(sets)
-    blocks, block_rows = counted(_blocks(entries, similarity))
-    tiles = _tiles(entries.join(broadcast_if_few(blocks, block_rows), "node"), similarity)
-    sides = lookup_table(tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))))
-    needed = sets.join(broadcast_if_few(blocks, block_rows), "node").join(sides, "block", "left_semi")
-    needed = broadcast_if_few(needed.select("document", "node", "copies", "block"), block_rows)
-    texts = documents.select(document_key().alias("document"), "text").join(needed, "document").drop("document")
-    return cut_lineage(_multiplied(texts.distinct().join(sides, "block"), similarity))
-
-
-def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per input row, with the ``first`` document of its component and that document's id."""
-    rows = _matrix_rows(documents, similarity)
-    links = _links(documents, rows.where("node = number AND size > 0"), similarity)
+def _components(links: DataFrame) -> Graph:
+    """Each linked ``node`` with its number of ``links`` and the ``group`` of all that it reaches."""
     graph = Graph(*counted(links.groupBy("node").agg(F.sum("links").alias("links"))))
     arcs = links.where("node <> root").selectExpr("stack(2, node, root, root, node) AS (src, dst)")
-    linked = graph.nodes.join(graph.per_node(connected_groups(graph, arcs)), "node")
-    rows = rows.drop("prefix").join(graph.per_node(linked), "node", "left")
+    return replace(graph, nodes=graph.nodes.join(graph.per_node(connected_groups(graph, arcs)), "node"))
+
+
+class _Product:
+    """The incidence matrix of the distinct ``sets`` of ``documents``, to be multiplied by its transpose."""
+
+    def __init__(self, documents: DataFrame, sets: DataFrame, similarity: Similarity):
+        self.documents, self.sets, self.similarity = documents, sets, similarity
+        self.entries = _shared_entries(sets)
+        self.nodes = _linkable(self.entries, similarity)
+        self.blocks = _blocks(self.nodes, similarity)
+
+    def all_links(self) -> DataFrame:
+        """Multiply every tile that can hold a link, so that each link is counted once."""
+        cells = _cells(self.entries, self.blocks)
+        return self._links_in(_tiles(cells, cells, self.similarity), self.blocks)
+
+    def connecting_links(self) -> DataFrame:
+        """Links that give the same components as ``all_links``, from far fewer tiles if near copies abound."""
+        spanning, tile_count = counted(_spanning_tiles(self.entries, self.blocks))
+        if not tile_count:
+            return self.all_links()
+        found = self._links_in(spanning, self.blocks)
+        blocks = _blocks(self._regrouped(_components(found)), self.similarity)
+        return found.union(self._links_in(_tiles_between_groups(self.entries, blocks, self.similarity), blocks))
+
+    def _regrouped(self, linked: Graph) -> DataFrame:
+        """The nodes, with each component that fills more than a block as a ``group`` whose members are kin."""
+        nodes = self.nodes.drop("group").join(linked.per_node(linked.nodes), "node", "left")
+        large = nodes.groupBy("group").agg(_load(self.similarity).alias("load")).where("load > 1")
+        is_grouped = F.isnotnull("load")
+        return nodes.join(lookup_table(large), "group", "left").select(
+            "node",
+            "size",
+            F.when(is_grouped, _kin("group")).otherwise(F.col("kin")).alias("kin"),
+            F.when(is_grouped, F.col("group")).otherwise(_NO_GROUP).alias("group"),
+        )
+
+    def _links_in(self, tiles: DataFrame, blocks: Graph) -> DataFrame:
+        """The numeric phase. Only the texts of blocks that lie in a tile are read into it."""
+        sides = lookup_table(tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))))
+        needed = self.sets.join(blocks.per_node(blocks.nodes), "node").join(sides, "block", "left_semi")
+        needed = blocks.per_node(needed.select("document", "node", "copies", "block"))
+        texts = self.documents.select(document_key().alias("document"), "text").join(needed, "document")
+        return cut_lineage(_multiplied(texts.drop("document").distinct().join(sides, "block"), self.similarity))
+
+
+def _grouped(documents: DataFrame, similarity: Similarity, links_of: Callable[[_Product], DataFrame]) -> DataFrame:
+    """One row per input row, with the ``first`` document of its component and that document's id."""
+    rows = _matrix_rows(documents, similarity)
+    linked = _components(links_of(_Product(documents, rows.where("node = number AND size > 0"), similarity)))
+    rows = rows.drop("prefix").join(linked.per_node(linked.nodes), "node", "left")
     n_links = or_else("links", 0) + F.col("copies") - 1
     rows = rows.withColumns({"group": F.coalesce("group", "node"), "n_links": n_links})
     itself = F.struct("document", "doc_id")
@@ -224,14 +303,14 @@ def link_similar_documents(documents: DataFrame, similarity: Similarity = Simila
     links with directly. Null ids sort last, repeated rows link with each other, and other columns are ignored.
     Texts of any length are read whole, and an empty table gives an empty result.
     """
-    return _grouped(documents, similarity).select(
+    return _grouped(documents, similarity, _Product.all_links).select(
         "doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id"), "n_links"
     )
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row, with all its columns, of each component of ``link_similar_documents``: that with the least id."""
-    linked = _grouped(documents, similarity).where("n_links > 0")
+    linked = _grouped(documents, similarity, _Product.connecting_links).where("n_links > 0")
     fates = linked.groupBy("document", (F.col("document") == F.col("first.document")).alias("is_first")).count()
     surplus, count, has_repeated_firsts = measured(
         fates.where("NOT is_first OR count > 1").drop("count"), F.count("*"), F.bool_or("is_first")

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from hopledger.llm import jaccard_join
 from hopledger.llm.jaccard_join import Similarity, drop_near_duplicates, link_similar_documents
 from hopledger.network import iteration
 from tests.compare import assert_same_rows
@@ -44,6 +45,10 @@ def all_pairs(rows: list[tuple], width: int, threshold: float) -> list[tuple]:
     return [(row[0], len(own), first[1], len(linked)) for row, own, first, linked in zip(rows, sets, least, links)]
 
 
+def firsts(rows: list[tuple]) -> set[tuple]:
+    return {row for row, linked in zip(rows, all_pairs(rows, 5, 0.8)) if linked[0] == linked[2]}
+
+
 @pytest.mark.parametrize(
     "similarity",
     [
@@ -59,13 +64,32 @@ def test_links_and_components_equal_those_of_all_pairs(spark, similarity):
 
 def test_one_row_of_each_component_stays_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(iteration, "MAX_BROADCAST_ROWS", -1)
-    rows = corpus()
-    firsts = {row for row, linked in zip(rows, all_pairs(rows, 5, 0.8)) if linked[0] == linked[2]}
-    kept = drop_near_duplicates(table(spark, rows))
-    assert_same_rows(kept.select("doc_id", "text"), firsts)
+    kept = drop_near_duplicates(table(spark, corpus()), Similarity(block_rows=5))
+    assert_same_rows(kept.select("doc_id", "text"), firsts(corpus()))
     assert_columns_pass_through(kept)
 
 
+def test_crowds_of_near_copies_cost_few_tiles_and_lose_no_bridge_between_them(spark, monkeypatch):
+    generator, multiply, rows_multiplied = random.Random(3), jaccard_join._multiplied, []
+
+    def counting(tile_rows, similarity):
+        rows_multiplied.append(tile_rows.count())
+        return multiply(tile_rows, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_multiplied", counting)
+    words = [f"w{number}" for number in range(400)]
+    # The first two crowds are too far apart to link, but one text between them links with both.
+    crowds, bridge, outsider = [words[:100], words[14:114], words[200:300]], words[7:107], words[230:330]
+    texts = [[*crowd, f"own{number}"] for crowd in crowds for number in range(200)] + [bridge, outsider]
+    generator.shuffle(texts)
+    rows = [(number, " ".join(text)) for number, text in enumerate(texts)]
+    kept = drop_near_duplicates(table(spark, rows), Similarity(block_rows=5))
+    assert_same_rows(kept.select("doc_id", "text"), expected := firsts(rows))
+    assert len(expected) == 3
+    # Each crowd fills 40 blocks, so all the tiles inside the crowds would read every row 40 times.
+    assert sum(rows_multiplied) < 6 * len(rows)
+
+
 def test_a_threshold_of_zero_is_refused():
     with pytest.raises(ValueError, match="threshold"):
         Similarity(threshold=0)
