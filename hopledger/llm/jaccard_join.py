@@ -39,14 +39,12 @@ from hopledger.network.components import connected_groups
 from hopledger.network.graph import Graph
 from hopledger.network.iteration import broadcast_if_few
 from hopledger.operators.joins import splittable
-from hopledger.session import counted, cut_lineage, measured, shuffle_partitions
+from hopledger.session import counted, cut_lineage, measured, shuffle_partitions, written_out
 
 # Each further shingle in a prefix is one more that linked sets must share there, which rules out chance meetings.
 _SHARED_IN_PREFIX = 3
 _PANEL_COLUMNS = 4096
 _TILES_PER_BATCH = 256
-# Kin in fewer blocks than this have too few tiles to be worth a pass that spares some of them.
-_CROWDED_PARTS = 4
 _NO_GROUP = -1
 
 
@@ -56,7 +54,8 @@ class Similarity:
 
     The other settings change only the plan. A block holds about ``block_rows`` sets or ``block_shingles``
     shingles at most. ``2 ** counter_bits`` bytes of shingle frequencies are broadcast; a larger corpus
-    needs more of them to keep boilerplate from bringing unrelated blocks together.
+    needs more of them to keep boilerplate from bringing unrelated blocks together. Similar sets that fill
+    ``crowd_blocks`` blocks are worth one more scan, which spares their tiles where links need not be counted.
     """
 
     shingle_words: int = 5
@@ -64,6 +63,7 @@ class Similarity:
     block_rows: int = 256
     block_shingles: int = 250_000
     counter_bits: int = 22
+    crowd_blocks: int = 128
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
@@ -158,11 +158,10 @@ def _tiles(callers: DataFrame, cells: DataFrame, similarity: Similarity) -> Data
     return tiles.where(similarity.may_link(F.col("shared"), F.col("size"))).select("left", "right")
 
 
-def _spanning_tiles(entries: DataFrame, blocks: Graph) -> DataFrame:
+def _spanning_tiles(entries: DataFrame, blocks: Graph, is_crowded: Column) -> DataFrame:
     """At most one tile per block: with the block that leads most of its columns, among those of crowded kin."""
     placed = entries.join(blocks.per_node(blocks.nodes), "node")
-    crowded = placed.where(F.col("parts") >= _CROWDED_PARTS)
-    leaders = crowded.groupBy("column").agg(F.max(F.struct("parts", "block")).alias("leader"))
+    leaders = placed.where(is_crowded).groupBy("column").agg(F.max(F.struct("parts", "block")).alias("leader"))
     votes = placed.join(lookup_table(leaders), "column").groupBy(F.col("block").alias("left"), "leader").count()
     return votes.groupBy("left").agg(F.max(F.struct("count", "leader"))["leader"]["block"].alias("right"))
 
@@ -254,12 +253,14 @@ class _Product:
 
     def connecting_links(self) -> DataFrame:
         """Links that give the same components as ``all_links``, from far fewer tiles if near copies abound."""
-        spanning, tile_count = counted(_spanning_tiles(self.entries, self.blocks))
-        if not tile_count:
+        is_crowded = F.col("parts") >= self.similarity.crowd_blocks
+        if self.blocks.nodes.where(is_crowded).isEmpty():
             return self.all_links()
-        found = self._links_in(spanning, self.blocks)
-        blocks = _blocks(self._regrouped(_components(found)), self.similarity)
-        return found.union(self._links_in(_tiles_between_groups(self.entries, blocks, self.similarity), blocks))
+        found = self._links_in(_spanning_tiles(self.entries, self.blocks, is_crowded), self.blocks)
+        # Written tables keep the size estimates of one component search from being multiplied by the next.
+        blocks = _blocks(written_out(self._regrouped(_components(found))), self.similarity)
+        others = self._links_in(_tiles_between_groups(self.entries, blocks, self.similarity), blocks)
+        return written_out(found.union(others))
 
     def _regrouped(self, linked: Graph) -> DataFrame:
         """The nodes, with each component that fills more than a block as a ``group`` whose members are kin."""

@@ -64,7 +64,7 @@ def test_links_and_components_equal_those_of_all_pairs(spark, similarity):
 
 def test_one_row_of_each_component_stays_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(iteration, "MAX_BROADCAST_ROWS", -1)
-    kept = drop_near_duplicates(table(spark, corpus()), Similarity(block_rows=5))
+    kept = drop_near_duplicates(table(spark, corpus()), Similarity(block_rows=5, crowd_blocks=4))
     assert_same_rows(kept.select("doc_id", "text"), firsts(corpus()))
     assert_columns_pass_through(kept)
 
@@ -83,7 +83,7 @@ def test_crowds_of_near_copies_cost_few_tiles_and_lose_no_bridge_between_them(sp
     texts = [[*crowd, f"own{number}"] for crowd in crowds for number in range(200)] + [bridge, outsider]
     generator.shuffle(texts)
     rows = [(number, " ".join(text)) for number, text in enumerate(texts)]
-    kept = drop_near_duplicates(table(spark, rows), Similarity(block_rows=5))
+    kept = drop_near_duplicates(table(spark, rows), Similarity(block_rows=5, crowd_blocks=4))
     assert_same_rows(kept.select("doc_id", "text"), expected := firsts(rows))
     assert len(expected) == 3
     # Each crowd fills 40 blocks, so all the tiles inside the crowds would read every row 40 times.
