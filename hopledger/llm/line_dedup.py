@@ -1,8 +1,7 @@
-"""Removing runs of lines that the corpus repeats, by content-defined chunking.
+"""Removing runs of lines that the corpus repeats, by comparing overlapping chunks.
 
-Each gap between two lines gets a rolling hash of the line hashes on both sides. A chunk ends where that
-hash is the least of the gaps nearby. Boundaries thus depend only on the neighbouring lines, and the inside
-of a shared run of lines is cut the same way wherever it stands.
+A chunk starts at every non-blank line and is as long as the shortest run that counts. A repeated run is thus
+covered from end to end by chunks that lie wholly inside it, whatever stands before and after it.
 """
 
 from __future__ import annotations
@@ -17,55 +16,39 @@ from hopledger.operators.joins import splittable
 from hopledger.session import cut_lineage, measured
 
 
-def _chunk_starts(lines: Column, min_lines: int) -> Column:
-    """The numbers of the lines, from 0, with which chunks start. No cut leaves fewer than ``min_lines``."""
-
-    def rolling(hashes: Column) -> Column:
-        return F.transform(hashes, lambda own, line: F.xxhash64(F.get(hashes, line - 1), own))
-
-    def starts(gaps: Column) -> Column:
-        def is_cut(line: Column) -> Column:
-            nearby = F.slice(gaps, line - min_lines + 2, 2 * min_lines - 1)
-            is_least = F.array_position(nearby, F.array_min(nearby)) == min_lines
-            return F.when(line.between(min_lines, F.size(gaps) - min_lines), is_least).otherwise(line == 0)
-
-        return F.filter(F.sequence(F.lit(0), F.size(gaps) - 1), is_cut)
-
-    return computed_once(computed_once(F.transform(lines, lambda line: F.xxhash64(line)), rolling), starts)
-
-
 def line_chunks(documents: DataFrame, min_lines: int = 2) -> DataFrame:
-    """The chunks with at least ``min_lines`` non-blank lines: ``document``, ``first_line``, ``lines`` and ``chunk``."""
+    """Every ``min_lines`` non-blank lines in a row: ``document``, ``first_line``, ``lines`` and ``chunk``."""
 
     def chunks(lines: Column) -> Column:
-        def chunk(start: Column, end: Column) -> Column:
-            own_lines = F.slice(lines, start + 1, F.coalesce(end, F.size(lines)) - start)
-            return F.struct(start.alias("first_line"), own_lines.alias("own_lines"))
+        def from_each(filled: Column) -> Column:
+            def chunk(last: Column, place: Column) -> Column:
+                first = filled[place]
+                start, end = first, last + 1
+                text = F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
+                return F.struct(start.alias("first_line"), (end - start).alias("lines"), text.alias("chunk"))
 
-        def between(starts: Column) -> Column:
-            return F.zip_with(starts, F.slice(starts, 2, F.size(starts)), chunk)
+            return F.transform(F.slice(filled, min_lines, F.size(filled)), chunk)
 
-        return computed_once(_chunk_starts(lines, min_lines), between)
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+        return computed_once(F.filter(numbers, lambda line: lines[line].rlike(r"\S")), from_each)
 
     keyed = documents.where("text IS NOT NULL").select(document_key().alias("document"), "text")
-    cut = keyed.select("document", F.inline(computed_once(F.split("text", "\n"), chunks)))
-    filled = cut.where(F.size(F.filter("own_lines", lambda line: line.rlike(r"\S"))) >= min_lines)
-    chunk_text = F.array_join("own_lines", "\n").alias("chunk")
-    return filled.select("document", "first_line", F.size("own_lines").alias("lines"), chunk_text)
+    return keyed.select("document", F.inline(computed_once(F.split("text", "\n"), chunks)))
 
 
 def _later_copies(chunks: DataFrame) -> DataFrame:
-    """The chunks whose bytes equal an earlier one's. Only those with a repeated hash are shuffled to find out."""
+    """The chunks whose bytes equal those of one that ends before them. Only repeated hashes are compared."""
     hashed = chunks.withColumn("hash", F.xxhash64("chunk"))
     repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
     suspects = cut_lineage(hashed.join(lookup_table(repeated), "hash").drop("hash"))
-    place = F.struct("document", "first_line")
-    originals = suspects.groupBy("chunk").agg(F.min(place).alias("original"))
-    return suspects.join(splittable(originals), "chunk").where(place > F.col("original"))
+    start = F.struct("document", F.col("first_line").alias("line"))
+    end = F.struct("document", (F.col("first_line") + F.col("lines")).alias("line"))
+    originals = suspects.groupBy("chunk").agg(F.min(end).alias("original_end"))
+    return suspects.join(splittable(originals), "chunk").where(start >= F.col("original_end"))
 
 
 def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Cut every chunk of ``min_lines`` or more non-blank lines that occurs earlier, byte for byte, as a chunk.
+    """Cut every run of ``min_lines`` or more non-blank lines that occurs earlier, byte for byte.
 
     Earlier means in a document with a smaller ``doc_id``, or before in the same one. Every row comes back
     with all its columns, the shortened ``text`` and ``n_lines_removed``, which replaces a column of that name.
@@ -77,7 +60,7 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame
         raise ValueError("a chunk needs at least one line")
     numbers = F.sequence("first_line", F.col("first_line") + F.col("lines") - 1)
     copies = _later_copies(line_chunks(documents, min_lines))
-    cuts = copies.groupBy("document").agg(F.flatten(F.collect_set(numbers)).alias("removed"))
+    cuts = copies.groupBy("document").agg(F.array_distinct(F.flatten(F.collect_list(numbers))).alias("removed"))
     cuts, line_count = measured(cuts, or_else(F.sum(F.size("removed")), 0))
 
     def rest(lines: Column) -> Column:

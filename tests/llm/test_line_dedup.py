@@ -1,9 +1,8 @@
-"""Chunks survive shifts, and only the later copies of a chunk go."""
+"""Repeated runs go whole wherever they stand, and nothing else does. All texts are made up for the tests."""
 
 from __future__ import annotations
 
 import random
-from collections import defaultdict
 
 import pytest
 
@@ -25,27 +24,44 @@ def corpus() -> list[tuple]:
     return [(number, "\n".join(lines)) for number, lines in enumerate(texts)]
 
 
-@pytest.mark.parametrize("min_lines", [2, 3])
-def test_exactly_the_later_copies_of_chunks_go(spark, min_lines):
-    rows, seen, kept, covered = corpus(), set(), defaultdict(list), defaultdict(list)
-    for chunk in sorted(line_chunks(table(spark, rows), min_lines).collect()):
-        assert chunk.lines >= min_lines
-        covered[chunk.document.id].append(chunk.chunk)
-        kept[chunk.document.id] += [chunk.chunk] * (chunk.chunk not in seen)
-        seen.add(chunk.chunk)
-    assert all("\n".join(covered[doc_id]) == text for doc_id, text in rows if text.count("\n") + 1 >= min_lines)
-    texts = [(doc_id, text, "\n".join(kept.get(doc_id, [text]))) for doc_id, text in rows]
-    expected = [(doc_id, rest, len(text.splitlines()) - len(rest.splitlines())) for doc_id, text, rest in texts]
+def without_repeats(rows: list[tuple], min_lines: int) -> list[tuple]:
+    """Search all earlier text for the longest run from each line on, for texts without blank lines."""
+    earlier, expected = "", []
+    for doc_id, text in rows:
+        lines, removed = text.split("\n"), set()
+        earlier += "\n"
+        for start, line in enumerate(lines):
+            end = start + min_lines
+            while end <= len(lines) and "\n".join(["", *lines[start:end], ""]) in earlier:
+                removed.update(range(start, end))
+                end += 1
+            earlier += line + "\n"
+        rest = [line for number, line in enumerate(lines) if number not in removed]
+        expected.append((doc_id, "\n".join(rest), len(removed)))
+    return expected
+
+
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
+def test_exactly_the_later_copies_of_runs_go(spark, min_lines):
+    rows = corpus()
     result = remove_repeated_lines(table(spark, rows), min_lines)
-    assert_same_rows(result.select("doc_id", "text", "n_lines_removed"), expected)
+    assert_same_rows(result.select("doc_id", "text", "n_lines_removed"), without_repeats(rows, min_lines))
+
+
+def test_short_runs_between_own_lines_go_whole(spark):
+    rows, expected = [(0, "\n".join(SHARED))], [(0, "\n".join(SHARED), 0)]
+    for doc_id, (size, start) in enumerate(((size, start) for size in range(2, 9) for start in range(50)), 1):
+        rows.append((doc_id, "\n".join([f"head {doc_id}", *SHARED[start : start + size], f"tail {doc_id}"])))
+        expected.append((doc_id, f"head {doc_id}\ntail {doc_id}", size))
+    assert_same_rows(remove_repeated_lines(table(spark, rows)).select("doc_id", "text", "n_lines_removed"), expected)
 
 
-def test_a_shifted_run_loses_all_but_its_edges_and_own_lines_stay(spark):
+def test_a_shifted_run_goes_whole_and_own_lines_stay(spark):
     rows = corpus()[:30]
     result = dict(remove_repeated_lines(table(spark, rows)).select("doc_id", "text").collect())
     assert result[0] == rows[0][1]
     for doc_id, text in rows[1:]:
-        assert result[doc_id].count("shared") <= 12
+        assert result[doc_id].count("shared") == 0
         assert result[doc_id].count("own") == text.count("own")
 
 
