@@ -17,13 +17,18 @@ from hopledger.session import cut_lineage, measured
 
 
 def line_chunks(documents: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Every ``min_lines`` non-blank lines in a row: ``document``, ``first_line``, ``lines`` and ``chunk``."""
+    """Every ``min_lines`` non-blank lines in a row: ``document``, ``first_line``, ``lines`` and ``chunk``.
+
+    ``chunk`` is the text from the first of them to the last. ``first_line`` and ``lines`` also take in the
+    blank lines that follow it, and those before it at the start of a text.
+    """
 
     def chunks(lines: Column) -> Column:
         def from_each(filled: Column) -> Column:
             def chunk(last: Column, place: Column) -> Column:
                 first = filled[place]
-                start, end = first, last + 1
+                start = F.when(place == 0, 0).otherwise(first)
+                end = F.coalesce(F.get(filled, place + min_lines), F.size(lines))
                 text = F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
                 return F.struct(start.alias("first_line"), (end - start).alias("lines"), text.alias("chunk"))
 
@@ -50,6 +55,7 @@ def _later_copies(chunks: DataFrame) -> DataFrame:
 def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     """Cut every run of ``min_lines`` or more non-blank lines that occurs earlier, byte for byte.
 
+    A blank line goes or stays with the non-blank line before it, or at the start of a text with the one after it.
     Earlier means in a document with a smaller ``doc_id``, or before in the same one. Every row comes back
     with all its columns, the shortened ``text`` and ``n_lines_removed``, which replaces a column of that name.
     A text may end up empty, and a null one stays null. Null ids come last, and a hash orders different texts

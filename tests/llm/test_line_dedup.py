@@ -56,6 +56,14 @@ def test_short_runs_between_own_lines_go_whole(spark):
     assert_same_rows(remove_repeated_lines(table(spark, rows)).select("doc_id", "text", "n_lines_removed"), expected)
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "\n \t\n\r\n"])
+def test_paragraphs_between_blank_lines_go_whole(spark, gap):
+    original = gap.join(SHARED[:40])
+    texts = [original, original, f"\n\n{original}\n\n", gap.join(["head", *SHARED[7:9], "tail"])]
+    result = remove_repeated_lines(table(spark, enumerate(texts)))
+    assert_same_rows(result.select("doc_id", "text"), list(enumerate([original, "", "", f"head{gap}tail"])))
+
+
 def test_a_shifted_run_goes_whole_and_own_lines_stay(spark):
     rows = corpus()[:30]
     result = dict(remove_repeated_lines(table(spark, rows)).select("doc_id", "text").collect())
