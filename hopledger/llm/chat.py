@@ -53,7 +53,7 @@ def _passages(lines: Column) -> Column:
     return F.concat(computed_once(starts, paragraphs), F.transform(lines, lambda line: line.dropFields("line")))
 
 
-def _parsed(messages: DataFrame, min_quote_chars: int) -> DataFrame:
+def _parsed(messages: DataFrame) -> DataFrame:
     """Each message's ``node`` number, its ``order``, its own ``content`` and its hashed ``passages``."""
 
     def hashed(passage: Column) -> Column:
@@ -65,7 +65,7 @@ def _parsed(messages: DataFrame, min_quote_chars: int) -> DataFrame:
         "conv_id", "turn", "role", node, fingerprint.alias("fingerprint"), _parsed_lines(F.col("text")).alias("lines")
     )
     own_text = F.array_join(F.filter("lines", lambda line: line["level"] == 0)["line"], "\n")
-    telling = F.filter(_passages(F.col("lines")), lambda passage: F.length(passage["words"]) >= min_quote_chars)
+    filled = F.filter(_passages(F.col("lines")), lambda passage: passage["words"] != "")
     return rows.select(
         F.struct("conv_id").alias("conversation"),
         "turn",
@@ -73,7 +73,7 @@ def _parsed(messages: DataFrame, min_quote_chars: int) -> DataFrame:
         "node",
         F.struct(nulls_last("turn").alias("turn"), "fingerprint", "node").alias("order"),
         F.btrim(own_text, F.lit(" \t\r\n")).alias("content"),
-        F.transform(telling, hashed).alias("passages"),
+        F.transform(filled, hashed).alias("passages"),
     )
 
 
@@ -124,19 +124,19 @@ def _depth_first(tree: DataFrame, count: int, longest: int) -> DataFrame:
     return entries.selectExpr("step div 2 AS node", "entered - 1 AS position", "depth - 1 AS depth")
 
 
-def link_quotations(messages: DataFrame, min_quote_chars: int = 8) -> DataFrame:
+def link_quotations(messages: DataFrame) -> DataFrame:
     """Put rows of ``conv_id``, ``turn``, ``role`` and ``text`` in reply order, with their quotes taken out.
 
     A quote is a line that starts with one ``>`` per level. A message replies to the earlier one of its
-    conversation that first said what it quotes, if that has ``min_quote_chars`` or more; ``is_quoting`` says
-    so. Otherwise it replies to the turn before it. Replies follow the message that they answer, in turn order.
+    conversation that first said what it quotes, however short that is; ``is_quoting`` says so.
+    Otherwise it replies to the turn before it. Replies follow the message that they answer, in turn order.
     Each message has its ``position`` and ``depth`` from 0, the turn it is a ``reply_to``, and its own ``content``.
 
     A null text is empty, and repeated rows count once. Null turns come last, and a hash orders different
     messages with one turn. The rows without a conversation id form one conversation. Other columns are ignored.
     Texts of any length are read whole, and an empty table gives an empty result.
     """
-    parsed = written_out(_parsed(messages, max(1, min_quote_chars)))
+    parsed = written_out(_parsed(messages))
     tree, count, longest = measured(_reply_tree(parsed), F.count("*"), or_else(F.max("messages"), 1))
     parents = broadcast_if_few(tree.selectExpr("node AS parent", "turn AS reply_to"), count)
     replies = tree.where("parent IS NOT NULL").join(parents, "parent").select("node", "reply_to", "is_quoting")
@@ -153,7 +153,7 @@ def link_quotations(messages: DataFrame, min_quote_chars: int = 8) -> DataFrame:
     )
 
 
-def format_conversations(messages: DataFrame, part_messages: int = 128, min_quote_chars: int = 8) -> DataFrame:
+def format_conversations(messages: DataFrame, part_messages: int = 128) -> DataFrame:
     """The result of ``link_quotations`` as one row per ``conv_id`` and ``part`` of up to ``part_messages``.
 
     ``messages`` lists them in reply order. ``text`` renders those with any content as ``<|role|>``, content
@@ -166,7 +166,7 @@ def format_conversations(messages: DataFrame, part_messages: int = 128, min_quot
         role, content = (F.replace(value, F.lit("<|"), F.lit("< |")) for value in fields)
         return F.when(content != "", F.concat(F.lit("<|"), role, F.lit("|>\n"), content, F.lit("<|end|>\n")))
 
-    linked = link_quotations(messages, min_quote_chars)
+    linked = link_quotations(messages)
     listed = F.sort_array(F.collect_list(F.struct(*linked.drop("conv_id").columns))).alias("messages")
     parts = linked.groupBy("conv_id", F.expr(f"position div {int(part_messages)}").alias("part")).agg(listed)
     return parts.withColumn("text", F.array_join(F.transform("messages", rendered), ""))

@@ -38,6 +38,20 @@ def test_a_thread_with_nested_rewrapped_and_unknown_quotes(spark):
     assert sorted(result.collect()) == expected
 
 
+def test_short_quotes_are_linked_and_empty_ones_are_not(spark):
+    texts = [
+        "Shall I close the channel?",
+        "> Shall I close the channel?\nNo.",
+        "?\n\n",
+        "> > Shall I close the channel?\n> No.\nWhy not?",
+        "> ?\nNo.",
+        ">\nNever mind.",
+    ]
+    result = link_quotations(table(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)], FIELDS))
+    expected = [(0, None, False), (1, 0, True), (2, 1, False), (3, 1, True), (4, 2, True), (5, 4, False)]
+    assert_same_rows(result.select("turn", "reply_to", "is_quoting"), expected)
+
+
 def test_random_reply_trees_come_out_depth_first(spark):
     generator, rows, expected = random.Random(9), [], []
     for conversation, size in enumerate([1, 2, 3, 4, 5, 8, 9, 16, 17, 256]):
