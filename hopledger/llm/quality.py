@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,8 @@ from hopledger.session import cut_lineage
 _VIEWS = ("text", "metadata")
 _CALIBRATION_SHARE = 5
 _NEWTON_STEPS, _SETTLED = 50, 0.01
-_ROWS_AT_ONCE = 2048
+# A Newton step is good enough once this share of its squared residual is left; the next step corrects the rest.
+_RESIDUAL_SHARE = 1e-4
 # Ridge penalties. A measure varies by a few tenths, so it needs far larger weights than a flag.
 _MEASURE_PENALTY, _FLAG_PENALTY, _BIAS_PENALTY = 0.003, 0.3, 0.003
 
@@ -45,30 +46,58 @@ class CoTraining:
     wanted: Mapping[str, int] = field(default_factory=lambda: {"quality": 1, "toxic": 0})
     metadata: Sequence[str] = ("source", "lang", "n_chars")
     max_labels: int = 10_000
-    terms_per_label: int = 256
     exchanges: int = 3
     pseudo_labels: int = 2_000
     confidence: float = 0.95
 
 
-def _logistic_weights(inputs: np.ndarray, outcomes: np.ndarray, penalty: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Logistic regression by damped Newton steps, with each weight drawn towards its ``prior``."""
+@dataclass(frozen=True)
+class _Inputs:
+    """A matrix of a few ``dense`` columns, followed by ``flags`` columns with ones at ``rows`` and ``columns``."""
+
+    dense: np.ndarray
+    flags: int = 0
+    rows: np.ndarray = field(default_factory=lambda: np.zeros(0, int))
+    columns: np.ndarray = field(default_factory=lambda: np.zeros(0, int))
+
+    def where(self, is_kept: np.ndarray) -> _Inputs:
+        numbers, stays = np.cumsum(is_kept) - 1, is_kept[self.rows]
+        return _Inputs(self.dense[is_kept], self.flags, numbers[self.rows[stays]], self.columns[stays])
+
+    def row_sums(self, weights: np.ndarray) -> np.ndarray:
+        of_dense, of_flags = np.split(weights, [self.dense.shape[1]])
+        return self.dense @ of_dense + np.bincount(self.rows, of_flags[self.columns], len(self.dense))
 
-    def logits(weights: np.ndarray) -> np.ndarray:
-        return (inputs @ weights.astype(inputs.dtype)).astype(float)
+    def column_sums(self, weights: np.ndarray) -> np.ndarray:
+        return np.concatenate([weights @ self.dense, np.bincount(self.columns, weights[self.rows], self.flags)])
+
+
+def _newton_step(inputs: _Inputs, doubts: np.ndarray, penalty: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    """Divide ``slope`` by the curvature with conjugate gradients, which need no matrix of all pairs of columns."""
+    diagonal = penalty + replace(inputs, dense=inputs.dense**2).column_sums(doubts)
+    step, residual, direction = np.zeros(len(slope)), slope, slope / diagonal
+    first_error = error = residual @ direction
+    while error > _RESIDUAL_SHARE * first_error:
+        bent = inputs.column_sums(doubts * inputs.row_sums(direction)) + penalty * direction
+        length = error / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        last_error, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / last_error * direction
+    return step
+
+
+def _logistic_weights(inputs: _Inputs, outcomes: np.ndarray, penalty: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Logistic regression by damped Newton steps, with each weight drawn towards its ``prior``."""
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * outcomes) * logits(weights)).sum() + penalty @ (weights - prior) ** 2 / 2
+        misfit = np.logaddexp(0, (1 - 2 * outcomes) * inputs.row_sums(weights)).sum()
+        return misfit + penalty @ (weights - prior) ** 2 / 2
 
     weights = prior
     for _ in range(_NEWTON_STEPS):
-        chances = (1 + np.tanh(logits(weights) / 2)) / 2
-        slope = (chances - outcomes).astype(inputs.dtype) @ inputs + penalty * (weights - prior)
-        curvature, doubts = np.diag(penalty), np.sqrt(chances * (1 - chances)).astype(inputs.dtype)
-        for start in range(0, len(inputs), _ROWS_AT_ONCE):
-            scaled = inputs[start : start + _ROWS_AT_ONCE] * doubts[start : start + _ROWS_AT_ONCE, None]
-            curvature += scaled.T @ scaled
-        step = np.linalg.solve(curvature, slope)
+        chances = (1 + np.tanh(inputs.row_sums(weights) / 2)) / 2
+        slope = inputs.column_sums(chances - outcomes) + penalty * (weights - prior)
+        step = _newton_step(inputs, chances * (1 - chances), penalty, slope)
         if slope @ step < _SETTLED:
             break
         while loss(weights - step) > loss(weights):
@@ -92,16 +121,15 @@ class ViewClassifier:
         views, held = views.filter(is_known), is_held_out[is_known]
         outcomes = passes.drop_null().cast(pa.float64()).to_numpy()
         seen, columns = np.unique(pc.list_flatten(views.field("flags")).to_numpy(), return_inverse=True)
-        inputs = np.zeros((len(views), 1 + measures + len(seen)), np.float32)
-        inputs[:, 0] = 1
-        inputs[:, 1 : 1 + measures] = pc.list_flatten(views.field("measures")).to_numpy().reshape(len(views), measures)
-        inputs[pc.list_parent_indices(views.field("flags")).to_numpy(), 1 + measures + columns] = 1
+        dense = np.ones((len(views), 1 + measures))
+        dense[:, 1:] = pc.list_flatten(views.field("measures")).to_numpy().reshape(len(views), measures)
+        inputs = _Inputs(dense, len(seen), pc.list_parent_indices(views.field("flags")).to_numpy(), columns)
 
         penalty = np.repeat([_BIAS_PENALTY, _MEASURE_PENALTY, _FLAG_PENALTY], [1, measures, len(seen)])
-        weights = _logistic_weights(inputs[~held], outcomes[~held], penalty, np.zeros(len(penalty)))
+        weights = _logistic_weights(inputs.where(~held), outcomes[~held], penalty, np.zeros(len(penalty)))
         # Calibration scales the logits about the base rate, and leaves them alone unless the labels say otherwise.
         base = _log_odds(outcomes[~held])
-        logits = np.column_stack([inputs[held, 0], inputs[held] @ weights - base])
+        logits = _Inputs(np.column_stack([dense[held, 0], inputs.row_sums(weights)[held] - base]))
         offset, scale = _logistic_weights(logits, outcomes[held], np.ones(2), np.array([base, 1.0]))
         flag_weights = np.zeros(flags)
         flag_weights[seen] = scale * weights[1 + measures :]
@@ -203,7 +231,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, settings: CoTra
     rows, targets = wrapped(documents).withColumn("doc_id", F.col("row.doc_id")), range(len(settings.wanted))
     verdicts = cut_lineage(_verdicts(labels, settings.wanted))
     sample = cut_lineage(_sample(rows, verdicts, settings.max_labels))
-    terms = telling_terms(sample.select("row.text", "passes"), len(targets), settings.terms_per_label)
+    terms = telling_terms(sample.select("row.text", "passes"), len(targets))
     shapes = {"text": (TEXT_MEASURES, len(terms)), "metadata": (0, METADATA_FLAGS)}
 
     def viewed(some: DataFrame, *kept: str) -> DataFrame:

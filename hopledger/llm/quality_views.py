@@ -45,8 +45,8 @@ def _distinct_terms(texts: pa.Array) -> dict:
     return {"terms": lists(np.concatenate(sets), [len(own) for own in sets])}
 
 
-def telling_terms(examples: DataFrame, targets: int, terms_per_target: int) -> list[int]:
-    """The terms whose presence in a ``text`` speaks most surely against it, by each entry of its ``passes``."""
+def telling_terms(examples: DataFrame, targets: int) -> list[int]:
+    """All terms whose presence in a ``text`` speaks significantly against it, by any entry of its ``passes``."""
     verdicts = [F.col("passes")[target] for target in range(targets)]
     counts = F.array(*(F.struct(F.count(one).alias("judged"), F.count_if(~one).alias("failed")) for one in verdicts))
     described = text_function(_distinct_terms, "terms array<long>")("text").alias("own")
@@ -61,8 +61,8 @@ def telling_terms(examples: DataFrame, targets: int, terms_per_target: int) -> l
             expected = judged * (total.failed / total.judged)
             cells = (failed, expected), (judged - failed, judged - expected)
             surprise = 2 * sum(F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in cells)
-            best = terms.where((failed > expected) & (surprise > _SIGNIFICANT)).orderBy(surprise.desc(), "term")
-            chosen.update(row.term for row in best.limit(terms_per_target).collect())
+            telling = terms.where((failed > expected) & (surprise > _SIGNIFICANT))
+            chosen.update(row.term for row in telling.select("term").collect())
     return sorted(chosen)
 
 

@@ -46,6 +46,20 @@ def test_the_views_teach_each_other_what_the_labels_do_not_show(spark):
     assert [model.score(stutter).first().kept for model in (alone, together)] == [True, False]
 
 
+def test_every_word_of_a_large_toxic_vocabulary_is_learned(spark):
+    # The texts are made up for the test: the words from x0 to x399 stand for toxic ones.
+    generator = random.Random(3)
+    toxic, clean = [f"x{number}" for number in range(400)], ["y100"] * 800
+    labelled = (toxic + clean) * 8
+    words = [*labelled, *toxic, *clean]
+    rows = [(n, " ".join([word, *prose(generator, 20, 50)]), "web", "en", 0) for n, word in enumerate(words)]
+    documents = table(spark, rows, FIELDS)
+    labels = table(spark, [(n, None, int(word in toxic)) for n, word in enumerate(labelled)], LABELS)
+    model = train_quality_model(documents, labels, CoTraining({"toxic": 0}))
+    unseen = model.score(documents.where(f"doc_id >= {len(labelled)}")).orderBy("doc_id")
+    assert [row.kept for row in unseen.collect()] == [False] * len(toxic) + [True] * len(clean)
+
+
 @pytest.mark.parametrize("labels", [[], [(9001, 1, 0), (9004, 1, None), (9005, 1, 0), (9005, 0, 0), (None, 0, 1)]])
 def test_with_odd_rows_and_no_bad_examples_every_text_is_kept(spark, labels):
     rows = [(*row, None, None, None) for row in [*ODD_ROWS, (1, " ".join(prose(random.Random(0), 200_000)))]]
