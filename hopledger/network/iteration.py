@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from hopledger.functions.columns import or_else
 from hopledger.operators.joins import splittable
-from hopledger.operators.small import gathered_if_small
 from hopledger.session import cached, cut_lineage, measured, shuffle_partitions, written_out
 
 # The tables that are broadcast here have a few numbers per row, which makes this about 20 MB.
@@ -67,14 +66,14 @@ def best_routes(nodes: DataFrame, arcs: DataFrame, extended: Column) -> DataFram
     loops = nodes.selectExpr("node AS src", "node AS dst")
     is_loop = F.col("src") == F.col("dst")
     looped = arcs.where(~is_loop).unionByName(loops, allowMissingColumns=True)
-    looped, node_count, arc_count = measured(looped, F.count_if(is_loop), F.count("*"))
+    looped, node_count = measured(looped, F.count_if(is_loop))
 
     held = F.when(is_loop, F.col("label"))
     message = (F.col("dst").alias("node"), held.otherwise(extended).alias("label"), held.alias("held"))
     outcome = (F.min("label").alias("label"), (~F.min("label").eqNullSafe(F.min("held"))).alias("is_changed"))
 
     labels, has_changed = nodes.where("label IS NOT NULL").withColumn("is_changed", F.lit(True)), True
-    with sending_along(gathered_if_small(looped, arc_count), node_count) as send:
+    with sending_along(looped, node_count) as send:
 
         def messages(news: DataFrame) -> DataFrame:
             return send(news).where(is_loop | F.col("is_changed")).select(*message)
@@ -85,7 +84,7 @@ def best_routes(nodes: DataFrame, arcs: DataFrame, extended: Column) -> DataFram
                 offers = messages(news).groupBy("node").agg(*outcome)
                 offers = offers.join(broadcast_if_few(settled, node_count), "node", "left")
                 news = offers.where("best IS NULL OR label < best").drop("best")
-            heard = gathered_if_small(messages(news).union(settled.select("node", "best", "best")), arc_count)
+            heard = messages(news).union(settled.select("node", "best", "best"))
             merged = heard.groupBy("node").agg(*outcome)
             labels, has_changed = measured(merged, F.bool_or("is_changed"), store=written_out)
     return labels.drop("is_changed")

@@ -37,6 +37,21 @@ def one_way_network(folder, arcs):
     return write_tables(folder, edge_snapshot=edges, node_snapshot=[{"pub_key": "n0", "is_own": True}])
 
 
+def test_route_searches_and_bids_stay_partitioned_on_a_small_graph(spark, monkeypatch):
+    plans, measured = [], iteration.measured
+
+    def recorded(rows, *measures, **options):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return measured(rows, *measures, **options)
+
+    for module in ("iteration", "flow"):
+        monkeypatch.setattr(f"hopledger.network.{module}.measured", recorded)
+    arcs = spark.createDataFrame([(ORIGIN, 0, 5, 0), (0, 1, 5, 2)], "src long, dst long, capacity long, cost long")
+    demands = spark.createDataFrame([(1, 3, 10)], "node long, units long, penalty long")
+    assert_same_rows(min_cost_flow(arcs, demands).select("src", "dst", "flow"), [(ORIGIN, 0, 3), (0, 1, 3)])
+    assert plans and not any("Repartition 1, false" in plan for plan in plans)
+
+
 def test_a_long_chain_is_one_component_without_any_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(iteration, "MAX_BROADCAST_ROWS", 0)
     data_dir = one_way_network(tmp_path, [*pairwise(range(1_500)), (2_000, 2_001)])
