@@ -9,7 +9,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from hopledger.network import iteration, jobs
+from hopledger.network import flow, iteration, jobs
 from hopledger.network.betweenness import betweenness
 from hopledger.network.flow import ORIGIN, min_cost_flow, routes_of
 from hopledger.network.graph import Network, priced_arcs
@@ -194,6 +194,57 @@ def test_any_number_of_routes_through_one_hub_is_settled_exactly(spark, wanted):
     assert_same_rows(flows.where("dst = 0").select("src", "flow"), [(node, 1) for node in suppliers[:wanted]])
 
 
+def narrow_supplies_behind_wide_arcs(count):
+    """Every neighbour of node 0 could pass it ``count`` units, but gets only one itself."""
+    return [arc for node in range(1, count + 1) for arc in ((ORIGIN, node, 1, 10 * node), (node, 0, count, 1))]
+
+
+def test_a_large_need_that_many_small_routes_cover_takes_few_phases(spark, monkeypatch):
+    phases, repriced = [], flow._repriced
+
+    def counted(*arguments):
+        phases.append(arguments)
+        assert len(phases) <= 2
+        return repriced(*arguments)
+
+    monkeypatch.setattr(flow, "_repriced", counted)
+    dear_supplies = [(ORIGIN, node, 60, 5_000) for node in range(1, 61)]
+    flows = solve(spark, narrow_supplies_behind_wide_arcs(60) + dear_supplies, [(0, 50, 10_000)])
+    assert_same_rows(flows.where("dst = 0").select("src", "flow"), [(node, 1) for node in range(1, 51)])
+
+
+def test_a_hub_with_too_many_offers_for_a_joint_bid_is_settled_exactly(spark, monkeypatch):
+    joint_bid = flow.joint_bid
+
+    def bounded(offers):
+        if offers.num_rows > 4:
+            raise ValueError("too many offers in one neighbourhood")
+        return joint_bid(offers)
+
+    monkeypatch.setattr(flow, "MAX_JOINT_OFFERS", 4)
+    monkeypatch.setattr(flow, "joint_bid", bounded)
+    flows = solve(spark, narrow_supplies_behind_wide_arcs(6), [(0, 2, 10_000)])
+    assert_same_rows(flows.where("dst = 0").select("src", "flow"), [(1, 1), (2, 1)])
+
+
+def test_neighbourhoods_that_buy_from_each_other_reach_the_cheapest_flow(spark, monkeypatch):
+    for setting, value in {"_BIDS_PER_PHASE": 0, "_NEIGHBOURHOOD_NODES": 12, "_NODES_PER_UNIT": 0}.items():
+        monkeypatch.setattr(flow, setting, value)
+    draw = random.Random(5)
+    arcs = [(ORIGIN, node, 5, 0) for node in range(8)]
+    arcs += [(*draw.sample(range(24), 2), draw.randint(1, 4), draw.randint(0, 9)) for _ in range(110)]
+    demands = [(node, 7, node) for node in range(18, 24)]
+    flows, received = solve(spark, arcs, demands).collect(), Counter()
+    for arc in flows:
+        assert 0 < arc.flow <= arc.capacity
+        received.update({arc.dst: arc.flow, arc.src: -arc.flow})
+    assert all(received[node] == 0 for node in range(18))
+    assert all(0 <= received[node] <= units for node, units, _ in demands)
+    gain = sum(received[node] * penalty for node, _, penalty in demands) - sum(arc.flow * arc.cost for arc in flows)
+    rewards = [(node, "sink", units, -penalty) for node, units, penalty in demands]
+    assert gain == brute_force.greatest_gain(arcs + rewards, ORIGIN, "sink") > 0
+
+
 def test_the_rebalance_plan_is_feasible_and_optimal(spark, sample_data):
     own = {key for (key,) in query(sample_data, OWN_KEYS)[1]}
     peers = [peer for peer in jobs.peer_liquidity_needs(spark, sample_data).collect() if peer.pub_key not in own]
