@@ -3,39 +3,48 @@
 This is Brandes' algorithm from a growing sample of sources. Every connected part of the network is sampled on
 its own, so islands take no sources from the rest and small parts are exact. Batches are added until the
 measured error is small enough, which at the latest is when every node has been a source.
+
+A batch sends one message per source along every link, most of them in two or three steps. The number of tasks
+follows that count, and hubs are cut into shards, so what one task holds does not grow with the network.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hopledger.functions.columns import or_else
 from hopledger.network.components import connected_groups
 from hopledger.network.graph import Network, degrees
-from hopledger.network.iteration import broadcast_if_few
+from hopledger.network.iteration import Send, sending_in_shards
 from hopledger.operators.ordered import OrderedRows
-from hopledger.session import counted, cut_lineage
+from hopledger.session import counted, cut_lineage, shuffle_partitions
 
 # An error bound has to hold this many standard errors, which chance exceeds once in 2,000 times.
 _STANDARD_ERRORS = 3.5
 _SUMS = ("dependency", "squares", "between")
+# A task adds up about this many messages at most, which takes some 100 bytes for each.
+MESSAGES_PER_TASK = 3_000_000
+
+
+def _to_neighbours(values: DataFrame, send: Send, name: str) -> DataFrame:
+    return send(values).selectExpr("source", "dst AS node", name)
 
 
-def _to_neighbours(values: DataFrame, links: DataFrame, name: str) -> DataFrame:
-    return values.withColumnRenamed("node", "src").join(links, "src").selectExpr("source", "dst AS node", name)
+def _per_source_and_node(messages: DataFrame, tasks: int) -> GroupedData:
+    return messages.repartition(tasks, "source", "node").groupBy("source", "node")
 
 
-def _levels(sources: DataFrame, links: DataFrame) -> list[DataFrame]:
+def _levels(sources: DataFrame, send: Send, tasks: int) -> list[DataFrame]:
     """For each distance from 1 up: the number of shortest ``paths`` from each ``source`` to each ``node``."""
     levels = [sources.select(F.col("node").alias("source"), "node", F.lit(1.0).alias("paths"))]
     while True:
         # In an undirected graph, a neighbour that is not new lies in one of the last two levels.
         seen = reduce(DataFrame.union, levels[-2:]).selectExpr("source", "node", "paths", "true AS is_seen")
-        arriving = _to_neighbours(levels[-1], links, "paths").withColumn("is_seen", F.lit(False))
-        merged = seen.union(arriving).groupBy("source", "node")
+        arriving = _to_neighbours(levels[-1], send, "paths").withColumn("is_seen", F.lit(False))
+        merged = _per_source_and_node(seen.union(arriving), tasks)
         summed = merged.agg(F.sum("paths").alias("paths"), F.bool_or("is_seen").alias("is_seen"))
         level, size = counted(summed.where("NOT is_seen").drop("is_seen"))
         if not size:
@@ -43,12 +52,13 @@ def _levels(sources: DataFrame, links: DataFrame) -> list[DataFrame]:
         levels.append(level)
 
 
-def _dependencies(sources: DataFrame, links: DataFrame) -> DataFrame:
+def _dependencies(sources: DataFrame, send: Send, tasks: int) -> DataFrame:
     """Per source and ``node``: its share of the source's shortest paths, that squared, and the nodes between them."""
     gathered, credits = [], sources.selectExpr("node AS source", "node", "0D AS credit").where(F.lit(False))
-    for between, level in reversed(list(enumerate(_levels(sources, links)))):
-        merged = level.unionByName(_to_neighbours(credits, links, "credit"), allowMissingColumns=True)
-        summed = merged.groupBy("source", "node").agg(F.max("paths").alias("paths"), F.sum("credit").alias("credit"))
+    for between, level in reversed(list(enumerate(_levels(sources, send, tasks)))):
+        arriving = _to_neighbours(credits, send, "credit")
+        merged = _per_source_and_node(level.unionByName(arriving, allowMissingColumns=True), tasks)
+        summed = merged.agg(F.max("paths").alias("paths"), F.sum("credit").alias("credit"))
         onward = cut_lineage(summed.where("paths IS NOT NULL")).fillna(0.0, ["credit"])
         credits = onward.selectExpr("source", "node", "credit + 1 / paths AS credit")
         gathered.append(onward.selectExpr("node", "credit * paths", "pow(credit * paths, 2)", f"{between}D"))
@@ -91,14 +101,16 @@ def betweenness(network: Network, max_error: float = 0.05, sum_error: float = 0.
     tallies, needs_more = counted(ranked.select(*facts, *(F.lit(0.0).alias(name) for name in _SUMS)))
 
     pairs, sampled, estimate = float(max((network.size - 1) * (network.size - 2), 1)), 0, F.lit(0.0)
-    while needs_more:
-        sources = tallies.where(F.col("rank").between(sampled + 1, sampled + batch))
-        found = _dependencies(sources, broadcast_if_few(links, link_count))
-        both = tallies.unionByName(found, allowMissingColumns=True).groupBy("node")
-        tallies = cut_lineage(both.agg(*map(F.max, facts[1:]), *map(F.sum, _SUMS)).toDF(*facts, *_SUMS))
-        sampled += batch
-        estimate, of_node, of_sum = _estimates(tallies, sampled)
-        needs_more = _STANDARD_ERRORS * of_node > max_error * pairs or _STANDARD_ERRORS * of_sum > sum_error
+    tasks = max(shuffle_partitions(links.sparkSession), link_count * batch // MESSAGES_PER_TASK + 1)
+    with sending_in_shards(links, tasks) as send:
+        while needs_more:
+            sources = tallies.where(F.col("rank").between(sampled + 1, sampled + batch))
+            found = _dependencies(sources, send, tasks)
+            both = tallies.unionByName(found, allowMissingColumns=True).groupBy("node")
+            tallies = cut_lineage(both.agg(*map(F.max, facts[1:]), *map(F.sum, _SUMS)).toDF(*facts, *_SUMS))
+            sampled += batch
+            estimate, of_node, of_sum = _estimates(tallies, sampled)
+            needs_more = _STANDARD_ERRORS * of_node > max_error * pairs or _STANDARD_ERRORS * of_sum > sum_error
 
     # The last digits of a sum depend on the order of its terms, and are dropped.
     share = F.format_string("%.9e", F.least(or_else(estimate, 0.0) / pairs, F.lit(1.0))).cast("double")

@@ -40,9 +40,14 @@ def sending_along(arcs: DataFrame, node_count: int) -> Iterator[Send]:
     """
     if node_count <= MAX_BROADCAST_ROWS:
         yield lambda nodes: arcs.join(F.broadcast(nodes.withColumnRenamed("node", "src")), "src")
-        return
+    else:
+        with sending_in_shards(arcs, shuffle_partitions(arcs.sparkSession)) as send:
+            yield send
 
-    tasks = shuffle_partitions(arcs.sparkSession)
+
+@contextmanager
+def sending_in_shards(arcs: DataFrame, tasks: int) -> Iterator[Send]:
+    """Like ``sending_along`` for any number of rows per node, with the arcs spread evenly over so many ``tasks``."""
     shard_size = arcs.count() // (2 * tasks) + 1
     hubs = cut_lineage(arcs.groupBy("src").agg(F.ceil(F.count("*") / shard_size).alias("shards")).where("shards > 1"))
     key, shards = ["src", "shard"], or_else("shards", 1)

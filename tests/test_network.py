@@ -14,7 +14,7 @@ from hopledger.network.betweenness import betweenness
 from hopledger.network.flow import ORIGIN, min_cost_flow, routes_of
 from hopledger.network.graph import Network, priced_arcs
 from hopledger.network.rebalancing import PLAN_PAYMENT_MSAT
-from hopledger.session import side_by_side
+from hopledger.session import counted, side_by_side
 from hopledger.sources.data_folder import load
 from tests import brute_force
 from tests.compare import assert_matches_definition, assert_same_rows, query
@@ -126,6 +126,22 @@ def test_islands_take_no_sources_from_the_part_that_has_paths(spark, tmp_path):
     assert_betweenness_within_bounds(jobs.node_betweenness(spark, data_dir).collect(), data_dir)
 
 
+def test_a_larger_network_gives_betweenness_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    rows_per_task = []
+
+    def recorded(rows):
+        stored, count = counted(rows)
+        if "paths" in rows.columns:
+            rows_per_task.extend(size for _, size in stored.groupBy(F.spark_partition_id()).count().collect())
+        return stored, count
+
+    monkeypatch.setattr("hopledger.network.betweenness.counted", recorded)
+    monkeypatch.setattr("hopledger.network.betweenness.MESSAGES_PER_TASK", 10_000, raising=False)
+    star = one_way_network(tmp_path, [(0, leaf) for leaf in range(1, 501)])
+    assert_betweenness_within_bounds(jobs.node_betweenness(spark, star).collect(), star)
+    assert sum(rows_per_task) == 192 * 500 and max(rows_per_task) <= 10_000
+
+
 def assert_valid_communities(rows, data_dir):
     sql = f"SELECT node1_pub, node2_pub FROM edge_snapshot WHERE node1_pub NOT IN ({OWN_KEYS})"
     graph = brute_force.undirected(query(data_dir, f"{sql} AND node2_pub NOT IN ({OWN_KEYS})")[1])
@@ -202,12 +218,12 @@ def narrow_supplies_behind_wide_arcs(count):
 def test_a_large_need_that_many_small_routes_cover_takes_few_phases(spark, monkeypatch):
     phases, repriced = [], flow._repriced
 
-    def counted(*arguments):
+    def recorded(*arguments):
         phases.append(arguments)
         assert len(phases) <= 2
         return repriced(*arguments)
 
-    monkeypatch.setattr(flow, "_repriced", counted)
+    monkeypatch.setattr(flow, "_repriced", recorded)
     dear_supplies = [(ORIGIN, node, 60, 5_000) for node in range(1, 61)]
     flows = solve(spark, narrow_supplies_behind_wide_arcs(60) + dear_supplies, [(0, 50, 10_000)])
     assert_same_rows(flows.where("dst = 0").select("src", "flow"), [(node, 1) for node in range(1, 51)])
