ingest_policy_updates: pick a batch's followed entries once

Symptom: Each micro-batch of the gossip ingests read and shuffled the entries it had just stored over and over.
Evidence: At ten times sf0.1, the 156,104 heard entries were scanned eight times, the cached batch eight times and the channel history twice, because every lookup, join and sorted write rebuilt the rows it was given.
Fix: The followed entries and the opens and closes are computed once and reused, late arrivals are searched for in earlier writes only, and a lookup learns from its leading keys that they are too many to push into the scan.
Effect: at 1 GB of input CPU 507 -> 510 s, shuffle 1.67 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 2.01 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1156 -> 847 s, shuffle 12.78 -> 7.53 GB, spill 0.00 -> 0.00 GB, read 40.04 -> 11.97 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 222 -> 186 MB; with hot keys, at 1 GB of input CPU 471 -> 379 s, shuffle 1.68 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 2.00 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -17,10 +17,19 @@ Ids = Collection[int] | Collection[str] | DataFrame
 # More keys than this would touch most pages of a table anyway.
 MAX_PUSHED_KEYS = 500
 
+# Enough rows to show that there are more keys than that, even if each comes several times.
+_LEADING_ROWS = 8 * MAX_PUSHED_KEYS
+
 
 def if_few(keys: DataFrame) -> list[Row] | None:
-    """The distinct keys if they are few enough to hand to a scan, else ``None``."""
-    few = keys.distinct().limit(MAX_PUSHED_KEYS + 1).collect()
+    """The distinct keys if they are few enough to hand to a scan, else ``None``.
+
+    The leading rows usually tell: they are all there is, or already hold too many keys. If not, all rows are read.
+    """
+    leading = keys.take(_LEADING_ROWS)
+    few = list(dict.fromkeys(leading))
+    if len(leading) == _LEADING_ROWS and len(few) <= MAX_PUSHED_KEYS:
+        few = keys.distinct().limit(MAX_PUSHED_KEYS + 1).collect()
     return few if len(few) <= MAX_PUSHED_KEYS else None
 
 

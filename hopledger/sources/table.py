@@ -101,10 +101,13 @@ class Table:
         """The first day of the partition into which a time falls."""
         return F.trunc(date_of(time), self.grain)
 
-    def read(self, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
-        """The rows from ``start`` through ``end``. Periods outside that range are not opened."""
+    def read(self, start: Instant | None = None, end: Instant | None = None, skip: str | None = None) -> DataFrame:
+        """The rows from ``start`` through ``end``. Periods outside that range are not opened.
+
+        Neither is the write labelled ``skip``, though its rows still show once they are merged with others.
+        """
         first, last = (None if bound is None else self.period_of(instant(bound)) for bound in (start, end))
-        return self._read(within("period", first, last), within(self.time_column, start, end))
+        return self._read(within("period", first, last), within(self.time_column, start, end), skip=skip)
 
     def read_with_periods(self) -> DataFrame:
         """All rows with the first day of their ``period``. A filter on that column leaves other periods unopened."""
@@ -230,8 +233,8 @@ class Table:
         reader = self.spark.read.schema(f"{self.schema}, commit string, period date").option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits)).drop("commit")
 
-    def _read(self, in_periods: Column, in_times: Column, *extra: str) -> DataFrame:
-        commits = self._readable_commits()
+    def _read(self, in_periods: Column, in_times: Column, *extra: str, skip: str | None = None) -> DataFrame:
+        commits = [commit for commit in self._readable_commits() if commit.label != skip]
         rows, withdrawn = self._scan(commits).where(in_periods & in_times), self.withdrawn_in(commits)
         if withdrawn is not None:
             # Rows without an id cannot be withdrawn, and would all meet in one task of the join.

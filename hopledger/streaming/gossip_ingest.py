@@ -79,11 +79,13 @@ class GossipIngest(Ingest):
 
     def start(self, source: DataFolder, interval: str | None = POLL_INTERVAL) -> StreamingQuery:
         history = self.warehouse.channel_event.read() if self._channel_history is None else self._channel_history
+        stored = relevance.stored_signals(apart_from_feed(history))
         live = self._signals.read().where("feed_seq IS NOT NULL")
         self._own, _ = at_once(
             source.spark,
             lambda: cut_lineage(self._own),
-            lambda: self._signals.replace(relevance.stored_signals(apart_from_feed(history)).union(live)),
+            # A sorted write goes through its rows twice, so they are first picked out of the much longer history.
+            lambda: self._signals.replace(cut_lineage(stored.union(live))),
         )
         return super().start(source, interval)
 
@@ -92,37 +94,47 @@ class GossipIngest(Ingest):
         return gossip.unionByName(source.stream("channel_feed"), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        news = relevance.live_signals(batch)
+        # This step fills the batch's cache. Steps that ran beside it would each read the feeds again.
+        self._signals.append(relevance.live_signals(batch), label)
+        news = self._signals.added_by(label)
         first_news, *_ = at_once(
             batch.sparkSession,
-            lambda: news.agg(F.min("ts").cast("string")).first()[0],
+            lambda: gathered_if_small(news).agg(F.min("ts").cast("string")).first()[0],
             lambda: self._heard.append(self._heard.padded(ingested(self.entries(batch))), label),
-            lambda: self._signals.append(news, label),
             lambda: self.set_aside_defects(batch, label),
             self._newest.catch_up,
         )
-        affected = self._heard.added_by(label)
+        heard = self._heard.added_by(label)
+        followed = self.followed(self._signals.read_matching(heard.select(self.subject)))
+        fresh, fresh_count = counted(only(heard, self.subject, followed))
+        affected = fresh
         if first_news:
             self.keep_set_current(news, label)
             since = splittable(news.groupBy(self.subject).agg(F.min("ts").alias("since")))
-            overtaken = self._heard.read(start=_time(first_news)).join(since, self.subject).where("ts >= since")
-            affected = affected.unionByName(overtaken.drop("since"))
-        followed = self.followed(self._signals.read_matching(affected.select(self.subject)))
-        by_key = regroupable(only(affected, self.subject, followed)).groupBy(*self.key)
-        starts = by_key.agg(F.min(_position()).alias("start"))
+            # Every subject with news is followed, so these need no other filter.
+            overtaken = self._heard.read(start=_time(first_news), skip=label).join(since, self.subject)
+            affected = fresh.unionByName(overtaken.where("ts >= since").drop("since"))
+        starts = regroupable(affected).groupBy(*self.key).agg(F.min(_position()).alias("start"))
         starts, count, earliest = measured(starts, F.count("*"), F.min("start.ts").cast("string"))
         if count:
-            self._judge_from(gathered_if_small(starts, count), _time(earliest), label)
+            self._judge_from(gathered_if_small(starts, count), _time(earliest), fresh, fresh_count, label)
 
-    def _judge_from(self, starts: DataFrame, earliest: Column, label: str) -> None:
-        """Replace the stored rows of each key from its ``start`` on by the changes among its entries."""
-        key, is_reopened = list(self.key), F.col("feed_seq").isNotNull() & (_position() >= F.col("start"))
+    def _judge_from(self, starts: DataFrame, earliest: Column, fresh: DataFrame, fresh_count: int, label: str) -> None:
+        """Replace the stored rows of each key from its ``start`` on by the changes among its entries.
+
+        The batch's own entries are given as ``fresh``, so only those of earlier batches are looked up. A retry
+        after a compaction finds its own among them too, which is harmless: a repeated entry is no change.
+        """
+        key, from_feed = list(self.key), F.col("feed_seq").isNotNull()
+        is_reopened = from_feed & (_position() >= F.col("start"))
 
         def reopened(table: Table) -> DataFrame:
-            return table.read(start=earliest).join(starts, key).where(is_reopened).drop("start")
+            return table.read(start=earliest, skip=label).join(starts, key).where(is_reopened).drop("start")
 
         def relevant_entries() -> tuple[DataFrame, int]:
-            heard, count = counted(reopened(self._heard))
+            earlier, earlier_count = counted(reopened(self._heard))
+            heard = fresh.where(from_feed & (F.col("ts") >= earliest)).unionByName(earlier)
+            count = fresh_count + earlier_count
             return self.relevant(gathered_if_small(heard, count), count), count
 
         (entries, heard_count), (outdated, is_late), known = at_once(

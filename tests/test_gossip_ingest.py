@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import random
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,13 +13,17 @@ from pyspark.errors import StreamingQueryException
 from hopledger import catalog
 from hopledger.collector.imports import bootstrap
 from hopledger.collector.preparation import open_warehouse
+from hopledger.operators import small
 from hopledger.schemas import CLOSED, OPEN, SNAPSHOTS, STORED
 from hopledger.sources.data_folder import DataFolder
+from hopledger.sources.warehouse import Warehouse
 from hopledger.streaming.gossip_ingest import NodeIngest, PolicyIngest
+from hopledger.streaming.jobs import ingest_policy_updates
 from tests.compare import assert_matches_definition, assert_same_rows
 from tests.faults import CRASH, crashing_after
 from tests.made_up import awkward_tables, write_file, write_tables
 from tests.together import started_cases
+from tests.work_done import rows_read
 
 # Each job with the number of table writes after which its second run is stopped.
 WRITES_BEFORE_CRASH = {"ingest_node_updates": 3, "ingest_policy_updates": 5, "collector_start": 8}
@@ -108,3 +113,56 @@ def test_running_ingests_follow_late_opens_and_closes_without_reading_old_period
     finally:
         for query in running:
             query.stop()
+
+
+def policy_message(seq, day, min_htlc, chan_id=7, node="peer", txid=b"\x07\x07"):
+    """A gossip message that is made up for the tests. Only the default ``txid`` belongs to a channel of ours."""
+    point = {"funding_txid_bytes": base64.b64encode(txid * 16).decode()}
+    update = {"chan_id": chan_id, "chan_point": point, "advertising_node": node}
+    update["routing_policy"] = {"min_htlc": min_htlc}
+    return {"seq": seq, "received_at": day and datetime(2024, 7, day), "channel_updates": [update]}
+
+
+@pytest.fixture
+def ingest_policies(spark, tmp_path):
+    """Land one more file of gossip and ingest it. Our channel is open until July 20."""
+    opened = {"seq": 1, "ts": datetime(2024, 7, 1), "event_type": OPEN, "chan_id": 7, "chan_point": POINT}
+    closed = {"seq": 1, "received_at": datetime(2024, 7, 20), "event_type": CLOSED}
+    closed["closed_channel"] = {"channel_point": POINT}
+    write_tables(tmp_path, channel_event=[opened], channel_feed=[closed], node_snapshot=[])
+
+    def ingest(name, messages):
+        write_file(tmp_path / "graph_feed.parquet" / f"{name}.parquet", "graph_feed", messages)
+        return ingest_policy_updates(spark, str(tmp_path), str(tmp_path / "output"))
+
+    return ingest
+
+
+def test_a_batch_goes_through_its_entries_twice_and_the_channel_history_once(
+    spark, tmp_path, ingest_policies, monkeypatch
+):
+    monkeypatch.setattr(small, "SMALL_BYTES", -1)
+    strangers = [policy_message(n, 25, 1, n, txid=n.to_bytes(2, "big")) for n in range(10, 10_010)]
+    gossip = [policy_message(1, 5, 1), *strangers]
+    heard, history = rows_read(spark, lambda: ingest_policies("all", gossip), tmp_path, "/heard/", "/channel_event")
+    assert len(gossip) <= heard < 2.5 * len(gossip)
+    assert history == 1
+
+
+def test_odd_and_repeated_messages_are_judged_like_any_other(ingest_policies):
+    assert ingest_policies("empty", []).isEmpty()
+    unplaced = [policy_message(None, 3, 8), policy_message(9, None, 9, node="undated")]
+    nameless, elsewhere = policy_message(2, 4, 1, None, None), policy_message(3, 6, 5, txid=b"\x08\x08")
+    twice, after_close = [policy_message(1, 5, 1)] * 2, policy_message(6, 21, 6)
+    first = [*unplaced, nameless, elsewhere, *twice, policy_message(4, 8, 1), after_close, {"seq": 7}]
+    stored = ingest_policies("first", first).select("seq", "chan_id", "announcing_pub_key")
+    assert_same_rows(stored, [(1, 7, "peer"), (2, 0, "")])
+    assert_same_rows(ingest_policies("late", [policy_message(5, 7, 2), *twice]).select("seq"), [(1,), (2,), (4,), (5,)])
+
+
+def test_a_retry_after_compacting_the_heard_entries_doubles_nothing(spark, tmp_path, ingest_policies):
+    ingest_policies("first", [policy_message(1, 5, 1)])
+    with patch.object(PolicyIngest, "relevant", side_effect=OSError(CRASH)), pytest.raises(StreamingQueryException):
+        ingest_policies("second", [policy_message(2, 6, 2), policy_message(3, 7, 1)])
+    Warehouse(spark, str(tmp_path / "output")).heard("routing_policy").compact()
+    assert_same_rows(ingest_policies("third", []).select("seq"), [(1,), (2,), (3,)])

@@ -16,6 +16,7 @@ from hopledger.operators.intervals import with_island
 from hopledger.operators.joins import regroupable, splittable
 from hopledger.operators.ordered import SLICE, OrderedRows
 from hopledger.operators.percentiles import exact_percentiles
+from hopledger.operators.selection import MAX_PUSHED_KEYS, if_few
 from hopledger.operators.time_spans import MAX_SPANS, in_spans, time_spans
 from tests.compare import assert_same_rows
 
@@ -131,3 +132,14 @@ def test_a_hot_key_is_split_before_an_aggregation_in_a_session_with_default_sett
         return "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
     assert is_split(regroupable(joined)) and not is_split(joined)
+
+
+def test_few_keys_are_all_found_even_behind_a_long_run_of_one_key(spark):
+    def keys(nulls, others):
+        return spark.range(-nulls, others, 1, 3).selectExpr("if(id >= 0, id, NULL) AS key")
+
+    assert if_few(keys(0, 0)) == []
+    for nulls in (2, 50_000):
+        expected = [(None,), *((key,) for key in range(MAX_PUSHED_KEYS - 1))]
+        assert_same_rows(if_few(keys(nulls, MAX_PUSHED_KEYS - 1)), expected)
+        assert if_few(keys(nulls, MAX_PUSHED_KEYS)) is None

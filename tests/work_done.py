@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +37,47 @@ def with_job_count(spark: SparkSession, work: Callable[[], object]) -> tuple[obj
         return work(), len(context.statusTracker().getJobIdsForGroup(group))
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+@contextmanager
+def _event_log(spark: SparkSession, folder: Path) -> Iterator[None]:
+    jvm, context = spark._jvm, spark._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.addSparkListener(log)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object], scratch: Path, *sources: str) -> list[int]:
+    """Run ``work``, and count the rows that all its scans took from each source.
+
+    A source is part of a path, or ``InMemoryTableScan`` for cached rows.
+    """
+    scans, rows = {}, Counter()
+
+    def find_scans(node: dict) -> None:
+        for metric in node["metrics"]:
+            if "Scan" in node["nodeName"] and metric["name"] == "number of output rows":
+                scans[metric["accumulatorId"]] = node["metadata"].get("Location", node["nodeName"])
+        for child in node["children"]:
+            find_scans(child)
+
+    with _event_log(spark, scratch):
+        work()
+    for event in map(json.loads, (scratch / "events").read_text().splitlines()):
+        if "sparkPlanInfo" in event:
+            find_scans(event["sparkPlanInfo"])
+        elif event["Event"] == "SparkListenerTaskEnd":
+            updates = event["Task Info"]["Accumulables"]
+            rows.update({update["ID"]: int(update["Update"]) for update in updates if update["ID"] in scans})
+    return [sum(count for scan, count in rows.items() if source in scans[scan]) for source in sources]
