collector_start: pick our part of each snapshot once

Symptom: The start-up imports searched the snapshots of the whole network for our channels and peers again for every use.
Evidence: At ten times sf0.1, the policy import scanned all 72,172 edges three times to use 14,792 of them, and the node import scanned and joined all 29,106 nodes twice to use 6,799.
Fix: Each import computes its own edges or announcements once, and the quarantine and the comparison with the history read that result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1121 -> 1046 s, shuffle 5.10 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 14.63 -> 5.17 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3316 -> 2819 s, shuffle 35.82 -> 28.45 GB, spill 0.94 -> 0.96 GB, read 88.20 -> 30.95 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1215 -> 900 s, shuffle 5.09 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 15.88 -> 5.14 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -18,7 +18,7 @@ from hopledger.operators.small import gathered_if_small
 from hopledger.plans import channels
 from hopledger.plans.nodes import own_nodes
 from hopledger.schemas import POLICY_KEY, POLICY_SETTINGS, SNAPSHOTS
-from hopledger.session import at_once, counted
+from hopledger.session import at_once, counted, cut_lineage
 from hopledger.sources import messages
 from hopledger.sources.data_folder import DataFolder
 from hopledger.sources.table import Table
@@ -47,7 +47,9 @@ def import_node_info(warehouse: Warehouse, node_snapshot: DataFrame, channel_eve
     peers = channels.channel_pub_keys(channel_event)
     listed = messages.listed_announcements(only(node_snapshot, "pub_key", peers))
     history = with_canonical_announcement(warehouse.node_event.read())
-    return _append(warehouse.node_event, unlike_history(listed, history, ["pub_key"], ANNOUNCED), "pub_key")
+    # The comparison goes through our peers twice, so they are first picked out of the whole network.
+    changed = unlike_history(cut_lineage(listed), history, ["pub_key"], ANNOUNCED)
+    return _append(warehouse.node_event, changed, "pub_key")
 
 
 def import_routing_policies(
@@ -58,6 +60,8 @@ def import_routing_policies(
     Edges with a malformed channel point go to the quarantine.
     """
     edges = only(edge_snapshot, "channel_id", channel_snapshot.where("NOT is_closed").select("chan_id"))
+    # Our edges are needed three times, and are only a small part of the network's.
+    edges = cut_lineage(edges)
     is_valid = is_channel_point("chan_point")
     quarantine = warehouse.quarantine("edge_snapshot")
     malformed = refused(edges.where(~is_valid), "malformed channel point").subtract(quarantine.read())

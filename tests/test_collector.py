@@ -16,6 +16,7 @@ from hopledger.collector.preparation import open_warehouse
 from hopledger.collector.service import table_summary
 from hopledger.operators import small
 from hopledger.plans.channels import open_channels
+from hopledger.schemas import OPEN
 from hopledger.sources import messages
 from hopledger.sources.data_folder import DataFolder
 from hopledger.sources.warehouse import Warehouse
@@ -25,6 +26,7 @@ from hopledger.streaming.totals import HourlyForwards
 from tests.compare import assert_matches_definition, assert_same_rows
 from tests.faults import CRASH, crashing_after, run_through_crashes
 from tests.made_up import write_file, write_tables
+from tests.work_done import rows_read
 
 
 def test_the_collector_ends_with_the_same_tables_however_often_it_is_stopped(spark, awkward_data, tmp_path):
@@ -65,6 +67,33 @@ def test_a_second_bootstrap_appends_nothing(spark, awkward_data, tmp_path):
     assert in_order[-len(imported) :] == sorted(imported)
 
 
+@pytest.mark.parametrize(
+    ("job", "snapshot"), [(jobs.import_node_info, "node_snapshot"), (jobs.import_routing_policies, "edge_snapshot")]
+)
+def test_an_import_reads_its_snapshot_of_the_network_once(spark, awkward_data, tmp_path, job, snapshot):
+    listed = DataFolder(spark, awkward_data).read(snapshot).count()
+    assert rows_read(spark, lambda: job(spark, awkward_data), tmp_path, f"/{snapshot}.parquet") == [listed]
+
+
+def test_imports_keep_repeated_listings_and_pass_over_those_without_a_key(spark, tmp_path):
+    # These listings are made up for the test, and some are malformed on purpose.
+    taken, point = {"taken_at": datetime(2024, 7, 1)}, "07" * 32 + ":0"
+    channel = taken | {"channel_point": point, "is_closed": False, "chan_id": 7, "remote_pubkey": "peer"}
+    node = taken | {"pub_key": "peer"}
+    edge = taken | {"channel_id": 7, "chan_point": point, "node1_pub": "peer", "node1_policy": {"min_htlc": 1}}
+    odd_edges = [edge | {name: None} for name in ("channel_id", "chan_point", "node1_pub", "node1_policy")]
+    data = write_tables(
+        tmp_path,
+        channel_event=[{"seq": 1, "ts": taken["taken_at"], "event_type": OPEN, "chan_point": point, "pub_key": "peer"}],
+        channel_snapshot=[channel, channel, channel | {"chan_id": None}],
+        node_snapshot=[node, node, node | {"pub_key": None}, node | {"pub_key": "stranger"}],
+        edge_snapshot=[edge, edge, edge | {"channel_id": 8}, *odd_edges],
+    )
+    appended = jobs.bootstrap_import(spark, data, f"{data}/output").select("table_name", "pub_key")
+    assert_same_rows(appended, [*[("node_event", "peer"), ("routing_policy", "peer")] * 2, ("routing_policy", None)])
+    assert Warehouse(spark, f"{data}/output").quarantine("edge_snapshot").read().count() == 1
+
+
 def test_a_second_catch_up_appends_nothing(spark, awkward_data, tmp_path):
     assert forward_cursor(Warehouse(spark, str(tmp_path)).forwards) == 0
     first, second = (jobs.catch_up_forwards(spark, awkward_data, str(tmp_path)).first() for _ in range(2))
