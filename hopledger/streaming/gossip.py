stream_network_policies: list a batch's channels once

Symptom: Each micro-batch was unpacked again for every lookup of the channels that it touches.
Evidence: At ten times sf0.1, the 83,268 cached messages were scanned ten times, eight of them only to rebuild the same channel ids for the lookups of stored policies and closed channels.
Fix: The distinct ids of updated and closed channels are computed once, and both lookups share them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 304 -> 309 s, shuffle 1.32 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 3.05 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 150 -> 150 MB; at 6 GB of input CPU 699 -> 644 s, shuffle 7.97 -> 7.68 GB, spill 0.00 -> 0.00 GB, read 45.59 -> 18.27 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 394 -> 394 MB; with hot keys, at 1 GB of input CPU 270 -> 297 s, shuffle 1.28 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 3.02 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 150 -> 150 MB.

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hopledger.functions.amounts import total
 from hopledger.functions.columns import or_else
 from hopledger.operators.picks import latest
+from hopledger.operators.small import gathered_if_small
 from hopledger.schemas import POLICY_KEY, POLICY_SETTING_COLUMNS, POLICY_SETTINGS
-from hopledger.session import cached
+from hopledger.session import cached, counted
 from hopledger.sources import messages
 from hopledger.sources.data_folder import DataFolder
 from hopledger.sources.keyed_table import KeyedTable
@@ -46,10 +47,11 @@ class NetworkPolicies(StreamJob):
         return source.stream(self.feed).drop("node_updates")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        closed = batch.select(F.inline("closed_chans")).select(or_else("chan_id", 0).alias("chan_id")).distinct()
-        self._closed.append(closed, label)
+        closed = batch.select(F.inline("closed_chans")).select(or_else("chan_id", 0).alias("chan_id"))
+        self._closed.append(closed.distinct(), label)
         updates = messages.policy_updates(batch).where(~F.col("defect").eqNullSafe(NO_POLICY))
-        touched = updates.select("chan_id").union(closed)
+        # Every lookup goes through its keys several times, and would unpack the whole batch for each.
+        touched = gathered_if_small(*counted(updates.select("chan_id").union(closed).distinct()))
         stored = self._policies.lookup(touched)
         contenders = stored.unionByName(updates.select(*stored.columns))
         winners = latest(contenders, POLICY_KEY, ["last_update", *FEED_ORDER])

@@ -23,6 +23,7 @@ from tests.compare import assert_matches_definition, assert_same_rows, query
 from tests.faults import CRASH, crashing_after
 from tests.made_up import SECOND_NS, awkward_tables, write_file, write_tables
 from tests.together import started_cases
+from tests.work_done import rows_read
 
 # Each job with its feed, and the number of table writes after which its second run is stopped.
 STREAMS = {
@@ -230,3 +231,32 @@ def test_heavy_hitters_in_the_sample_gossip(spark, large_data):
              WHERE u.advertising_node <> '' GROUP BY 1"""
     reported = jobs.approx_gossip_heavy_hitters(spark, large_data).collect()
     assert_heavy_hitters(reported, dict(query(large_data, sql)[1]), one_in=500)
+
+
+def test_network_policies_do_not_unpack_the_batch_again_for_each_lookup(spark, awkward_data, tmp_path):
+    def work():
+        jobs.stream_network_policies(spark, awkward_data)
+
+    landed, cached = rows_read(spark, work, tmp_path, "/graph_feed.parquet", "InMemoryTableScan")
+    assert landed == DataFolder(spark, awkward_data).read("graph_feed").count()
+    assert 0 < cached <= 4 * landed
+
+
+def test_network_policies_cope_with_missing_ids_repeats_and_empty_batches(tmp_path, land, drain):
+    # These edges and updates are made up for the test, and some are incomplete on purpose.
+    def update(chan_id, node):
+        return {"chan_id": chan_id, "advertising_node": node, "routing_policy": {"last_update": 9}}
+
+    def in_force(*messages):
+        land("graph_feed", [{"seq": 1, "received_at": datetime(2024, 7, 1), **message} for message in messages])
+        return drain(jobs.stream_network_policies).select("chan_id", "announcing_pub_key", "last_update")
+
+    edges = [{"channel_id": n, "node1_pub": "a", "node1_policy": {"last_update": 5}} for n in (None, 1, 1, 2, 2, 3)]
+    write_tables(tmp_path, edge_snapshot=edges)
+    untouched = [(None, "a", 5), (1, "a", 5), (1, "a", 5)]
+    assert_same_rows(in_force(), [*untouched, (2, "a", 5), (2, "a", 5), (3, "a", 5)])
+    updates = {"channel_updates": [update(2, "a"), update(None, None), {"chan_id": 1}, None]}
+    closes = {"closed_chans": [{"chan_id": 3}, {"chan_id": 3}]}
+    assert_same_rows(in_force(updates, updates, closes, {}), [*untouched, (2, "a", 9), (0, "", 9)])
+    straggler = {"channel_updates": [update(3, "a")], "closed_chans": [{"chan_id": None}]}
+    assert_same_rows(in_force(straggler), [*untouched, (2, "a", 9)])
